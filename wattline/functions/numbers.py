@@ -25,12 +25,6 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
-def parse_float(text: Column) -> Column:
-    """The finite 32-bit float that ``text`` rounds to, else null."""
-    number = text.try_cast("double").cast("float")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
-
-
 def parse_bigint(text: Column) -> Column:
     """The number in ``text`` truncated toward zero, or null if there is none or it is too large.
 

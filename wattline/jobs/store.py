@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from wattline.operators.duplicates import dedup_by_id
-from wattline.operators.messages import bad_messages
+from wattline.operators.messages import bad_messages, check_messages
 from wattline.operators.shards import assign_shard, store_statistics
 from wattline.schema import DEFAULT_SHARDS
 from wattline.sources.batch_tables import content_label
@@ -21,7 +21,7 @@ def merge_messages(messages: DataFrame, store: ShardStore, rejects: str) -> None
 
     The batch is labelled by its content, so a rerun leaves both as they would be after one run.
     """
-    ingest_batch(messages, store, rejects, content_label(messages))
+    ingest_batch(check_messages(messages), store, rejects, content_label(messages))
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.clock import day_start, hour_start
 from wattline.operators.energy import filter_by_property
-from wattline.plans.lookups import join_null_safe, salt
-from wattline.plans.ordering import first_per_group
+from wattline.plans.lookups import Lookup, join_null_safe, salt
 from wattline.schema import LOAD, PLUG_KEY
 
 # 2**14 registers give a standard error of 0.8% in 8 KB.
@@ -80,21 +79,32 @@ def sample_load_per_house(stored: DataFrame, size: int = 500, seed: int = 0) ->
     """A uniform sample of each house's load readings, without replacement.
 
     The rows with the lowest seeded hashes are drawn, so neither row order nor retries matter.
+    Only about twice the sample size per house is shuffled. The chance that this leaves too few
+    is below 1e-20.
     """
-    lot = F.xxhash64(F.lit(seed), "id", "shard")
-    rows = _known_loads(stored).withColumn("lot", lot)
-    piece = salt("lot", buckets=16)
-    drawn = first_per_group(rows, ["house_id"], ["lot", "id", "shard"], size, piece)
-    return drawn.select(*stored.columns)
+    loads = _known_loads(stored)
+    lot = F.xxhash64(F.lit(seed), "id", "shard") / 2.0**64 + 0.5
+    place = F.row_number().over(Window.partitionBy("house_id").orderBy(lot, "id", "shard"))
+    return (
+        Lookup(_load_counts(stored), ["house_id"])
+        .attach(loads, salt("id"))
+        .where(lot * F.col("readings") <= 2 * size + 100)
+        .withColumn("place", place)
+        .where(F.col("place") <= size)
+        .select(*stored.columns)
+    )
 
 
 def sampled_average_load(stored: DataFrame, sample: DataFrame) -> DataFrame:
     """Per house: its number of load readings, the size of its sample and the sample's mean."""
-    sizes = _known_loads(stored).groupBy("house_id").agg(F.count("*").alias("readings"))
     means = sample.groupBy("house_id").agg(
         F.count("*").alias("sampled"), F.avg("value").alias("estimated_load")
     )
-    return join_null_safe(sizes, means, ["house_id"])
+    return join_null_safe(_load_counts(stored), means, ["house_id"])
+
+
+def _load_counts(readings: DataFrame) -> DataFrame:
+    return _known_loads(readings).groupBy("house_id").agg(F.count("*").alias("readings"))
 
 
 def _known_loads(readings: DataFrame) -> DataFrame:

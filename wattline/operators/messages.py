@@ -5,15 +5,17 @@ number, a numeric string or (except ``id``) null, within the ranges the store ca
 are truncated toward zero, ``property`` may be a boolean, and extra keys are ignored.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.json_text import parse_object, to_json_with_nulls
-from wattline.functions.numbers import parse_bigint, parse_float
+from wattline.functions.binding import bind
+from wattline.functions.json_text import flat_numbers, parse_object, to_json_with_nulls
+from wattline.functions.numbers import parse_double
 from wattline.plans.projection import with_columns_once
-from wattline.schema import READING_FIELDS
+from wattline.schema import READING_FIELDS, READING_SCHEMA
 from wattline.session import checkpoint
 
 # What the store's columns can hold: an unsigned 32-bit integer, and a signed byte for `property`.
@@ -31,7 +33,7 @@ UNREADABLE_ERROR = "Internal server error"
 MISSING_FIELD_ERROR = "Missing field: "
 STORAGE_ERROR = "Database storage failed"
 
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in READING_FIELDS)
+_ABSENT = math.inf
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
@@ -40,41 +42,50 @@ def encode_messages(readings: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``body``: the payload's reading fields as text, or null if it is no JSON object."""
-    return with_columns_once(messages, {"body": parse_object(F.col("payload"), _FIELDS_AS_TEXT)})
+    """Add ``numbers``: the seven fields as doubles, or null if the payload is no JSON object.
+
+    An explicit null stays null, an absent key gives infinity, and any other content NaN.
+    """
+    payload = F.col("payload")
+    numbers = F.coalesce(flat_numbers(payload, READING_FIELDS), _numbers_of_any_object(payload))
+    return with_columns_once(messages, {"numbers": numbers})
+
+
+def missing_field() -> Column:
+    """For `decode_messages`: the first key that is absent. An explicit null is present."""
+    return first_field_where(lambda name: _number(name) == _ABSENT)
+
+
+def invalid_field() -> Column:
+    """For `decode_messages`: the first field that is present but cannot be stored."""
+
+    def is_invalid(name: str) -> Column:
+        unstorable = ~_fits(name) & (_number(name) != _ABSENT)
+        if name == "id":
+            return unstorable | (F.col("numbers").isNotNull() & _number(name).isNull())
+        return unstorable
+
+    return first_field_where(is_invalid)
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add the seven typed fields, and for a message that is not valid a ``reason`` and ``field``.
 
     ``reason`` is the first of malformed, missing and invalid that applies, and ``field`` is the
-    first one at fault in schema order.
+    first one at fault in schema order. Fields that cannot be stored are null.
     """
-    body = F.col("body")
-    # Only a null field can be an absent one, so most payloads are parsed just once.
-    has_null = body.isNotNull() & first_field_where(lambda name: body[name].isNull()).isNotNull()
-    typed = with_columns_once(
-        decode_messages(messages),
-        {
-            **{name: _typed(name, body[name]) for name in READING_FIELDS},
-            "keys": F.when(has_null, F.json_object_keys("payload")),
-        },
-    )
-
-    def is_invalid(name: str) -> Column:
-        may_be_null = body[name].isNull() if name != "id" else F.lit(False)
-        return F.col(name).isNull() & ~may_be_null
-
-    missing = first_field_where(lambda name: ~F.array_contains("keys", name))
-    invalid = first_field_where(is_invalid)
-    malformed = body.isNull() | (F.col("keys").isNull() & has_null)
-    verdict = {
-        "reason": F.when(malformed, MALFORMED)
+    missing, invalid = missing_field(), invalid_field()
+    reason = (
+        F.when(F.col("numbers").isNull(), MALFORMED)
         .when(missing.isNotNull(), MISSING)
-        .when(invalid.isNotNull(), INVALID),
-        "field": F.when(~malformed, F.coalesce(missing, invalid)),
-    }
-    return with_columns_once(typed, verdict).drop("body", "keys")
+        .when(invalid.isNotNull(), INVALID)
+    )
+    typed = (
+        F.when(_fits(field.name), _number(field.name)).cast(field.dataType).alias(field.name)
+        for field in READING_SCHEMA
+    )
+    verdict = (reason.alias("reason"), F.coalesce(missing, invalid).alias("field"))
+    return decode_messages(messages).select(*messages.columns, *typed, *verdict)
 
 
 def first_field_where(is_faulty: Callable[[str], Column]) -> Column:
@@ -139,17 +150,30 @@ def ingest_outcomes(messages: DataFrame, stored: DataFrame | None = None) -> Dat
     )
 
 
-def _typed(name: str, text: Column) -> Column:
-    """The field in the store's type, or null if the store cannot hold it."""
+def _numbers_of_any_object(payload: Column) -> Column:
+    def number(name: Column, text: Column) -> Column:
+        # Parsed as text, null looks like an absent key and true like "true", so these look again.
+        is_absent = ~F.array_contains(F.json_object_keys(payload), name)
+        flag = F.from_json(payload, "property boolean")["property"].cast("double")
+        is_flag = (name == "property") & text.isin("true", "false")
+        usable = F.when(is_flag, flag).otherwise(parse_double(text))
+        return F.when(text.isNotNull(), F.coalesce(usable, F.lit(math.nan))).when(is_absent, _ABSENT)
+
+    def numbers(body: Column) -> Column:
+        texts = F.array(*(body[name] for name in READING_FIELDS))
+        return F.when(body.isNotNull(), F.zip_with(F.lit(list(READING_FIELDS)), texts, number))
+
+    as_text = ", ".join(f"{name} string" for name in READING_FIELDS)
+    return bind(parse_object(payload, as_text), numbers)
+
+
+def _number(name: str) -> Column:
+    return F.col("numbers")[READING_FIELDS.index(name)]
+
+
+def _fits(name: str) -> Column:
+    """Whether the store can hold the field. To Spark, NaN is greater than any number."""
     if name == "value":
-        return parse_float(text)
-    number = parse_bigint(text)
-    if name != "property":
-        return F.when(number.between(*UNSIGNED_RANGE), number)
-    # As text, the boolean true and the string "true" look alike; a typed parse tells them apart.
-    flag = F.from_json("payload", "property boolean")["property"]
-    return (
-        F.when(text.isin("true", "false"), flag.cast("int"))
-        .when(number.between(*PROPERTY_RANGE), number)
-        .cast("int")
-    )
+        return F.abs(_number(name).cast("float")) < math.inf
+    least, greatest = PROPERTY_RANGE if name == "property" else UNSIGNED_RANGE
+    return (_number(name) > least - 1) & (_number(name) < greatest + 1)

@@ -5,7 +5,7 @@ A document lists its ``execution_times`` and names its settings under ``paramete
 nulls are passed over.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.json_text import parse_object
@@ -21,21 +21,25 @@ _DOCUMENT_FIELDS = (
 )
 
 
-def experiment_from_file_name(file_name: Column) -> Column:
-    """The name without its final ``.json`` and without every ``_results`` in it."""
-    return F.replace(F.regexp_replace(file_name, r"\.json\z", ""), F.lit("_results"), F.lit(""))
+def named_files(files: DataFrame) -> DataFrame:
+    """The files named like a result document, each with its ``experiment``.
+
+    That is the file's name without its final ``.json`` and without every ``_results`` in it.
+    """
+    stem = F.regexp_replace("file_name", r"\.json\z", "")
+    named = files.where(F.col("file_name").endswith(RESULT_FILE_SUFFIX))
+    return named.withColumn("experiment", F.replace(stem, F.lit("_results"), F.lit("")))
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per usable file, with its ``experiment``, ``m``, ``r`` and ``execution_times``."""
-    named = files.where(F.col("file_name").endswith(RESULT_FILE_SUFFIX))
     document = parse_object(F.col("file_text"), _DOCUMENT_FIELDS)
     return (
-        with_columns_once(named, {"document": document})
+        with_columns_once(named_files(files), {"document": document})
         .where(F.col("document.execution_times").isNotNull())
         .select(
             "file_name",
-            experiment_from_file_name(F.col("file_name")).alias("experiment"),
+            "experiment",
             F.coalesce("document.parameters.M", "document.config.M").alias("m"),
             F.coalesce("document.parameters.R", "document.config.R").alias("r"),
             "document.execution_times",

@@ -11,7 +11,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
     Spark pushes a later filter below a projection by copying the projected expressions into it,
     which would parse a line again for every mention. Filters on the output of a generator stay
-    where they are, so the columns are produced by a generator of one row.
+    where they are, so the computed columns are passed through a generator of one row.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(row)))
+    return rows.withColumn("_once", row).select(*rows.columns, F.inline(F.array("_once")))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wattline.functions.numbers import floor_to
 
-# With these spans no window sees more than 65,536 rows, whichever bigints occur.
-BIGINT_SPANS = (2**16, 2**32, 2**48)
+# Whichever bigints occur, a window sees at most 2**16 rows or 2**24 summaries.
+BIGINT_SPANS = (2**16, 2**40)
 
 _BLOCK = "_block"
 

@@ -6,9 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.queries import energy, ingest, learning, live, patterns, performance, series, store
-
-_MODULES = (ingest, store, energy, series, patterns, performance, live, learning)
+from wattline.queries import (
+    energy,
+    ingest,
+    learning,
+    live,
+    patterns,
+    performance,
+    series,
+    stages,
+    store,
+)
+
+_MODULES = (ingest, store, energy, series, patterns, performance, live, learning, stages)
 
 
 @dataclass(frozen=True)

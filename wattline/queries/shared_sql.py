@@ -46,7 +46,7 @@ def _pivoted_fields(value_type: str) -> str:
     """Aggregates that turn one row per field, with its ``number``, into the seven columns."""
     types = dict.fromkeys(READING_FIELDS, "BIGINT") | {"value": value_type, "property": "INTEGER"}
     return ", ".join(
-        f"TRY_CAST(max(number) FILTER (name = '{name}') AS {sql_type}) AS {name}"
+        f"TRY_CAST(max(number) FILTER (name = '{name}' AND fits) AS {sql_type}) AS {name}"
         for name, sql_type in types.items()
     )
 
@@ -105,7 +105,7 @@ MESSAGES = f"""
                CASE WHEN body IS NOT NULL THEN coalesce(absent, faulty) END AS field
         FROM (SELECT message_offset, sent_at, payload, body, {_pivoted_fields("FLOAT")},
                      arg_min(name, field_no) FILTER (kind IS NULL) AS absent,
-                     arg_min(name, field_no) FILTER (fits IS NOT TRUE) AS faulty
+                     arg_min(name, field_no) FILTER (kind NOTNULL AND fits IS NOT TRUE) AS faulty
               FROM message_fields GROUP BY message_offset, sent_at, payload, body)),
     first_valid AS (
         SELECT * FROM checked WHERE reason IS NULL

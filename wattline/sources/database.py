@@ -19,6 +19,9 @@ from wattline.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+_SETTINGS_PREFIX = "spark.wattline.jdbc."
+URL_SETTING = f"{_SETTINGS_PREFIX}url"
+
 # A double holds every float exactly, whereas some databases round their own float type.
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "float": "DOUBLE PRECISION"}
 _HISTOGRAM_BARS = 4096
@@ -138,20 +141,22 @@ class ShardDatabase:
             connection.close()
 
 
-def configured_database(spark: SparkSession, prefix: str = "spark.wattline.jdbc.") -> ShardDatabase:
-    """The database at ``<prefix>url``, with the other settings under ``prefix`` as its options.
-
-    A local session without that setting gets an `embedded_database`.
-    """
-    settings = {
-        key.removeprefix(prefix): spark.conf.get(key)
+def connection_settings(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options that the session sets as ``spark.wattline.jdbc.<option>``, but the URL."""
+    return {
+        key.removeprefix(_SETTINGS_PREFIX): spark.conf.get(key)
         for key in spark.conf.getAll
-        if key.startswith(prefix)
+        if key.startswith(_SETTINGS_PREFIX) and key != URL_SETTING
     }
-    if "url" in settings:
-        return ShardDatabase(spark, settings.pop("url"), settings)
+
+
+def configured_database(spark: SparkSession) -> ShardDatabase:
+    """The database at ``spark.wattline.jdbc.url``, else an `embedded_database` in local mode."""
+    url = spark.conf.get(URL_SETTING, None)
+    if url:
+        return ShardDatabase(spark, url, connection_settings(spark))
     if not is_local(spark):
-        raise RuntimeError(f"Set {prefix}url to a database that all executors can reach.")
+        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     return embedded_database(spark)
 
 

@@ -27,6 +27,9 @@ class FirstArrivalView(LiveView):
         super().__init__(spark, folder)
         self._seen = AppendTable(spark, f"{folder}/seen_ids", "id bigint")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return check_messages(stream).drop("payload")
+
     def apply(self, batch: DataFrame, label: str) -> None:
         with screen(batch, self._seen.read(except_batch=label)) as arrivals:
             self.apply_arrivals(arrivals, label)

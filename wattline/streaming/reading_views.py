@@ -13,7 +13,6 @@ from wattline.operators.presence import merge_periods, period_pieces
 from wattline.operators.series import MAX_SILENCE, complete_readings
 from wattline.plans.pruning import near_values_of
 from wattline.schema import LOAD, PLUG_KEY, WORK
-from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, KeyedTable
 from wattline.streaming.views import PLUG_COLUMNS, LiveView
 
@@ -41,10 +40,10 @@ class AggregateView(LiveView):
         self._table = KeyedTable(spark, f"{folder}/result", columns, bucket)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # Spark advances its state only by computing the batch, so that must happen exactly once,
-        # even when the table has the batch already.
-        with cached(batch):
-            batch.count()
+        if self._table.has_batch(label):
+            # Spark advances its own state only by computing the batch.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
             self._table.upsert(batch, label, self._keys)
 
     def read(self) -> DataFrame:
