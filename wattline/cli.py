@@ -184,9 +184,9 @@ def statistics(spark: SparkSession, args: Args) -> object:
 
 @_command("store", "target", "--shards")
 def copy(spark: SparkSession, args: Args) -> None:
-    """Add a store's rows to the database at a jdbc: URL, or make them a store folder."""
+    """Add a store's rows to the database at a jdbc: URL, or to a new store folder."""
     target = _open_store(spark, args.target, args.shards)
-    write = target.append if isinstance(target, ShardDatabase) else target.replace
+    write = target.append if isinstance(target, ShardDatabase) else target.fill
     write(_stored(spark, args))
 
 
@@ -337,7 +337,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"wattline {args.command}")
     try:
         report = _COMMANDS[args.command].run(spark, args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"wattline {args.command}: {error}") from error
     if report is not None:
         print(json.dumps(report))

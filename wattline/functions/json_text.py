@@ -12,8 +12,8 @@ _SEAL = "end_of_text"
 _FINITE_NUMBER = r"-?+(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct with ``fields`` (in DDL) if ``text`` is exactly one JSON object, else null.
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one strict JSON object.
 
     ``from_json`` stops at the end of the first value and ignores whatever follows. To notice
     trailing text, the object is parsed as the first element of an array whose second element
@@ -21,19 +21,28 @@ def parse_object(text: Column, fields: str) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, {_SEAL} bigint>>", _STRICT)
 
-    def unseal(elements: Column) -> Column:
-        intact = (F.size(elements) == 2) & (F.get(elements, 1)[_SEAL] == seal)
-        return F.when(intact, F.get(elements, 0))
+    def is_intact(elements: Column) -> Column:
+        first, second = F.get(elements, 0), F.get(elements, 1)
+        return (F.size(elements) == 2) & first.isNotNull() & (second[_SEAL] == seal)
+
+    parsed = F.from_json(sealed, f"array<struct<{_SEAL} bigint>>", _STRICT)
+    return bind(parsed, is_intact).eqNullSafe(True)
+
 
-    return bind(parsed, unseal)
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct with ``fields`` (in DDL) if ``text`` `is_object`, else null.
+
+    A field of another type is null. The syntax is checked on its own, since ``from_json`` would
+    treat a broken string inside a field in the same forgiving way.
+    """
+    return F.when(is_object(text), F.from_json(text, fields, _STRICT))
 
 
 def flat_numbers(text: Column, keys: Sequence[str]) -> Column:
     """The values of a one-line object that has just ``keys``, in order, all plain numbers.
 
-    Any other text gives null. This is a shortcut, at half the cost of `parse_object`.
+    Any other text gives null. This is a shortcut, at a fraction of the cost of `parse_object`.
     """
     members = ", ?+".join(f'"{key}": ?+{_FINITE_NUMBER}' for key in keys)
     values = F.regexp_extract_all(text, F.lit(":([^,}]++)"), 1).cast("array<double>")

@@ -31,9 +31,13 @@ def array_std_dev(values: Column, mean: Column) -> Column:
 
 
 def interpolate(low: Column, high: Column, position: Column) -> Column:
-    """The value at a fractional ``position``, given the values at the ranks around it."""
+    """The value at a fractional ``position``, given the values at the ranks around it.
+
+    It is measured from the nearer of the two, as NumPy does, so that both round alike.
+    """
     low, high = low.cast("double"), high.cast("double")
-    return low + (high - low) * (position - F.floor(position))
+    way = position - F.floor(position)
+    return F.when(way < 0.5, low + (high - low) * way).otherwise(high - (high - low) * (1 - way))
 
 
 def array_percentile(values: Column, fraction: float) -> Column:

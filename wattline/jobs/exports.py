@@ -1,11 +1,11 @@
 """From raw CSV exports to the store: splitting, publishing, and the whole way in one job.
 
-Each job takes the exports as lines, from `wattline.sources.text_files.read_lines` or a table.
+The jobs take the exports as lines, from `wattline.sources.text_files.read_lines` or a table.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numbers import quotient
@@ -20,10 +20,12 @@ from wattline.operators.exports import (
 )
 from wattline.operators.messages import encode_messages
 from wattline.operators.shards import verify_counts
+from wattline.schema import READING_FIELDS
 from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, content_label
 from wattline.sources.reports import save_table
 from wattline.sources.store import ShardStore
+from wattline.sources.text_files import read_lines
 from wattline.sources.topics import FolderTopic, Topic
 from wattline.streaming.ingest import ingest_stream
 
@@ -34,6 +36,12 @@ ROWS_PER_FILE = 1_000_000
 _BAD_ROW_COLUMNS = "file_name string, line_no bigint, reason string, field string, line_text string"
 
 
+def scan_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The good rows of the CSV files at ``path`` as readings, each with its file and line."""
+    rows = good_rows(coerce_readings(data_rows(read_lines(spark, path))))
+    return rows.select(*LINE_ORDER, *READING_FIELDS)
+
+
 def split_export_files(
     lines: DataFrame, output: str, parts: int = DEFAULT_PARTS, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:
 
 def dedup_store(stored: DataFrame, target: ShardStore) -> int:
     """Fill ``target`` with one row per id, from the lowest shard. Returns how many were removed."""
-    target.replace(dedup_by_id(stored))
+    target.fill(dedup_by_id(stored))
     removed = stored.count() - target.read().count()
     log.info("Removed %d redelivered rows.", removed)
     return removed
@@ -44,7 +44,7 @@ def reshard_store(stored: DataFrame, target: ShardStore) -> DataFrame:
     Returns the new store with its shard as ``new_shard``.
     """
     moved = assign_shard(stored.withColumnRenamed("shard", "old_shard"), target.shards)
-    return target.replace(moved).withColumnRenamed("shard", "new_shard")
+    return target.fill(moved).withColumnRenamed("shard", "new_shard")
 
 
 def save_statistics(stored: DataFrame, output: str, shards: int = DEFAULT_SHARDS) -> DataFrame:

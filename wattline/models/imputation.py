@@ -14,6 +14,7 @@ from wattline.models.habits import habit_at, learn_habits
 from wattline.operators.energy import filter_by_property
 from wattline.operators.series import DAY_BLOCKS
 from wattline.plans.lookups import Lookup
+from wattline.plans.pruning import without_nulls
 from wattline.plans.sequences import with_running
 from wattline.schema import LOAD, PLUG_KEY
 from wattline.session import checkpoint
@@ -26,8 +27,7 @@ def estimate_loads(readings: DataFrame, cutoff: int) -> DataFrame:
     ``baseline`` is the plug's mean training value.
     """
     moments = checkpoint(
-        filter_by_property(readings, LOAD)
-        .dropna(subset=[*PLUG_KEY, "timestamp"])
+        without_nulls(filter_by_property(readings, LOAD), *PLUG_KEY, "timestamp")
         .groupBy(*PLUG_KEY, "timestamp")
         .agg(F.max("value").alias("value"))
     )

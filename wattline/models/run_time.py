@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wattline.models.evaluation import save_evaluation
 from wattline.operators.runs import successful_runs
 from wattline.plans.ordering import number_rows
+from wattline.plans.pruning import without_nulls
 from wattline.session import checkpoint
 
 _M, _R, _SIZE = (f"log1p(greatest({name}, 0))" for name in ("m", "r", "load_count"))
@@ -52,7 +53,7 @@ def train_and_test(records: DataFrame, folder: str) -> DataFrame:
     ``folder`` receives the ``model``, the ``predictions`` and their ``errors``. With fewer than
     two sweeps there is nothing to test on, and nothing is written.
     """
-    runs = checkpoint(successful_runs(records).dropna(subset=["m", "r", "load_count"]))
+    runs = checkpoint(without_nulls(successful_runs(records), "m", "r", "load_count"))
     sweeps, total = number_rows(runs.select("sweep_id").distinct(), ["sweep_id"])
     if total < 2:
         return runs.withColumn("predicted_time", F.lit(0.0)).select(*_RESULT_COLUMNS).limit(0)

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.binding import bind
 from wattline.functions.clock import HOUR
-from wattline.functions.json_text import parse_object
-from wattline.functions.numbers import parse_bigint, quotient
+from wattline.functions.numbers import quotient
 from wattline.operators.exports import coerce_readings, data_rows
-from wattline.operators.messages import check_messages, valid_messages
-from wattline.plans.projection import with_columns_once
+from wattline.operators.messages import check_messages, claimed_ids, valid_messages
 from wattline.plans.quantiles import rank_values
 from wattline.plans.sequences import BIGINT_SPANS, with_previous, with_running
 from wattline.session import checkpoint
@@ -21,8 +18,7 @@ def reconcile_delivery(lines: DataFrame, messages: DataFrame, stored: DataFrame)
     Only ids are compared. A message counts as sent if its id can be read, whatever else is
     wrong with it.
     """
-    sent_id = bind(parse_object(F.col("payload"), "id string")["id"], parse_bigint)
-    sent = with_columns_once(messages, {"id": sent_id}).select("id", F.lit(False).alias("is_stored"))
+    sent = claimed_ids(messages).withColumn("is_stored", F.lit(False))
     reached = (
         stored.select("id", F.lit(True).alias("is_stored"))
         .unionByName(sent)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattline.functions.clock import day_start, hour_start
 from wattline.operators.energy import filter_by_property
 from wattline.plans.lookups import Lookup, join_null_safe, salt
+from wattline.plans.pruning import without_nulls
 from wattline.schema import LOAD, PLUG_KEY
 
 # 2**14 registers give a standard error of 0.8% in 8 KB.
@@ -21,8 +22,7 @@ def approx_load_percentiles(
     """The fleet's load percentiles per day, off by at most ``1 / accuracy`` of the day's ranks."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     return (
-        filter_by_property(readings, LOAD)
-        .where(F.col("timestamp").isNotNull() & F.col("value").isNotNull())
+        without_nulls(_known_loads(readings), "timestamp")
         .groupBy(day_start("timestamp").alias("day_start"))
         .agg(F.count("*").alias("readings"), estimates.alias("estimate"))
         .withColumn("p", F.lit(list(percents)))
@@ -38,7 +38,7 @@ def approx_active_plugs(readings: DataFrame) -> DataFrame:
     """
     plug = F.xxhash64(*PLUG_KEY)
     hours = (
-        readings.dropna(subset=[*PLUG_KEY, "timestamp"])
+        without_nulls(readings, *PLUG_KEY, "timestamp")
         .groupBy(hour_start("timestamp").alias("period_start"))
         .agg(F.count("*").alias("readings"), F.hll_sketch_agg(plug, _HLL_PRECISION).alias("sketch"))
     )

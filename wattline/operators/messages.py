@@ -68,6 +68,15 @@ def invalid_field() -> Column:
     return first_field_where(is_invalid)
 
 
+def claimed_ids(messages: DataFrame) -> DataFrame:
+    """The ``id`` of each payload if it can be read as a bigint, whatever else is wrong."""
+    # Beyond 2**53 a double has lost digits, so those few ids are read again as text.
+    exact = bind(F.from_json("payload", "id string")["id"], parse_bigint)
+    is_small = F.abs(_number("id")) < 2**53
+    claimed = F.when(is_small, _number("id").cast("bigint")).when(~is_small, exact)
+    return with_columns_once(decode_messages(messages), {"id": claimed}).select("id")
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add the seven typed fields, and for a message that is not valid a ``reason`` and ``field``.
 

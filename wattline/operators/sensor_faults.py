@@ -15,6 +15,7 @@ from wattline.operators.series import (
     with_previous_reading,
     work_series,
 )
+from wattline.plans.pruning import without_nulls
 from wattline.plans.sequences import find_runs
 from wattline.schema import LOAD, PLUG_KEY, WORK
 
@@ -23,7 +24,8 @@ WATT_SECONDS_PER_KWH = 3_600_000
 
 def reporting_gaps(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     """The pauses of more than ``max_silence`` seconds between any two readings of a plug."""
-    moments = readings.select(*PLUG_KEY, "timestamp").dropna().distinct()
+    moment = (*PLUG_KEY, "timestamp")
+    moments = without_nulls(readings.select(*moment), *moment).distinct()
     return (
         with_previous_reading(moments)
         .where(seconds_since_previous() > max_silence)

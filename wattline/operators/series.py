@@ -11,6 +11,7 @@ from wattline.functions.clock import DAY, HOUR, MINUTE, hour_start
 from wattline.functions.numbers import floor_to
 from wattline.operators.energy import filter_by_property, of_property
 from wattline.plans.ordering import number_rows
+from wattline.plans.pruning import without_nulls
 from wattline.plans.sequences import with_previous, with_running
 from wattline.schema import LOAD, PLUG_KEY, WORK
 
@@ -24,11 +25,7 @@ MAX_SILENCE = 2 * HOUR
 
 def complete_readings(readings: DataFrame, *codes: int) -> DataFrame:
     """The readings of the given series that have a plug, a time and a value."""
-    complete = filter_by_property(readings, *codes)
-    # Unlike `dropna`, plain null tests are pushed down to the file scan.
-    for name in (*PLUG_KEY, "timestamp", "value"):
-        complete = complete.where(F.col(name).isNotNull())
-    return complete
+    return without_nulls(filter_by_property(readings, *codes), *PLUG_KEY, "timestamp", "value")
 
 
 def load_series(readings: DataFrame) -> DataFrame:
@@ -104,14 +101,13 @@ def load_with_latest_work(readings: DataFrame) -> DataFrame:
             F.max(of_property(WORK, F.col("value"))).alias("work_value"),
         )
     )
-    work = F.when(
-        F.col("work_value").isNotNull(),
-        F.struct(F.col("timestamp").alias("work_timestamp"), "work_value"),
-    )
+    # Carrying the whole moment lets the rows and their day's totals read the same shuffle.
+    moment = F.struct(F.col("timestamp").alias("work_timestamp"), "work_value", "load_value")
+    work = F.when(F.col("work_value").isNotNull(), moment)
     return (
         with_running(moments, "work", F.max, work, PLUG_KEY, "timestamp", DAY_BLOCKS)
         .where(F.col("load_value").isNotNull())
-        .select(*PLUG_KEY, "timestamp", "load_value", "work.*")
+        .select(*PLUG_KEY, "timestamp", "load_value", "work.work_timestamp", "work.work_value")
     )
 
 

@@ -1,4 +1,4 @@
-"""Reading only the part of a large table that a batch can match."""
+"""Filters in a form that lets a file scan skip data."""
 
 import operator
 from functools import reduce
@@ -31,3 +31,8 @@ def near_values_of(batch: DataFrame, column: str, span: int, margin: int = 0) ->
         for _, low, high in extents
     )
     return reduce(operator.or_, ranges, F.lit(False))
+
+
+def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all ``columns``. Unlike ``dropna``, this is pushed down to the scan."""
+    return rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in columns)))

@@ -19,12 +19,22 @@ def shard_sql(shards: int) -> str:
     return f"(('0x' || substr(md5(id::VARCHAR), 1, 8))::BIGINT % {shards})::INTEGER"
 
 
+def percentile_sql(value: str, fraction: float) -> str:
+    """An interpolated percentile. ``quantile_cont`` can differ from it in the last bit."""
+    ordered = f"list({value} ORDER BY {value} NULLS LAST)"
+    position = f"((count({value}) - 1) * {fraction}::DOUBLE)"
+    low, high = (f"{ordered}[{near}({position})::BIGINT + 1]" for near in ("floor", "ceil"))
+    way = f"({position} - floor({position}))"
+    return f"""CASE WHEN {way} < 0.5 THEN {low} + ({high} - {low}) * {way}
+                    ELSE {high} - ({high} - {low}) * (1 - {way}) END"""
+
+
 def summary_sql(value: str) -> str:
     """The aggregates of a summary."""
     return f"""
         avg({value}) AS mean, stddev_pop({value}) AS std_dev,
-        min({value}) AS min, max({value}) AS max, quantile_cont({value}, 0.9) AS p90,
-        quantile_cont({value}, 0.95) AS p95, quantile_cont({value}, 0.99) AS p99"""
+        min({value}) AS min, max({value}) AS max, {percentile_sql(value, 0.9)} AS p90,
+        {percentile_sql(value, 0.95)} AS p95, {percentile_sql(value, 0.99)} AS p99"""
 
 
 def box_sql(table: str, by: str, value: str, outliers: str) -> str:

@@ -6,13 +6,31 @@ These help to find out where a row went wrong, and to hand an intermediate resul
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.jobs.exports import scan_exports, split_export_files
 from wattline.operators import energy, exports, messages, result_documents, runs, shards
+from wattline.queries.ingest import SPLIT_EXPORT_FILES_SQL
 from wattline.queries.performance import RUN_SUMMARY_SQL
 from wattline.queries.shared_sql import EXPORTS, FIELDS, MESSAGES, shard_sql
 from wattline.schema import LOAD, READING_FIELDS
+from wattline.session import scratch_folder
 from wattline.sources import tables
 
 
+def scan_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that each publisher finds in its part, scanned from the written CSV files."""
+    parts = scratch_folder(spark, "parts")
+    split_export_files(tables.export_lines(spark, folder), parts)
+    part_no = F.regexp_extract("file_name", r"\Apart=([0-9]+)/", 1).cast("int").alias("part_no")
+    return scan_exports(spark, parts).select(part_no, *READING_FIELDS)
+
+
+SCAN_READINGS_CSV_SQL = f"""
+    WITH {EXPORTS}
+    SELECT part_no, {FIELDS}
+    FROM (SELECT * REPLACE (property::BIGINT AS property) FROM typed_rows WHERE reason IS NULL)
+    JOIN ({SPLIT_EXPORT_FILES_SQL}) USING (file_name, line_no)"""
+
+
 def coerce_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the exports with the fields that could be typed, and its fault if any."""
     typed = exports.coerce_readings(exports.data_rows(tables.export_lines(spark, folder)))

@@ -6,6 +6,7 @@ which turns that into exactly-once results. Each table must have a single writer
 
 import json
 from collections.abc import Callable, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ class KeyedTable:
 
     def has_batch(self, label: str) -> bool:
         """Whether the batch ``label`` is part of the table already."""
-        return any(name.partition("-")[2] == label for name in self._commits.children())
+        return label in (unquote(name.partition("-")[2]) for name in self._commits.children())
 
     def _apply(
         self, changes: DataFrame, label: str, update: Callable[[DataFrame, DataFrame], DataFrame]
@@ -131,7 +132,8 @@ class KeyedTable:
     def _commit(self, label: str, versions: dict[str, str]) -> None:
         draft = self._commits.new_child("_draft-")
         draft.write_text(json.dumps(versions))
-        draft.move_to(self._commits / f"{len(self._commits.children()):010d}-{label}")
+        number = len(self._commits.children())
+        draft.move_to(self._commits / f"{number:010d}-{quote(label, safe='')}")
 
     def _discard_all_but(self, needed: set[str]) -> None:
         """Free superseded folders, but only those that this very object wrote."""

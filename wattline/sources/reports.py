@@ -1,6 +1,10 @@
 """Writing results as CSV, JSON or Parquet. Each writer returns the rows as read back."""
 
-from pyspark.sql import DataFrame
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from wattline.sources.files import Location
 
 # Standard CSV quoting, and spaces in names are kept.
 _CSV_OPTIONS = {
@@ -13,7 +17,7 @@ _CSV_OPTIONS = {
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of headered CSV files. In name order they keep the order of ``rows``."""
-    rows.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+    _overwriting(rows, path).options(**_CSV_OPTIONS).csv(path)
     may_hold_line_breaks = any(kind == "string" for _, kind in rows.dtypes)
     reader = rows.sparkSession.read.options(**_CSV_OPTIONS, multiLine=may_hold_line_breaks)
     return reader.csv(path, schema=rows.schema)
@@ -21,11 +25,22 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def save_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of JSON Lines files: one document per row, with explicit nulls."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _overwriting(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table."""
-    rows.write.parquet(path, mode="overwrite")
+    _overwriting(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """Spark empties the target before it reads anything, so the input must not lie inside it."""
+    target = Location(rows.sparkSession, path)
+    if target.exists():
+        inside = (urlsplit(target.uri).netloc + urlsplit(target.uri).path).rstrip("/") + "/"
+        for file in map(urlsplit, rows.inputFiles()):
+            if f"{file.netloc}{unquote(file.path)}/".startswith(inside):
+                raise ValueError(f"Writing to {path} would overwrite the job's own input.")
+    return rows.write.mode("overwrite")

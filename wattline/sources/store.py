@@ -29,6 +29,8 @@ class ShardStore:
 
     def create(self) -> None:
         """Create the shards that are absent. Existing ones keep their rows."""
+        if set(self.location.children()) - set(self._shard_folders()):
+            raise FileExistsError(f"{self.location.path} is no store of {self.shards} shards.")
         for name in self._shard_folders():
             (self.location / name).make_folder()
 
@@ -49,23 +51,28 @@ class ShardStore:
 
     def append(self, readings: DataFrame, batch: str) -> None:
         """Add ``readings`` to the shards they name, under the label ``batch``."""
-        self._write(readings.select(*STORE_SCHEMA.fieldNames()), batch, "dynamic")
+        self._write(readings.select(*STORE_SCHEMA.fieldNames()), batch)
 
-    def replace(self, readings: DataFrame) -> DataFrame:
-        """Make ``readings``, with any further columns, the whole store. Returns them read back."""
-        self._write(readings, INITIAL_BATCH, "static")
+    def fill(self, readings: DataFrame) -> DataFrame:
+        """Start the store with ``readings`` and any further columns, and return them read back.
+
+        A store that holds rows already is never overwritten.
+        """
+        if any((self.location / name).children() for name in self.location.children()):
+            raise FileExistsError(f"The store {self.location.path} is not empty.")
+        self._write(readings, INITIAL_BATCH)
         written = self.spark.read.schema(readings.schema).parquet(self.location.path)
         return written.select(*readings.columns)
 
-    def _write(self, readings: DataFrame, batch: str, overwrite_mode: str) -> None:
+    def _write(self, readings: DataFrame, batch: str) -> None:
+        self.create()
         # Sorted ids give each row group a narrow id range, which lets look-ups by id skip most.
         (
             readings.withColumn("batch", F.lit(batch))
             .sortWithinPartitions("shard", "batch", "id")
-            .write.option("partitionOverwriteMode", overwrite_mode)
+            .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.location.path, mode="overwrite", partitionBy=["shard", "batch"])
         )
-        self.create()
 
     def _shard_folders(self) -> list[str]:
         return [f"shard={shard}" for shard in range(self.shards)]

@@ -13,6 +13,7 @@ from wattline.operators.messages import check_messages, valid_messages
 from wattline.operators.presence import merge_periods, period_pieces, silences
 from wattline.operators.series import MAX_SILENCE
 from wattline.plans.lookups import Lookup, salt
+from wattline.plans.pruning import without_nulls
 from wattline.plans.quantiles import rank_values, value_at_rank
 from wattline.schema import LOAD, PLUG_KEY
 from wattline.sources.batch_tables import AppendTable, KeyedTable
@@ -116,7 +117,7 @@ class IngestMonitorView(FirstArrivalView):
 
 def usual_load_limits(history: DataFrame, percent: int = 99) -> DataFrame:
     """Per plug, the least load value that at least ``percent`` of its values do not exceed."""
-    loads = filter_by_property(history, LOAD).dropna(subset=list(PLUG_KEY))
+    loads = without_nulls(filter_by_property(history, LOAD), *PLUG_KEY)
     rank = quotient(F.col("group_size") * percent + 99, 100) - 1
     ranks = rank_values(loads, PLUG_KEY, "value")
     return ranks.groupBy(*PLUG_KEY).agg(value_at_rank(rank).alias("usual_limit"))
@@ -163,7 +164,7 @@ class SilentPlugView(LiveView):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         heard = valid_messages(check_messages(stream)).select(*PLUG_KEY, "sent_at")
-        return heard.dropna()
+        return without_nulls(heard, *PLUG_KEY)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         gap = self._max_silence

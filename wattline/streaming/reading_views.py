@@ -11,7 +11,7 @@ from wattline.functions.numbers import floor_to, quotient
 from wattline.operators.energy import filter_by_property, of_property
 from wattline.operators.presence import merge_periods, period_pieces
 from wattline.operators.series import MAX_SILENCE, complete_readings
-from wattline.plans.pruning import near_values_of
+from wattline.plans.pruning import near_values_of, without_nulls
 from wattline.schema import LOAD, PLUG_KEY, WORK
 from wattline.sources.batch_tables import AppendTable, KeyedTable
 from wattline.streaming.views import PLUG_COLUMNS, LiveView
@@ -72,8 +72,7 @@ class SlidingHouseLoadView(AggregateView):
         latest = floor_to("timestamp", self._slide)
         starts = F.array(*(latest - back * self._slide for back in range(self._slides)))
         return (
-            filter_by_property(stream, LOAD)
-            .dropna(subset=["house_id", "timestamp", "value"])
+            without_nulls(filter_by_property(stream, LOAD), "house_id", "timestamp", "value")
             .withColumn("window_start", F.explode(starts))
             .groupBy("house_id", "window_start")
             .agg(
@@ -115,7 +114,7 @@ class OnlinePeriodView(LiveView):
         self._periods = KeyedTable(spark, f"{folder}/result", columns)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("house_id", "timestamp").dropna()
+        return without_nulls(stream.select("house_id", "timestamp"), "house_id", "timestamp")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         gap = self._max_silence
