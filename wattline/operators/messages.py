@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.binding import bind
 from wattline.functions.json_text import flat_numbers, parse_object, to_json_with_nulls
-from wattline.functions.numbers import parse_double
+from wattline.functions.numbers import parse_bigint, parse_double
 from wattline.plans.projection import with_columns_once
 from wattline.schema import READING_FIELDS, READING_SCHEMA
 from wattline.session import checkpoint
