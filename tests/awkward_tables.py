@@ -46,13 +46,15 @@ def _readings(chance: random.Random) -> list[tuple]:
 
     hot, stuck, sparse = (7, 0, 0), (2, 1, 1), (3_000_000_000, 0, 4_294_967_295)
     levels = [-1.5, -0.0, 0.0, 0.0, 0.0, 19.99, 20.0, 20.0, 35.5]
-    rows += [load(MONDAY + 600 * chance.randrange(400), chance.choice(levels), hot) for _ in range(600)]
+    for _ in range(600):
+        rows.append(load(MONDAY + 600 * chance.randrange(400), chance.choice(levels), hot))
     rows += [load(MONDAY + DAY + step, 3.0**step, hot) for step in range(6, 22)]
-    rows += [load(time, 42.5, stuck) for time in range(MONDAY + 20 * HOUR, MONDAY + 4 * DAY, 2 * HOUR)]
+    rows += [load(MONDAY + hour * HOUR, 42.5, stuck) for hour in range(20, 96, 2)]
     rows += [load(MONDAY + 6 * DAY, 42.5, stuck), load(MONDAY + 6 * DAY + 7_201, 42.5, stuck)]
     for time in (0, 899, DAY - 1, DAY, MONDAY - 366 * DAY, MONDAY, 4_294_967_295):
         rows += [load(time, 25.0, sparse), work(time, time % 7, sparse)]
-    rows += [work(MONDAY, 3.0, (4, 0, 0)), work(MONDAY, None, (5, 0, 0)), load(MONDAY, None, (6, 0, 0))]
+    rows += [work(MONDAY, 3.0, (4, 0, 0)), work(MONDAY, None, (5, 0, 0))]
+    rows += [load(MONDAY, None, (6, 0, 0))]
     rows += [load(MONDAY + 9 * DAY, -4.0, (8, 0, 0)), (MONDAY, 1.0, 2, 0, 0, 9)]
     for row in chance.sample(rows, 60):
         blank = chance.randrange(len(row))
@@ -81,7 +83,8 @@ def _messages(chance: random.Random) -> list[tuple]:
     # Deliberately damaged payloads.
     texts += [None, "", "null", "{}", "[]", "{bad", f"[{payload(201)}]", payload(202) + " x"]
     texts += [payload(None), payload(-1), payload(2**32), payload(203, value="NaN"), '{"id": 204}']
-    texts += [payload(205, value=float("nan")), payload(206, value=1e39), payload(207, plug_id=True)]
+    texts += [payload(205, value=float("nan")), payload(206, value=1e39)]
+    texts += [payload(207, plug_id=True)]
     texts += [payload(208, property="true"), payload(209, note={"id": 1}), payload(210, value=[1])]
     chance.shuffle(texts)
     offsets = sorted([*chance.sample(range(200_000), len(texts) - 1), 2**45])
@@ -90,7 +93,10 @@ def _messages(chance: random.Random) -> list[tuple]:
 
 
 def _export_lines(chance: random.Random) -> list[tuple]:
-    ids = [chance.choice([5, chance.randrange(300), chance.randrange(66_900, 67_100)]) for _ in range(90)]
+    ids = [
+        chance.choice([5, chance.randrange(300), chance.randrange(66_900, 67_100)])
+        for _ in range(90)
+    ]
     # The rows after the plain ones are deliberately damaged or unusual.
     files = {
         "b.csv": [HEADER, *(f"{n},{MONDAY},{place}.5,1,1,1,1" for place, n in enumerate(ids))],

@@ -38,7 +38,8 @@ def readings(spark):
 
 @pytest.fixture(scope="module")
 def times(spark):
-    return frame(spark, [("a", time) for time in (1, 2, 2, 3, 4, 5, 6, 7, 8, 30)], "g string, t double")
+    rows = [("a", time) for time in (1, 2, 2, 3, 4, 5, 6, 7, 8, 30)]
+    return frame(spark, rows, "g string, t double")
 
 
 @pytest.mark.parametrize("partitions", [None, 7])

@@ -55,6 +55,12 @@ def test_parts_keep_order_and_headers_and_replace_earlier_output(spark, tmp_path
     assert written == [(part, *row) for part, row in zip(parts, source, strict=True)]
 
 
+def test_parts_without_rows_still_have_a_header(spark, tmp_path):
+    split_export_files(lines(spark, {"a.csv": [HEADER, "#only"]}), str(tmp_path), parts=3)
+    texts = [file.read_text() for file in data_files(tmp_path)]
+    assert texts == [f"{HEADER}\n", f"{HEADER}\n", f"{HEADER}\n#only\n"]
+
+
 def test_publishing_keeps_order_sets_bad_rows_aside_and_is_not_repeated(spark, tmp_path):
     topic, aside = FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/bad"
     assert [publish_exports(lines(spark, EXPORTS), topic, aside) for _ in range(2)] == [12, 12]

@@ -68,7 +68,8 @@ def test_the_calendar_is_utc(spark):
     seconds = range(1_709_510_399, 1_710_200_000, 43_201)
     moments = [datetime.fromtimestamp(second, UTC) for second in seconds]
     assert evaluate(spark, clock.hour_of_day, seconds, "bigint") == [m.hour for m in moments]
-    assert evaluate(spark, clock.is_weekend, seconds, "bigint") == [m.weekday() > 4 for m in moments]
+    weekends = [moment.weekday() > 4 for moment in moments]
+    assert evaluate(spark, clock.is_weekend, seconds, "bigint") == weekends
 
 
 def test_json_must_be_exactly_one_strict_object(spark):

@@ -62,7 +62,8 @@ def test_payloads_have_all_keys_in_order_with_explicit_nulls(spark):
 def test_decoding_undoes_encoding(spark, small_tables):
     decoded = check_messages(stages.encode_messages(spark, small_tables))
     original = stored_readings(spark, small_tables).withColumn("reason", F.lit(None))
-    assert rows_of(decoded, *READING_FIELDS, "reason") == rows_of(original, *READING_FIELDS, "reason")
+    columns = (*READING_FIELDS, "reason")
+    assert rows_of(decoded, *columns) == rows_of(original, *columns)
 
 
 def test_kafka_records_get_unique_offsets_in_partition_order(spark):

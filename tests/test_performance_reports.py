@@ -5,11 +5,11 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.building import data_files, frame, load, rows_of, stored, work
+from tests.building import data_files, load, rows_of, stored, work
 from wattline.jobs import performance, sweep
 from wattline.operators.result_documents import parse_documents
 from wattline.sources.tables import run_records
-from wattline.sources.text_files import read_files
+from wattline.sources.text_files import read_result_files
 
 STATISTICS = ["Mean (s)", "Std Dev (s)", "P90 (s)", "P95 (s)", "P99 (s)", "Min (s)", "Max (s)"]
 
@@ -35,7 +35,7 @@ def test_a_sweep_counts_alike_under_every_setting_and_feeds_the_reports(spark, t
     figures = {name: csv_rows(tmp_path / "figures" / name) for name in ("distribution", "box")}
     assert [len(rows) for rows in figures.values()] == [4, 2]
 
-    documents = parse_documents(read_files(spark, str(tmp_path)))
+    documents = parse_documents(read_result_files(spark, str(tmp_path)))
     assert rows_of(documents, "experiment", "m", "r") == [("M3_R2", 3, 2), ("M5_R1", 5, 1)]
 
 
@@ -57,6 +57,7 @@ def test_run_documents_are_nested_and_replace_earlier_ones(spark, small_tables,
     document = json.loads(texts[0])
     assert list(document)[2:] == ["config", "execution_times", "detailed_results", "summary"]
     assert list(document["config"]) == ["M", "R", "name"]
+    assert parse_documents(read_result_files(spark, str(tmp_path))).count() == len(texts)
 
 
 def test_reports_read_all_three_shapes_from_a_folder(spark, tmp_path):
@@ -71,7 +72,7 @@ def test_reports_read_all_three_shapes_from_a_folder(spark, tmp_path):
     for name, document in documents.items():
         (tmp_path / "in" / name).write_text(json.dumps(document, indent=2))
     (tmp_path / "in" / "cut_results.json").write_text('{"execution_times": [1')  # Made-up damage.
-    files = read_files(spark, f"{tmp_path}/in")
+    files = read_result_files(spark, f"{tmp_path}/in")
 
     performance.table_report(files, f"{tmp_path}/t")
     figures = ["6.80", "8.03", "10.20", "20.10", "28.02", "1.00", "30.00"]

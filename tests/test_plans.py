@@ -135,7 +135,8 @@ def member_series():
         member: {t: float(signals[member % 3, t] + chance.normal(0, 0.6)) for t in range(40)}
         for member in range(18)
     }
-    series = {m: {t: x for t, x in own.items() if chance.random() < 0.8} for m, own in series.items()}
+    for member, own in series.items():
+        series[member] = {time: value for time, value in own.items() if chance.random() < 0.8}
     # One member is constant, and one varies only a little, apart from a time nobody shares.
     series[18] = {**dict.fromkeys(range(40), 0.1), 99: 5.0}
     series[19] = {**{t: 1 + float(x) * 1e-6 for t, x in enumerate(signals[0])}, 98: 1e6}
@@ -179,9 +180,9 @@ def test_neighbours_are_exact_when_every_cell_is_probed(spark):
     vectors[::3] = vectors[0]
     found = nearest_neighbours(as_points(spark, vectors), 3, cell_size=20, tile_size=16)
     assert rows_of(found, "id", "place", "neighbour") == [
-        (point, place, neighbour)
+        (point, place, other)
         for point in range(90)
-        for place, neighbour in enumerate(distances_from(vectors, point).argsort(stable=True)[:3], 1)
+        for place, other in enumerate(distances_from(vectors, point).argsort(stable=True)[:3], 1)
     ]
 
 

@@ -70,7 +70,9 @@ def test_a_view_resumes_after_a_crash(spark, small_tables, tmp_path, kind):
     if kind in MESSAGE_VIEWS:
         stream = replay.stream_messages(sensor_messages(spark, small_tables), f"{tmp_path}/in", 4)
     else:
-        stream = replay.stream_readings(readings, f"{tmp_path}/in", 4)
+        store = ShardStore(spark, f"{tmp_path}/store")
+        store.fill(readings)
+        stream = replay.stream_readings(store, f"{tmp_path}/in", 5)
     options = {
         message_views.LoadAlertView: {"history": readings},
         message_views.SilentPlugView: {"max_silence": HOUR // 2},
@@ -92,7 +94,8 @@ def after_each_delivery(spark, folder, kind, *deliveries):
 
 def test_a_late_row_unites_two_online_periods(spark, tmp_path):
     deliveries = [load(0, 1.0), load(4 * HOUR, 1.0)], [work(2 * HOUR, None)]
-    before, after = after_each_delivery(spark, tmp_path, reading_views.OnlinePeriodView, *deliveries)
+    view = reading_views.OnlinePeriodView
+    before, after = after_each_delivery(spark, tmp_path, view, *deliveries)
     assert before == [(1, 0, 0, 1), (1, 4 * HOUR, 4 * HOUR, 1)]
     assert after == [(1, 0, 4 * HOUR, 3)]
 

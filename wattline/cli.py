@@ -13,17 +13,18 @@ from wattline.jobs import analyses, derived_tables, exports, performance, sweep
 from wattline.jobs import store as store_jobs
 from wattline.models import disaggregation, house_forecast, imputation, load_shapes, run_time
 from wattline.operators.exports import DEFAULT_PARTS
-from wattline.operators.result_documents import RESULT_FILE_SUFFIX
+from wattline.operators.result_documents import document_times, parse_documents
 from wattline.operators.shards import verify_counts
 from wattline.queries.catalog import all_queries
 from wattline.schema import DEFAULT_SHARDS, READING_SCHEMA
 from wattline.session import build_session
 from wattline.sources.database import ShardDatabase, connection_settings
 from wattline.sources.feeds import FileFeed
+from wattline.sources.files import Location
 from wattline.sources.reports import save_table
 from wattline.sources.samples import DEFAULT_SAMPLE_SIZE
 from wattline.sources.store import ShardStore
-from wattline.sources.text_files import read_files, read_lines
+from wattline.sources.text_files import read_lines, read_result_files
 from wattline.sources.topics import open_topic
 from wattline.streaming import message_views, reading_views
 from wattline.streaming.ingest import ingest_stream
@@ -157,11 +158,23 @@ def load(spark: SparkSession, args: Args) -> object:
 def merge(spark: SparkSession, args: Args) -> object:
     """Insert the messages whose ids the store lacks."""
     store = ShardStore(spark, args.store, args.shards)
-    messages = spark.read.parquet(args.messages, recursiveFileLookup=True)
-    store_jobs.merge_messages(messages, store, args.rejects)
+    store_jobs.merge_messages(_table(spark, args.messages), store, args.rejects)
     return verify(spark, args)
 
 
+@_command("exports", "output")
+def quarantine_rows(spark: SparkSession, args: Args) -> object:
+    """Save the CSV rows that cannot be typed as readings."""
+    return {"bad_rows": exports.quarantine_export_rows(_lines(spark, args), args.output).count()}
+
+
+@_command("messages", "output")
+def quarantine_messages(spark: SparkSession, args: Args) -> object:
+    """Save the messages that can never be stored."""
+    saved = store_jobs.quarantine_messages(_table(spark, args.messages), args.output)
+    return {"bad_messages": saved.count()}
+
+
 @_command("store", "topic", "progress", "--batch-size", "--pause", "--shards")
 def replay(spark: SparkSession, args: Args) -> None:
     """Send the stored readings to a topic at a bounded pace."""
@@ -287,7 +300,7 @@ def cluster_shapes(spark: SparkSession, args: Args) -> None:
 @_command("runs", "output")
 def train_run_time(spark: SparkSession, args: Args) -> None:
     """Learn how run time depends on partition settings and data size."""
-    run_time.train_and_test(spark.read.parquet(args.runs), args.output)
+    run_time.train_and_test(_table(spark, args.runs), args.output)
 
 
 @_command("store", "output", "--settings", "--iterations", "--shards")
@@ -299,7 +312,14 @@ def sweep_partitions(spark: SparkSession, args: Args) -> None:
 @_command("runs", "output")
 def run_documents(spark: SparkSession, args: Args) -> None:
     """Turn a run log into one JSON document per sweep and experiment."""
-    performance.save_run_documents(spark.read.parquet(args.runs), args.output)
+    performance.save_run_documents(_table(spark, args.runs), args.output)
+
+
+@_command("results", "output")
+def scan_results(spark: SparkSession, args: Args) -> object:
+    """Save the run times of result documents as one flat table."""
+    times = document_times(parse_documents(_result_files(spark, args)))
+    return {"run_times": save_table(times, args.output).count()}
 
 
 @_command("results", "output")
@@ -365,13 +385,18 @@ def _stored(spark: SparkSession, args: Args) -> DataFrame:
     return _open_store(spark, args.store, args.shards).read()
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    Location(spark, path).require("The input")
+    return spark.read.parquet(path, recursiveFileLookup=True)
+
+
 def _lines(spark: SparkSession, args: Args) -> DataFrame:
     if args.exports.endswith(".parquet"):
-        return spark.read.parquet(args.exports)
+        return _table(spark, args.exports)
     return read_lines(spark, args.exports)
 
 
 def _result_files(spark: SparkSession, args: Args) -> DataFrame:
     if args.results.endswith(".parquet"):
-        return spark.read.parquet(args.results)
-    return read_files(spark, args.results, f"*{RESULT_FILE_SUFFIX}")
+        return _table(spark, args.results)
+    return read_result_files(spark, args.results)

@@ -23,6 +23,7 @@ from wattline.operators.shards import verify_counts
 from wattline.schema import READING_FIELDS
 from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, content_label
+from wattline.sources.files import Location
 from wattline.sources.reports import save_table
 from wattline.sources.store import ShardStore
 from wattline.sources.text_files import read_lines
@@ -33,6 +34,7 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+_ROW_DIGITS = 15
 _BAD_ROW_COLUMNS = "file_name string, line_no bigint, reason string, field string, line_text string"
 
 
@@ -48,9 +50,11 @@ def split_export_files(
     """Overwrite ``output`` with the exports cut into consecutive parts, one for each publisher.
 
     Files are written as ``part=<n>/first_row=<n>/``, so that path order is row order. Each holds
-    rows of one export file, unchanged and under that file's header. Returns where each row went.
+    rows of one export file, unchanged and under that file's header. A part without rows gets a
+    file with just a header. Returns where each row went.
     """
     rows = split_exports(lines, parts)
+    digits = len(str(parts))
     stretch = quotient(F.col("row_no") - 1, rows_per_file)
     one_file = Window.partitionBy("part_no", "file_name", stretch).orderBy("row_no")
     texts = F.when(
@@ -59,8 +63,8 @@ def split_export_files(
     (
         rows.withColumn("first_row", F.first("row_no").over(one_file))
         .select(
-            F.lpad("part_no", len(str(parts)), "0").alias("part"),
-            F.lpad("first_row", 15, "0").alias("first_row"),
+            F.lpad("part_no", digits, "0").alias("part"),
+            F.lpad("first_row", _ROW_DIGITS, "0").alias("first_row"),
             "row_no",
             F.posexplode(texts).alias("place", "text"),
         )
@@ -71,6 +75,11 @@ def split_export_files(
         .partitionBy("part", "first_row")
         .text(output)
     )
+    for part_no in range(1, parts + 1):
+        part = Location(lines.sparkSession, output) / f"part={part_no:0{digits}d}"
+        if not part.exists():
+            empty = part / f"first_row={1:0{_ROW_DIGITS}d}" / "part-empty.txt"
+            empty.write_text(",".join(READING_FIELDS) + "\n")
     return rows.select(*LINE_ORDER, "part_no", "row_no", "line_text")
 
 
@@ -84,10 +93,9 @@ def publish_exports(lines: DataFrame, topic: Topic, quarantine: str) -> int:
 
     The bad rows overwrite the table ``quarantine``.
     """
-    with cached(coerce_readings(data_rows(lines))) as rows:
+    with cached(coerce_readings(data_rows(lines).orderBy(*LINE_ORDER))) as rows:
         save_table(bad_rows(rows), quarantine)
-        payloads = encode_messages(good_rows(rows).orderBy(*LINE_ORDER))
-        sent = topic.publish(payloads, content_label(lines))
+        sent = topic.publish(encode_messages(good_rows(rows)), content_label(lines))
     log.info("Published %d messages.", sent)
     return sent
 

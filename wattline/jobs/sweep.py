@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from wattline.jobs.analyses import sorted_average_load, sorted_total_work
 from wattline.jobs.performance import save_box_figures, save_distribution, save_headed_table
-from wattline.operators.result_documents import RESULT_FILE_SUFFIX
 from wattline.operators.runs import format_summary, run_documents, run_summary, successful_runs
-from wattline.schema import RUN_SCHEMA
+from wattline.schema import RESULT_FILE_SUFFIX, RUN_SCHEMA
 from wattline.session import temporary_settings
 from wattline.sources.files import Location
 from wattline.sources.reports import save_table

@@ -42,7 +42,7 @@ class HouseForecaster:
             return (habit_at("usual", time) * weight - F.col(load)) / (weight - 1)
 
         hour = F.col("hour_start")
-        examples = _with_actual_load(_coming_hours(hours, habits), hours).select(
+        examples = _with_habits(_with_actual_load(_coming_hours(hours), hours), habits).select(
             _features(usual_without("actual_load", hour), usual_without("baseline", hour - HOUR)),
             (F.col("actual_load") - F.col("baseline")).alias("label"),
         )
@@ -63,10 +63,11 @@ class HouseForecaster:
         self.regression.write().overwrite().save(f"{path}/regression")
 
     def predict(self, hours: DataFrame) -> DataFrame:
-        """For the hour after each of ``hours``: its ``predicted_load`` and the naive ``baseline``."""
+        """The ``predicted_load`` and naive ``baseline`` of the hour after each of ``hours``."""
         hour = F.col("hour_start")
         features = _features(habit_at("usual", hour), habit_at("usual", hour - HOUR))
-        changes = self.regression.transform(_coming_hours(hours, self.habits).select("*", features))
+        coming = _with_habits(_coming_hours(hours), self.habits)
+        changes = self.regression.transform(coming.select("*", features))
         predicted = (F.col("baseline") + F.col("change")).alias("predicted_load")
         return changes.select(*_HOUSE_HOUR, predicted, "baseline")
 
@@ -95,10 +96,13 @@ def train_and_test(readings: DataFrame, cutoff: int, folder: str) -> DataFrame:
     return save_evaluation(tested.select(*columns), "actual_load", "predicted_load", folder)
 
 
-def _coming_hours(hours: DataFrame, habits: Lookup) -> DataFrame:
+def _coming_hours(hours: DataFrame) -> DataFrame:
     following = hours.withColumn("hour_start", F.col("hour_start") + HOUR)
-    following = following.withColumnRenamed("load", "baseline")
-    return habits.attach(following, day_start("hour_start"), "left")
+    return following.withColumnRenamed("load", "baseline")
+
+
+def _with_habits(rows: DataFrame, habits: Lookup) -> DataFrame:
+    return habits.attach(rows, day_start("hour_start"), "left")
 
 
 def _with_actual_load(rows: DataFrame, hours: DataFrame) -> DataFrame:

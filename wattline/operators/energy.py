@@ -22,8 +22,11 @@ def of_property(code: int, column: Column) -> Column:
 
 
 def repartition_readings(readings: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread the rows evenly over ``partitions``. This shuffles raw rows, so it is opt-in."""
-    return readings if partitions is None else readings.repartition(partitions)
+    """Spread the rows evenly over ``partitions``. This shuffles raw rows, so it is opt-in.
+
+    Hashing the id is as even as dealing the rows out in turn, for which Spark must sort them.
+    """
+    return readings if partitions is None else readings.repartition(partitions, "id")
 
 
 def average_load_per_plug(readings: DataFrame) -> DataFrame:

@@ -2,32 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.clock import day_start, hour_start
+from wattline.functions.lots import draw_lot, is_shortlisted
 from wattline.operators.energy import filter_by_property
 from wattline.plans.lookups import Lookup, join_null_safe, salt
 from wattline.plans.pruning import without_nulls
 from wattline.schema import LOAD, PLUG_KEY
 
-# 2**14 registers give a standard error of 0.8% in 8 KB.
+# Sketch sizes. They give a rank error of 0.05%, a relative error of 0.8% in a distinct count, and
+# an error of at most 0.2% of all rows in a house's count.
+_KLL_SIZE = 6_000
 _HLL_PRECISION = 14
-_TRACKED_HOUSES = 10_000
+_TRACKED_HOUSES = 2_000
 
 
 def approx_load_percentiles(
-    readings: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 2_000
+    readings: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
-    """The fleet's load percentiles per day, off by at most ``1 / accuracy`` of the day's ranks."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    """The fleet's load percentiles per day, from KLL sketches."""
+    fractions = F.lit([percent / 100 for percent in percents])
     return (
         without_nulls(_known_loads(readings), "timestamp")
-        .groupBy(day_start("timestamp").alias("day_start"))
-        .agg(F.count("*").alias("readings"), estimates.alias("estimate"))
-        .withColumn("p", F.lit(list(percents)))
-        .select("day_start", "readings", F.inline(F.arrays_zip("p", "estimate")))
-        .select("day_start", "p", "readings", F.col("estimate").cast("double"))
+        .select(day_start("timestamp").alias("day_start"), "value", _merge_group())
+        .groupBy("day_start", "merge_group")
+        .agg(F.kll_sketch_agg_float("value", _KLL_SIZE).alias("sketch"))
+        .groupBy("day_start")
+        .agg(F.kll_merge_agg_float("sketch", _KLL_SIZE).alias("sketch"))
+        .select(
+            "day_start",
+            F.kll_sketch_get_n_float("sketch").alias("readings"),
+            F.posexplode(F.kll_sketch_get_quantile_float("sketch", fractions)).alias("i", "value"),
+        )
+        .select(
+            "day_start",
+            F.lit(list(percents))[F.col("i")].alias("p"),
+            "readings",
+            F.col("value").cast("double").alias("estimate"),
+        )
     )
 
 
@@ -36,13 +50,16 @@ def approx_active_plugs(readings: DataFrame) -> DataFrame:
 
     The readings are scanned once into hourly HyperLogLog sketches, which are merged upward.
     """
-    plug = F.xxhash64(*PLUG_KEY)
+    sketch = F.hll_sketch_agg(F.xxhash64(*PLUG_KEY), _HLL_PRECISION)
+    merged = (F.sum("readings").alias("readings"), F.hll_union_agg("sketch").alias("sketch"))
     hours = (
         without_nulls(readings, *PLUG_KEY, "timestamp")
-        .groupBy(hour_start("timestamp").alias("period_start"))
-        .agg(F.count("*").alias("readings"), F.hll_sketch_agg(plug, _HLL_PRECISION).alias("sketch"))
+        .select(hour_start("timestamp").alias("period_start"), *PLUG_KEY, _merge_group())
+        .groupBy("period_start", "merge_group")
+        .agg(F.count("*").alias("readings"), sketch.alias("sketch"))
+        .groupBy("period_start")
+        .agg(*merged)
     )
-    merged = (F.sum("readings").alias("readings"), F.hll_union_agg("sketch").alias("sketch"))
     days = hours.groupBy(day_start("period_start").alias("period_start")).agg(*merged)
     overall = days.agg(F.lit(None).cast("bigint").alias("period_start"), *merged)
 
@@ -58,18 +75,21 @@ def approx_active_plugs(readings: DataFrame) -> DataFrame:
 
 
 def approx_busiest_houses(readings: DataFrame, min_share: float = 0.015) -> DataFrame:
-    """The houses estimated to hold at least ``min_share`` of the rows that name a house.
-
-    A frequent-items sketch of fixed size is off by less than 0.05% of the rows.
-    """
-    if not 0.001 <= min_share <= 1:
-        raise ValueError(f"The share must lie between 0.001 and 1, not {min_share}.")
-    candidates = F.lit(int(2 / min_share))
-    leaders = F.call_function("approx_top_k", F.col("house_id"), candidates, F.lit(_TRACKED_HOUSES))
+    """The houses estimated to hold at least ``min_share`` of the rows that name a house."""
+    if not 0.005 <= min_share <= 1:
+        raise ValueError(f"The share must lie between 0.005 and 1, not {min_share}.")
+    tracked = F.lit(_TRACKED_HOUSES)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("house_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share)))
     return (
-        readings.where(F.col("house_id").isNotNull())
-        .agg(F.count("*").alias("total"), leaders.alias("leaders"))
-        .select("total", F.inline("leaders").alias("house_id", "estimated_rows"))
+        without_nulls(readings, "house_id")
+        .select("house_id", _merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        .groupBy(F.lit("fleet"))  # Unlike a global aggregate, this gives no row for no input.
+        .agg(F.sum("total").alias("total"), merged.alias("sketch"))
+        .select("total", F.inline(leaders).alias("house_id", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("total") * min_share)
         .drop("total")
     )
@@ -78,17 +98,15 @@ def approx_busiest_houses(readings: DataFrame, min_share: float = 0.015) -> Data
 def sample_load_per_house(stored: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """A uniform sample of each house's load readings, without replacement.
 
-    The rows with the lowest seeded hashes are drawn, so neither row order nor retries matter.
-    Only about twice the sample size per house is shuffled. The chance that this leaves too few
-    is below 1e-20.
+    The same seed gives the same sample. Only a shortlist of each house's rows is shuffled.
     """
     loads = _known_loads(stored)
-    lot = F.xxhash64(F.lit(seed), "id", "shard") / 2.0**64 + 0.5
+    lot = draw_lot("id", "shard", seed=seed)
     place = F.row_number().over(Window.partitionBy("house_id").orderBy(lot, "id", "shard"))
     return (
         Lookup(_load_counts(stored), ["house_id"])
         .attach(loads, salt("id"))
-        .where(lot * F.col("readings") <= 2 * size + 100)
+        .where(is_shortlisted(lot, size, F.col("readings")))
         .withColumn("place", place)
         .where(F.col("place") <= size)
         .select(*stored.columns)
@@ -109,3 +127,8 @@ def _load_counts(readings: DataFrame) -> DataFrame:
 
 def _known_loads(readings: DataFrame) -> DataFrame:
     return filter_by_property(readings, LOAD).where(F.col("value").isNotNull())
+
+
+def _merge_group() -> Column:
+    """Every scan task makes its own sketches. They are merged 1,024 tasks at a time first."""
+    return F.shiftright(F.spark_partition_id(), 10).alias("merge_group")

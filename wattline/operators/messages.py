@@ -165,8 +165,8 @@ def _numbers_of_any_object(payload: Column) -> Column:
         is_absent = ~F.array_contains(F.json_object_keys(payload), name)
         flag = F.from_json(payload, "property boolean")["property"].cast("double")
         is_flag = (name == "property") & text.isin("true", "false")
-        usable = F.when(is_flag, flag).otherwise(parse_double(text))
-        return F.when(text.isNotNull(), F.coalesce(usable, F.lit(math.nan))).when(is_absent, _ABSENT)
+        content = F.coalesce(F.when(is_flag, flag), parse_double(text), F.lit(math.nan))
+        return F.when(text.isNotNull(), content).when(is_absent, _ABSENT)
 
     def numbers(body: Column) -> Column:
         texts = F.array(*(body[name] for name in READING_FIELDS))

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from wattline.functions.json_text import parse_object
 from wattline.functions.samples import array_summary
 from wattline.plans.projection import with_columns_once
-
-RESULT_FILE_SUFFIX = "_results.json"
+from wattline.schema import RESULT_FILE_SUFFIX
 
 _DOCUMENT_FIELDS = (
     "execution_times array<double>, "

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.numbers import fixed_decimals
 from wattline.functions.samples import UPPER_PERCENTILES, array_summary
 from wattline.operators.distributions import summarize
 from wattline.plans.lookups import Lookup, salt
+from wattline.plans.ordering import number_rows
 from wattline.plans.quantiles import percentile_of_ranks, rank_values
 
 SERIES_KEY = ("sweep_id", "experiment")
@@ -85,12 +86,19 @@ def rank_configs_per_sweep(records: DataFrame) -> DataFrame:
         .groupBy(*SERIES_KEY)
         .agg(F.sum("equal").alias("runs"), percentile_of_ranks(0.5).alias("median_time"))
     )
-    sweep = Window.partitionBy("sweep_id").orderBy("median_time", "experiment")
-    return medians.withColumns(
-        {
-            "place": F.row_number().over(sweep),
-            "slowdown": F.try_divide("median_time", F.first("median_time").over(sweep)),
-        }
+    # A global sort spreads a sweep of very many settings, which a window per sweep would not.
+    ordered = number_rows(medians, ["sweep_id", "median_time", "experiment"]).rows
+    winners = ordered.groupBy("sweep_id").agg(
+        F.min("position").alias("best_position"), F.min("median_time").alias("best_time")
+    )
+    return (
+        Lookup(winners, ["sweep_id"])
+        .attach(ordered, salt("experiment"))
+        .select(
+            *medians.columns,
+            (F.col("position") - F.col("best_position") + 1).cast("int").alias("place"),
+            F.try_divide("median_time", "best_time").alias("slowdown"),
+        )
     )
 
 

@@ -9,7 +9,7 @@ from wattline.functions.clock import MINUTE
 from wattline.queries.shared_sql import COMPLETE, KNOWN_LOADS, MESSAGES, PLUG
 from wattline.schema import READING_SCHEMA
 from wattline.session import scratch_folder
-from wattline.sources.tables import sensor_messages, stored_readings
+from wattline.sources.tables import reading_store, sensor_messages, stored_readings
 from wattline.sources.topics import FolderTopic
 from wattline.streaming import message_views, reading_views, replay
 
@@ -157,7 +157,8 @@ STREAM_LOAD_WORK_PAIRS_SQL = f"""
     SELECT DISTINCT {PLUG}, l.timestamp AS load_timestamp, l.value AS load_value,
            w.timestamp AS work_timestamp, w.value AS work_value
     FROM complete l JOIN complete w USING ({PLUG})
-    WHERE l.property = 1 AND w.property = 0 AND w.timestamp BETWEEN l.timestamp - 60 AND l.timestamp"""
+    WHERE l.property = 1 AND w.property = 0
+      AND w.timestamp BETWEEN l.timestamp - 60 AND l.timestamp"""
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,4 +166,4 @@ def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reading_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_readings(stored_readings(spark, folder), scratch_folder(spark, "feed"))
+    return replay.stream_readings(reading_store(spark, folder), scratch_folder(spark, "feed"))

@@ -23,10 +23,12 @@ def daily_peak_per_house(spark: SparkSession, folder: str) -> DataFrame:
 
 DAILY_PEAK_PER_HOUSE_SQL = f"""
     WITH {HOURLY}
-    SELECT house_id, day_start, min(hour_start) FILTER (peak - house_load <= 1e-6) AS peak_hour_start,
+    SELECT house_id, day_start,
+           min(hour_start) FILTER (peak - house_load <= 1e-6) AS peak_hour_start,
            peak AS peak_load, avg(house_load) AS mean_load,
            CASE WHEN peak > 0 THEN mean_load / peak END AS load_factor
-    FROM (SELECT *, max(house_load) OVER (PARTITION BY house_id, day_start) AS peak FROM house_hours)
+    FROM (SELECT *, max(house_load) OVER (PARTITION BY house_id, day_start) AS peak
+          FROM house_hours)
     GROUP BY house_id, day_start, peak"""
 
 

@@ -77,7 +77,8 @@ def run_time_ecdf(spark: SparkSession, folder: str) -> DataFrame:
 
 RUN_TIME_ECDF_SQL = f"""
     WITH {_RUNS}
-    SELECT experiment, row_number() OVER (PARTITION BY experiment ORDER BY execution_time) AS row_no,
+    SELECT experiment,
+           row_number() OVER (PARTITION BY experiment ORDER BY execution_time) AS row_no,
            execution_time, row_no / count(*) OVER (PARTITION BY experiment) AS cdf
     FROM timed"""
 

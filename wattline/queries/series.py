@@ -48,7 +48,8 @@ RESAMPLE_LOAD_SQL = f"""
     WITH {SERIES}
     SELECT {PLUG}, grid_time, arg_max(value, timestamp) AS value,
            grid_time - max(timestamp) AS age_seconds
-    FROM (SELECT *, unnest(range((timestamp + 899) // 900 * 900, timestamp + 7201, 900)) AS grid_time
+    FROM (SELECT *,
+                 unnest(range((timestamp + 899) // 900 * 900, timestamp + 7201, 900)) AS grid_time
           FROM loads)
     GROUP BY {PLUG}, grid_time"""
 

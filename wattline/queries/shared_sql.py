@@ -76,7 +76,7 @@ SERIES = f"""{COMPLETE},
     series AS (
         SELECT *, lag(timestamp) OVER w AS previous_timestamp, lag(value) OVER w AS previous_value,
                value::DOUBLE - previous_value::DOUBLE AS step,
-               CASE WHEN step IS NOT NULL THEN least(timestamp - previous_timestamp, 7200) END AS held
+               CASE WHEN step NOTNULL THEN least(timestamp - previous_timestamp, 7200) END AS held
         FROM (SELECT {PLUG}, property, timestamp, max(value) AS value FROM complete GROUP BY ALL)
         WINDOW w AS (PARTITION BY {PLUG}, property ORDER BY timestamp)),
     loads AS (SELECT * FROM series WHERE property = 1),

@@ -69,7 +69,9 @@ class KeyedTable:
         """The rows as of the last complete batch."""
         return self._read(self._current())
 
-    def merge(self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Add a batch of partial results. ``combine`` folds them and the old rows by key."""
 
         def update(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Small file-system chores on any storage that Spark can reach (HDFS, S3, local disk)."""
 
+import re
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+# The last part of each address in "{scheme:/folder/one,scheme:/folder/two}".
+_NAME_IN_LISTING = re.compile(r"/([^/]+)(?:,[\w+.-]+:(?=/)|\}\Z)")
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
@@ -11,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -42,7 +47,11 @@ class Location:
         """The sorted names in this folder, without those that Spark's readers treat as hidden."""
         if not self.is_folder():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
+        # The listing crosses from the JVM as one string rather than entry by entry.
+        entries = self._system.listStatus(self._path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = _NAME_IN_LISTING.findall(listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
@@ -77,6 +86,9 @@ class Location:
         """A name in this folder that nothing else uses."""
         return OwnedLocation(self.spark, f"{self.path.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
 
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
 
 class OwnedLocation(Location):
     """A place that this process named at random and filled itself. Only these can be removed."""

@@ -7,9 +7,14 @@ from wattline.schema import MESSAGE_SCHEMA, RUN_SCHEMA
 from wattline.sources.store import ShardStore
 
 
+def reading_store(spark: SparkSession, folder: str) -> ShardStore:
+    """The sharded store."""
+    return ShardStore(spark, f"{folder}/shard_readings.parquet")
+
+
 def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of all shards."""
-    return ShardStore(spark, f"{folder}/shard_readings.parquet").read()
+    return reading_store(spark, folder).read()
 
 
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.plans.lookups import Lookup
+from wattline.schema import RESULT_FILE_SUFFIX
 from wattline.session import checkpoint
 from wattline.sources.files import Location
 
@@ -40,14 +41,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_name`` and whole ``file_text`` of the files in ``folder`` that match ``pattern``."""
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and whole ``file_text`` of the result documents in ``folder``.
+
+    Files that cannot be read are passed over. Documents that were saved many to a file, one per
+    line, are named ``<sweep>/<experiment>_results.json``.
+    """
     root = Location(spark, folder).require("The input")
-    files = spark.read.text(root.path, wholetext=True, pathGlobFilter=pattern)
-    return files.select(
-        _name_below(root, F.col("_metadata.file_path")).alias("file_name"),
-        F.col("value").alias("file_text"),
+
+    def texts(pattern: str, whole: bool) -> DataFrame:
+        reader = spark.read.option("ignoreCorruptFiles", True)
+        return reader.text(root.path, wholetext=whole, pathGlobFilter=pattern)
+
+    series = F.from_json("value", "sweep_id string, experiment string")
+    series_name = F.concat_ws("/", series["sweep_id"], series["experiment"])
+    single = texts(f"*{RESULT_FILE_SUFFIX}", True).select(
+        _name_below(root, F.col("_metadata.file_path")), "value"
+    )
+    bundled = texts("part-*-c[0-9][0-9][0-9].json", False).select(
+        F.concat(series_name, F.lit(RESULT_FILE_SUFFIX)), "value"
     )
+    return single.union(bundled).toDF("file_name", "file_text")
 
 
 def _name_below(root: Location, uri: Column) -> Column:

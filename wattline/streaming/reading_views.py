@@ -159,7 +159,8 @@ class LoadWorkPairView(LiveView):
         """A range join, as an equi-join on plug and a slot of time that spreads a busy plug."""
         slot = quotient("timestamp", max(self._max_lead, 1))
         loads = filter_by_property(loads, LOAD).withColumn("slot", slot)
-        works = filter_by_property(works, WORK).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        reachable_slots = F.explode(F.array(slot, slot + 1))
+        works = filter_by_property(works, WORK).withColumn("slot", reachable_slots)
         key = [*PLUG_KEY, "slot"]
         return (
             loads.select(*key, *_named("load"))

@@ -9,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.operators.messages import encode_messages
 from wattline.schema import READING_SCHEMA
 from wattline.sources.feeds import DEFAULT_FILE_ROWS, FileFeed
+from wattline.sources.store import ShardStore
 from wattline.sources.topics import FolderTopic, Topic
 from wattline.streaming.batches import for_each_batch
 
 _MIN_FILE_ROWS = 5_000
 
+# Fixed rather than taken from the cluster, so that a replay can resume on one of another size.
+_REPLAY_TASKS = 8
+
 
 def stream_messages(archive: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Archived messages as a stream of about ``batches`` batches, in the order of their offsets."""
@@ -23,12 +27,21 @@ def stream_messages(archive: DataFrame, folder: str, batches: int = 3) -> DataFr
     return topic.subscribe(math.ceil(len(topic.feed.files()) / batches))
 
 
-def stream_readings(readings: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Readings as a stream of about ``batches`` batches, in no particular order."""
-    file_rows = _file_rows(readings, math.ceil(readings.count() / batches))
-    feed = FileFeed(readings.sparkSession, folder, READING_SCHEMA, file_rows)
-    feed.append(readings, "archive")
-    return feed.stream(math.ceil(len(feed.files()) / batches))
+def stream_readings(store: ShardStore, folder: str, batches: int = 3) -> DataFrame:
+    """A store's readings as a stream of about ``batches`` batches, in no particular order.
+
+    The store's own files are streamed. Only if they are too few are they recut into ``folder``.
+    """
+    readings = store.read()
+    files = len(readings.inputFiles())
+    if files >= batches and store.location.is_folder():
+        feed = FileFeed(store.spark, store.location.path, READING_SCHEMA)
+    else:
+        file_rows = _file_rows(readings, math.ceil(readings.count() / batches))
+        feed = FileFeed(store.spark, folder, READING_SCHEMA, file_rows)
+        feed.append(readings, "archive")
+        files = len(feed.files())
+    return feed.stream(math.ceil(files / batches))
 
 
 def paced_replay(
@@ -41,7 +54,8 @@ def paced_replay(
     """
     if batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
-    files_per_batch = max(min(batch_size // 25_000, 64), math.ceil(batch_size / DEFAULT_FILE_ROWS))
+    parallel_files = min(batch_size // _MIN_FILE_ROWS, _REPLAY_TASKS)
+    files_per_batch = max(parallel_files, math.ceil(batch_size / DEFAULT_FILE_ROWS))
     file_rows = batch_size // files_per_batch
     backlog = FileFeed(readings.sparkSession, f"{folder}/backlog", READING_SCHEMA, file_rows)
     label = f"batches-of-{batch_size}"
