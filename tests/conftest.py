@@ -12,7 +12,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session whose time zone is not even a whole hour from UTC, so that any use of it shows."""
+    """A session whose time zone is not even a whole hour from UTC, so that any use of it shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
@@ -21,7 +24,7 @@ def spark() -> SparkSession:
         # Tests are too short to gain from the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("wattline-tests", "local[*]", settings)
+    session = build_session("wattline-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,6 +13,10 @@ from wattline.functions.binding import bind
 UPPER_PERCENTILES = {"p90": 0.9, "p95": 0.95, "p99": 0.99}
 SUMMARY_FIELDS = ("mean", "std_dev", "min", "max", *UPPER_PERCENTILES)
 
+# A box plot's box, and how many box heights its whiskers may reach beyond it.
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+WHISKER_REACH = 1.5
+
 
 def array_sum(values: Column) -> Column:
     """The sum in double precision, 0 for an empty array."""
@@ -61,3 +65,26 @@ def array_summary(values: Column) -> Column:
         )
 
     return bind(array_mean(values), around)
+
+
+def box_fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    """The limits beyond which a box plot shows a value as an outlier."""
+    reach = WHISKER_REACH * (q3 - q1)
+    return q1 - reach, q3 + reach
+
+
+def array_box(values: Column) -> Column:
+    """A struct of the quartiles, ``whisker_low``, ``whisker_high`` and the ``outliers``."""
+
+    def around(box: Column) -> Column:
+        low, high = box_fences(box["q1"], box["q3"])
+        inside = F.filter(values, lambda value: value.between(low, high))
+        return F.struct(
+            *(box[name].alias(name) for name in QUARTILES),
+            F.least(F.array_min(inside), box["q1"]).alias("whisker_low"),
+            F.greatest(F.array_max(inside), box["q3"]).alias("whisker_high"),
+            F.filter(values, lambda value: ~value.between(low, high)).alias("outliers"),
+        )
+
+    quartiles = (array_percentile(values, p).alias(name) for name, p in QUARTILES.items())
+    return bind(F.struct(*quartiles), around)

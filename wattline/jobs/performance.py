@@ -3,19 +3,23 @@
 Charts are delivered as the CSV figures behind them, ready for any plotting tool.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.distributions import box_stats, ecdf
-from wattline.operators.result_documents import document_summaries, document_times, parse_documents
+from wattline.operators.result_documents import (
+    document_boxes,
+    document_distributions,
+    document_summaries,
+    parse_documents,
+)
 from wattline.operators.runs import (
     REPORT_HEADINGS,
     format_summary,
-    labelled_means,
     metrics_long,
     run_documents,
+    with_mean_label,
 )
 from wattline.session import checkpoint
 from wattline.sources.reports import save_csv, save_json
@@ -33,11 +37,11 @@ def save_run_documents(records: DataFrame, output: str) -> DataFrame:
 
 def summary_report(files: DataFrame, output: str) -> DataFrame:
     """Write ``summary`` and ``distribution`` under ``output``, and return each file's summary."""
-    documents = checkpoint(parse_documents(files))
-    summaries = document_summaries(documents).drop("m", "r")
+    documents = checkpoint(parse_documents(files).drop("m", "r"))
+    summaries = document_summaries(documents)
     ordered = summaries.orderBy("file_name")
     save_headed_table(ordered, {"experiment": "Experiment"}, f"{output}/summary")
-    save_distribution(document_times(documents), _DOCUMENT_KEY, f"{output}/distribution")
+    save_csv(document_distributions(documents), f"{output}/distribution")
     return summaries
 
 
@@ -47,13 +51,12 @@ def table_report(files: DataFrame, output: str) -> DataFrame:
     Beside it go the figures of four charts: ``distribution``, ``box``, ``mean`` and ``metrics``.
     """
     documents = checkpoint(parse_documents(files))
-    summaries, times = document_summaries(documents), document_times(documents)
+    summaries = document_summaries(documents)
     table = format_summary(summaries, [*_DOCUMENT_KEY, "m", "r"])
     headings = {"experiment": "Configuration", "m": "M", "r": "R"}
     save_headed_table(table.orderBy("file_name"), headings, f"{output}/table")
-    save_distribution(times, _DOCUMENT_KEY, f"{output}/distribution")
-    save_box_figures(times, _DOCUMENT_KEY, f"{output}/box")
-    save_csv(labelled_means(times, _DOCUMENT_KEY), f"{output}/mean")
+    save_spread_figures(documents.drop("m", "r"), output)
+    save_csv(with_mean_label(summaries.select(*_DOCUMENT_KEY, "mean")), f"{output}/mean")
     save_csv(metrics_long(summaries, _DOCUMENT_KEY), f"{output}/metrics")
     return table.withColumnRenamed("experiment", "configuration")
 
@@ -64,12 +67,8 @@ def save_headed_table(summary: DataFrame, leading: Mapping[str, str], path: str)
     save_csv(summary.select(*(F.col(name).alias(text) for name, text in headings.items())), path)
 
 
-def save_distribution(times: DataFrame, by: Sequence[str], path: str) -> None:
-    """Write the points of each group's distribution curve."""
-    save_csv(ecdf(times, by, "execution_time").sortWithinPartitions(*by, "row_no"), path)
-
-
-def save_box_figures(times: DataFrame, by: Sequence[str], path: str) -> None:
-    """Write each group's box-plot figures, with the outliers as a JSON list."""
-    figures = box_stats(times, by, "execution_time", list_outliers=True)
-    save_csv(figures.withColumn("outliers", F.to_json("outliers")), path)
+def save_spread_figures(documents: DataFrame, output: str) -> None:
+    """Write each document's ``distribution`` points and ``box`` figures under ``output``."""
+    save_csv(document_distributions(documents), f"{output}/distribution")
+    boxes = document_boxes(documents).withColumn("outliers", F.to_json("outliers"))
+    save_csv(boxes, f"{output}/box")

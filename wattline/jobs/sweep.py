@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattline.jobs.analyses import sorted_average_load, sorted_total_work
-from wattline.jobs.performance import save_box_figures, save_distribution, save_headed_table
-from wattline.operators.runs import format_summary, run_documents, run_summary, successful_runs
+from wattline.jobs.performance import save_headed_table, save_spread_figures
+from wattline.operators.result_documents import document_summaries
+from wattline.operators.runs import format_summary, run_documents
 from wattline.schema import RESULT_FILE_SUFFIX, RUN_SCHEMA
 from wattline.session import temporary_settings
 from wattline.sources.files import Location
@@ -56,8 +57,13 @@ def partition_sweep(
     ]
     runs = readings.sparkSession.createDataFrame(records, RUN_SCHEMA).coalesce(1)
     runs = save_table(runs, f"{output}/runs")
-    _save_documents(runs, Location(readings.sparkSession, output))
-    _save_figures(runs, f"{output}/figures")
+    documents = run_documents(runs, by=["experiment"])
+    _save_documents(documents, Location(readings.sparkSession, output))
+
+    times = documents.select("experiment", "execution_times")
+    save_spread_figures(times, f"{output}/figures")
+    summary = format_summary(document_summaries(times), ["experiment"])
+    save_headed_table(summary, {"experiment": "Experiment"}, f"{output}/figures/summary")
     return runs
 
 
@@ -90,17 +96,9 @@ def _compute(result: DataFrame) -> int:
     return observation.get["rows"]
 
 
-def _save_documents(runs: DataFrame, folder: Location) -> None:
+def _save_documents(documents: DataFrame, folder: Location) -> None:
     """There is one small document per setting, so each can be a file with a name of its own."""
-    rows = run_documents(runs, by=["experiment"]).orderBy("experiment").collect()
-    documents = {row.experiment: row.asDict(recursive=True) for row in rows}
-    for name, document in {**documents, COMBINED_NAME: documents}.items():
+    rows = documents.orderBy("experiment").collect()
+    by_name = {row.experiment: row.asDict(recursive=True) for row in rows}
+    for name, document in {**by_name, COMBINED_NAME: by_name}.items():
         (folder / f"{name}{RESULT_FILE_SUFFIX}").write_text(json.dumps(document, indent=2))
-
-
-def _save_figures(runs: DataFrame, folder: str) -> None:
-    by = ["experiment"]
-    save_distribution(successful_runs(runs), by, f"{folder}/distribution")
-    save_box_figures(successful_runs(runs), by, f"{folder}/box")
-    table = format_summary(run_summary(runs), by)
-    save_headed_table(table, {"experiment": "Experiment"}, f"{folder}/summary")

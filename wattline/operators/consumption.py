@@ -86,6 +86,28 @@ def top_plugs_per_house(readings: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def work_bias_per_house(readings: DataFrame) -> DataFrame:
+    """Why a house's sum of greatest counter values is not the energy it used.
+
+    ``energy_kwh = greatest_work - starting_work + hidden_by_resets``: counters did not start at
+    zero, and after a reset they count energy that never shows in their greatest value.
+    """
+    is_first = F.col("previous_timestamp").isNull()
+    plugs = (
+        with_previous_reading(work_series(readings))
+        .groupBy(*PLUG_KEY)
+        .agg(
+            F.max("value").alias("greatest_work"),
+            F.max(F.when(is_first, F.col("value"))).alias("starting_work"),
+            F.zeroifnull(F.sum(counter_rise())).alias("energy_kwh"),
+            F.count_if(change_since_previous() < 0).alias("resets"),
+        )
+    )
+    sums = (F.sum(name).alias(name) for name in plugs.columns if name not in PLUG_KEY)
+    hidden = F.col("energy_kwh") - (F.col("greatest_work") - F.col("starting_work"))
+    return plugs.groupBy("house_id").agg(*sums).withColumn("hidden_by_resets", hidden)
+
+
 def time_weighted_load_per_plug(readings: DataFrame) -> DataFrame:
     """Each plug's load averaged over the time each value held, so bursts do not bias it."""
     covered = F.zeroifnull(F.sum(seconds_held()))

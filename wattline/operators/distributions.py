@@ -8,13 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.samples import UPPER_PERCENTILES
+from wattline.functions.samples import QUARTILES, UPPER_PERCENTILES, box_fences
 from wattline.plans.lookups import Lookup
 from wattline.plans.quantiles import percentile_of_ranks, rank_values
-from wattline.session import checkpoint
-
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-WHISKER_REACH = 1.5
+from wattline.session import checkpoint, shuffle_partitions
 
 _RANKS_PER_CHUNK = 10_000
 
@@ -50,7 +47,8 @@ def ecdf(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return (
         rank_values(rows, by, value)
         .withColumn("first_rank", F.explode(first_ranks))
-        .repartition(_shuffle_partitions(rows), *by, "first_rank")
+        # An explicit count stops Spark from merging partitions that only look small.
+        .repartition(shuffle_partitions(rows.sparkSession), *by, "first_rank")
         .withColumn("row_no", F.explode(ranks))
         .select(
             *by,
@@ -75,17 +73,16 @@ def box_stats(
         *(percentile_of_ranks(p).alias(name) for name, p in QUARTILES.items())
     )
     number = F.col("value").cast("double")
-    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-    too_low, too_high = number < F.col("q1") - reach, number > F.col("q3") + reach
+    is_inside = number.between(*box_fences(F.col("q1"), F.col("q3")))
     report = _listed if list_outliers else _counted
     return (
         Lookup(quartiles, by)
         .attach(ranks, F.col("bin"))
         .groupBy(*by, *QUARTILES)
         .agg(
-            F.least(F.min(F.when(~too_low, number)), F.col("q1")).alias("whisker_low"),
-            F.greatest(F.max(F.when(~too_high, number)), F.col("q3")).alias("whisker_high"),
-            report(too_low | too_high),
+            F.least(F.min(F.when(is_inside, number)), F.col("q1")).alias("whisker_low"),
+            F.greatest(F.max(F.when(is_inside, number)), F.col("q3")).alias("whisker_high"),
+            report(~is_inside),
         )
     )
 
@@ -97,8 +94,3 @@ def _counted(is_outlier: Column) -> Column:
 def _listed(is_outlier: Column) -> Column:
     copies = F.array_repeat(F.col("value").cast("double"), F.col("equal").cast("int"))
     return F.sort_array(F.flatten(F.collect_list(F.when(is_outlier, copies)))).alias("outliers")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """An explicit count stops Spark from merging partitions that only look small."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,11 +5,13 @@ A document lists its ``execution_times`` and names its settings under ``paramete
 nulls are passed over.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.json_text import parse_object
-from wattline.functions.samples import array_summary
+from wattline.functions.samples import array_box, array_summary
 from wattline.plans.projection import with_columns_once
 from wattline.schema import RESULT_FILE_SUFFIX
 
@@ -57,9 +59,33 @@ def document_times(documents: DataFrame) -> DataFrame:
 
 
 def document_summaries(documents: DataFrame) -> DataFrame:
-    """The summary of each document that lists a time. It needs no shuffle."""
+    """Each document that lists a time, with its summary in place of ``execution_times``."""
+    return _describe(documents, lambda times: F.array(array_summary(times)))
+
+
+def document_boxes(documents: DataFrame) -> DataFrame:
+    """Each document that lists a time, with its box-plot figures."""
+    return _describe(documents, lambda times: F.array(array_box(times)))
+
+
+def document_distributions(documents: DataFrame) -> DataFrame:
+    """One row per listed time: the k-th smallest of n has ``row_no`` k and ``cdf`` k/n."""
+
+    def points(times: Column) -> Column:
+        return F.transform(
+            times,
+            lambda time, index: F.struct(
+                (index + 1).alias("row_no"),
+                time.alias("execution_time"),
+                ((index + 1) / F.size(times)).alias("cdf"),
+            ),
+        )
+
+    return _describe(documents, points)
+
+
+def _describe(documents: DataFrame, figures: Callable[[Column], Column]) -> DataFrame:
+    """A document's times are one array already, so describing them needs no shuffle."""
     times = F.sort_array(F.array_compact("execution_times"))
     timed = with_columns_once(documents, {"times": times}).where(F.size("times") > 0)
-    return with_columns_once(timed, {"summary": array_summary(F.col("times"))}).select(
-        "file_name", "experiment", "m", "r", "summary.*"
-    )
+    return timed.select("*", F.inline(figures(F.col("times")))).drop("execution_times", "times")

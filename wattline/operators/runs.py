@@ -43,9 +43,14 @@ def metrics_long(summary: DataFrame, by: Sequence[str] = ("experiment",)) -> Dat
     return summary.unpivot(list(by), ["mean", *UPPER_PERCENTILES], "metric", "value")
 
 
-def labelled_means(times: DataFrame, by: Sequence[str] = ("experiment",)) -> DataFrame:
-    """The ``mean`` execution time of each group with a display ``label`` such as ``6.8s``."""
-    means = times.groupBy(*by).agg(F.avg("execution_time").alias("mean"))
+def mean_by_config(records: DataFrame) -> DataFrame:
+    """Each experiment's ``mean`` time and its label."""
+    experiments = successful_runs(records).groupBy("experiment")
+    return with_mean_label(experiments.agg(F.avg("execution_time").alias("mean")))
+
+
+def with_mean_label(means: DataFrame) -> DataFrame:
+    """Add the ``label`` that a chart shows for the ``mean``, such as ``6.8s``."""
     return means.withColumn("label", F.concat(fixed_decimals("mean", 1), F.lit("s")))
 
 
@@ -59,6 +64,7 @@ def run_documents(records: DataFrame, by: Sequence[str] = SERIES_KEY) -> DataFra
 
     It holds the ``config``, the ``execution_times`` of the successful runs, all runs as
     ``detailed_results``, and the ``summary`` of the times. Both lists are in iteration order.
+    A document is one row, so a series must fit into one.
     """
     timed = F.filter(
         "detailed_results", lambda run: run["success"] & run["execution_time"].isNotNull()

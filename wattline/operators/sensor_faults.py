@@ -1,10 +1,12 @@
-"""Signs of a faulty plug: silences, counter resets, stuck values, spikes and contradictions."""
+"""Signs of a faulty plug: silences, resets, stuck values, wrong clocks, contradictions, spikes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from wattline.functions.clock import DAY, HOUR, day_start
+from wattline.functions.numbers import quotient
+from wattline.functions.samples import QUARTILES
 from wattline.operators.consumption import counter_rise, watt_seconds_held
 from wattline.operators.energy import of_property
 from wattline.operators.series import (
@@ -76,6 +78,29 @@ def load_work_consistency(readings: DataFrame) -> DataFrame:
     )
 
 
+def misdated_readings(
+    stored: DataFrame, max_error: int = DAY, ids_per_block: int = 1_024, min_block_rows: int = 10
+) -> DataFrame:
+    """Readings whose clock is more than ``max_error`` seconds off, judged by their ids.
+
+    Ids rise with time, so a reading was taken at about the median time of its block of ids. That
+    is its ``expected_timestamp``. A block is only trusted if the middle half of its own times
+    agree to within ``max_error``. It has at most ``ids_per_block`` rows in each shard.
+    """
+    block = Window.partitionBy(quotient("id", ids_per_block))
+    quartiles = F.percentile("timestamp", list(QUARTILES.values())).over(block)
+    q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
+    expected = median.try_cast("bigint")
+    return (
+        without_nulls(stored, "timestamp")
+        .withColumns({"quartiles": quartiles, "block_rows": F.count("*").over(block)})
+        .where((F.col("block_rows") >= min_block_rows) & (q3 - q1 <= max_error))
+        .select("id", "shard", *PLUG_KEY, "timestamp", expected.alias("expected_timestamp"))
+        .withColumn("clock_error", F.col("timestamp") - F.col("expected_timestamp"))
+        .where(F.abs("clock_error") > max_error)
+    )
+
+
 def rolling_load_anomalies(
     readings: DataFrame, max_z_score: float = 4.5, min_history: int = 12, min_std: float = 0.01
 ) -> DataFrame:

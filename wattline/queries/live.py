@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wattline.functions.clock import MINUTE
 from wattline.queries.shared_sql import COMPLETE, KNOWN_LOADS, MESSAGES, PLUG
 from wattline.schema import READING_SCHEMA
-from wattline.session import scratch_folder
+from wattline.session import scratch_folder, shuffle_partitions, temporary_settings
 from wattline.sources.tables import reading_store, sensor_messages, stored_readings
 from wattline.sources.topics import FolderTopic
 from wattline.streaming import message_views, reading_views, replay
 
 _ALERT_SILENCE = 30 * MINUTE
+_READINGS_PER_STATE_PARTITION = 5_000_000
 
 
 def paced_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,7 @@ STREAM_SILENT_PLUG_ALERTS_SQL = f"""
 def stream_sliding_house_load(spark: SparkSession, folder: str) -> DataFrame:
     """Each house's load readings in one-hour windows that start every 15 minutes."""
     view = reading_views.SlidingHouseLoadView(spark, scratch_folder(spark, "live-windows"))
-    return view.catch_up(_reading_stream(spark, folder))
+    return _catch_up_with_state(view, folder)
 
 
 STREAM_SLIDING_HOUSE_LOAD_SQL = f"""
@@ -115,7 +116,7 @@ STREAM_SLIDING_HOUSE_LOAD_SQL = f"""
 def stream_current_plug_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every plug's most recent load and work reading, which late arrivals cannot set back."""
     view = reading_views.PlugStateView(spark, scratch_folder(spark, "live-plug-state"))
-    return view.catch_up(_reading_stream(spark, folder))
+    return _catch_up_with_state(view, folder)
 
 
 STREAM_CURRENT_PLUG_STATE_SQL = f"""
@@ -167,3 +168,12 @@ def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reading_stream(spark: SparkSession, folder: str) -> DataFrame:
     return replay.stream_readings(reading_store(spark, folder), scratch_folder(spark, "feed"))
+
+
+def _catch_up_with_state(view: reading_views.AggregateView, folder: str) -> DataFrame:
+    """Spark never merges a stream's state partitions, so their number is fitted to the store."""
+    spark = view.spark
+    needed = stored_readings(spark, folder).count() // _READINGS_PER_STATE_PARTITION
+    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return view.catch_up(_reading_stream(spark, folder))

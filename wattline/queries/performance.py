@@ -85,7 +85,7 @@ RUN_TIME_ECDF_SQL = f"""
 
 def mean_by_config(spark: SparkSession, folder: str) -> DataFrame:
     """Each experiment's mean run time with its display label."""
-    return runs.labelled_means(runs.successful_runs(run_records(spark, folder)))
+    return runs.mean_by_config(run_records(spark, folder))
 
 
 MEAN_BY_CONFIG_SQL = f"""

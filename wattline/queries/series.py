@@ -107,6 +107,22 @@ TOP_PLUGS_PER_HOUSE_SQL = f"""
     QUALIFY place <= 3"""
 
 
+def work_bias_per_house(spark: SparkSession, folder: str) -> DataFrame:
+    """How far starting values and resets set each house's counters apart from its real use."""
+    return consumption.work_bias_per_house(stored_readings(spark, folder))
+
+
+WORK_BIAS_PER_HOUSE_SQL = f"""
+    WITH {SERIES}
+    SELECT house_id, sum(top) AS greatest_work, sum(start) AS starting_work,
+           sum(rises) AS energy_kwh, sum(falls)::BIGINT AS resets,
+           energy_kwh - (greatest_work - starting_work) AS hidden_by_resets
+    FROM (SELECT {PLUG}, max(value::DOUBLE) AS top, arg_min(value::DOUBLE, timestamp) AS start,
+                 sum(greatest(coalesce(step, 0), 0)) AS rises, count(*) FILTER (step < 0) AS falls
+          FROM works GROUP BY ALL)
+    GROUP BY house_id"""
+
+
 def time_weighted_load_per_plug(spark: SparkSession, folder: str) -> DataFrame:
     """Each plug's load averaged over time rather than over readings."""
     return consumption.time_weighted_load_per_plug(stored_readings(spark, folder))
@@ -201,6 +217,21 @@ LOAD_WORK_CONSISTENCY_SQL = f"""
     FROM series GROUP BY {PLUG}"""
 
 
+def misdated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings whose time is more than a day away from that of the ids around them."""
+    return sensor_faults.misdated_readings(stored_readings(spark, folder))
+
+
+MISDATED_READINGS_SQL = f"""
+    SELECT id, shard, {PLUG}, timestamp,
+           floor(median(timestamp) OVER block)::BIGINT AS expected_timestamp,
+           timestamp - expected_timestamp AS clock_error
+    FROM shard_readings WHERE timestamp IS NOT NULL WINDOW block AS (PARTITION BY id // 1024)
+    QUALIFY count(*) OVER block >= 10 AND abs(clock_error) > 86400
+        AND quantile_cont(timestamp, 0.75) OVER block
+            - quantile_cont(timestamp, 0.25) OVER block <= 86400"""
+
+
 def rolling_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The load readings that lie far from their plug's previous 24 hours."""
     return sensor_faults.rolling_load_anomalies(stored_readings(spark, folder))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.clock import DAY, HOUR, MINUTE
 from wattline.functions.numbers import floor_to, quotient
@@ -13,6 +14,7 @@ from wattline.operators.presence import merge_periods, period_pieces
 from wattline.operators.series import MAX_SILENCE, complete_readings
 from wattline.plans.pruning import near_values_of, without_nulls
 from wattline.schema import LOAD, PLUG_KEY, WORK
+from wattline.session import temporary_settings
 from wattline.sources.batch_tables import AppendTable, KeyedTable
 from wattline.streaming.views import PLUG_COLUMNS, LiveView
 
@@ -20,6 +22,8 @@ _LOAD_AND_WORK = (
     f"{PLUG_COLUMNS}, "
     "load_timestamp bigint, load_value float, work_timestamp bigint, work_value float"
 )
+_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class AggregateView(LiveView):
@@ -39,6 +43,12 @@ class AggregateView(LiveView):
         self._keys = keys
         self._table = KeyedTable(spark, f"{folder}/result", columns, bucket)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """State is never evicted, so it is kept in RocksDB unless the session chooses otherwise."""
+        provider = self.spark.conf.get(_STATE_PROVIDER_SETTING, _ROCKSDB)
+        with temporary_settings(self.spark, {_STATE_PROVIDER_SETTING: provider}):
+            return super().start(stream, every)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         if self._table.has_batch(label):
             # Spark advances its own state only by computing the batch.
