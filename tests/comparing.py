@@ -1,9 +1,9 @@
 """Holding a DataFrame against the result of a DuckDB statement."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -40,13 +40,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:
-        tolerance = 2e-7 if field.type == pa.float32() else 1e-9
-        pairs = zip(actual[field.name].to_pylist(), expected[field.name].to_pylist())
-        for row, (ours, theirs) in enumerate(pairs):
-            assert _close(ours, theirs, tolerance), (
-                actual.slice(row, 1).to_pylist(),
-                expected.slice(row, 1).to_pylist(),
-            )
+        differing = np.flatnonzero(~_agreement(actual[field.name], expected[field.name]))[:3]
+        assert actual.take(differing).to_pylist() == expected.take(differing).to_pylist()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
@@ -56,7 +51,12 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in flat])
 
 
-def _close(ours: object, theirs: object, tolerance: float) -> bool:
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=tolerance, abs_tol=1e-9)
-    return ours == theirs
+def _agreement(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(ours.type):
+        tolerance = 2e-7 if ours.type == pa.float32() else 1e-9
+        x, y = ours.to_numpy(), theirs.to_numpy()
+        close = np.abs(x - y) <= np.maximum(tolerance * np.abs(y), 1e-9)
+        return close | (ours.is_null().to_numpy() & theirs.is_null().to_numpy())
+    if ours.equals(theirs):
+        return np.ones(len(ours), bool)
+    return np.array([x == y for x, y in zip(ours.to_pylist(), theirs.to_pylist())], bool)

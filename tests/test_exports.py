@@ -6,6 +6,7 @@ import pytest
 
 from tests.building import HEADER, data_files, lines, rows_of
 from wattline.jobs.exports import load_exports, publish_exports, split_export_files
+from wattline.plans.lookups import BROADCAST_LIMIT_SETTING
 from wattline.session import temporary_settings
 from wattline.sources.store import ShardStore
 from wattline.sources.text_files import read_lines
@@ -41,9 +42,17 @@ def test_missing_input_is_a_clear_error(spark, tmp_path):
         read_lines(spark, str(tmp_path / "absent"))
 
 
-def test_parts_keep_order_and_headers_and_replace_earlier_output(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+def test_parts_keep_order_and_headers_and_replace_earlier_output(spark, tmp_path, broadcast_bytes):
     split_export_files(lines(spark, EXPORTS), str(tmp_path), parts=12)
-    split_export_files(lines(spark, EXPORTS), str(tmp_path), rows_per_file=3)
+    many_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+        BROADCAST_LIMIT_SETTING: broadcast_bytes,
+    }
+    with temporary_settings(spark, many_tasks):
+        split_export_files(lines(spark, EXPORTS), str(tmp_path))
+    assert len(data_files(tmp_path / "part=5")) > 2
     written = [
         (file.parent.parent.name, header, row)
         for file in data_files(tmp_path)

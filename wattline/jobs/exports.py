@@ -5,10 +5,9 @@ The jobs take the exports as lines, from `wattline.sources.text_files.read_lines
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import quotient
 from wattline.operators.exports import (
     DEFAULT_PARTS,
     LINE_ORDER,
@@ -20,6 +19,7 @@ from wattline.operators.exports import (
 )
 from wattline.operators.messages import encode_messages
 from wattline.operators.shards import verify_counts
+from wattline.plans.lookups import Lookup
 from wattline.schema import READING_FIELDS
 from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, content_label
@@ -32,8 +32,6 @@ from wattline.streaming.ingest import ingest_stream
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 1_000_000
-
 _ROW_DIGITS = 15
 _BAD_ROW_COLUMNS = "file_name string, line_no bigint, reason string, field string, line_text string"
 
@@ -44,9 +42,7 @@ def scan_exports(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*LINE_ORDER, *READING_FIELDS)
 
 
-def split_export_files(
-    lines: DataFrame, output: str, parts: int = DEFAULT_PARTS, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
+def split_export_files(lines: DataFrame, output: str, parts: int = DEFAULT_PARTS) -> DataFrame:
     """Overwrite ``output`` with the exports cut into consecutive parts, one for each publisher.
 
     Files are written as ``part=<n>/first_row=<n>/``, so that path order is row order. Each holds
@@ -55,13 +51,15 @@ def split_export_files(
     """
     rows = split_exports(lines, parts)
     digits = len(str(parts))
-    stretch = quotient(F.col("row_no") - 1, rows_per_file)
-    one_file = Window.partitionBy("part_no", "file_name", stretch).orderBy("row_no")
+    # The sort has left consecutive rows in each partition, so they are written where they are.
+    placed = rows.withColumn("stretch", F.spark_partition_id())
+    one_file = ["part_no", "file_name", "stretch"]
+    files = Lookup(placed.groupBy(*one_file).agg(F.min("row_no").alias("first_row")), one_file)
     texts = F.when(
         F.col("row_no") == F.col("first_row"), F.array(F.coalesce("header", F.lit("")), "line_text")
     ).otherwise(F.array("line_text"))
     (
-        rows.withColumn("first_row", F.first("row_no").over(one_file))
+        files.attach(placed, F.col("stretch"))
         .select(
             F.lpad("part_no", digits, "0").alias("part"),
             F.lpad("first_row", _ROW_DIGITS, "0").alias("first_row"),

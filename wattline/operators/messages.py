@@ -42,59 +42,54 @@ def encode_messages(readings: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``numbers``: the seven fields as doubles, or null if the payload is no JSON object.
+    """Add the seven typed fields, null where they cannot be stored, and three findings.
 
-    An explicit null stays null, an absent key gives infinity, and any other content NaN.
+    ``malformed`` tells that the payload is no JSON object. ``missing_field`` is the first absent
+    key (an explicit null is present) and ``invalid_field`` the first with unusable content.
     """
-    payload = F.col("payload")
-    numbers = F.coalesce(flat_numbers(payload, READING_FIELDS), _numbers_of_any_object(payload))
-    return with_columns_once(messages, {"numbers": numbers})
-
-
-def missing_field() -> Column:
-    """For `decode_messages`: the first key that is absent. An explicit null is present."""
-    return first_field_where(lambda name: _number(name) == _ABSENT)
-
-
-def invalid_field() -> Column:
-    """For `decode_messages`: the first field that is present but cannot be stored."""
 
     def is_invalid(name: str) -> Column:
-        unstorable = ~_fits(name) & (_number(name) != _ABSENT)
+        unusable = F.col(name).isNull() & (_number(name) != _ABSENT)
         if name == "id":
-            return unstorable | (F.col("numbers").isNotNull() & _number(name).isNull())
-        return unstorable
+            return unusable | (F.col("numbers").isNotNull() & _number(name).isNull())
+        return unusable
 
-    return first_field_where(is_invalid)
-
-
-def claimed_ids(messages: DataFrame) -> DataFrame:
-    """The ``id`` of each payload if it can be read as a bigint, whatever else is wrong."""
-    # Beyond 2**53 a double has lost digits, so those few ids are read again as text.
-    exact = bind(F.from_json("payload", "id string")["id"], parse_bigint)
-    is_small = F.abs(_number("id")) < 2**53
-    claimed = F.when(is_small, _number("id").cast("bigint")).when(~is_small, exact)
-    return with_columns_once(decode_messages(messages), {"id": claimed}).select("id")
+    typed = {
+        field.name: F.when(_fits(field.name), _number(field.name)).cast(field.dataType)
+        for field in READING_SCHEMA
+    }
+    findings = {
+        "malformed": F.col("numbers").isNull(),
+        "missing_field": first_field_where(lambda name: _number(name) == _ABSENT),
+        "invalid_field": first_field_where(is_invalid),
+    }
+    decoded = with_columns_once(_with_numbers(messages), typed)
+    return with_columns_once(decoded, findings).drop("numbers")
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add the seven typed fields, and for a message that is not valid a ``reason`` and ``field``.
 
-    ``reason`` is the first of malformed, missing and invalid that applies, and ``field`` is the
-    first one at fault in schema order. Fields that cannot be stored are null.
+    ``reason`` is the first of malformed, missing and invalid that applies.
     """
-    missing, invalid = missing_field(), invalid_field()
     reason = (
-        F.when(F.col("numbers").isNull(), MALFORMED)
-        .when(missing.isNotNull(), MISSING)
-        .when(invalid.isNotNull(), INVALID)
+        F.when(F.col("malformed"), MALFORMED)
+        .when(F.col("missing_field").isNotNull(), MISSING)
+        .when(F.col("invalid_field").isNotNull(), INVALID)
     )
-    typed = (
-        F.when(_fits(field.name), _number(field.name)).cast(field.dataType).alias(field.name)
-        for field in READING_SCHEMA
+    field = F.coalesce("missing_field", "invalid_field")
+    return decode_messages(messages).select(
+        *messages.columns, *READING_FIELDS, reason.alias("reason"), field.alias("field")
     )
-    verdict = (reason.alias("reason"), F.coalesce(missing, invalid).alias("field"))
-    return decode_messages(messages).select(*messages.columns, *typed, *verdict)
+
+
+def claimed_ids(messages: DataFrame) -> DataFrame:
+    """The ``id`` of each payload if it can be read as a bigint, whatever else is wrong."""
+    # Beyond 2**53 a double has lost digits, so those few ids are read again as text.
+    exact = bind(F.from_json("payload", "id string")["id"], parse_bigint)
+    is_small = F.abs(_number("id")) < 2**53
+    claimed = F.when(is_small, _number("id").cast("bigint")).when(~is_small, exact)
+    return with_columns_once(_with_numbers(messages), {"id": claimed}).select("id")
 
 
 def first_field_where(is_faulty: Callable[[str], Column]) -> Column:
@@ -159,6 +154,16 @@ def ingest_outcomes(messages: DataFrame, stored: DataFrame | None = None) -> Dat
     )
 
 
+def _with_numbers(messages: DataFrame) -> DataFrame:
+    """Add ``numbers``: the seven fields as doubles, or null if the payload is no JSON object.
+
+    An explicit null stays null, an absent key gives infinity, and any other content NaN.
+    """
+    payload = F.col("payload")
+    numbers = F.coalesce(flat_numbers(payload, READING_FIELDS), _numbers_of_any_object(payload))
+    return with_columns_once(messages, {"numbers": numbers})
+
+
 def _numbers_of_any_object(payload: Column) -> Column:
     def number(name: Column, text: Column) -> Column:
         # Parsed as text, null looks like an absent key and true like "true", so these look again.

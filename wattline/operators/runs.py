@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.binding import bind
 from wattline.functions.numbers import fixed_decimals
 from wattline.functions.samples import UPPER_PERCENTILES, array_summary
 from wattline.operators.distributions import summarize
@@ -80,7 +81,7 @@ def run_documents(records: DataFrame, by: Sequence[str] = SERIES_KEY) -> DataFra
             F.sort_array(F.collect_list(F.struct(*RUN_DETAILS))).alias("detailed_results"),
         )
         .withColumn("execution_times", timed["execution_time"])
-        .withColumn("summary", array_summary(F.sort_array("execution_times")))
+        .withColumn("summary", bind(F.sort_array("execution_times"), array_summary))
         .select(*by, "config", "execution_times", "detailed_results", "summary")
     )
 

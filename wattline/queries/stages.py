@@ -50,9 +50,8 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with those of its fields that the store could hold."""
-    checked = messages.check_messages(tables.sensor_messages(spark, folder))
-    malformed = F.col("reason").eqNullSafe(messages.MALFORMED).alias("malformed")
-    return checked.select("message_offset", *READING_FIELDS, malformed)
+    decoded = messages.decode_messages(tables.sensor_messages(spark, folder))
+    return decoded.select("message_offset", *READING_FIELDS, "malformed")
 
 
 DECODE_MESSAGES_SQL = f"""
@@ -62,7 +61,7 @@ DECODE_MESSAGES_SQL = f"""
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """For every message, the first reading field that its JSON object lacks, if any."""
     decoded = messages.decode_messages(tables.sensor_messages(spark, folder))
-    return decoded.select("message_offset", messages.missing_field().alias("missing_field"))
+    return decoded.select("message_offset", "missing_field")
 
 
 CHECK_REQUIRED_FIELDS_SQL = f"""
@@ -74,7 +73,7 @@ CHECK_REQUIRED_FIELDS_SQL = f"""
 def check_column_domains(spark: SparkSession, folder: str) -> DataFrame:
     """For every message, the first field that it has but the store cannot hold, if any."""
     decoded = messages.decode_messages(tables.sensor_messages(spark, folder))
-    return decoded.select("message_offset", messages.invalid_field().alias("invalid_field"))
+    return decoded.select("message_offset", "invalid_field")
 
 
 CHECK_COLUMN_DOMAINS_SQL = f"""
