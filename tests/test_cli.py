@@ -58,6 +58,19 @@ def test_queries_can_be_listed_and_run(run, small_tables):
     assert "total_records" in run(f"query verify_store_counts {small_tables}")
 
 
+def test_an_archived_topic_can_be_ingested_twice(run, small_tables):
+    command = f"ingest {small_tables}/sensor_messages.parquet @store @rejects @progress"
+    counts = run(command)
+    assert counts["total_records"] > 0 and run(command) == counts
+
+
+def test_a_folder_with_other_files_is_not_overwritten(run, exports, tmp_path):
+    for output in ("@", "@export.csv"):
+        with pytest.raises(SystemExit, match="not the output of an earlier run"):
+            run(f"split @export.csv {output}")
+    assert (tmp_path / "export.csv").is_file()
+
+
 def test_a_missing_input_ends_with_one_line(run):
     with pytest.raises(SystemExit, match="wattline split: The input does not exist"):
         run("split @absent @parts")

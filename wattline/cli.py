@@ -28,7 +28,7 @@ from wattline.sources.text_files import read_lines, read_result_files
 from wattline.sources.topics import open_topic
 from wattline.streaming import message_views, reading_views
 from wattline.streaming.ingest import ingest_stream
-from wattline.streaming.replay import paced_replay
+from wattline.streaming.replay import paced_replay, stream_messages
 
 Args = argparse.Namespace
 Handler = Callable[[SparkSession, Args], object]
@@ -64,7 +64,7 @@ _ARGUMENTS = {
     "results": {"help": "a folder of result documents, or a .parquet table of them"},
     "store": {"help": "a store folder; commands that only read it also take a jdbc: URL"},
     "target": {"help": "the store to write"},
-    "topic": {"help": "a topic folder, or kafka://host:port/name"},
+    "topic": {"help": "a topic folder or kafka://host:port/name; to read, also a .parquet table"},
     "messages": {"help": "a Parquet table or topic folder of messages"},
     "readings": {"help": "a folder of Parquet files with readings"},
     "runs": {"help": "a Parquet table of run records"},
@@ -140,7 +140,7 @@ def publish(spark: SparkSession, args: Args) -> object:
 @_command("topic", "store", "rejects", "progress", "--shards", "--every", "--batch-limit")
 def ingest(spark: SparkSession, args: Args) -> object:
     """Consume a topic into the store, each reading once."""
-    stream = open_topic(spark, args.topic).subscribe(args.batch_limit)
+    stream = _subscribe(spark, args, args.progress)
     store = ShardStore(spark, args.store, args.shards)
     ingest_stream(stream, store, args.rejects, args.progress, args.every).awaitTermination()
     return verify(spark, args)
@@ -265,7 +265,7 @@ def update_summary(spark: SparkSession, args: Args) -> object:
 @_command("topic_view", "topic", "output", "--every", "--batch-limit")
 def watch_topic(spark: SparkSession, args: Args) -> None:
     """Keep a live view of a topic."""
-    stream = open_topic(spark, args.topic).subscribe(args.batch_limit)
+    stream = _subscribe(spark, args, args.output)
     _MESSAGE_VIEWS[args.topic_view](spark, args.output).start(stream, args.every).awaitTermination()
 
 
@@ -280,7 +280,7 @@ def watch_readings(spark: SparkSession, args: Args) -> None:
 @_command("topic", "store", "output", "--every", "--batch-limit", "--shards")
 def alert(spark: SparkSession, args: Args) -> None:
     """Record the loads on a topic that exceed their plug's stored history."""
-    stream = open_topic(spark, args.topic).subscribe(args.batch_limit)
+    stream = _subscribe(spark, args, args.output)
     view = message_views.LoadAlertView(spark, args.output, _stored(spark, args))
     view.start(stream, args.every).awaitTermination()
 
@@ -385,6 +385,12 @@ def _stored(spark: SparkSession, args: Args) -> DataFrame:
     return _open_store(spark, args.store, args.shards).read()
 
 
+def _subscribe(spark: SparkSession, args: Args, folder: str) -> DataFrame:
+    if args.topic.endswith(".parquet"):
+        return stream_messages(_table(spark, args.topic), f"{folder}/archive")
+    return open_topic(spark, args.topic).subscribe(args.batch_limit)
+
+
 def _table(spark: SparkSession, path: str) -> DataFrame:
     Location(spark, path).require("The input")
     return spark.read.parquet(path, recursiveFileLookup=True)

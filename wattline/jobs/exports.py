@@ -19,20 +19,17 @@ from wattline.operators.exports import (
 )
 from wattline.operators.messages import encode_messages
 from wattline.operators.shards import verify_counts
-from wattline.plans.lookups import Lookup
 from wattline.schema import READING_FIELDS
 from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, content_label
-from wattline.sources.files import Location
 from wattline.sources.reports import save_table
 from wattline.sources.store import ShardStore
-from wattline.sources.text_files import read_lines
+from wattline.sources.text_files import read_lines, write_csv_parts
 from wattline.sources.topics import FolderTopic, Topic
 from wattline.streaming.ingest import ingest_stream
 
 log = logging.getLogger(__name__)
 
-_ROW_DIGITS = 15
 _BAD_ROW_COLUMNS = "file_name string, line_no bigint, reason string, field string, line_text string"
 
 
@@ -45,39 +42,10 @@ def scan_exports(spark: SparkSession, path: str) -> DataFrame:
 def split_export_files(lines: DataFrame, output: str, parts: int = DEFAULT_PARTS) -> DataFrame:
     """Overwrite ``output`` with the exports cut into consecutive parts, one for each publisher.
 
-    Files are written as ``part=<n>/first_row=<n>/``, so that path order is row order. Each holds
-    rows of one export file, unchanged and under that file's header. A part without rows gets a
-    file with just a header. Returns where each row went.
+    Returns the part and the place in it that each row went to.
     """
     rows = split_exports(lines, parts)
-    digits = len(str(parts))
-    # The sort has left consecutive rows in each partition, so they are written where they are.
-    placed = rows.withColumn("stretch", F.spark_partition_id())
-    one_file = ["part_no", "file_name", "stretch"]
-    files = Lookup(placed.groupBy(*one_file).agg(F.min("row_no").alias("first_row")), one_file)
-    texts = F.when(
-        F.col("row_no") == F.col("first_row"), F.array(F.coalesce("header", F.lit("")), "line_text")
-    ).otherwise(F.array("line_text"))
-    (
-        files.attach(placed, F.col("stretch"))
-        .select(
-            F.lpad("part_no", digits, "0").alias("part"),
-            F.lpad("first_row", _ROW_DIGITS, "0").alias("first_row"),
-            "row_no",
-            F.posexplode(texts).alias("place", "text"),
-        )
-        .sortWithinPartitions("part", "first_row", "row_no", "place")
-        .select("part", "first_row", "text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("part", "first_row")
-        .text(output)
-    )
-    for part_no in range(1, parts + 1):
-        part = Location(lines.sparkSession, output) / f"part={part_no:0{digits}d}"
-        if not part.exists():
-            empty = part / f"first_row={1:0{_ROW_DIGITS}d}" / "part-empty.txt"
-            empty.write_text(",".join(READING_FIELDS) + "\n")
+    write_csv_parts(rows, output, parts)
     return rows.select(*LINE_ORDER, "part_no", "row_no", "line_text")
 
 
@@ -108,7 +76,8 @@ def load_exports(
     """Split the exports, publish each part, consume the topic, and return the store's counts.
 
     ``folder`` receives ``bad_rows``, ``rejects`` and ``progress``, and the ``topic`` unless one
-    is given. Running again with the same folder finishes an interrupted load and repeats nothing.
+    is given. Running again with the same folder finishes an interrupted load and stores nothing
+    twice. A folder topic is not even sent the same parts again.
     """
     topic = topic or FolderTopic(store.spark, f"{folder}/topic")
     label = content_label(lines)

@@ -45,10 +45,9 @@ def box_sql(table: str, by: str, value: str, outliers: str) -> str:
            greatest(max(x) FILTER (x <= high), q3) AS whisker_high, {outliers}
     FROM (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high,
                  x < low OR x > high AS is_outlier
-          FROM (SELECT {by}, {value} AS x, quantile_cont({value}, 0.25) OVER g AS q1,
-                       quantile_cont({value}, 0.5) OVER g AS median,
-                       quantile_cont({value}, 0.75) OVER g AS q3
-                FROM {table} WINDOW g AS (PARTITION BY {by})))
+          FROM (SELECT {by}, unnest(list({value})) AS x, {percentile_sql(value, 0.25)} AS q1,
+                       {percentile_sql(value, 0.5)} AS median, {percentile_sql(value, 0.75)} AS q3
+                FROM {table} GROUP BY {by}))
     GROUP BY {by}, q1, median, q3"""
 
 

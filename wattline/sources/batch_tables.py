@@ -53,6 +53,7 @@ class KeyedTable:
     A batch writes the buckets it touches to a new folder under ``data``. It then adds a small
     file under ``commits`` that names the current folder of every bucket. ``bucket`` is an integer
     expression over the key, such as the day; without it every batch rewrites the whole table.
+    A superseded folder is kept for one more batch, so that a read in progress can finish.
     """
 
     def __init__(

@@ -17,7 +17,7 @@ _CSV_OPTIONS = {
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of headered CSV files. In name order they keep the order of ``rows``."""
-    _overwriting(rows, path).options(**_CSV_OPTIONS).csv(path)
+    overwriting(rows, path).options(**_CSV_OPTIONS).csv(path)
     may_hold_line_breaks = any(kind == "string" for _, kind in rows.dtypes)
     reader = rows.sparkSession.read.options(**_CSV_OPTIONS, multiLine=may_hold_line_breaks)
     return reader.csv(path, schema=rows.schema)
@@ -25,22 +25,29 @@ def save_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def save_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder of JSON Lines files: one document per row, with explicit nulls."""
-    _overwriting(rows, path).json(path, ignoreNullFields=False)
+    overwriting(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table."""
-    _overwriting(rows, path).parquet(path)
+    overwriting(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
-    """Spark empties the target before it reads anything, so the input must not lie inside it."""
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the output of an earlier run at ``path``, and nothing else.
+
+    Spark empties the target before it reads anything. A mistyped path must not cost the job's
+    input or somebody's other files, so a target that holds either is refused.
+    """
     target = Location(rows.sparkSession, path)
     if target.exists():
         inside = (urlsplit(target.uri).netloc + urlsplit(target.uri).path).rstrip("/") + "/"
         for file in map(urlsplit, rows.inputFiles()):
             if f"{file.netloc}{unquote(file.path)}/".startswith(inside):
                 raise ValueError(f"Writing to {path} would overwrite the job's own input.")
+        is_output = all(name.startswith(("part-", "part=")) for name in target.children())
+        if not (target.is_folder() and is_output):
+            raise FileExistsError(f"{path} is not the output of an earlier run.")
     return rows.write.mode("overwrite")

@@ -1,12 +1,15 @@
-"""Reading CSV exports line by line and result documents file by file."""
+"""CSV exports as numbered lines, and result documents as whole files."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.plans.lookups import Lookup
-from wattline.schema import RESULT_FILE_SUFFIX
+from wattline.schema import READING_FIELDS, RESULT_FILE_SUFFIX
 from wattline.session import checkpoint
 from wattline.sources.files import Location
+from wattline.sources.reports import overwriting
+
+_ROW_DIGITS = 15
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,6 +44,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_csv_parts(rows: DataFrame, output: str, parts: int) -> None:
+    """Write the rows of `wattline.operators.exports.split_exports` as headered CSV files.
+
+    They go to ``part=<n>/first_row=<n>/``, so that path order is row order. Each file holds rows
+    of one export, unchanged and under that export's header. An empty part gets just a header.
+    """
+    # The sort has left consecutive rows in each partition, so they are written where they are.
+    placed = rows.withColumn("stretch", F.spark_partition_id())
+    one_file = ["part_no", "file_name", "stretch"]
+    files = Lookup(placed.groupBy(*one_file).agg(F.min("row_no").alias("first_row")), one_file)
+    headed = F.array(F.coalesce("header", F.lit("")), "line_text")
+    texts = F.when(F.col("row_no") == F.col("first_row"), headed).otherwise(F.array("line_text"))
+    digits = len(str(parts))
+    lines = (
+        files.attach(placed, F.col("stretch"))
+        .select(
+            F.lpad("part_no", digits, "0").alias("part"),
+            F.lpad("first_row", _ROW_DIGITS, "0").alias("first_row"),
+            "row_no",
+            F.posexplode(texts).alias("place", "text"),
+        )
+        .sortWithinPartitions("part", "first_row", "row_no", "place")
+        .select("part", "first_row", "text")
+    )
+    writer = overwriting(lines, output).option("partitionOverwriteMode", "static")
+    writer.partitionBy("part", "first_row").text(output)
+
+    for part_no in range(1, parts + 1):
+        part = Location(rows.sparkSession, output) / f"part={part_no:0{digits}d}"
+        if not part.exists():
+            empty = part / f"first_row={1:0{_ROW_DIGITS}d}" / "part-empty.txt"
+            empty.write_text(",".join(READING_FIELDS) + "\n")
+
+
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and whole ``file_text`` of the result documents in ``folder``.
 
