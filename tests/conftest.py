@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_tables
 from wattline.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -35,3 +36,8 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory, small_tables: str) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), small_tables)

@@ -14,9 +14,14 @@ from wattline.schema import LOAD, PLUG_KEY
 from wattline.sources.tables import stored_readings
 
 
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def readings(medium_tables):
-    return pd.read_parquet(f"{medium_tables}/shard_readings.parquet").astype({"value": float})
+def readings(tables):
+    return pd.read_parquet(f"{tables}/shard_readings.parquet").astype({"value": float})
 
 
 @pytest.fixture(scope="module")
@@ -24,9 +29,9 @@ def loads(readings):
     return readings[readings["property"] == LOAD].dropna(subset="value")
 
 
-def test_percentiles_are_within_a_fifth_of_a_point_of_rank(spark, medium_tables, loads):
+def test_percentiles_are_within_a_fifth_of_a_point_of_rank(spark, tables, loads):
     days = dict(list(loads.groupby(loads["timestamp"] // DAY * DAY)["value"]))
-    result = energy.approx_load_percentiles(spark, medium_tables).collect()
+    result = energy.approx_load_percentiles(spark, tables).collect()
     assert len(result) == 4 * len(days)
     for day, percent, count, estimate in result:
         assert count == len(days[day])
@@ -34,13 +39,13 @@ def test_percentiles_are_within_a_fifth_of_a_point_of_rank(spark, medium_tables,
         assert 100 * (days[day] <= estimate).mean() >= percent - 0.2
 
 
-def test_active_plugs_are_within_five_percent(spark, medium_tables, readings):
+def test_active_plugs_are_within_five_percent(spark, tables, readings):
     known = readings.dropna(subset=[*PLUG_KEY, "timestamp"])
     periods = {("all", None): known}
     for level, length in (("hour", HOUR), ("day", DAY)):
         starts = known["timestamp"] // length * length
         periods |= {(level, start): rows for start, rows in known.groupby(starts)}
-    result = store.approx_active_plugs(spark, medium_tables).collect()
+    result = store.approx_active_plugs(spark, tables).collect()
     assert len(result) == len(periods)
     for level, start, count, plugs in result:
         rows = periods[level, start]
@@ -48,6 +53,14 @@ def test_active_plugs_are_within_five_percent(spark, medium_tables, readings):
         assert plugs == pytest.approx(len(rows.drop_duplicates(list(PLUG_KEY))), rel=0.05, abs=2)
 
 
+def test_the_busiest_houses_are_found(spark, tables, readings):
+    counts = readings["house_id"].value_counts()
+    shares = counts / counts.sum()
+    found = dict(store.approx_busiest_houses(spark, tables).collect())
+    assert set(shares[shares >= 0.02].index) <= set(found) <= set(shares[shares >= 0.01].index)
+    assert all(abs(rows - counts[house]) <= 0.005 * counts.sum() for house, rows in found.items())
+
+
 def test_sketches_hold_up_when_there_are_more_keys_than_they_track(spark):
     house = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 150 IN (1, 2, 4) THEN -2 ELSE id END")
     constants = {name: F.lit(0) for name in ("household_id", "plug_id", "timestamp")}
@@ -65,9 +78,9 @@ def test_estimates_without_any_usable_row(spark):
     assert estimates.approx_load_percentiles(rows).isEmpty()
 
 
-def test_sampled_means_are_exact_or_close(spark, medium_tables, loads):
+def test_sampled_means_are_exact_or_close(spark, tables, loads):
     houses = dict(list(loads.fillna({"house_id": -1}).groupby("house_id")["value"]))
-    result = energy.sampled_average_load(spark, medium_tables).fillna(-1).collect()
+    result = energy.sampled_average_load(spark, tables).fillna(-1).collect()
     misses = 0
     for house, count, sampled, mean in result:
         values = houses[house]

@@ -13,6 +13,7 @@ from tests.building import MONDAY, data_files, frame, load, rows_of, stored
 from wattline.functions.clock import DAY, HOUR, MINUTE
 from wattline.models import disaggregation, house_forecast, imputation, load_shapes, run_time
 from wattline.models.appliances import discover_appliances
+from wattline.operators.similarity import similar_houses
 from wattline.queries import learning, patterns
 from wattline.queries.learning import TRAINING_CUTOFF
 from wattline.schema import LOAD, PLUG_KEY
@@ -174,6 +175,16 @@ def test_similar_houses_equal_brute_force(spark, medium_tables, loads):
     assert rows_of(patterns.similar_houses(spark, medium_tables)) == expected
 
 
+def test_only_houses_with_a_whole_positive_day_have_peers(spark):
+    flat_loads = {1: [1.0] * 24, 2: [8.0] * 24, 3: [1.0] * 23 + [None], 4: [-1.0] * 24, None: [1.0]}
+    rows = [
+        load(hour * HOUR, value, (house, 1, 1))
+        for house, values in flat_loads.items()
+        for hour, value in enumerate(values)
+    ]
+    assert rows_of(similar_houses(stored(spark, rows * 2))) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
+
+
 def test_appliances_are_recognized_from_made_up_load_patterns(spark):
     loads_by_hour = {
         "fridge": lambda hour: 120 if hour % 1.5 < 0.5 else 1,

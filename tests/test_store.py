@@ -125,6 +125,8 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path):
     derived_tables.save_hourly_table(two_days(1.0), str(tmp_path))
     table = derived_tables.save_hourly_table(two_days(2.0), str(tmp_path), date(2024, 3, 5))
     assert [mean for _, mean in rows_of(table, "hour_start", "mean_value")] == [1.0, 2.0]
+    table = derived_tables.save_hourly_table(stored(spark, []), str(tmp_path), date(2024, 3, 4))
+    assert rows_of(table, "mean_value") == [(2.0,)]
 
 
 def test_the_summary_survives_a_failed_batch_and_ignores_a_repeated_one(spark, tmp_path):

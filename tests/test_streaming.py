@@ -134,9 +134,11 @@ def test_a_topic_with_unordered_file_times_is_read_in_one_batch(spark, tmp_path)
     assert rows_of(view.catch_up(topic.subscribe(1)), "average_load") == [(1.0,)]
 
 
-def test_replay_keeps_its_pace_and_delivers_every_row(spark, small_tables):
-    original = rows_of(stored_readings(spark, small_tables), *READING_FIELDS)
-    delivered = rows_of(live.paced_replay(spark, small_tables))
+@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
+def test_replay_keeps_its_pace_and_delivers_every_row(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    original = rows_of(stored_readings(spark, folder), *READING_FIELDS)
+    delivered = rows_of(live.paced_replay(spark, folder))
     assert [row[:-1] for row in delivered] == original
     assert max(Counter(row[-1] for row in delivered).values()) <= math.ceil(len(original) / 4)
 

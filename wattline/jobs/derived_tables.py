@@ -29,15 +29,19 @@ def export_sorted_series(stored: DataFrame, output: str) -> DataFrame:
 def save_hourly_table(readings: DataFrame, output: str, day: date | None = None) -> DataFrame:
     """Write the hourly table with one folder per UTC day, and return all that it holds.
 
-    Only the days that occur in ``readings`` are replaced. With ``day``, only that day's readings
-    are read.
+    The days that occur in ``readings`` are replaced. With ``day``, only that day is read, and it
+    is replaced even if it has no readings any more.
     """
-    if day is not None:
+    if day is None:
+        hours = downsample_to_hourly(readings)
+        days = hours.withColumn("day_start", day_start("hour_start")).hint("rebalance", "day_start")
+        writer = days.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(output, mode="overwrite", partitionBy="day_start")
+    else:
         start = (day - _EPOCH).days * DAY
-        readings = readings.where(F.col("timestamp").between(start, start + DAY - 1))
-    hours = downsample_to_hourly(readings).withColumn("day_start", day_start("hour_start"))
-    writer = hours.hint("rebalance", "day_start").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(output, mode="overwrite", partitionBy="day_start")
+        is_that_day = F.col("timestamp").between(start, start + DAY - 1)
+        hours = downsample_to_hourly(readings.where(is_that_day))
+        save_table(hours, f"{output}/day_start={start}")
     return readings.sparkSession.read.schema(hours.schema).parquet(output).drop("day_start")
 
 

@@ -79,7 +79,8 @@ def coerce_readings(rows: DataFrame) -> DataFrame:
         .when(unusable.isNotNull(), BAD_NUMBER),
         "field": F.coalesce(lacking, F.when(~misshapen, unusable)),
     }
-    return with_columns_once(typed, verdict).select(*rows.columns, *READING_FIELDS, *verdict)
+    kept = rows.drop("header", "field_count", "positions").columns
+    return with_columns_once(typed, verdict).select(*kept, *READING_FIELDS, *verdict)
 
 
 def good_rows(coerced: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def write_csv_parts(rows: DataFrame, output: str, parts: int) -> None:
         .sortWithinPartitions("part", "first_row", "row_no", "place")
         .select("part", "first_row", "text")
     )
-    writer = overwriting(lines, output).option("partitionOverwriteMode", "static")
-    writer.partitionBy("part", "first_row").text(output)
+    writer = overwriting(lines, output).partitionBy("part", "first_row")
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0).text(output)
 
     for part_no in range(1, parts + 1):
         part = Location(rows.sparkSession, output) / f"part={part_no:0{digits}d}"
