@@ -7,7 +7,6 @@ import pytest
 from tests.building import HEADER, MONDAY, data_files
 from wattline.cli import main
 from wattline.sources.database import embedded_database
-from wattline.streaming.message_views import TotalWorkView
 
 
 @pytest.fixture
@@ -33,7 +32,8 @@ def test_the_stages_can_be_run_one_by_one(spark, run, exports, tmp_path):
     assert run("publish @parts @topic @bad") == {"messages_sent": 30}
     assert run("merge @topic @store @rejects")["total_records"] == 30
     run("watch-topic total-work @topic @view")
-    assert TotalWorkView(spark, f"{tmp_path}/view").read().count() == 5
+    run("show total-work @view --output @shown")
+    assert spark.read.parquet(f"{tmp_path}/shown").count() == 5
 
 
 def test_a_loaded_store_can_be_analysed_and_copied(spark, run, exports, tmp_path):

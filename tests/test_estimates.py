@@ -71,6 +71,18 @@ def test_sketches_hold_up_when_there_are_more_keys_than_they_track(spark):
         assert plugs == pytest.approx(97_002, rel=0.05)
 
 
+def test_sketches_of_over_a_thousand_tasks_are_merged(spark):
+    rows = spark.range(30_000, numPartitions=1_030).selectExpr(
+        "if(id % 3 = 0, -1, id) AS house_id",
+        f"id % 150 * {DAY} AS timestamp",
+        "float(id div 150 + 1) AS value",
+        f"{LOAD} AS property",
+    )
+    assert rows_of(estimates.approx_busiest_houses(rows)) == [(-1, pytest.approx(10_000, abs=150))]
+    percentiles = rows_of(estimates.approx_load_percentiles(rows, [50]))
+    assert percentiles == [(day * DAY, 50, 200, 100.0) for day in range(150)]
+
+
 def test_estimates_without_any_usable_row(spark):
     rows = stored(spark, [load(None, 1.0, (None, 1, 1)), load(MONDAY, None, (None, 1, 1))])
     assert rows_of(estimates.approx_active_plugs(rows)) == [("all", None, 0, 0)]

@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
+from tests.building import load, messages, payload, rows_of, stored
 from tests.comparing import assert_matches_sql
 from wattline.jobs.derived_tables import export_sorted_series
 from wattline.jobs.exports import load_exports
-from wattline.jobs.store import reshard_store
+from wattline.jobs.store import merge_messages, reshard_store
 from wattline.queries import ingest, series, store
 from wattline.session import checkpoint_folder, scratch_folder, temporary_settings
+from wattline.sources.database import ShardDatabase, embedded_database
 from wattline.sources.store import ShardStore
 from wattline.sources.tables import export_lines, stored_readings
 
@@ -44,6 +46,38 @@ def test_row_numbers_survive_lost_tasks(spark, small_tables, tmp_path):
     assert_matches_sql(exported, series.EXPORT_SORTED_SERIES_SQL, small_tables)
 
 
+def test_a_batch_that_reached_only_some_shards_is_completed(spark, tmp_path):
+    class InterruptedStore(ShardStore):
+        def append(self, readings, batch):
+            super().append(readings.where("shard < 2"), batch)
+            raise OSError("made-up crash")
+
+    offered = messages(spark, (payload(number % 20) for number in range(25)))
+    target = ShardStore(spark, f"{tmp_path}/store")
+    target.create()
+    with pytest.raises(OSError, match="made-up crash"):
+        merge_messages(offered, InterruptedStore(spark, f"{tmp_path}/store"), f"{tmp_path}/rejects")
+    assert 0 < target.read().count() < 20
+    merge_messages(offered, target, f"{tmp_path}/rejects")
+    assert rows_of(target.read(), "id") == [(number,) for number in range(20)]
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == 5
+
+
+def test_a_database_write_that_meets_its_own_rows_starts_over(spark):
+    readings = stored(spark, [load(1, 1.0)] * 6).where("shard = 0")
+    url, looks = embedded_database(spark).url, []
+
+    class UnawareAtFirst(ShardDatabase):
+        def read_shard(self, shard):
+            looks.append(shard)
+            return super().read_shard(shard).where(f"{len(looks)} > 1")
+
+    database = ShardDatabase(spark, url, shards=1, writers_per_table=1)
+    database.append(readings.where("id = 0"))
+    UnawareAtFirst(spark, url, shards=1, writers_per_table=1).append(readings)
+    assert len(looks) == 2 and rows_of(database.read()) == rows_of(readings)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     first, second = (scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())

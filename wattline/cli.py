@@ -45,6 +45,12 @@ _READING_VIEWS = {
     "online-periods": reading_views.OnlinePeriodView,
     "load-work-pairs": reading_views.LoadWorkPairView,
 }
+_KEPT_TABLES = {
+    **_MESSAGE_VIEWS,
+    **_READING_VIEWS,
+    "alerts": message_views.LoadAlertView,
+    "summary": derived_tables.PlugSummary,
+}
 _MODELS = {"forecast": house_forecast, "imputation": imputation, "disaggregation": disaggregation}
 
 
@@ -76,6 +82,8 @@ _ARGUMENTS = {
     "name": {"help": "a query, as listed by the command 'queries'"},
     "topic_view": {"choices": _MESSAGE_VIEWS},
     "reading_view": {"choices": _READING_VIEWS},
+    "kind": {"choices": _KEPT_TABLES},
+    "folder": {"help": "the folder in which the table is kept"},
     "model": {"choices": _MODELS},
     "cutoff": {"type": _epoch_seconds, "help": "the end of training, such as 2024-03-09 (UTC)"},
     "--shards": {"type": int, "default": DEFAULT_SHARDS, "help": "shards of the store"},
@@ -285,6 +293,12 @@ def alert(spark: SparkSession, args: Args) -> None:
     view.start(stream, args.every).awaitTermination()
 
 
+@_command("kind", "folder", "--output")
+def show(spark: SparkSession, args: Args) -> None:
+    """Show a live view, the alerts or the plug summary as it stands."""
+    _deliver(_KEPT_TABLES[args.kind](spark, args.folder).read(), args)
+
+
 @_command("model", "store", "cutoff", "output", "--shards")
 def train(spark: SparkSession, args: Args) -> None:
     """Train a load model before a cutoff and test it after."""
@@ -339,11 +353,7 @@ def query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query over a data folder."""
     if args.name not in all_queries():
         raise ValueError(f"There is no query named {args.name}.")
-    result = all_queries()[args.name].run(spark, args.tables)
-    if args.output:
-        save_table(result, args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(all_queries()[args.name].run(spark, args.tables), args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -375,6 +385,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, args: Args) -> None:
+    if args.output:
+        save_table(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _open_store(spark: SparkSession, address: str, shards: int) -> ShardStore | ShardDatabase:
     if address.startswith("jdbc:"):
         return ShardDatabase(spark, address, connection_settings(spark), shards)

@@ -25,10 +25,16 @@ def near_values_of(batch: DataFrame, column: str, span: int, margin: int = 0) ->
         .agg(F.min(column), F.max(column))
         .collect()
     )
+    merged: list[list[int]] = []
+    for low, high in sorted(extent[1:] for extent in extents):
+        if merged and low - merged[-1][1] < span:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
     least, greatest = _BIGINT_RANGE
     ranges = (
         F.col(column).between(max(low - margin, least), min(high + margin, greatest))
-        for _, low, high in extents
+        for low, high in merged
     )
     return reduce(operator.or_, ranges, F.lit(False))
 

@@ -27,22 +27,25 @@ def with_previous(
     """Add ``previous_<name>`` for every column outside ``by``; null on a group's first row."""
     fields = [name for name in rows.columns if name not in by]
 
-    def link(pieces: DataFrame, partition: Sequence[str]) -> DataFrame:
+    def link(pieces: DataFrame, last: str, partition: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(order)
-        previous = (F.lag(f"_last_{f}").over(window).alias(f"previous_{f}") for f in fields)
+        previous = (F.lag(last + f).over(window).alias(f"previous_{f}") for f in fields)
         return pieces.select(*by, *fields, *previous)
 
-    # A piece is a stretch of rows, known by its first and its last row.
-    pieces = rows.withColumns({f"_last_{f}": F.col(f) for f in fields})
-    linked = []
+    # A piece is a stretch of rows, known by its first row and, under a prefix, its last one.
+    # A single row is both.
+    pieces, last, linked = rows, "", []
     for span in spans:
-        pieces = pieces.withColumn(_BLOCK, floor_to(order, span))
-        linked.append(link(pieces, [*by, _BLOCK]).where(F.col(f"previous_{order}").isNotNull()))
+        # The window and the summaries below read this one shuffle.
+        pieces = pieces.withColumn(_BLOCK, floor_to(order, span)).repartition(*by, _BLOCK)
+        within_blocks = link(pieces, last, [*by, _BLOCK])
+        linked.append(within_blocks.where(F.col(f"previous_{order}").isNotNull()))
         pieces = pieces.groupBy(*by, _BLOCK).agg(
             *(F.min_by(f, order).alias(f) for f in fields),
-            *(F.max_by(f"_last_{f}", order).alias(f"_last_{f}") for f in fields),
+            *(F.max_by(last + f, order).alias(f"_last_{f}") for f in fields),
         )
-    return reduce(DataFrame.unionByName, [*linked, link(pieces, by)])
+        last = "_last_"
+    return reduce(DataFrame.unionByName, [*linked, link(pieces, last, by)])
 
 
 def with_running(

@@ -1,7 +1,7 @@
 """Live views fed straight from the topic, without waiting for the store."""
 
 from abc import abstractmethod
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,15 +126,13 @@ def usual_load_limits(history: DataFrame, percent: int = 99) -> DataFrame:
 class LoadAlertView(FirstArrivalView):
     """One alert for each load reading above its plug's usual limit.
 
-    The limits are learned from ``history`` at the first start and kept in the folder, so that a
-    batch repeated after a restart raises the same alerts.
+    The limits are learned from ``history`` for the first batch and kept in the folder, so that a
+    batch repeated after a restart raises the same alerts. From then on no history is needed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None) -> None:
         super().__init__(spark, folder)
-        limits = KeyedTable(spark, f"{folder}/limits", f"{PLUG_COLUMNS}, usual_limit float")
-        limits.replace(usual_load_limits(history), "history")
-        self._limits = Lookup(limits.read(), PLUG_KEY)
+        self._history = history
         columns = f"id bigint, {PLUG_COLUMNS}, timestamp bigint, value float, usual_limit float"
         self._alerts = AppendTable(spark, f"{folder}/result", columns)
 
@@ -145,6 +143,16 @@ class LoadAlertView(FirstArrivalView):
     def read(self) -> DataFrame:
         return self._alerts.read()
 
+    @cached_property
+    def _limits(self) -> Lookup:
+        columns = f"{PLUG_COLUMNS}, usual_limit float"
+        limits = KeyedTable(self.spark, f"{self.folder}/limits", columns)
+        if not limits.has_batch("history"):
+            if self._history is None:
+                raise ValueError("The first start needs stored readings to learn the limits from.")
+            limits.replace(usual_load_limits(self._history), "history")
+        return Lookup(limits.read(), PLUG_KEY)
+
 
 class SilentPlugView(LiveView):
     """A warning for each time a plug sent nothing valid for more than ``max_silence`` seconds.
