@@ -9,6 +9,7 @@ from tests.building import frame, load, messages, payload, rows_of, stored
 from wattline.operators.messages import check_messages, encode_messages, ingest_outcomes
 from wattline.queries import stages
 from wattline.schema import READING_FIELDS
+from wattline.session import temporary_settings
 from wattline.sources.tables import stored_readings
 from wattline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 
@@ -79,3 +80,9 @@ def test_an_address_picks_the_kind_of_topic(spark, tmp_path):
     assert isinstance(kafka, KafkaTopic) and kafka.name == "sensor-data"
     assert kafka.options == {"kafka.bootstrap.servers": "one:9092,two:9092"}
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
+
+
+def test_session_settings_reach_the_kafka_client(spark):
+    with temporary_settings(spark, {"spark.wattline.kafka.security.protocol": "SSL"}):
+        kafka = open_topic(spark, "kafka://one:9093/readings")
+    assert (kafka.name, kafka.options["kafka.security.protocol"]) == ("readings", "SSL")

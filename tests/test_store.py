@@ -16,7 +16,7 @@ from wattline.jobs.analyses import save_average_load
 from wattline.operators.shards import assign_shard
 from wattline.session import temporary_settings
 from wattline.sources.batch_tables import KeyedTable
-from wattline.sources.database import ShardDatabase, embedded_database
+from wattline.sources.database import ShardDatabase, configured_database, embedded_database
 from wattline.sources.store import ShardStore
 from wattline.sources.tables import stored_readings
 
@@ -98,6 +98,17 @@ def test_the_database_keeps_extreme_values_and_ignores_a_repeated_append(spark):
     assert rows_of(database.read()) == rows_of(rows)
 
 
+def test_connection_settings_come_from_the_session_and_are_not_printed(spark):
+    # The login is made up for the test.
+    url, login = embedded_database(spark).url, {"user": "app", "password": "made-up"}
+    settings = {f"spark.wattline.jdbc.{key}": text for key, text in {"url": url, **login}.items()}
+    with temporary_settings(spark, settings):
+        database = configured_database(spark)
+    assert (database.url, database.properties) == (url, login) and "made-up" not in repr(database)
+    database.create()
+    assert database.read().isEmpty()
+
+
 def test_a_large_table_is_read_in_even_parts_despite_a_stray_id(spark):
     rows = stored(spark, [load(MONDAY, 1.0)] * 300).withColumns(
         {"id": F.expr("if(id = 0, 4294967295, id * 100000)"), "shard": F.lit(0)}

@@ -37,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that start with ``prefix``, named without it."""
+    keys = (key for key in spark.conf.getAll if key.startswith(prefix))
+    return {key.removeprefix(prefix): spark.conf.get(key) for key in keys}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

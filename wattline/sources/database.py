@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.schema import DEFAULT_SHARDS, READING_FIELDS, READING_SCHEMA, SHARD_TABLE_PREFIX
-from wattline.session import is_local, scratch_folder
+from wattline.session import is_local, scratch_folder, settings_under
 from wattline.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -143,11 +143,8 @@ class ShardDatabase:
 
 def connection_settings(spark: SparkSession) -> dict[str, str]:
     """The JDBC options that the session sets as ``spark.wattline.jdbc.<option>``, but the URL."""
-    return {
-        key.removeprefix(_SETTINGS_PREFIX): spark.conf.get(key)
-        for key in spark.conf.getAll
-        if key.startswith(_SETTINGS_PREFIX) and key != URL_SETTING
-    }
+    settings = settings_under(spark, _SETTINGS_PREFIX)
+    return {name: value for name, value in settings.items() if name != "url"}
 
 
 def configured_database(spark: SparkSession) -> ShardDatabase:
