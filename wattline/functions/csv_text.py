@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+'
 _FIELD_AND_COMMA = rf"\G({_FIELD}),"
 _LINE = rf"\A(?:(?:{_FIELD}),)*+\z"
+_QUOTED_FIELD = r'\A"([^"]*+(?:""[^"]*+)*+)"([^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -22,9 +23,10 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text of one field from `split_fields`."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    """The text of one field from `split_fields`. Text after the closing quote belongs to it."""
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def is_blank(text: Column) -> Column:

@@ -120,12 +120,12 @@ MESSAGES = f"""
         SELECT * FROM checked WHERE reason IS NULL
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY message_offset) = 1)"""
 
-_CSV_FIELD = """(?:"(?:[^"]|"")*"|[^,"][^,]*|)"""
+_CSV_FIELD = """(?:"(?:[^"]|"")*")?(?:[^,"][^,]*)?"""
 
 EXPORTS = f"""
     split_lines AS (
         SELECT *, CASE WHEN regexp_full_match(line_text || ',', '({_CSV_FIELD},)*') THEN [
-                      replace(regexp_replace(cell, '^"(.*)"$', '\\1'), '""', '"')
+                      replace(regexp_replace(cell, '^"((?:[^"]|"")*)"', '\\1'), '""', '"')
                       FOR cell IN regexp_extract_all(line_text || ',', '({_CSV_FIELD}),', 1)
                   ] END AS cells
         FROM export_lines),
