@@ -16,7 +16,8 @@ from wattline.operators.messages import check_messages
 from wattline.schema import READING_FIELDS
 
 SPLINTERS = [*'"\\{}[],:.-+eE0 \t\0é\'/', ""]
-SPLINTERS += ["null", "true", "NaN", "99999", "e39", '"id":', "\\u00"]
+SPLINTERS += ["null", "true", "NaN", "99999", ".99999999999999999", "e39", '"id":', "\\u00"]
+INTEGERS = [name for name in READING_FIELDS if name != "value"]
 FLOAT_OVERFLOW = 2.0**128 - 2.0**103
 
 
@@ -33,6 +34,10 @@ def is_number(text):
     return re.fullmatch(r" *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *", text) and math.isfinite(float(text))
 
 
+def whole(content):
+    return int(Decimal(content)) if float(content) else 0
+
+
 def is_storable(name, content):
     if content is None or isinstance(content, bool):
         return name != "id" if content is None else name == "property"
@@ -40,7 +45,7 @@ def is_storable(name, content):
         return False
     if name == "value":
         return abs(float(content)) < FLOAT_OVERFLOW
-    return int(float(content)) in (range(-128, 128) if name == "property" else range(2**32))
+    return whole(content) in (range(-128, 128) if name == "property" else range(2**32))
 
 
 def message_verdict(text):
@@ -49,10 +54,12 @@ def message_verdict(text):
     except ValueError:
         body = None
     if not isinstance(body, dict):
-        return "malformed", None
+        return "malformed", None, *[None] * len(INTEGERS)
     faults = [("missing", name) for name in READING_FIELDS if name not in body]
     faults = faults or [("invalid", n) for n in READING_FIELDS if not is_storable(n, body[n])]
-    return faults[0] if faults else (None, None)
+    usable = (body.get(n) if is_storable(n, body.get(n)) else None for n in INTEGERS)
+    decoded = (None if content is None else whole(content) for content in usable)
+    return *(faults[0] if faults else (None, None)), *decoded
 
 
 def row_verdict(text):
@@ -73,9 +80,10 @@ def row_verdict(text):
 def test_damaged_messages(spark):
     whole = [payload(41), payload("7", value=None, property=True, note={"id": ["a", 1.5]})]
     texts = list(damaged(whole, 20_000))
-    checked = rows_of(check_messages(messages(spark, texts)), "payload", "reason", "field")
+    decoded = check_messages(messages(spark, texts))
+    checked = rows_of(decoded, "payload", "reason", "field", *INTEGERS)
     assert [row for row in checked if row[1:] != message_verdict(row[0])] == []
-    assert len(checked) == len(texts) and len({reason for _, reason, _ in checked}) == 4
+    assert len(checked) == len(texts) and len({reason for _, reason, *_ in checked}) == 4
 
 
 def test_damaged_csv_rows(spark):

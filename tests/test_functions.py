@@ -40,6 +40,10 @@ def test_integers_are_truncated_exactly(spark):
         "+8": 8,
         "-2.5E1": -25,
         "7.99999999999999999999": 7,
+        "0.7999999999999999999999999e1": 7,
+        "-9.999999999999999999999999e-1": 0,
+        "-10e-1": -1,
+        " 12E+3 ": 12_000,
         "9007199254740993": 2**53 + 1,
         "9.007199254740993e15": 2**53 + 1,
         "9223372036854775807.9": 2**63 - 1,

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
-from tests.building import frame, load, messages, payload, rows_of, stored
+from tests.building import HEADER, frame, lines, load, messages, payload, rows_of, stored
+from wattline.operators.exports import coerce_readings, data_rows
 from wattline.operators.messages import check_messages, encode_messages, ingest_outcomes
 from wattline.queries import stages
 from wattline.schema import READING_FIELDS
@@ -55,6 +56,21 @@ def test_every_kind_of_message_gets_its_outcome(spark):
     assert all((record_id is not None) == (status == 200) for _, record_id, status, _ in outcomes)
 
 
+def test_integers_are_truncated_exactly_and_as_in_csv(spark):
+    ids = {
+        '"7.99999999999999999"': 7,
+        "8.9999999999999999999999e1": 89,
+        "3000000000.9999999": 3_000_000_000,
+        "4294967295.9999999": 4_294_967_295,
+    }
+    rows = [(text, "9", "1.5", "0.99999999999999999", "1", "1", "1") for text in ids]
+    texts = ("{" + ", ".join(map('"{}": {}'.format, READING_FIELDS, row)) + "}" for row in rows)
+    sent = check_messages(messages(spark, texts))
+    exported = coerce_readings(data_rows(lines(spark, {"a.csv": [HEADER, *map(",".join, rows)]})))
+    for typed in (sent, exported):
+        assert rows_of(typed, "id", "property", "reason") == [(n, 0, None) for n in ids.values()]
+
+
 def test_payloads_have_all_keys_in_order_with_explicit_nulls(spark):
     (text,) = encode_messages(stored(spark, [load(None, 0.5)])).first()
     assert list(json.loads(text).items()) == list(zip(READING_FIELDS, (0, None, 0.5, 1, 1, 1, 1)))

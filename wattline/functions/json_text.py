@@ -1,6 +1,6 @@
 """Strict JSON parsing and null-preserving JSON output."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from wattline.functions.binding import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "end_of_text"
-_FINITE_NUMBER = r"-?+(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_INTEGER = r"-?+(?:0|[1-9][0-9]{0,99}+)"
+_FINITE_NUMBER = _INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 
 def is_object(text: Column) -> Column:
@@ -30,21 +32,36 @@ def is_object(text: Column) -> Column:
     return bind(parsed, is_intact).eqNullSafe(True)
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(
+    text: Column, fields: str, rewrite: Callable[[Column], Column] = lambda text: text
+) -> Column:
     """A struct with ``fields`` (in DDL) if ``text`` `is_object`, else null.
 
-    A field of another type is null. The syntax is checked on its own, since ``from_json`` would
-    treat a broken string inside a field in the same forgiving way.
+    The syntax is checked on its own, since ``from_json`` forgives a broken string inside a field.
+    The fields are then read from ``rewrite(text)``. One of another type is passed over, so only for
+    string fields, which take any value as its JSON text, does the last of equal keys always count.
     """
-    return F.when(is_object(text), F.from_json(text, fields, _STRICT))
+    return F.when(is_object(text), F.from_json(rewrite(text), fields, _STRICT))
 
 
-def flat_numbers(text: Column, keys: Sequence[str]) -> Column:
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON with every number as a string, whose digits the parser then leaves alone."""
+    return F.regexp_replace(text, rf"{_STRING}|(-?[0-9][0-9.eE+-]*+)", '"$1$2"')
+
+
+def mark_strings(text: Column) -> Column:
+    """Valid JSON with ``_`` before every key and string, so that none looks like another value."""
+    return F.regexp_replace(text, _STRING, '"_$1"')
+
+
+def flat_numbers(text: Column, keys: Sequence[str], whole: Sequence[str] = ()) -> Column:
     """The values of a one-line object that has just ``keys``, in order, all plain numbers.
 
-    Any other text gives null. This is a shortcut, at a fraction of the cost of `parse_object`.
+    Those under the keys ``whole`` must be bare integers. Any other text gives null. This is a
+    shortcut, at a fraction of the cost of `parse_object`.
     """
-    members = ", ?+".join(f'"{key}": ?+{_FINITE_NUMBER}' for key in keys)
+    shapes = {key: _INTEGER if key in whole else _FINITE_NUMBER for key in keys}
+    members = ", ?+".join(f'"{key}": ?+{shape}' for key, shape in shapes.items())
     values = F.regexp_extract_all(text, F.lit(":([^,}]++)"), 1).cast("array<double>")
     return F.when(text.rlike(rf"\A\{{{members}\}}\z"), values)
 

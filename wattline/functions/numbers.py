@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits, optional fraction and exponent; spaces around it are ignored.
 _NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 _NUMBER_WITHOUT_EXPONENT = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_PARTS = r"([+-]?[0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)"
 
 
 def as_column(column: Column | str) -> Column:
@@ -28,16 +29,19 @@ def parse_double(text: Column) -> Column:
 def parse_bigint(text: Column) -> Column:
     """The number in ``text`` truncated toward zero, or null if there is none or it is too large.
 
-    Digits never pass through a double, so integers above 2**53 stay exact.
+    Digits never pass through a double, so nothing is rounded up and 2**53 is no limit.
     """
     magnitude = F.abs(parse_double(text))
+    whole, fraction, exponent = (F.regexp_extract(text, _PARTS, group) for group in (1, 2, 3))
+    shifted = F.rpad(F.concat(whole, fraction), F.length(whole) + exponent.try_cast("int"), "0")
     return (
         F.when(
             text.rlike(_NUMBER_WITHOUT_EXPONENT),
             F.substring_index(text, ".", 1).try_cast("bigint"),
         )
         .when(magnitude < 1, F.lit(0))
-        .when(magnitude < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
+        .when(magnitude == 1, F.zeroifnull(shifted.try_cast("bigint")))
+        .when(magnitude < 1e19, shifted.try_cast("bigint"))
     )
 
 

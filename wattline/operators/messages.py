@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.binding import bind
-from wattline.functions.json_text import flat_numbers, parse_object, to_json_with_nulls
+from wattline.functions.json_text import (
+    flat_numbers,
+    parse_object,
+    quote_numbers,
+    to_json_with_nulls,
+)
 from wattline.functions.numbers import parse_bigint, parse_double
 from wattline.plans.projection import with_columns_once
 from wattline.schema import READING_FIELDS, READING_SCHEMA
@@ -34,11 +39,12 @@ MISSING_FIELD_ERROR = "Missing field: "
 STORAGE_ERROR = "Database storage failed"
 
 _ABSENT = math.inf
+_INTEGER_FIELDS = [name for name in READING_FIELDS if name != "value"]
 
 
-def encode_messages(readings: DataFrame) -> DataFrame:
+def encode_messages(readings: DataFrame, *keep: str) -> DataFrame:
     """One ``payload`` per reading: a JSON object with the seven fields in schema order."""
-    return readings.select(to_json_with_nulls(F.struct(*READING_FIELDS)).alias("payload"))
+    return readings.select(*keep, to_json_with_nulls(F.struct(*READING_FIELDS)).alias("payload"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
 def claimed_ids(messages: DataFrame) -> DataFrame:
     """The ``id`` of each payload if it can be read as a bigint, whatever else is wrong."""
     # Beyond 2**53 a double has lost digits, so those few ids are read again as text.
-    exact = bind(F.from_json("payload", "id string")["id"], parse_bigint)
+    exact = bind(F.from_json(quote_numbers(F.col("payload")), "id string")["id"], parse_bigint)
     is_small = F.abs(_number("id")) < 2**53
     claimed = F.when(is_small, _number("id").cast("bigint")).when(~is_small, exact)
     return with_columns_once(_with_numbers(messages), {"id": claimed}).select("id")
@@ -157,10 +163,12 @@ def ingest_outcomes(messages: DataFrame, stored: DataFrame | None = None) -> Dat
 def _with_numbers(messages: DataFrame) -> DataFrame:
     """Add ``numbers``: the seven fields as doubles, or null if the payload is no JSON object.
 
-    An explicit null stays null, an absent key gives infinity, and any other content NaN.
+    An explicit null stays null, an absent key gives infinity, and any other content NaN. Integers
+    are truncated as text, before a double could round them up.
     """
     payload = F.col("payload")
-    numbers = F.coalesce(flat_numbers(payload, READING_FIELDS), _numbers_of_any_object(payload))
+    plain = flat_numbers(payload, READING_FIELDS, _INTEGER_FIELDS)
+    numbers = F.coalesce(plain, _numbers_of_any_object(payload))
     return with_columns_once(messages, {"numbers": numbers})
 
 
@@ -170,7 +178,8 @@ def _numbers_of_any_object(payload: Column) -> Column:
         is_absent = ~F.array_contains(F.json_object_keys(payload), name)
         flag = F.from_json(payload, "property boolean")["property"].cast("double")
         is_flag = (name == "property") & text.isin("true", "false")
-        content = F.coalesce(F.when(is_flag, flag), parse_double(text), F.lit(math.nan))
+        parsed = F.when(name == "value", parse_double(text)).otherwise(parse_bigint(text))
+        content = F.coalesce(F.when(is_flag, flag), parsed, F.lit(math.nan))
         return F.when(text.isNotNull(), content).when(is_absent, _ABSENT)
 
     def numbers(body: Column) -> Column:
@@ -178,7 +187,7 @@ def _numbers_of_any_object(payload: Column) -> Column:
         return F.when(body.isNotNull(), F.zip_with(F.lit(list(READING_FIELDS)), texts, number))
 
     as_text = ", ".join(f"{name} string" for name in READING_FIELDS)
-    return bind(parse_object(payload, as_text), numbers)
+    return bind(parse_object(payload, as_text, quote_numbers), numbers)
 
 
 def _number(name: str) -> Column:
