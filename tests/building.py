@@ -1,4 +1,4 @@
-"""Short ways to write down test rows."""
+"""Short ways to write down test rows and mishaps."""
 
 import json
 from collections.abc import Iterable
@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,3 +67,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: Path) -> list[Path]:
     """The files that Spark wrote below ``folder``, in path order."""
     return sorted(folder.rglob("part-*"))
+
+
+def crash_after_second_call(target: object, method: str):
+    """Fail at the worst moment: after a batch is written, before the stream notes that."""
+    original, calls = getattr(target, method), []
+
+    def crashing(*arguments):
+        calls.append(original(*arguments))
+        if len(calls) == 2:
+            raise OSError("made-up crash")
+
+    setattr(target, method, crashing)
+    return pytest.raises(StreamingQueryException, match="made-up crash")

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.building import HEADER, MONDAY, data_files
+from tests.building import HEADER, MONDAY, data_files, messages, payload
 from wattline.cli import main
 from wattline.sources.database import embedded_database
 
@@ -64,6 +64,19 @@ def test_an_archived_topic_can_be_ingested_twice(run, small_tables):
     assert counts["total_records"] > 0 and run(command) == counts
 
 
+def test_a_table_that_grows_between_runs_is_followed(spark, run, tmp_path):
+    for first in (0, 3):
+        sent = messages(spark, map(payload, range(first, first + 3)), first)
+        sent.write.parquet(f"{tmp_path}/topic.parquet", mode="append")
+        stored = run("ingest @topic.parquet @store @rejects @progress --batch-limit 2")
+        run("watch-topic average-load @topic.parquet @view")
+        run("show average-load @view --output @shown")
+        shown = spark.read.parquet(f"{tmp_path}/shown").first()
+        assert stored["total_records"] == shown.readings == first + 3
+    assert len(list(tmp_path.glob("rejects/batch=*"))) == 4
+    assert run("compact @store") == stored
+
+
 def test_a_folder_with_other_files_is_not_overwritten(run, exports, tmp_path):
     for output in ("@", "@export.csv"):
         with pytest.raises(SystemExit, match="not the output of an earlier run"):

@@ -1,16 +1,18 @@
 """From CSV files on disk to parts, messages and the store."""
 
 import json
+from itertools import pairwise
 
 import pytest
 
-from tests.building import HEADER, data_files, lines, rows_of
+from tests.building import HEADER, crash_after_second_call, data_files, lines, rows_of
 from wattline.jobs.exports import load_exports, publish_exports, split_export_files
 from wattline.plans.lookups import BROADCAST_LIMIT_SETTING
 from wattline.session import temporary_settings
 from wattline.sources.store import ShardStore
 from wattline.sources.text_files import read_lines
 from wattline.sources.topics import FolderTopic
+from wattline.streaming.replay import Pace
 
 OTHER_HEADER = "note,house_id,household_id,plug_id,property,value,timestamp,id"
 
@@ -42,6 +44,13 @@ def test_missing_input_is_a_clear_error(spark, tmp_path):
         read_lines(spark, str(tmp_path / "absent"))
 
 
+def test_an_export_that_looks_hidden_is_reported(spark, tmp_path):
+    (tmp_path / "march").mkdir()
+    (tmp_path / "march" / "_late.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="Rename _late.csv"):
+        read_lines(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
 def test_parts_keep_order_and_headers_and_replace_earlier_output(spark, tmp_path, broadcast_bytes):
     split_export_files(lines(spark, EXPORTS), str(tmp_path), parts=12)
@@ -73,21 +82,27 @@ def test_parts_without_rows_still_have_a_header(spark, tmp_path):
 def test_publishing_keeps_order_sets_bad_rows_aside_and_is_not_repeated(spark, tmp_path):
     topic, aside = FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/bad"
     assert [publish_exports(lines(spark, EXPORTS), topic, aside) for _ in range(2)] == [12, 12]
-    sent = [json.loads(text) for _, text in rows_of(topic.feed.read(), "message_offset", "payload")]
+    sent = [json.loads(text) for _, text in rows_of(topic.read(), "message_offset", "payload")]
     assert [message["id"] for message in sent] == [7, 6, 5, 4, 3, 2, 1, -1, 7, 8, 9, 10]
     assert rows_of(spark.read.parquet(aside)) == [("a.csv", 10, "shape", None, "x")]
 
 
-def test_an_interrupted_load_is_finished_and_a_repeated_one_adds_nothing(spark, tmp_path):
-    class FailingTopic(FolderTopic):
-        def publish(self, payloads, label):
-            if len(self.feed.segments()) == 2:
-                raise OSError("made-up outage")
-            return super().publish(payloads, label)
+def test_paced_publishing_sends_the_same_messages_in_batches_with_pauses(spark, tmp_path):
+    at_once, paced = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("at-once", "paced"))
+    pace = Pace(f"{tmp_path}/progress", batch_size=5, pause_seconds=1)
+    for topic, chosen in ((at_once, None), (paced, pace), (paced, pace)):
+        assert publish_exports(lines(spark, EXPORTS), topic, f"{tmp_path}/bad", chosen) == 12
+    _, times, payloads, segments = zip(*rows_of(paced.read()))
+    assert list(payloads) == [row[2] for row in rows_of(at_once.read())]
+    assert segments == (0, 0, 0, 0, 0, 1, 1, 1, 1, 1, 2, 2)
+    assert all((later - sooner).total_seconds() >= 1 for sooner, later in pairwise(times[::5]))
 
+
+def test_an_interrupted_load_is_finished_and_a_repeated_one_adds_nothing(spark, tmp_path):
     store, exports = ShardStore(spark, f"{tmp_path}/store"), lines(spark, EXPORTS)
-    with pytest.raises(OSError, match="made-up outage"):
-        load_exports(exports, store, str(tmp_path), FailingTopic(spark, f"{tmp_path}/topic"))
+    with crash_after_second_call(store, "insert"):
+        load_exports(exports, store, str(tmp_path), batch_limit=3)
+    assert store.read().count() == 6 and len(list(tmp_path.glob("topic/0*/part_no=*"))) == 5
     for _ in range(2):
         assert load_exports(exports, store, str(tmp_path))["total_records"] == 10
         assert spark.read.parquet(f"{tmp_path}/bad_rows").count() == 1

@@ -48,8 +48,8 @@ def test_row_numbers_survive_lost_tasks(spark, small_tables, tmp_path):
 
 def test_a_batch_that_reached_only_some_shards_is_completed(spark, tmp_path):
     class InterruptedStore(ShardStore):
-        def append(self, readings, batch):
-            super().append(readings.where("shard < 2"), batch)
+        def insert(self, readings):
+            super().insert(readings.where("shard < 2"))
             raise OSError("made-up crash")
 
     offered = messages(spark, (payload(number % 20) for number in range(25)))

@@ -13,10 +13,12 @@ from wattline.functions.clock import DAY
 from wattline.jobs import derived_tables
 from wattline.jobs import store as store_jobs
 from wattline.jobs.analyses import save_average_load
-from wattline.operators.shards import assign_shard
+from wattline.operators.shards import assign_shard, house_distribution
 from wattline.session import temporary_settings
-from wattline.sources.batch_tables import KeyedTable
+from wattline.sources.batch_tables import LayeredTable
 from wattline.sources.database import ShardDatabase, configured_database, embedded_database
+from wattline.sources.files import Location
+from wattline.sources.journal import Journal
 from wattline.sources.store import ShardStore
 from wattline.sources.tables import stored_readings
 
@@ -78,6 +80,11 @@ def test_merging_again_changes_nothing(spark, store, tmp_path):
         assert rejects == [(0, "duplicate"), (2, "duplicate"), (3, "missing")]
 
 
+def test_houses_are_listed_in_order_with_null_first(spark):
+    rows = stored(spark, [load(1, 1.0, (house, 1, 1)) for house in (10, 2, None, 2, 2**32)])
+    assert house_distribution(rows).collect() == [(None, 1), (2, 2), (10, 1), (2**32, 1)]
+
+
 def test_statistics_are_one_json_document(store, tmp_path):
     store_jobs.save_statistics(store.read(), f"{tmp_path}/statistics")
     (file,) = data_files(tmp_path / "statistics")
@@ -114,7 +121,9 @@ def test_a_large_table_is_read_in_even_parts_despite_a_stray_id(spark):
         {"id": F.expr("if(id = 0, 4294967295, id * 100000)"), "shard": F.lit(0)}
     )
     url = embedded_database(spark).url
-    database = ShardDatabase(spark, url, shards=1, writers_per_table=1, rows_per_reader=50)
+    database = ShardDatabase(
+        spark, url, shards=1, writers_per_table=1, rows_per_writer=110, rows_per_reader=50
+    )
     database.append(rows)
     sizes = [size for _, size in database.read().groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 300 and max(sizes) < 70
@@ -155,12 +164,26 @@ def test_the_summary_survives_a_failed_batch_and_ignores_a_repeated_one(spark, t
     assert rows_of(restarted.read()) == [(1, 1, 1, 2, 20.0, 4.0, 3)]
 
 
-def test_a_keyed_table_rewrites_touched_buckets_and_frees_its_own_old_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", bucket=F.col("id"))
-    table.upsert(spark.range(2).withColumn("n", F.lit(0)), "b0", ["id"])
-    untouched = [file for file in table.read().inputFiles() if "bucket=1" in file]
-    for n in range(1, 5):
-        table.upsert(spark.range(1).withColumn("n", F.lit(n)), f"b{n}", ["id"])
-    assert rows_of(table.read()) == [(0, 4), (1, 0)]
-    assert untouched and set(untouched) < set(table.read().inputFiles())
-    assert len(list((tmp_path / "data").iterdir())) == 3
+def test_layers_are_folded_and_freed_without_any_listing(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    monkeypatch.delattr(Location, "_names")
+    table = LayeredTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    for batch in range(18):
+        table.add(spark.range(batch % 3 + 1).withColumn("n", F.lit(1)), f"batch {batch}")
+    assert len(table.note()["layers"]) == len(list((tmp_path / "data").iterdir())) == 4
+
+    reopened = LayeredTable(spark, str(tmp_path), table.columns, add_up)
+    assert rows_of(reopened.read()) == [(0, 18), (1, 12), (2, 6)]
+    assert reopened.has_batch("batch 3") and not reopened.has_batch("batch 18")
+
+
+def test_an_entry_that_was_cut_short_does_not_count(spark, tmp_path, monkeypatch):
+    journal = Journal(Location(spark, str(tmp_path)))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Location, "move_to")
+        journal.commit("first", {})
+    assert journal.find("first") is None
+    journal.commit("second", {"n": 2})
+    assert (journal.find("first"), journal.find("second")["n"], journal.size()) == (None, 2, 1)

@@ -1,54 +1,125 @@
 """Streams give the batch answer whatever the batch sizes, and across crashes and replays."""
 
 import math
+import os
+import time
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.building import MONDAY, load, messages, payload, rows_of, stored, work
+from pyspark.sql import functions as F
+
+from tests.building import (
+    MONDAY,
+    crash_after_second_call,
+    data_files,
+    load,
+    messages,
+    payload,
+    rows_of,
+    stored,
+    work,
+)
 from tests.comparing import assert_matches_sql
 from wattline.functions.clock import HOUR
 from wattline.queries import ingest, live
-from wattline.schema import READING_FIELDS, READING_SCHEMA
-from wattline.sources.feeds import FileFeed
+from wattline.schema import READING_FIELDS
+from wattline.sources.database import ShardDatabase, embedded_database
 from wattline.sources.store import ShardStore
-from wattline.sources.tables import sensor_messages, stored_readings
+from wattline.sources.tables import message_topic, sensor_messages, stored_readings
 from wattline.sources.topics import FolderTopic
 from wattline.streaming import message_views, reading_views, replay
-from wattline.streaming.ingest import ingest_stream, rejects_table
-
+from wattline.streaming.batches import for_each_batch
+from wattline.streaming.ingest import ingest_batch, ingest_stream, rejects_table
 
-def crash_after_second_call(target, method):
-    """Fail at the worst moment: after a batch is written, before the stream notes that."""
-    original, calls = getattr(target, method), []
-
-    def crashing(*arguments):
-        calls.append(original(*arguments))
-        if len(calls) == 2:
-            raise OSError("made-up crash")
 
-    setattr(target, method, crashing)
-    return pytest.raises(StreamingQueryException, match="made-up crash")
+def in_four_batches(spark, folder):
+    return message_topic(spark, folder).subscribe(sensor_messages(spark, folder).count() // 4 + 1)
 
 
 def test_ingest_neither_loses_nor_doubles_rows(spark, small_tables, tmp_path):
-    archive, store = sensor_messages(spark, small_tables), ShardStore(spark, f"{tmp_path}/store")
-    stream = replay.stream_messages(archive, f"{tmp_path}/topic", batches=4)
+    store, feed = ShardStore(spark, f"{tmp_path}/store"), in_four_batches(spark, small_tables)
 
     def consume(progress):
-        ingest_stream(stream, store, f"{tmp_path}/rejects", progress).awaitTermination()
+        ingest_stream(feed, store, f"{tmp_path}/rejects", progress).awaitTermination()
 
-    with crash_after_second_call(store, "append"):
+    with crash_after_second_call(store, "_write"):
         consume(f"{tmp_path}/progress")
     consume(f"{tmp_path}/progress")
     rejected = rejects_table(spark, f"{tmp_path}/rejects").read().count()
-    assert store.read().count() + rejected == archive.count()
+    assert store.read().count() + rejected == sensor_messages(spark, small_tables).count()
 
     consume(f"{tmp_path}/replayed-from-the-start")
     assert_matches_sql(store.read(), ingest.INGEST_MESSAGE_STREAM_SQL, small_tables)
 
 
+def test_scattered_old_ids_are_rejected_without_reading_the_store(spark, tmp_path):
+    store, rejects = ShardStore(spark, f"{tmp_path}/store"), f"{tmp_path}/rejects"
+    store.fill(stored(spark, [load(MONDAY, 1.0)] * 5_000).withColumn("id", F.col("id") * 800_001))
+    ingest_batch(messages(spark, [payload(1)]), store, rejects, "first")
+    for file in tmp_path.glob("store/shard=*/*/part-*"):
+        file.write_text("made-up damage, on which any scan would fail")
+
+    ids = [n * 40 * 800_001 if n % 25 == 0 else n + 1 for n in range(100)]
+    restarted = ShardStore(spark, f"{tmp_path}/store")
+    ingest_batch(messages(spark, map(payload, [*ids, 1])), restarted, rejects, "second")
+    rejected = rows_of(rejects_table(spark, rejects).read(), "message_offset", "reason")
+    assert rejected == [(offset, "duplicate") for offset in (0, 25, 50, 75, 100)]
+
+
+def test_a_half_written_batch_reaches_the_database_once(spark, tmp_path):
+    class Interrupted(ShardDatabase):
+        def insert(self, readings):
+            super().insert(readings.where("id % 2 = 0"))
+            raise OSError("made-up crash")
+
+    def consume(target):
+        feed, folders = topic.subscribe(15), (f"{tmp_path}/rejects", f"{tmp_path}/progress")
+        ingest_stream(feed, target, *folders).awaitTermination()
+
+    database, topic = embedded_database(spark), FolderTopic(spark, f"{tmp_path}/topic")
+    database.append(stored(spark, [load(MONDAY, 99.0)] * 2))
+    topic.publish(messages(spark, (payload(n % 12, value=n) for n in range(20)))[["payload"]], "a")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        consume(Interrupted(spark, database.url, writers_per_table=1))
+    topic.publish(messages(spark, [payload(12, value=12), "{}"])[["payload"]], "b")
+    consume(database)
+    assert rows_of(database.read(), "id", "value") == [(n, n if n > 1 else 99) for n in range(13)]
+    reasons = Counter(rows_of(rejects_table(spark, f"{tmp_path}/rejects").read(), "reason"))
+    assert reasons == {("duplicate",): 10, ("missing",): 1}
+
+
+def test_batches_follow_the_offsets_and_the_limit_whatever_the_file_times(spark, tmp_path):
+    sent = messages(spark, ["x"] * 10).withColumn("message_offset", F.pow("message_offset", 3))
+    sent.to(messages(spark, []).schema).repartition(4).write.parquet(f"{tmp_path}/my topic")
+    for age, file in enumerate(data_files(tmp_path)):
+        os.utime(file, (MONDAY - age * 10**6,) * 2)
+    topic, seen = FolderTopic(spark, f"{tmp_path}/my topic"), []
+
+    def note(batch, label):
+        seen.append((label, sorted(row.message_offset for row in batch.collect())))
+        if len(seen) == 2:
+            raise OSError("made-up crash")
+
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        for_each_batch(topic.subscribe(2), f"{tmp_path}/progress", note).awaitTermination()
+    for_each_batch(topic.subscribe(4), f"{tmp_path}/progress", note).awaitTermination()
+    assert seen[1] == seen[2] and len(seen) == 5
+    assert list(dict(seen).values()) == [[0, 1], [8, 27], [64, 125, 216, 343], [512, 729]]
+
+
+def test_a_single_file_that_was_replaced_stops_the_job(spark, tmp_path):
+    def consume(count):
+        pq.write_table(messages(spark, ["x"] * count).toArrow(), tmp_path / "topic.parquet")
+        feed = FolderTopic(spark, f"{tmp_path}/topic.parquet").subscribe()
+        for_each_batch(feed, f"{tmp_path}/progress", lambda *_: None).awaitTermination()
+
+    consume(3)
+    with pytest.raises(ValueError, match="was rewritten"):
+        consume(6)
+
+
 MESSAGE_VIEWS = {
     message_views.AverageLoadView: live.STREAM_AVERAGE_LOAD_PER_PLUG_SQL,
     message_views.TotalWorkView: live.STREAM_TOTAL_WORK_PER_HOUSE_SQL,
@@ -65,31 +136,38 @@ READING_VIEWS = {
 
 
 @pytest.mark.parametrize("kind", [*MESSAGE_VIEWS, *READING_VIEWS])
-def test_a_view_resumes_after_a_crash(spark, small_tables, tmp_path, kind):
+def test_a_view_resumes_after_a_crash_and_writes_only_changes(spark, small_tables, tmp_path, kind):
     readings = stored_readings(spark, small_tables)
     if kind in MESSAGE_VIEWS:
-        stream = replay.stream_messages(sensor_messages(spark, small_tables), f"{tmp_path}/in", 4)
+        feed, one_row = in_four_batches(spark, small_tables), messages(spark, [payload(1)], 10**7)
     else:
         store = ShardStore(spark, f"{tmp_path}/store")
         store.fill(readings)
-        stream = replay.stream_readings(store, f"{tmp_path}/in", 5)
+        feed, one_row = store.follow(batch_files=1), stored(spark, [load(MONDAY, 1.0)])
     options = {
         message_views.LoadAlertView: {"history": readings},
         message_views.SilentPlugView: {"max_silence": HOUR // 2},
     }.get(kind, {})
 
-    doomed = kind(spark, f"{tmp_path}/view", **options)
+    doomed, view = (kind(spark, f"{tmp_path}/view", **options) for _ in range(2))
     with crash_after_second_call(doomed, "apply"):
-        doomed.catch_up(stream)
-    result = kind(spark, f"{tmp_path}/view", **options).catch_up(stream)
-    assert_matches_sql(result, (MESSAGE_VIEWS | READING_VIEWS)[kind], small_tables)
+        doomed.catch_up(feed)
+    assert_matches_sql(view.catch_up(feed), (MESSAGE_VIEWS | READING_VIEWS)[kind], small_tables)
+
+    def files():
+        return {(file, file.stat().st_mtime_ns) for file in data_files(tmp_path / "view")}
+
+    before = files()
+    view.apply(one_row, "one-row")
+    assert before < files()
+    assert sum(pq.read_metadata(file).num_rows for file, _ in files() - before) <= 4
 
 
 def after_each_delivery(spark, folder, kind, *deliveries):
-    feed, view = FileFeed(spark, f"{folder}/in", READING_SCHEMA), kind(spark, f"{folder}/view")
-    for number, readings in enumerate(deliveries):
-        feed.append(stored(spark, readings), str(number))
-        yield rows_of(view.catch_up(feed.stream()))
+    store, view = ShardStore(spark, f"{folder}/store"), kind(spark, f"{folder}/view")
+    for readings in deliveries:
+        store.insert(stored(spark, readings))
+        yield rows_of(view.catch_up(store.follow()))
 
 
 def test_a_late_row_unites_two_online_periods(spark, tmp_path):
@@ -106,32 +184,49 @@ def test_a_late_row_does_not_set_the_plug_state_back(spark, tmp_path):
     assert after == [(1, 1, 1, 50, 7.0, 200, 0.5)]
 
 
-def test_a_warning_is_raised_and_cleared_while_the_stream_runs(spark, tmp_path):
-    topic = FolderTopic(spark, f"{tmp_path}/topic")
-    view = message_views.SilentPlugView(spark, f"{tmp_path}/view", max_silence=100)
-    query = view.start(topic.subscribe(), every="100 milliseconds")
+def test_a_warning_is_raised_after_the_silence_and_cleared_by_its_own_plug(spark, tmp_path):
+    view = message_views.SilentPlugView(spark, str(tmp_path), max_silence=100)
 
     def warnings_after(second, plug_id):
-        topic.feed.append(messages(spark, [payload(second, plug_id=plug_id)], second), str(second))
-        query.processAllAvailable()
+        view.apply(messages(spark, [payload(second, plug_id=plug_id)], second), str(second))
         return rows_of(view.read(), "plug_id", "raised_at", "cleared_at")
 
+    assert warnings_after(0, plug_id=1) == []
+    assert warnings_after(100, plug_id=2) == []
+    assert warnings_after(101, plug_id=2) == [(1, MONDAY + 100, None)]
+    assert warnings_after(150, plug_id=1) == [(1, MONDAY + 100, MONDAY + 150)]
+    notices = rows_of(view.notices(), "noticed_at", "plug_id", "is_silent")
+    assert notices == [(MONDAY + 101, 1, True), (MONDAY + 150, 1, False)]
+
+
+def test_a_clock_far_ahead_alarms_no_plug(spark, tmp_path):
+    view = message_views.SilentPlugView(spark, str(tmp_path), max_silence=100)
+    view.apply(messages(spark, (payload(n, plug_id=n) for n in range(5))), "healthy")
+    a_year_ahead = F.col("sent_at") + F.expr("INTERVAL 1 YEAR")
+    odd = messages(spark, [payload(9, plug_id=9)], 5).withColumn("sent_at", a_year_ahead)
+    view.apply(odd, "odd")
+    assert view.read().isEmpty() and view.notices().isEmpty()
+
+
+def test_a_topic_that_stops_raises_warnings_while_the_stream_runs(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    view = message_views.SilentPlugView(spark, f"{tmp_path}/view", max_silence=4)
+
+    def notices_once_there_are(count):
+        deadline = time.monotonic() + 90
+        while view.notices().count() < count and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return [row[1:] for row in rows_of(view.notices(), "noticed_at", "plug_id", "is_silent")]
+
+    topic.publish(messages(spark, (payload(n, plug_id=n) for n in (1, 2)))[["payload"]], "both")
+    query = view.start(topic.subscribe(), every="500 milliseconds")
     try:
-        assert warnings_after(0, plug_id=1) == []
-        assert warnings_after(100, plug_id=2) == []
-        assert warnings_after(101, plug_id=2) == [(1, MONDAY + 100, None)]
-        assert warnings_after(150, plug_id=1) == [(1, MONDAY + 100, MONDAY + 150)]
+        assert notices_once_there_are(2) == [(1, True), (2, True)]
+        topic.publish(messages(spark, [payload(3, plug_id=2)])[["payload"]], "one returns")
+        assert notices_once_there_are(3)[2] == (2, False)
     finally:
         query.stop()
-
-
-def test_a_topic_with_unordered_file_times_is_read_in_one_batch(spark, tmp_path):
-    topic = FolderTopic(spark, f"{tmp_path}/topic", file_rows=1)
-    topic.feed.append(messages(spark, [payload(1, value=1), payload(1, value=2)]), "archive")
-    first, second = topic.feed.files()
-    first.set_modified_millis(second.modified_millis() + 1_000)
-    view = message_views.AverageLoadView(spark, f"{tmp_path}/view")
-    assert rows_of(view.catch_up(topic.subscribe(1)), "average_load") == [(1.0,)]
+    assert rows_of(view.read().where("plug_id = 1"), "cleared_at") == [(None,)]
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
@@ -143,18 +238,12 @@ def test_replay_keeps_its_pace_and_delivers_every_row(spark, request, tables):
     assert max(Counter(row[-1] for row in delivered).values()) <= math.ceil(len(original) / 4)
 
 
-def test_replay_resumes_after_a_crash(spark, tmp_path):
-    readings = stored(spark, [load(MONDAY, 1.0)] * 5).coalesce(1)
+def test_replay_resumes_after_a_crash_at_another_pace(spark, tmp_path):
+    readings = stored(spark, [load(MONDAY, 1.0)] * 6)
     topic = FolderTopic(spark, f"{tmp_path}/topic")
-
-    def run(batch_size):
-        replay.paced_replay(readings, topic, str(tmp_path), batch_size, 0).awaitTermination()
-
     with crash_after_second_call(topic, "publish"):
-        run(2)
-    with pytest.raises(ValueError, match="another batch size"):
-        run(1)
-    run(2)
-    sent = rows_of(topic.feed.read(), "message_offset", "segment_no", "payload")
-    assert [segment for _, segment, _ in sent] == [0, 0, 1, 1, 2]
-    assert len({text for *_, text in sent}) == 5
+        replay.paced_replay(readings, topic, replay.Pace(str(tmp_path), 2, 0))
+    assert replay.paced_replay(readings, topic, replay.Pace(str(tmp_path), 1, 0)) == 6
+    sent = rows_of(topic.read(), "message_offset", "segment_no", "payload")
+    assert [segment for _, segment, _ in sent] == [0, 0, 1, 1, 2, 3]
+    assert len({text for *_, text in sent}) == 6

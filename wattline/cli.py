@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.jobs import analyses, derived_tables, exports, performance, sweep
+from wattline.jobs import analyses, compaction, derived_tables, exports, performance, sweep
 from wattline.jobs import store as store_jobs
 from wattline.models import disaggregation, house_forecast, imputation, load_shapes, run_time
 from wattline.operators.exports import DEFAULT_PARTS
@@ -19,7 +19,7 @@ from wattline.queries.catalog import all_queries
 from wattline.schema import DEFAULT_SHARDS, READING_SCHEMA
 from wattline.session import build_session
 from wattline.sources.database import ShardDatabase, connection_settings
-from wattline.sources.feeds import FileFeed
+from wattline.sources.feeds import DEFAULT_BATCH_FILES, DEFAULT_BATCH_ROWS, Feed
 from wattline.sources.files import Location
 from wattline.sources.reports import save_table
 from wattline.sources.samples import DEFAULT_SAMPLE_SIZE
@@ -27,8 +27,8 @@ from wattline.sources.store import ShardStore
 from wattline.sources.text_files import read_lines, read_result_files
 from wattline.sources.topics import open_topic
 from wattline.streaming import message_views, reading_views
-from wattline.streaming.ingest import ingest_stream
-from wattline.streaming.replay import paced_replay, stream_messages
+from wattline.streaming.ingest import Store, ingest_stream
+from wattline.streaming.replay import DEFAULT_PAUSE_SECONDS, Pace, paced_replay
 
 Args = argparse.Namespace
 Handler = Callable[[SparkSession, Args], object]
@@ -68,9 +68,9 @@ def _epoch_seconds(text: str) -> int:
 _ARGUMENTS = {
     "exports": {"help": "a CSV file, a folder of them, or a .parquet table of their lines"},
     "results": {"help": "a folder of result documents, or a .parquet table of them"},
-    "store": {"help": "a store folder; commands that only read it also take a jdbc: URL"},
+    "store": {"help": "a store folder or a jdbc: URL"},
     "target": {"help": "the store to write"},
-    "topic": {"help": "a topic folder or kafka://host:port/name; to read, also a .parquet table"},
+    "topic": {"help": "a topic folder or kafka://host:port/name; to read, also a Parquet table"},
     "messages": {"help": "a Parquet table or topic folder of messages"},
     "readings": {"help": "a folder of Parquet files with readings"},
     "runs": {"help": "a Parquet table of run records"},
@@ -92,9 +92,12 @@ _ARGUMENTS = {
     "--partitions": {"type": int, "help": "spread the input over this many partitions first"},
     "--topic": {"help": "the topic to pass through; by default one in the progress folder"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'"},
-    "--batch-limit": {"type": int, "help": "most files, or Kafka messages, per batch"},
-    "--batch-size": {"type": int, "required": True, "help": "most messages per batch"},
-    "--pause": {"type": float, "default": 0.2, "help": "seconds between batches"},
+    "--batch-limit": {"type": int, "default": DEFAULT_BATCH_ROWS, "help": "messages per batch"},
+    "--batch-files": {"type": int, "default": DEFAULT_BATCH_FILES, "help": "files per batch"},
+    "--batch-size": {"type": int, "help": "send at most this many messages at a time"},
+    "--pause": {"type": float, "default": DEFAULT_PAUSE_SECONDS, "help": "seconds between batches"},
+    "--progress": {"help": "the folder from which paced sending resumes"},
+    "--file-rows": {"type": int, "default": compaction.DEFAULT_FILE_ROWS, "help": "rows per file"},
     "--day": {"type": date.fromisoformat, "help": "replace only this UTC day"},
     "--rows": {"type": int, "default": DEFAULT_SAMPLE_SIZE, "help": "readings to make"},
     "--size": {"type": int, "default": 500, "help": "readings to draw per house"},
@@ -138,34 +141,36 @@ def split(spark: SparkSession, args: Args) -> object:
     return {"rows_per_part": dict(sorted(rows.groupBy("part_no").count().collect()))}
 
 
-@_command("exports", "topic", "rejects")
+@_command("exports", "topic", "rejects", "--batch-size", "--pause", "--progress")
 def publish(spark: SparkSession, args: Args) -> object:
-    """Send each good row of CSV exports as one JSON message."""
-    topic = open_topic(spark, args.topic)
-    return {"messages_sent": exports.publish_exports(_lines(spark, args), topic, args.rejects)}
+    """Send each good row of CSV exports as one JSON message, at once or at a pace."""
+    pace = None if args.batch_size is None else _pace(args)
+    lines, topic = _lines(spark, args), open_topic(spark, args.topic)
+    return {"messages_sent": exports.publish_exports(lines, topic, args.rejects, pace)}
 
 
 @_command("topic", "store", "rejects", "progress", "--shards", "--every", "--batch-limit")
 def ingest(spark: SparkSession, args: Args) -> object:
     """Consume a topic into the store, each reading once."""
-    stream = _subscribe(spark, args, args.progress)
-    store = ShardStore(spark, args.store, args.shards)
+    stream = _subscribe(spark, args)
+    store = _open_store(spark, args.store, args.shards)
     ingest_stream(stream, store, args.rejects, args.progress, args.every).awaitTermination()
     return verify(spark, args)
 
 
-@_command("exports", "store", "progress", "--topic", "--parts", "--shards")
+@_command("exports", "store", "progress", "--topic", "--parts", "--shards", "--batch-limit")
 def load(spark: SparkSession, args: Args) -> object:
     """Split, publish and consume CSV exports into the store."""
     topic = open_topic(spark, args.topic) if args.topic else None
-    store = ShardStore(spark, args.store, args.shards)
-    return exports.load_exports(_lines(spark, args), store, args.progress, topic, args.parts)
+    store = _open_store(spark, args.store, args.shards)
+    lines = _lines(spark, args)
+    return exports.load_exports(lines, store, args.progress, topic, args.parts, args.batch_limit)
 
 
 @_command("messages", "store", "rejects", "--shards")
 def merge(spark: SparkSession, args: Args) -> object:
     """Insert the messages whose ids the store lacks."""
-    store = ShardStore(spark, args.store, args.shards)
+    store = _open_store(spark, args.store, args.shards)
     store_jobs.merge_messages(_table(spark, args.messages), store, args.rejects)
     return verify(spark, args)
 
@@ -184,10 +189,10 @@ def quarantine_messages(spark: SparkSession, args: Args) -> object:
 
 
 @_command("store", "topic", "progress", "--batch-size", "--pause", "--shards")
-def replay(spark: SparkSession, args: Args) -> None:
+def replay(spark: SparkSession, args: Args) -> object:
     """Send the stored readings to a topic at a bounded pace."""
     stored, topic = _stored(spark, args), open_topic(spark, args.topic)
-    paced_replay(stored, topic, args.progress, args.batch_size, args.pause).awaitTermination()
+    return {"messages_sent": paced_replay(stored, topic, _pace(args))}
 
 
 @_command("store", "--shards")
@@ -211,6 +216,13 @@ def copy(spark: SparkSession, args: Args) -> None:
     write(_stored(spark, args))
 
 
+@_command("store", "--file-rows", "--shards")
+def compact(spark: SparkSession, args: Args) -> object:
+    """Replace the small files of a store folder with few sorted ones."""
+    compaction.compact_store(ShardStore(spark, args.store, args.shards), args.file_rows)
+    return verify(spark, args)
+
+
 @_command("store", "target", "--shards")
 def dedup(spark: SparkSession, args: Args) -> object:
     """Write a copy of the store in which every id occurs once."""
@@ -273,14 +285,14 @@ def update_summary(spark: SparkSession, args: Args) -> object:
 @_command("topic_view", "topic", "output", "--every", "--batch-limit")
 def watch_topic(spark: SparkSession, args: Args) -> None:
     """Keep a live view of a topic."""
-    stream = _subscribe(spark, args, args.output)
+    stream = _subscribe(spark, args)
     _MESSAGE_VIEWS[args.topic_view](spark, args.output).start(stream, args.every).awaitTermination()
 
 
-@_command("reading_view", "readings", "output", "--every", "--batch-limit")
+@_command("reading_view", "readings", "output", "--every", "--batch-files")
 def watch_readings(spark: SparkSession, args: Args) -> None:
     """Keep a live view of the reading files that arrive in a folder."""
-    stream = FileFeed(spark, args.readings, READING_SCHEMA).stream(args.batch_limit)
+    stream = ShardStore(spark, args.readings).follow(args.batch_files)
     view = _READING_VIEWS[args.reading_view](spark, args.output)
     view.start(stream, args.every).awaitTermination()
 
@@ -288,7 +300,7 @@ def watch_readings(spark: SparkSession, args: Args) -> None:
 @_command("topic", "store", "output", "--every", "--batch-limit", "--shards")
 def alert(spark: SparkSession, args: Args) -> None:
     """Record the loads on a topic that exceed their plug's stored history."""
-    stream = _subscribe(spark, args, args.output)
+    stream = _subscribe(spark, args)
     view = message_views.LoadAlertView(spark, args.output, _stored(spark, args))
     view.start(stream, args.every).awaitTermination()
 
@@ -392,7 +404,7 @@ def _deliver(result: DataFrame, args: Args) -> None:
         result.show(truncate=False)
 
 
-def _open_store(spark: SparkSession, address: str, shards: int) -> ShardStore | ShardDatabase:
+def _open_store(spark: SparkSession, address: str, shards: int) -> Store:
     if address.startswith("jdbc:"):
         return ShardDatabase(spark, address, connection_settings(spark), shards)
     return ShardStore(spark, address, shards)
@@ -402,12 +414,18 @@ def _stored(spark: SparkSession, args: Args) -> DataFrame:
     return _open_store(spark, args.store, args.shards).read()
 
 
-def _subscribe(spark: SparkSession, args: Args, folder: str) -> DataFrame:
+def _subscribe(spark: SparkSession, args: Args) -> Feed:
     if args.topic.endswith(".parquet"):
-        return stream_messages(_table(spark, args.topic), f"{folder}/archive")
+        Location(spark, args.topic).require("The input")
     return open_topic(spark, args.topic).subscribe(args.batch_limit)
 
 
+def _pace(args: Args) -> Pace:
+    if args.batch_size is None or args.progress is None:
+        raise ValueError("A pace needs both --batch-size and a progress folder.")
+    return Pace(args.progress, args.batch_size, args.pause)
+
+
 def _table(spark: SparkSession, path: str) -> DataFrame:
     Location(spark, path).require("The input")
     return spark.read.parquet(path, recursiveFileLookup=True)

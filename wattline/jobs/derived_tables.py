@@ -9,7 +9,7 @@ from wattline.functions.clock import DAY, day_start
 from wattline.operators.energy import merge_plug_totals, plug_totals
 from wattline.operators.estimates import sample_load_per_house, sampled_average_load
 from wattline.operators.series import SERIES_CODES, downsample_to_hourly, sorted_series
-from wattline.sources.batch_tables import KeyedTable
+from wattline.sources.batch_tables import LayeredTable
 from wattline.sources.reports import save_csv, save_table
 
 _EPOCH = date(1970, 1, 1)
@@ -61,11 +61,11 @@ class PlugSummary:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._COLUMNS)
+        self._table = LayeredTable(spark, path, self._COLUMNS, merge_plug_totals)
 
     def apply(self, readings: DataFrame, batch: str) -> None:
         """Add the readings of the batch named ``batch``, unless it was applied before."""
-        self._table.merge(plug_totals(readings), batch, merge_plug_totals)
+        self._table.add(plug_totals(readings), batch)
 
     def read(self) -> DataFrame:
         """The summary as of the last complete batch."""

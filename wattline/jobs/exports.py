@@ -5,8 +5,7 @@ The jobs take the exports as lines, from `wattline.sources.text_files.read_lines
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wattline.operators.exports import (
     DEFAULT_PARTS,
@@ -22,15 +21,17 @@ from wattline.operators.shards import verify_counts
 from wattline.schema import READING_FIELDS
 from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, content_label
+from wattline.sources.feeds import DEFAULT_BATCH_ROWS
 from wattline.sources.reports import save_table
-from wattline.sources.store import ShardStore
 from wattline.sources.text_files import read_lines, write_csv_parts
 from wattline.sources.topics import FolderTopic, Topic
-from wattline.streaming.ingest import ingest_stream
+from wattline.streaming.ingest import Store, ingest_stream
+from wattline.streaming.replay import Pace, send_paced
 
 log = logging.getLogger(__name__)
 
 _BAD_ROW_COLUMNS = "file_name string, line_no bigint, reason string, field string, line_text string"
+_CONTENT = (*LINE_ORDER, "line_text", *READING_FIELDS)
 
 
 def scan_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -54,43 +55,47 @@ def quarantine_export_rows(lines: DataFrame, output: str) -> DataFrame:
     return save_table(bad_rows(coerce_readings(data_rows(lines))), output)
 
 
-def publish_exports(lines: DataFrame, topic: Topic, quarantine: str) -> int:
+def publish_exports(
+    lines: DataFrame, topic: Topic, quarantine: str, pace: Pace | None = None
+) -> int:
     """Send every good row as one message, in file and line order, and return their number.
 
-    The bad rows overwrite the table ``quarantine``.
+    They go all at once, or batch by batch at ``pace``. The bad rows overwrite ``quarantine``.
     """
+    content = Observation()
     with cached(coerce_readings(data_rows(lines).orderBy(*LINE_ORDER))) as rows:
-        save_table(bad_rows(rows), quarantine)
-        sent = topic.publish(encode_messages(good_rows(rows)), content_label(lines))
+        save_table(bad_rows(rows.observe(content, content_label(_CONTENT))), quarantine)
+        payloads, label = encode_messages(good_rows(rows)), content.get["label"]
+        sent = send_paced(payloads, label, topic, pace) if pace else topic.publish(payloads, label)
     log.info("Published %d messages.", sent)
     return sent
 
 
 def load_exports(
     lines: DataFrame,
-    store: ShardStore,
+    store: Store,
     folder: str,
     topic: Topic | None = None,
     parts: int = DEFAULT_PARTS,
+    batch_limit: int = DEFAULT_BATCH_ROWS,
 ) -> dict[str, int]:
     """Split the exports, publish each part, consume the topic, and return the store's counts.
 
     ``folder`` receives ``bad_rows``, ``rejects`` and ``progress``, and the ``topic`` unless one
-    is given. Running again with the same folder finishes an interrupted load and stores nothing
-    twice. A folder topic is not even sent the same parts again.
+    is given. The parts are published side by side and consumed ``batch_limit`` messages at a time.
+    Running again with the same folder goes on from the last batch and stores nothing twice. A
+    folder topic is not even sent the same parts again.
     """
     topic = topic or FolderTopic(store.spark, f"{folder}/topic")
-    label = content_label(lines)
     with cached(coerce_readings(split_exports(lines, parts))) as rows:
+        label = rows.agg(content_label(_CONTENT)).first().label
         quarantine = AppendTable(store.spark, f"{folder}/bad_rows", _BAD_ROW_COLUMNS)
         quarantine.append(bad_rows(rows), label)
-        for part_no in range(1, parts + 1):
-            part = good_rows(rows).where(F.col("part_no") == part_no)
-            sent = topic.publish(encode_messages(part), f"{label}-part-{part_no}-of-{parts}")
-            log.info("Part %d holds %d messages.", part_no, sent)
+        sent = topic.publish(encode_messages(good_rows(rows), "part_no"), label)
+    log.info("Published %d messages in %d parts.", sent, parts)
 
-    consumer = ingest_stream(topic.subscribe(), store, f"{folder}/rejects", f"{folder}/progress")
-    consumer.awaitTermination()
+    messages = topic.subscribe(batch_limit)
+    ingest_stream(messages, store, f"{folder}/rejects", f"{folder}/progress").awaitTermination()
     counts = dict(sorted(verify_counts(store.read(), store.shards).collect()))
     log.info("The store now holds %s.", counts)
     return counts

@@ -5,23 +5,25 @@ import logging
 from pyspark.sql import DataFrame
 
 from wattline.operators.duplicates import dedup_by_id
-from wattline.operators.messages import bad_messages, check_messages
+from wattline.operators.messages import bad_messages
 from wattline.operators.shards import assign_shard, store_statistics
 from wattline.schema import DEFAULT_SHARDS
 from wattline.sources.batch_tables import content_label
 from wattline.sources.reports import save_json, save_table
 from wattline.sources.store import ShardStore
-from wattline.streaming.ingest import ingest_batch
+from wattline.streaming.ingest import Store, ingest_batch
 
 log = logging.getLogger(__name__)
 
 
-def merge_messages(messages: DataFrame, store: ShardStore, rejects: str) -> None:
+def merge_messages(messages: DataFrame, store: Store, rejects: str) -> None:
     """Insert the readings whose ids ``store`` lacks, and add the other messages to ``rejects``.
 
     The batch is labelled by its content, so a rerun leaves both as they would be after one run.
     """
-    ingest_batch(check_messages(messages), store, rejects, content_label(messages))
+    store.create()
+    label = messages.agg(content_label(messages.columns)).first().label
+    ingest_batch(messages, store, rejects, label)
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Periods in which a house or plug was heard from, in a form that late rows can extend."""
 
 from collections.abc import Sequence
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,3 +56,15 @@ def silences(periods: DataFrame, by: Sequence[str], max_gap: int, now: int) -> D
         (F.col("period_end") + max_gap).alias("raised_at"),
         next_start.alias("cleared_at"),
     ).where(F.col("raised_at") < now)
+
+
+def credible_time(clocks: Sequence[int], max_step: int) -> int:
+    """The latest time that is reached from the median of ``clocks`` in steps of up to ``max_step``.
+
+    A minority of clocks that are far ahead or behind has no say.
+    """
+    now = median_low(clocks)
+    for time in sorted(clocks):
+        if now < time <= now + max_step:
+            now = time
+    return now

@@ -42,6 +42,11 @@ class Lookup:
         per_piece = join_null_safe(pieces, self.table, self.keys)
         return join_null_safe(rows, per_piece, [*self.keys, _PIECE], how).drop(_PIECE)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table has. If it is broadcast, they are not shuffled."""
+        table = F.broadcast(self.table) if self.fits_broadcast else self.table
+        return join_null_safe(rows, table, self.keys, "left_semi")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

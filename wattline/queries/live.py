@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wattline.functions.clock import MINUTE
 from wattline.queries.shared_sql import COMPLETE, KNOWN_LOADS, MESSAGES, PLUG
 from wattline.schema import READING_SCHEMA
-from wattline.session import scratch_folder, shuffle_partitions, temporary_settings
-from wattline.sources.tables import reading_store, sensor_messages, stored_readings
+from wattline.session import scratch_folder
+from wattline.sources.feeds import Feed
+from wattline.sources.tables import message_topic, reading_store, stored_readings
 from wattline.sources.topics import FolderTopic
 from wattline.streaming import message_views, reading_views, replay
 
 _ALERT_SILENCE = 30 * MINUTE
-_READINGS_PER_STATE_PARTITION = 5_000_000
 
 
 def paced_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +22,9 @@ def paced_replay(spark: SparkSession, folder: str) -> DataFrame:
     readings, work = stored_readings(spark, folder), scratch_folder(spark, "replay")
     topic = FolderTopic(spark, f"{work}/topic")
     quarter = max(math.ceil(readings.count() / 4), 1)
-    replay.paced_replay(readings, topic, work, batch_size=quarter).awaitTermination()
+    replay.paced_replay(readings, topic, replay.Pace(work, batch_size=quarter))
     decoded = F.inline(F.array(F.from_json("payload", READING_SCHEMA)))
-    return topic.feed.read().select(decoded, F.col("segment_no").alias("batch_no"))
+    return topic.read().select(decoded, F.col("segment_no").alias("batch_no"))
 
 
 def stream_average_load_per_plug(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,18 +91,29 @@ def stream_silent_plug_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_SILENT_PLUG_ALERTS_SQL = f"""
-    WITH {MESSAGES}, heard AS (
-        SELECT DISTINCT {PLUG}, floor(epoch(sent_at))::BIGINT AS last_heard FROM checked
-        WHERE reason IS NULL AND house_id + household_id + plug_id IS NOT NULL)
+    WITH {MESSAGES}, sent AS (
+        SELECT {PLUG}, floor(epoch(sent_at))::BIGINT AS last_heard, message_offset FROM checked
+        WHERE reason IS NULL AND house_id + household_id + plug_id IS NOT NULL),
+    clocks AS (
+        SELECT last_heard AS t FROM sent
+        ORDER BY message_offset DESC LIMIT {message_views.CLOCK_MESSAGES}),
+    present AS (
+        SELECT t FROM clocks
+        QUALIFY t >= quantile_disc(t, 0.5) OVER ()
+            AND coalesce(lead(t) OVER (ORDER BY t) - t > {_ALERT_SILENCE // 2}, true)
+        ORDER BY t LIMIT 1)
     SELECT *, last_heard + {_ALERT_SILENCE} AS raised_at,
-           lead(last_heard) OVER (PARTITION BY {PLUG} ORDER BY last_heard) AS cleared_at
-    FROM heard QUALIFY raised_at < coalesce(cleared_at, max(last_heard) OVER ())"""
+           CASE WHEN lead(last_heard) OVER plug <= (FROM present) + {_ALERT_SILENCE}
+                THEN lead(last_heard) OVER plug END AS cleared_at
+    FROM (SELECT DISTINCT {PLUG}, last_heard FROM sent)
+    WINDOW plug AS (PARTITION BY {PLUG} ORDER BY last_heard)
+    QUALIFY raised_at < least(cleared_at, (FROM present))"""
 
 
 def stream_sliding_house_load(spark: SparkSession, folder: str) -> DataFrame:
     """Each house's load readings in one-hour windows that start every 15 minutes."""
     view = reading_views.SlidingHouseLoadView(spark, scratch_folder(spark, "live-windows"))
-    return _catch_up_with_state(view, folder)
+    return view.catch_up(_reading_stream(spark, folder))
 
 
 STREAM_SLIDING_HOUSE_LOAD_SQL = f"""
@@ -116,7 +127,7 @@ STREAM_SLIDING_HOUSE_LOAD_SQL = f"""
 def stream_current_plug_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every plug's most recent load and work reading, which late arrivals cannot set back."""
     view = reading_views.PlugStateView(spark, scratch_folder(spark, "live-plug-state"))
-    return _catch_up_with_state(view, folder)
+    return view.catch_up(_reading_stream(spark, folder))
 
 
 STREAM_CURRENT_PLUG_STATE_SQL = f"""
@@ -162,18 +173,11 @@ STREAM_LOAD_WORK_PAIRS_SQL = f"""
       AND w.timestamp BETWEEN l.timestamp - 60 AND l.timestamp"""
 
 
-def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_messages(sensor_messages(spark, folder), scratch_folder(spark, "topic"))
-
-
-def _reading_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return replay.stream_readings(reading_store(spark, folder), scratch_folder(spark, "feed"))
+def _message_stream(spark: SparkSession, folder: str) -> Feed:
+    return message_topic(spark, folder).subscribe()
 
 
-def _catch_up_with_state(view: reading_views.AggregateView, folder: str) -> DataFrame:
-    """Spark never merges a stream's state partitions, so their number is fitted to the store."""
-    spark = view.spark
-    needed = stored_readings(spark, folder).count() // _READINGS_PER_STATE_PARTITION
-    partitions = min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return view.catch_up(_reading_stream(spark, folder))
+def _reading_stream(spark: SparkSession, folder: str) -> Feed:
+    store = reading_store(spark, folder)
+    store.location.require("The store")
+    return store.follow()

@@ -51,9 +51,9 @@ def box_sql(table: str, by: str, value: str, outliers: str) -> str:
     GROUP BY {by}, q1, median, q3"""
 
 
-def _pivoted_fields(value_type: str) -> str:
+def _pivoted_fields(**other_types: str) -> str:
     """Aggregates that turn one row per field, with its ``number``, into the seven columns."""
-    types = dict.fromkeys(READING_FIELDS, "BIGINT") | {"value": value_type, "property": "INTEGER"}
+    types = dict.fromkeys(READING_FIELDS, "BIGINT") | other_types
     return ", ".join(
         f"TRY_CAST(max(number) FILTER (name = '{name}' AND fits) AS {sql_type}) AS {name}"
         for name, sql_type in types.items()
@@ -62,6 +62,14 @@ def _pivoted_fields(value_type: str) -> str:
 
 _FIELD_NAMES = f"unnest({list(READING_FIELDS)}) AS name, unnest(range(7)) AS field_no"
 
+# A number without an exponent is truncated as text, where no rounding can carry it over.
+_TRUNCATED = """CASE WHEN parsed IS NULL OR regexp_matches(text, '[eE]') THEN trunc(parsed)
+                     ELSE split_part(text, '.', 1)::DOUBLE END"""
+
+_WITH_QUOTED_NUMBERS = (
+    r"""regexp_replace(body, '"((?:[^"\\]|\\.)*)"|(-?[0-9][0-9.eE+-]*)', '"\1\2"', 'g')"""
+)
+
 KNOWN_LOADS = """
     known_loads AS (SELECT * FROM shard_readings WHERE property = 1 AND value IS NOT NULL)"""
 
@@ -99,20 +107,22 @@ MESSAGES = f"""
                         '(?i)nan|inf|,\\s*[}}\\]]') THEN payload END AS body
         FROM sensor_messages),
     message_fields AS (
-        SELECT *, json_type(body, '$.' || name) AS kind, body ->> ('$.' || name) AS text,
+        SELECT *, json_type(body, '$.' || name) AS kind, quoted ->> ('$.' || name) AS text,
                {number_sql("text")} AS parsed,
                CASE WHEN name = 'property' AND kind = 'BOOLEAN' THEN (text = 'true')::DOUBLE
-                    WHEN name = 'value' THEN parsed ELSE trunc(parsed) END AS number,
+                    WHEN name = 'value' THEN parsed ELSE {_TRUNCATED} END AS number,
                CASE WHEN kind = 'NULL' THEN name <> 'id'
                     WHEN name = 'value' THEN isfinite(TRY_CAST(number AS FLOAT))
                     WHEN name = 'property' THEN number BETWEEN -128 AND 127
                     ELSE number BETWEEN 0 AND 4294967295 END AS fits
-        FROM (SELECT *, {_FIELD_NAMES} FROM objects)),
+        FROM (SELECT *, {_FIELD_NAMES}
+              FROM (SELECT *, {_WITH_QUOTED_NUMBERS} AS quoted FROM objects))),
     checked AS (
         SELECT *, CASE WHEN body IS NULL THEN 'malformed' WHEN absent IS NOT NULL THEN 'missing'
                        WHEN faulty IS NOT NULL THEN 'invalid' END AS reason,
                CASE WHEN body IS NOT NULL THEN coalesce(absent, faulty) END AS field
-        FROM (SELECT message_offset, sent_at, payload, body, {_pivoted_fields("FLOAT")},
+        FROM (SELECT message_offset, sent_at, payload, body,
+                     {_pivoted_fields(value="FLOAT", property="INTEGER")},
                      arg_min(name, field_no) FILTER (kind IS NULL) AS absent,
                      arg_min(name, field_no) FILTER (kind NOTNULL AND fits IS NOT TRUE) AS faulty
               FROM message_fields GROUP BY message_offset, sent_at, payload, body)),
@@ -132,7 +142,7 @@ EXPORTS = f"""
     row_fields AS (
         SELECT *, list_position(header, name) AS place, cells[place] AS text,
                {number_sql("text")} AS parsed,
-               CASE WHEN name = 'value' THEN parsed ELSE trunc(parsed) END AS number,
+               CASE WHEN name = 'value' THEN parsed ELSE {_TRUNCATED} END AS number,
                CASE WHEN name = 'value' THEN number IS NOT NULL OR trim(text, ' ') = ''
                     ELSE TRY_CAST(number AS BIGINT) IS NOT NULL END AS fits
         FROM (SELECT d.*, h.cells AS header, {_FIELD_NAMES}
@@ -143,7 +153,7 @@ EXPORTS = f"""
         SELECT *, CASE WHEN lacking IS NOT NULL THEN 'header' WHEN misshapen THEN 'shape'
                        WHEN unusable IS NOT NULL THEN 'number' END AS reason,
                coalesce(lacking, CASE WHEN NOT misshapen THEN unusable END) AS field
-        FROM (SELECT file_name, line_no, line_text, {_pivoted_fields("DOUBLE")},
+        FROM (SELECT file_name, line_no, line_text, {_pivoted_fields(value="DOUBLE")},
                      arg_min(name, field_no) FILTER (place IS NULL) AS lacking,
                      bool_or(len(cells) IS DISTINCT FROM len(header)) AS misshapen,
                      arg_min(name, field_no) FILTER (fits IS NOT TRUE) AS unusable

@@ -27,7 +27,7 @@ def scan_readings_csv(spark: SparkSession, folder: str) -> DataFrame:
 SCAN_READINGS_CSV_SQL = f"""
     WITH {EXPORTS}
     SELECT part_no, {FIELDS}
-    FROM (SELECT * REPLACE (property::BIGINT AS property) FROM typed_rows WHERE reason IS NULL)
+    FROM (FROM typed_rows WHERE reason IS NULL)
     JOIN ({SPLIT_EXPORT_FILES_SQL}) USING (file_name, line_no)"""
 
 
@@ -39,8 +39,7 @@ def coerce_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 COERCE_READINGS_SQL = f"""
     WITH {EXPORTS}
-    SELECT file_name, line_no, {FIELDS}, reason, field
-    FROM (SELECT * REPLACE (property::BIGINT AS property) FROM typed_rows)"""
+    SELECT file_name, line_no, {FIELDS}, reason, field FROM typed_rows"""
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,145 +4,111 @@ A stream repeats its last batch after a failure. Both kinds of table know each b
 which turns that into exactly-once results. Each table must have a single writer.
 """
 
-import json
 from collections.abc import Callable, Sequence
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattline.session import cached
 from wattline.sources.files import Location, OwnedLocation
+from wattline.sources.journal import Journal
 
-_MAX_BUCKETS = 1024
+LAYERS_PER_FOLD = 8
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def content_label(rows: DataFrame) -> str:
-    """A label that is the same whenever the same distinct rows are offered again."""
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*rows.columns)))).first()
-    return f"rows{count}x{digest or 0}"
+
+def content_label(columns: Sequence[str]) -> Column:
+    """An aggregate: a ``label`` that is the same whenever the same distinct rows are offered."""
+    digest = F.hex(F.bit_xor(F.xxhash64(*columns)))
+    return F.concat_ws("-", F.lit("rows"), F.count("*"), digest).alias("label")
 
 
 class AppendTable:
-    """Rows that never change, in one folder per batch. A repeated batch replaces its folder."""
+    """Rows that never change, in one folder per batch."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
         self.spark = spark
         self.columns = columns
         self.location = Location(spark, path)
 
-    def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Write the batch ``label`` and return its rows as read back."""
-        folder = (self.location / f"batch={label}").path
-        names = StructType.fromDDL(self.columns).fieldNames()
-        rows.select(*names).write.parquet(folder, mode="overwrite")
-        return self.spark.read.schema(self.columns).parquet(folder)
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add the batch ``label`` as a whole. If it is there already, its first version stands."""
+        folder = self.location / f"batch={label}"
+        if not folder.exists():
+            draft = self.location.new_child("_draft-")
+            rows.select(*StructType.fromDDL(self.columns).fieldNames()).write.parquet(draft.path)
+            draft.move_to(folder)
 
-    def read(self, except_batch: str | None = None) -> DataFrame:
-        """All rows, or all but what an earlier attempt at ``except_batch`` left behind."""
+    def read(self) -> DataFrame:
         if not self.location.exists():
             return _empty(self.spark, self.columns)
-        rows = self.spark.read.schema(f"{self.columns}, batch string").parquet(self.location.path)
-        return rows.where(~F.col("batch").eqNullSafe(except_batch)).drop("batch")
+        return self.spark.read.schema(self.columns).parquet(self.location.path).drop("batch")
 
 
-class KeyedTable:
+class LayeredTable:
     """Rows that later batches update. Readers always see the state after a complete batch.
 
-    A batch writes the buckets it touches to a new folder under ``data``. It then adds a small
-    file under ``commits`` that names the current folder of every bucket. ``bucket`` is an integer
-    expression over the key, such as the day; without it every batch rewrites the whole table.
-    A superseded folder is kept for one more batch, so that a read in progress can finish.
+    ``combine`` folds partial results by key, and must apply to its own output too. A batch writes
+    only the keys that it changes, as a new layer, and a read combines the layers. Every eighth
+    batch folds the last eight layers into one, every 64th the last eight of those, and so on. A row
+    is thus rewritten, and the layers grow, only with the logarithm of the number of batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: str, bucket: Column | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: str, combine: Transform) -> None:
         self.spark = spark
         self.columns = columns
-        self._bucket = None if bucket is None else F.pmod(bucket, F.lit(_MAX_BUCKETS))
+        self._combine = combine
         self._data = Location(spark, path) / "data"
-        self._commits = Location(spark, path) / "commits"
+        self._commits = Journal(Location(spark, path) / "commits")
         self._written: dict[str, OwnedLocation] = {}
 
     def read(self) -> DataFrame:
         """The rows as of the last complete batch."""
-        return self._read(self._current())
-
-    def merge(
-        self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Add a batch of partial results. ``combine`` folds them and the old rows by key."""
-
-        def update(old: DataFrame, new: DataFrame) -> DataFrame:
-            return combine(old.unionByName(new, allowMissingColumns=True))
+        return self._combined(self.layers())
 
-        self._apply(changes, label, update)
+    def layers(self) -> DataFrame:
+        """The same before they are combined, for picking out some keys first."""
+        return self._read(self.note().get("layers", []))
 
-    def upsert(self, changes: DataFrame, label: str, keys: Sequence[str]) -> None:
-        """Insert ``changes``, replacing the old rows with the same ``keys``."""
+    def add(self, changes: DataFrame, label: str, **note: object) -> None:
+        """Add a batch of partial results, and keep a small ``note`` with it."""
+        if self.has_batch(label):
+            return
+        before = self.note().get("layers", [])
+        kept, number = len(before), self.batch_count() + 1
+        while number % LAYERS_PER_FOLD == 0:
+            kept, number = kept - (LAYERS_PER_FOLD - 1), number // LAYERS_PER_FOLD
+        layer = self._data.new_child("layer-")
+        rows = self._read(before[kept:]).unionByName(changes, allowMissingColumns=True)
+        self._combined(rows).write.parquet(layer.path)
+        self._commits.commit(label, {**note, "layers": [*before[:kept], layer.name]})
+
+        # Only layers that this very object wrote are freed, a batch late so that reads can finish.
+        for name in self._written.keys() - set(before):
+            self._written.pop(name).discard()
+        self._written[layer.name] = layer
 
-        def update(old: DataFrame, new: DataFrame) -> DataFrame:
-            both = old.withColumn("_age", F.lit(1)).unionByName(new.withColumn("_age", F.lit(0)))
-            values = (name for name in old.columns if name not in keys)
-            return both.groupBy(*keys).agg(*(F.min_by(name, "_age").alias(name) for name in values))
+    def has_batch(self, label: str) -> bool:
+        """Whether the batch ``label`` is part of the table already."""
+        return self._commits.find(label) is not None
 
-        self._apply(changes, label, update)
+    def batch_count(self) -> int:
+        return self._commits.size()
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the content of the buckets they fall into."""
-        self._apply(rows, label, lambda old, new: new)
+    def note(self) -> dict:
+        """What was noted with the last batch."""
+        return self._commits.last()
 
-    def has_batch(self, label: str) -> bool:
-        """Whether the batch ``label`` is part of the table already."""
-        return label in (unquote(name.partition("-")[2]) for name in self._commits.children())
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*StructType.fromDDL(self.columns).fieldNames())
 
-    def _apply(
-        self, changes: DataFrame, label: str, update: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        if self.has_batch(label):
-            return
-        before = self._current()
-        target = self._data.new_child("version-")
-        names = StructType.fromDDL(self.columns).fieldNames()
-        if self._bucket is None:
-            rows = update(self._read(before), changes).select(*names)
-            rows.write.parquet((target / "bucket=0").path)
-        else:
-            with cached(changes):
-                buckets = changes.select(self._bucket).distinct().collect()
-                touched = {f"bucket={bucket}" for (bucket,) in buckets}
-                old = self._read({name: before[name] for name in touched & before.keys()})
-                rows = update(old, changes).select(*names, self._bucket.alias("bucket"))
-                rows.hint("rebalance", "bucket").write.parquet(target.path, partitionBy="bucket")
-        after = {**before, **dict.fromkeys(target.children(), target.name)}
-        self._commit(label, after)
-        self._written[target.name] = target
-        self._discard_all_but({*before.values(), *after.values()})
-
-    def _current(self) -> dict[str, str]:
-        """The folder under ``data`` that holds each bucket."""
-        commits = self._commits.children()
-        return json.loads((self._commits / commits[-1]).read_text()) if commits else {}
-
-    def _read(self, versions: dict[str, str]) -> DataFrame:
-        if not versions:
+    def _read(self, layers: Sequence[str]) -> DataFrame:
+        if not layers:
             return _empty(self.spark, self.columns)
-        paths = (f"{self._data.path}/{version}/{bucket}" for bucket, version in versions.items())
+        paths = (f"{self._data.path}/{layer}" for layer in layers)
         return self.spark.read.schema(self.columns).parquet(*paths)
 
-    def _commit(self, label: str, versions: dict[str, str]) -> None:
-        draft = self._commits.new_child("_draft-")
-        draft.write_text(json.dumps(versions))
-        number = len(self._commits.children())
-        draft.move_to(self._commits / f"{number:010d}-{quote(label, safe='')}")
-
-    def _discard_all_but(self, needed: set[str]) -> None:
-        """Free superseded folders, but only those that this very object wrote."""
-        for name in self._written.keys() - needed:
-            self._written.pop(name).discard()
-
 
 def _empty(spark: SparkSession, columns: str) -> DataFrame:
     return spark.createDataFrame([], columns).limit(0)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import batched
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.schema import DEFAULT_SHARDS, READING_FIELDS, READING_SCHEMA, SHARD_TABLE_PREFIX
-from wattline.session import is_local, scratch_folder, settings_under
+from wattline.session import checkpoint, checkpoint_folder, is_local, scratch_folder, settings_under
 from wattline.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -26,17 +27,23 @@ URL_SETTING = f"{_SETTINGS_PREFIX}url"
 _SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "float": "DOUBLE PRECISION"}
 _HISTOGRAM_BARS = 4096
 _WRITE_ATTEMPTS = 3
+_OFFERED_IDS = "sensor_data_offered_ids"
 
 
 @dataclass(frozen=True)
 class ShardDatabase:
-    """``properties`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """``properties`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    Rows are inserted in transactions of about ``rows_per_writer``, of which at most
+    ``writers_per_table`` run on one table at a time.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     shards: int = DEFAULT_SHARDS
     writers_per_table: int = 8
+    rows_per_writer: int = 500_000
     rows_per_reader: int = 2_000_000
 
     def create(self) -> None:
@@ -55,10 +62,26 @@ class ShardDatabase:
     def append(self, stored: DataFrame) -> None:
         """Insert each row into the table of its ``shard``, unless that table has its id."""
         self.create()
-        with ThreadPoolExecutor(self.shards) as pool:
-            writes = [pool.submit(self._append_shard, stored, n) for n in range(self.shards)]
-        for write in writes:
-            write.result()
+        self._write_shards(stored, are_new=False)
+
+    def unknown(self, readings: DataFrame) -> DataFrame:
+        """Those of ``readings`` whose id no shard table holds.
+
+        Their ids go to a work table, which the database looks up in its primary keys.
+        """
+        offered = readings.select("id").repartition(self.writers_per_table)
+        offered.write.jdbc(self.url, _OFFERED_IDS, "overwrite", self._options())
+        with self._connection() as connection:
+            key = _id_column(connection)
+        held = (
+            self._scan(f"(SELECT {key} FROM {_OFFERED_IDS} JOIN {table} USING ({key})) held")
+            for table in map(_table, range(self.shards))
+        )
+        return readings.join(checkpoint(reduce(DataFrame.union, held)), "id", "left_anti")
+
+    def insert(self, readings: DataFrame) -> None:
+        """Commit readings that are `unknown` to the tables of their ``shard``."""
+        self._write_shards(readings, are_new=True)
 
     def read(self) -> DataFrame:
         """All shard tables as one, with every copy of an id. An unreadable table raises."""
@@ -70,26 +93,42 @@ class ShardDatabase:
         typed = (F.col(column.name).cast(column.dataType) for column in READING_SCHEMA)
         return rows.select(*typed, F.lit(shard).alias("shard"))
 
-    def _append_shard(self, stored: DataFrame, shard: int) -> None:
+    def _write_shards(self, stored: DataFrame, are_new: bool) -> None:
+        with ThreadPoolExecutor(self.shards) as pool:
+            shards = range(self.shards)
+            writes = [pool.submit(self._write_shard, stored, shard, are_new) for shard in shards]
+        for write in writes:
+            write.result()
+
+    def _write_shard(self, stored: DataFrame, shard: int, are_new: bool) -> None:
         """A task that is lost just after its commit breaks the primary key when it is retried.
 
         The write then starts over with whatever the table still lacks.
         """
         rows = stored.where(F.col("shard") == shard).select(*READING_FIELDS)
         for attempt in range(1, _WRITE_ATTEMPTS + 1):
-            missing = (
-                rows.join(self.read_shard(shard), "id", "left_anti")
-                .withColumn("value", F.col("value").cast("double"))
-                .repartitionByRange(self.writers_per_table, "id")
-                .sortWithinPartitions("id")
-            )
+            missing = rows if are_new else rows.join(self.read_shard(shard), "id", "left_anti")
             try:
-                missing.write.jdbc(self.url, _table(shard), "append", self._options())
+                self._write_in_waves(missing, _table(shard))
                 return
             except (Py4JJavaError, PySparkException):
                 if attempt == _WRITE_ATTEMPTS:
                     raise
                 log.warning("Writing %s failed; inserting the remaining rows.", _table(shard))
+                are_new = False
+
+    def _write_in_waves(self, rows: DataFrame, table: str) -> None:
+        """Sort the rows by id into one file per transaction, and insert a few files at a time."""
+        rows = rows.withColumn("value", F.col("value").cast("double"))
+        staged = Location(self.spark, checkpoint_folder(self.spark)).new_child("inserts-")
+        writer = rows.orderBy("id").write.option("maxRecordsPerFile", self.rows_per_writer)
+        writer.parquet(staged.path)
+        for names in batched(staged.children(), self.writers_per_table):
+            paths = (f"{staged.path}/{name}" for name in names)
+            wave = self.spark.read.schema(rows.schema).parquet(*paths)
+            transactions = wave.repartitionByRange(len(names), "id").sortWithinPartitions("id")
+            transactions.write.jdbc(self.url, table, "append", self._options())
+        staged.discard()
 
     def _id_ranges(self, table: str) -> list[str] | None:
         """Conditions that cut a table into parts of about ``rows_per_reader`` rows.
@@ -97,8 +136,7 @@ class ShardDatabase:
         Ids cluster, so the cuts follow a histogram from the database rather than equal widths.
         """
         with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            key = f"{quote}id{quote}"
+            key = _id_column(connection)
             extent = connection.createStatement().executeQuery(
                 f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table}"
             )
@@ -173,6 +211,11 @@ def _table(shard: int) -> str:
     return f"{SHARD_TABLE_PREFIX}{shard}"
 
 
+def _id_column(connection: JavaObject) -> str:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    return f"{quote}id{quote}"
+
+
 def _has_table(connection: JavaObject, table: str) -> bool:
     metadata = connection.getMetaData()
     name = table.upper() if metadata.storesUpperCaseIdentifiers() else table

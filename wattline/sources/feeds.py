@@ -1,80 +1,125 @@
-"""A growing folder of Parquet files that a stream reads in the order of writing."""
+"""What streaming jobs consume: a source's own growing files, in batches of a bounded size."""
 
-import time
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattline.plans.ordering import number_rows
 from wattline.sources.files import Location
+from wattline.sources.journal import Journal
 
-DEFAULT_FILE_ROWS = 1_000_000
+DEFAULT_BATCH_FILES = 1_000
+DEFAULT_BATCH_ROWS = 5_000_000
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
-_NEVER_TOO_OLD = "36500d"
-
-
-class FileFeed:
-    """Rows are added as segments named ``<number>-<label>``, each visible only once complete."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_rows: int = DEFAULT_FILE_ROWS
-    ) -> None:
-        self.spark = spark
-        self.schema = schema
-        self.file_rows = file_rows
-        self.location = Location(spark, path)
-
-    def segments(self) -> dict[str, str]:
-        """The folder name for each label, oldest first."""
-        return {name.partition("-")[2]: name for name in self.location.children()}
-
-    def files(self) -> list[Location]:
-        """All data files in the order of their rows."""
-        return [file for name in self.location.children() for file in _files(self.location / name)]
+_STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
+
+class Feed:
+    """A stream, and the way in which its micro-batches become the batches of a job.
+
+    ``edition`` gives a text that changes when the source is rewritten rather than added to.
+    """
+
+    def __init__(self, stream: DataFrame, edition: Callable[[], str] = str) -> None:
+        self.stream = stream
+        self._edition = edition
+
+    def check(self, progress: Location) -> None:
+        """Stop if the source was rewritten since the job's first start, lest rows be miscounted."""
+        noted = Journal(progress / "edition")
+        if not noted.size():
+            noted.commit("first-start", {"edition": self._edition()})
+        elif noted.last()["edition"] != self._edition():
+            raise ValueError(f"The input of {progress.path} was rewritten. Start in a new folder.")
+
+    def batches(
+        self, arrived: DataFrame, label: str, progress: Location
+    ) -> Iterator[tuple[DataFrame, str]]:
+        """The labelled batches of one micro-batch. Each is handled before the next is asked for."""
+        yield arrived, label
+
+
+class OrderedFeed(Feed):
+    """Parquet files, in the order of the unique bigint ``position``, ``batch_rows`` at a time.
+
+    Spark's own limit counts files and takes them by their times, which need not follow the rows.
+    The stream therefore delivers just the positions in all new files. These are cut into ranges,
+    and each range is read from the files that hold it.
+    """
+
+    def __init__(self, files: Location, schema: StructType, position: str, batch_rows: int) -> None:
+        if batch_rows < 1:
+            raise ValueError(f"The batch size must be at least 1, not {batch_rows}.")
+        stream = _file_stream(files, schema).select(position, "_metadata.file_path")
+        super().__init__(stream, lambda: _file_edition(files))
+        self._spark, self._schema = files.spark, schema
+        self._position, self._batch_rows = F.col(position), batch_rows
+
+    def batches(
+        self, arrived: DataFrame, label: str, progress: Location
+    ) -> Iterator[tuple[DataFrame, str]]:
+        """A range is noted before it is handled, so a restart repeats that one and goes on."""
+        extent = F.min(self._position), F.max(self._position), F.count("*")
+        files = arrived.groupBy("file_path").agg(*extent).collect()
+        if not files:
+            yield self._spark.createDataFrame([], self._schema).limit(0), label
+            return
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` in their present order, unless the segment ``label`` exists already."""
-        segments = self.segments()
-        if label in segments:
+        def between(first: int, last: int) -> DataFrame:
+            paths = [unquote(path) for path, low, high, _ in files if low <= last and first <= high]
+            rows = self._spark.read.schema(self._schema).parquet(*paths)
+            return rows.where(self._position.between(first, last))
+
+        _, lows, highs, counts = zip(*files)
+        first, end, begun = min(lows), max(highs), Journal(progress / "ranges")
+        if (note := begun.last()).get("micro_batch") == label:
+            yield self._spread(between(*note["range"])), note["label"]
+            first = note["range"][1] + 1
+        if first > end:
             return
-        staged = self.location.new_child("_staged-")
-        writer = rows.select(*self.schema.fieldNames()).write
-        writer.option("maxRecordsPerFile", self.file_rows).parquet(staged.path)
-
-        # A stream takes the oldest files first, and tasks finish in any order.
-        earlier = _files(self.location / max(segments.values())) if segments else []
-        start = max(time.time_ns() // 1_000_000, earlier[-1].modified_millis() if earlier else 0)
-        for millis, file in enumerate(_files(staged), start + 1):
-            file.set_modified_millis(millis)
-        staged.move_to(self.location / f"{len(segments):010d}-{label}")
-
-    def keeps_order(self) -> bool:
-        """Whether file times rise with the rows. Some object stores do not let them be set."""
-        return all(a < b for a, b in pairwise(file.modified_millis() for file in self.files()))
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """The rows of one segment or of all, each with its ``segment_no``."""
-        source = self.location if label is None else self.location / self.segments()[label]
-        rows = self.spark.read.schema(self.schema).parquet(source.path, recursiveFileLookup=True)
-        number = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]*/[^/]*\z", 1)
-        return rows.withColumn("segment_no", number.try_cast("bigint"))
-
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """All rows from the start, at most ``max_files`` files per batch."""
-        self.location.make_folder()
-        options = {"recursiveFileLookup": True, "maxFileAge": _NEVER_TOO_OLD}
-        if max_files is not None:
-            options["maxFilesPerTrigger"] = max_files
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(self.location.path)
-
-
-def _files(segment: Location) -> list[Location]:
-    """Spark names files ``part-<task>-<job>-c<count>``; the numbers can outgrow their padding."""
-
-    def numerically(name: str) -> list[tuple[int, str]]:
-        return [(len(part), part) for part in name.split("-")]
-
-    return [segment / name for name in sorted(segment.children(), key=numerically)]
+        cuts = self._cuts(between(first, end)) if sum(counts) > self._batch_rows else []
+        for last in sorted({*cuts, end}):
+            begun.commit(f"{label}-{first}", {"micro_batch": label, "range": [first, last]})
+            yield self._spread(between(first, last)), f"{label}-{first}"
+            first = last + 1
+
+    def _cuts(self, rows: DataFrame) -> list[int]:
+        """The last position of every full batch."""
+        numbered = number_rows(rows.select(self._position.alias("cut")), ["cut"]).rows
+        is_last = (F.col("position") + 1) % self._batch_rows == 0
+        return [row.cut for row in numbered.where(is_last).collect()]
+
+    def _spread(self, batch: DataFrame) -> DataFrame:
+        """Give every core a share of a batch that lies in few files."""
+        cores = self._spark.sparkContext.defaultParallelism
+        is_spread = len(batch.inputFiles()) >= cores
+        return batch if is_spread else batch.repartition(cores, self._position)
+
+
+def file_feed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_files: int = DEFAULT_BATCH_FILES,
+    edition: Callable[[], str] = str,
+) -> Feed:
+    """A Parquet file, or all that are and will be below a folder, in no particular order."""
+    files = Location(spark, path)
+    stream = _file_stream(files, schema, maxFilesPerTrigger=batch_files)
+    return Feed(stream, lambda: _file_edition(files) + edition())
+
+
+def _file_stream(files: Location, schema: StructType, **options: int) -> DataFrame:
+    if not files.exists():
+        files.make_folder()
+    reader = files.spark.readStream.schema(schema).options(**_STREAM_OPTIONS, **options)
+    return reader.parquet(files.path)
+
+
+def _file_edition(files: Location) -> str:
+    """A folder grows by new files, but a single file can only be replaced."""
+    return "" if files.is_folder() else files.size_and_time()

@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # The last part of each address in "{scheme:/folder/one,scheme:/folder/two}".
@@ -45,23 +45,26 @@ class Location:
 
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers treat as hidden."""
-        if not self.is_folder():
-            return []
-        # The listing crosses from the JVM as one string rather than entry by entry.
-        entries = self._system.listStatus(self._path)
-        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = _NAME_IN_LISTING.findall(listing)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = self._names(self._system.listStatus(self._path)) if self.is_folder() else []
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted last names of all paths below this folder that match a glob, hidden or not."""
+        entries = self._system.globStatus((self / pattern)._path) if self.is_folder() else None
+        return [] if entries is None else self._names(entries)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def modified_millis(self) -> int:
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def size_and_time(self) -> str:
+        """A text that changes when this file is replaced."""
+        status = self._system.getFileStatus(self._path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
 
-    def set_modified_millis(self, millis: int) -> None:
-        self._system.setTimes(self._path, millis, -1)
+    def copy_to(self, target: "Location") -> None:
+        self._java_class("org.apache.hadoop.fs.FileUtil").copy(
+            self._system, self._path, target._system, target._path, False, self._system.getConf()
+        )
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a new name, which must be free."""
@@ -86,6 +89,12 @@ class Location:
         """A name in this folder that nothing else uses."""
         return OwnedLocation(self.spark, f"{self.path.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
 
+    def _names(self, entries: JavaObject) -> list[str]:
+        """A listing crosses from the JVM as one string rather than entry by entry."""
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(_NAME_IN_LISTING.findall(listing))
+
     def _java_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
 

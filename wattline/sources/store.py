@@ -1,18 +1,26 @@
 """The sharded reading store, kept as Parquet files.
 
-The layout is ``<store>/shard=<n>/batch=<label>/``. Every write goes under a label and replaces an
-earlier attempt with the same label, which makes appends safe to repeat.
+The layout is ``<store>/shard=<n>/batch=<label>/``. Every write adds a batch of its own. The ids of
+all batches are also kept as bitmaps under ``_known_ids``, which stand in for a primary key.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wattline.schema import DEFAULT_SHARDS, STORE_SCHEMA
+from wattline.schema import DEFAULT_SHARDS, PLUG_KEY, READING_SCHEMA, STORE_SCHEMA
+from wattline.sources.feeds import DEFAULT_BATCH_FILES, Feed, file_feed
 from wattline.sources.files import Location
+from wattline.sources.known_ids import KnownIds
 
 INITIAL_BATCH = "initial"
 
+# Files are sorted so that a filter on the property, and then on the plug, skips row groups.
+READ_ORDER = ("property", *PLUG_KEY, "timestamp", "id")
+
+_COMPACTED = "compacted"
 _LABELLED_SCHEMA = StructType([*STORE_SCHEMA.fields, StructField("batch", StringType())])
 _FAIL_ON_BAD_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
@@ -26,9 +34,14 @@ class ShardStore:
         self.spark = spark
         self.shards = shards
         self.location = Location(spark, path)
+        self.pending_swap = self.location / "_compacting"
+        self._ids = KnownIds(spark, (self.location / "_known_ids").path)
+        self._ids_are_complete = False
 
     def create(self) -> None:
         """Create the shards that are absent. Existing ones keep their rows."""
+        self._check_settled()
+        self._ids_are_complete = False
         if set(self.location.children()) - set(self._shard_folders()):
             raise FileExistsError(f"{self.location.path} is no store of {self.shards} shards.")
         for name in self._shard_folders():
@@ -49,9 +62,37 @@ class ShardStore:
         reader = self.spark.read.options(**_FAIL_ON_BAD_FILES).schema(_LABELLED_SCHEMA)
         return reader.parquet(self.location.path)
 
-    def append(self, readings: DataFrame, batch: str) -> None:
-        """Add ``readings`` to the shards they name, under the label ``batch``."""
-        self._write(readings.select(*STORE_SCHEMA.fieldNames()), batch)
+    def follow(self, batch_files: int = DEFAULT_BATCH_FILES) -> Feed:
+        """The readings that are and will be in the store, at most ``batch_files`` files at a time.
+
+        A compaction would deliver them all again, so a job that began before one stops.
+        """
+
+        def compactions() -> str:
+            self._check_settled()
+            return " ".join(self.location.matching(f"shard=*/batch={_COMPACTED}-*"))
+
+        return file_feed(self.spark, self.location.path, READING_SCHEMA, batch_files, compactions)
+
+    def unknown(self, readings: DataFrame) -> DataFrame:
+        """Those of ``readings`` whose id no shard holds.
+
+        The first call indexes what `fill`, a compaction or an interrupted insert has left. Apart
+        from that, no stored reading is read.
+        """
+        if not self._ids_are_complete:
+            for batch in self.batches():
+                self._index(batch)
+            self._ids_are_complete = True
+        return self._ids.unknown(readings)
+
+    def insert(self, readings: DataFrame) -> None:
+        """Add ``readings`` to the shards they name, as a new batch."""
+        batch, were_complete = uuid.uuid4().hex, self._ids_are_complete
+        self._ids_are_complete = False
+        self._write(readings.select(*STORE_SCHEMA.fieldNames()).hint("rebalance", "shard"), batch)
+        self._index(batch)
+        self._ids_are_complete = were_complete
 
     def fill(self, readings: DataFrame) -> DataFrame:
         """Start the store with ``readings`` and any further columns, and return them read back.
@@ -64,20 +105,41 @@ class ShardStore:
         written = self.spark.read.schema(readings.schema).parquet(self.location.path)
         return written.select(*readings.columns)
 
-    def _write(self, readings: DataFrame, batch: str) -> None:
+    def write_compacted(self, readings: DataFrame, file_rows: int) -> None:
+        """Write the rows of another store, as they are partitioned, to take that store's place."""
+        self._write(readings, f"{_COMPACTED}-{uuid.uuid4().hex}", maxRecordsPerFile=file_rows)
+
+    def batches(self) -> list[str]:
+        """The labels of all batches."""
+        shards, names = self.location.children(), set(self.location.matching("shard=*/[!_.]*"))
+        if set(shards) - set(self._shard_folders()) or not all("=" in name for name in names):
+            raise FileExistsError(f"{self.location.path} is a plain table; copy it to a new store.")
+        return sorted(name.removeprefix("batch=") for name in names)
+
+    def _write(self, readings: DataFrame, batch: str, **options: int) -> None:
         self.create()
-        # Sorted ids give each row group a narrow id range, which lets look-ups by id skip most.
         (
             readings.withColumn("batch", F.lit(batch))
-            .sortWithinPartitions("shard", "batch", "id")
-            .write.option("partitionOverwriteMode", "dynamic")
+            .sortWithinPartitions("shard", "batch", *READ_ORDER)
+            .write.options(partitionOverwriteMode="dynamic", **options)
             .parquet(self.location.path, mode="overwrite", partitionBy=["shard", "batch"])
         )
 
+    def _index(self, batch: str) -> None:
+        folders = f"shard=*/batch={batch}"
+        if not self._ids.has_batch(batch) and self.location.matching(folders):
+            reader = self.spark.read.options(**_FAIL_ON_BAD_FILES).schema("id bigint")
+            self._ids.add(reader.parquet((self.location / folders).path), batch)
+
     def _shard_folders(self) -> list[str]:
         return [f"shard={shard}" for shard in range(self.shards)]
 
+    def _check_settled(self) -> None:
+        if self.pending_swap.exists():
+            raise FileExistsError(f"Compact {self.location.path} again; that job was cut short.")
+
     def _check_complete(self) -> None:
+        self._check_settled()
         if not self.location.require("The store").is_folder():
             return
         children = self.location.children()

@@ -5,6 +5,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from wattline.schema import MESSAGE_SCHEMA, RUN_SCHEMA
 from wattline.sources.store import ShardStore
+from wattline.sources.topics import FolderTopic
 
 
 def reading_store(spark: SparkSession, folder: str) -> ShardStore:
@@ -17,6 +18,13 @@ def stored_readings(spark: SparkSession, folder: str) -> DataFrame:
     return reading_store(spark, folder).read()
 
 
+def message_topic(spark: SparkSession, folder: str) -> FolderTopic:
+    """The message topic, to subscribe to."""
+    topic = FolderTopic(spark, f"{folder}/sensor_messages.parquet")
+    topic.location.require("The topic")
+    return topic
+
+
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
     """An archive of the message topic."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/sensor_messages.parquet")

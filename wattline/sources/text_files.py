@@ -1,24 +1,32 @@
 """CSV exports as numbered lines, and result documents as whole files."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.plans.lookups import Lookup
 from wattline.schema import READING_FIELDS, RESULT_FILE_SUFFIX
-from wattline.session import checkpoint
+from wattline.session import checkpoint, scratch_folder
 from wattline.sources.files import Location
 from wattline.sources.reports import overwriting
 
 _ROW_DIGITS = 15
 
+# Spark's readers pass over names that start like this, even if asked for them.
+_HIDDEN = "[_.]"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` of a file or of all below a folder.
 
     Large files are read in parallel splits. A line's number is its place in its split plus the
-    line counts of the file's earlier splits, so the lines are not sorted.
+    line counts of the file's earlier splits, so the lines are not sorted. A CSV file that Spark
+    would take for hidden stops the job, lest its rows go missing.
     """
     root = Location(spark, path).require("The input")
+    if hidden := _hidden_exports(root):
+        raise ValueError(f"Rename {hidden[0]}: files that start with _ or . cannot be read.")
     split = ["file_path", "file_block_start"]
     lines = checkpoint(
         spark.read.text(root.path, recursiveFileLookup=True).select(
@@ -82,13 +90,14 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and whole ``file_text`` of the result documents in ``folder``.
 
     Files that cannot be read are passed over. Documents that were saved many to a file, one per
-    line, are named ``<sweep>/<experiment>_results.json``.
+    line, are named ``<sweep>/<experiment>_results.json``. The few files that Spark would take for
+    hidden are read from copies in the checkpoint folder.
     """
     root = Location(spark, folder).require("The input")
 
-    def texts(pattern: str, whole: bool) -> DataFrame:
+    def texts(pattern: str, whole: bool, place: Location = root) -> DataFrame:
         reader = spark.read.option("ignoreCorruptFiles", True)
-        return reader.text(root.path, wholetext=whole, pathGlobFilter=pattern)
+        return reader.text(place.path, wholetext=whole, pathGlobFilter=pattern)
 
     series = F.from_json("value", "sweep_id string, experiment string")
     series_name = F.concat_ws("/", series["sweep_id"], series["experiment"])
@@ -98,9 +107,26 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     bundled = texts("part-*-c[0-9][0-9][0-9].json", False).select(
         F.concat(series_name, F.lit(RESULT_FILE_SUFFIX)), "value"
     )
+    hidden = [name for name in root.matching(f"{_HIDDEN}*") if name.endswith(RESULT_FILE_SUFFIX)]
+    if hidden:
+        copies = Location(spark, scratch_folder(spark, "hidden-files"))
+        for name in hidden:
+            (root / name).copy_to(copies / f"x{name}")
+        own_name = F.substr(_name_below(copies, F.col("_metadata.file_path")), F.lit(2))
+        single = single.union(texts("*", True, copies).select(own_name, "value"))
     return single.union(bundled).toDF("file_name", "file_text")
 
 
+def _hidden_exports(root: Location) -> list[str]:
+    if not root.is_folder():
+        return [root.name] if re.match(_HIDDEN, root.name) else []
+    found, level = [], ""
+    while root.matching(f"{level}*"):
+        found += root.matching(f"{level}{_HIDDEN}*.csv")
+        level += "*/"
+    return found
+
+
 def _name_below(root: Location, uri: Column) -> Column:
     """The part of a file's address below ``root``, with its percent escapes undone."""
     depth = sum(1 for part in root.uri.split("/") if part) - (0 if root.is_folder() else 1)

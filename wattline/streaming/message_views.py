@@ -1,44 +1,54 @@
 """Live views fed straight from the topic, without waiting for the store."""
 
+import time
 from abc import abstractmethod
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.clock import MINUTE
 from wattline.functions.numbers import floor_to, quotient
 from wattline.operators.energy import filter_by_property, latest_work_per_plug, sum_work_per_house
-from wattline.operators.messages import check_messages, valid_messages
-from wattline.operators.presence import merge_periods, period_pieces, silences
+from wattline.operators.messages import check_messages, first_arrivals, valid_messages
+from wattline.operators.presence import credible_time, merge_periods, period_pieces, silences
 from wattline.operators.series import MAX_SILENCE
 from wattline.plans.lookups import Lookup, salt
 from wattline.plans.pruning import without_nulls
 from wattline.plans.quantiles import rank_values, value_at_rank
 from wattline.schema import LOAD, PLUG_KEY
-from wattline.sources.batch_tables import AppendTable, KeyedTable
-from wattline.streaming.ingest import Arrivals, screen
+from wattline.session import cached
+from wattline.sources.batch_tables import AppendTable, LayeredTable
+from wattline.sources.feeds import Feed
+from wattline.sources.known_ids import KnownIds
+from wattline.streaming.batches import for_each_batch
 from wattline.streaming.views import PLUG_COLUMNS, LiveView
 
+# The present time is judged from this many of the latest messages.
+CLOCK_MESSAGES = 101
+
 
 class FirstArrivalView(LiveView):
     """A view in which only the first valid message of each id counts, as in the store."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._seen = AppendTable(spark, f"{folder}/seen_ids", "id bigint")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_messages(stream).drop("payload")
+        self._seen = KnownIds(spark, f"{folder}/seen_ids")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with screen(batch, self._seen.read(except_batch=label)) as arrivals:
-            self.apply_arrivals(arrivals, label)
-            self._seen.append(arrivals.accepted.sortWithinPartitions("id"), label)
+        if self._seen.has_batch(label):
+            return
+        with (
+            cached(check_messages(batch).drop("payload")) as checked,
+            cached(self._seen.unknown(first_arrivals(checked))) as accepted,
+        ):
+            self.apply_arrivals(checked, accepted, label)
+            self._seen.add(accepted, label)
 
     @abstractmethod
-    def apply_arrivals(self, arrivals: Arrivals, label: str) -> None:
-        """Write one screened batch."""
+    def apply_arrivals(self, checked: DataFrame, accepted: DataFrame, label: str) -> None:
+        """Write one batch, given all its messages with their verdicts and the new readings."""
 
 
 class AverageLoadView(FirstArrivalView):
@@ -47,15 +57,15 @@ class AverageLoadView(FirstArrivalView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         columns = f"{PLUG_COLUMNS}, readings bigint, load_sum double, average_load double"
-        self._plugs = KeyedTable(spark, f"{folder}/result", columns)
+        self._plugs = LayeredTable(spark, f"{folder}/result", columns, self._add_up)
 
-    def apply_arrivals(self, arrivals: Arrivals, label: str) -> None:
-        loads = filter_by_property(arrivals.accepted, LOAD).select(
+    def apply_arrivals(self, checked: DataFrame, accepted: DataFrame, label: str) -> None:
+        loads = filter_by_property(accepted, LOAD).select(
             *PLUG_KEY,
             F.col("value").isNotNull().cast("bigint").alias("readings"),
             F.col("value").cast("double").alias("load_sum"),
         )
-        self._plugs.merge(loads, label, self._add_up)
+        self._plugs.add(loads, label)
 
     def read(self) -> DataFrame:
         return self._plugs.read().drop("load_sum")
@@ -74,20 +84,31 @@ class TotalWorkView(FirstArrivalView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._plugs = KeyedTable(spark, f"{folder}/plugs", f"{PLUG_COLUMNS}, latest_work float")
-        self._houses = KeyedTable(spark, f"{folder}/result", "house_id bigint, total_work double")
-
-    def apply_arrivals(self, arrivals: Arrivals, label: str) -> None:
-        self._plugs.merge(latest_work_per_plug(arrivals.accepted), label, self._greatest)
-        self._houses.replace(sum_work_per_house(self._plugs.read()), label)
+        plug = f"{PLUG_COLUMNS}, latest_work float"
+        house = "house_id bigint, total_work double, version bigint"
+        self._plugs = LayeredTable(spark, f"{folder}/plugs", plug, self._greatest)
+        self._houses = LayeredTable(spark, f"{folder}/result", house, self._newest)
+
+    def apply_arrivals(self, checked: DataFrame, accepted: DataFrame, label: str) -> None:
+        reported = latest_work_per_plug(accepted)
+        self._plugs.add(reported, label)
+        houses = Lookup(reported.select("house_id").distinct(), ["house_id"])
+        totals = sum_work_per_house(self._greatest(houses.matching(self._plugs.layers())))
+        self._houses.add(totals.withColumn("version", F.lit(self._houses.batch_count())), label)
 
     def read(self) -> DataFrame:
-        return self._houses.read()
+        return self._houses.read().drop("version")
 
     @staticmethod
     def _greatest(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*PLUG_KEY).agg(F.max("latest_work").alias("latest_work"))
 
+    @staticmethod
+    def _newest(totals: DataFrame) -> DataFrame:
+        return totals.groupBy("house_id").agg(
+            F.max_by("total_work", "version").alias("total_work"), F.max("version").alias("version")
+        )
+
 
 class IngestMonitorView(FirstArrivalView):
     """Per minute of sending: the messages received, and how many were new, resent or invalid."""
@@ -95,15 +116,15 @@ class IngestMonitorView(FirstArrivalView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         counts = "received bigint, accepted bigint, resent bigint, invalid bigint"
-        self._minutes = KeyedTable(spark, f"{folder}/result", f"minute_start bigint, {counts}")
+        columns = f"minute_start bigint, {counts}"
+        self._minutes = LayeredTable(spark, f"{folder}/result", columns, self._add_up)
 
-    def apply_arrivals(self, arrivals: Arrivals, label: str) -> None:
+    def apply_arrivals(self, checked: DataFrame, accepted: DataFrame, label: str) -> None:
         minute = floor_to(F.unix_seconds("sent_at"), MINUTE).alias("minute_start")
         invalid = F.col("reason").isNotNull().cast("int").alias("invalid")
-        received = arrivals.checked.select(minute, F.lit(1).alias("received"), invalid)
-        accepted = arrivals.accepted.select(minute, F.lit(1).alias("accepted"))
-        tallies = received.unionByName(accepted, allowMissingColumns=True)
-        self._minutes.merge(tallies, label, self._add_up)
+        received = checked.select(minute, F.lit(1).alias("received"), invalid)
+        new = accepted.select(minute, F.lit(1).alias("accepted"))
+        self._minutes.add(received.unionByName(new, allowMissingColumns=True), label)
 
     def read(self) -> DataFrame:
         return self._minutes.read()
@@ -136,8 +157,8 @@ class LoadAlertView(FirstArrivalView):
         columns = f"id bigint, {PLUG_COLUMNS}, timestamp bigint, value float, usual_limit float"
         self._alerts = AppendTable(spark, f"{folder}/result", columns)
 
-    def apply_arrivals(self, arrivals: Arrivals, label: str) -> None:
-        loads = self._limits.attach(filter_by_property(arrivals.accepted, LOAD), salt("id"))
+    def apply_arrivals(self, checked: DataFrame, accepted: DataFrame, label: str) -> None:
+        loads = self._limits.attach(filter_by_property(accepted, LOAD), salt("id"))
         self._alerts.append(loads.where(F.col("value") > F.col("usual_limit")), label)
 
     def read(self) -> DataFrame:
@@ -146,42 +167,84 @@ class LoadAlertView(FirstArrivalView):
     @cached_property
     def _limits(self) -> Lookup:
         columns = f"{PLUG_COLUMNS}, usual_limit float"
-        limits = KeyedTable(self.spark, f"{self.folder}/limits", columns)
-        if not limits.has_batch("history"):
+        limits = AppendTable(self.spark, f"{self.folder}/limits", columns)
+        if not limits.location.children():
             if self._history is None:
                 raise ValueError("The first start needs stored readings to learn the limits from.")
-            limits.replace(usual_load_limits(self._history), "history")
+            limits.append(usual_load_limits(self._history), "history")
         return Lookup(limits.read(), PLUG_KEY)
 
 
 class SilentPlugView(LiveView):
     """A warning for each time a plug sent nothing valid for more than ``max_silence`` seconds.
 
-    Time is taken from ``sent_at``, since a plug's own clock may be far off, and *now* is the
-    newest message of any plug. A warning is open until it has a ``cleared_at``. If a late message
-    shows that the plug was not silent after all, the warning is withdrawn.
+    Time is taken from ``sent_at``, since a plug's own clock may be far off. *Now* is the
+    `credible_time` of the latest messages, which one sender's wrong clock cannot move. While the
+    view keeps running it also moves on with the wall clock, so a topic that stops raises warnings.
+
+    A warning is open until it has a ``cleared_at``. If a late message shows that the plug was not
+    silent after all, the warning is withdrawn. `notices` is the log to page from.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_silence: int = MAX_SILENCE) -> None:
         super().__init__(spark, folder)
-        self._max_silence = max_silence
-        period = "period_start bigint, period_end bigint, readings bigint"
-        warning = "last_heard bigint, raised_at bigint, cleared_at bigint"
-        self._periods = KeyedTable(spark, f"{folder}/periods", f"{PLUG_COLUMNS}, {period}")
-        self._warnings = KeyedTable(spark, f"{folder}/result", f"{PLUG_COLUMNS}, {warning}")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        heard = valid_messages(check_messages(stream)).select(*PLUG_KEY, "sent_at")
-        return without_nulls(heard, *PLUG_KEY)
+        self._max_silence, self._is_live = max_silence, False
+        period = f"{PLUG_COLUMNS}, period_start bigint, period_end bigint, readings bigint"
+        plug = f"{PLUG_COLUMNS}, last_heard bigint, message_offset bigint"
+        notice = f"{PLUG_COLUMNS}, last_heard bigint, is_silent boolean, noticed_at bigint"
+        merge = partial(merge_periods, by=PLUG_KEY, max_gap=max_silence)
+        self._periods = LayeredTable(spark, f"{folder}/periods", period, merge)
+        self._plugs = LayeredTable(spark, f"{folder}/plugs", plug, self._latest)
+        self._notices = AppendTable(spark, f"{folder}/notices", notice)
+
+    def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
+        self._is_live, progress = every is not None, f"{self.folder}/progress"
+        return for_each_batch(feed, progress, self.apply, every, even_when_idle=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        gap = self._max_silence
-        pieces = period_pieces(batch, PLUG_KEY, F.unix_seconds("sent_at"), gap)
-        self._periods.merge(pieces, label, partial(merge_periods, by=PLUG_KEY, max_gap=gap))
-        periods = self._periods.read()
-        now = periods.agg(F.max("period_end")).first()[0]
-        if now is not None:
-            self._warnings.replace(silences(periods, PLUG_KEY, gap, now), label)
+        messages = without_nulls(valid_messages(check_messages(batch)), *PLUG_KEY)
+        sent = F.unix_seconds("sent_at").alias("last_heard")
+        before, wall_time = self._plugs.note(), int(time.time())
+        elapsed = wall_time - before["wall_time"] if before and self._is_live else 0
+        with cached(messages.select(*PLUG_KEY, sent, "message_offset")) as heard:
+            latest = heard.orderBy(F.desc("message_offset")).take(CLOCK_MESSAGES)
+            if not latest and not elapsed:
+                return
+            aged = (second + elapsed for second in before.get("clocks", []))
+            clocks = [*(row.last_heard for row in latest), *aged][:CLOCK_MESSAGES]
+            now = credible_time(clocks, max_step=self._max_silence // 2)
+            pieces = period_pieces(heard, PLUG_KEY, F.col("last_heard"), self._max_silence)
+            self._periods.add(pieces, label)
+            self._notices.append(self._changes(heard, before.get("now", now), now), label)
+            self._plugs.add(heard, label, clocks=clocks, now=now, wall_time=wall_time)
 
     def read(self) -> DataFrame:
-        return self._warnings.read()
+        now = self._plugs.note().get("now", 0)
+        periods = self._periods.read().where(F.col("period_start") <= now + self._max_silence)
+        return silences(periods, PLUG_KEY, self._max_silence, now)
+
+    def notices(self) -> DataFrame:
+        """A row for each time that a batch found a plug to have fallen silent or returned."""
+        return self._notices.read()
+
+    def _changes(self, heard: DataFrame, before: int, now: int) -> DataFrame:
+        was_silent = F.col("last_heard") + self._max_silence < before
+        is_silent = F.col("last_heard") + self._max_silence < now
+        known = self._plugs.read().withColumn("was_silent", was_silent)
+        return (
+            known.unionByName(heard.withColumn("was_silent", F.lit(False)))
+            .groupBy(*PLUG_KEY)
+            .agg(
+                F.max("was_silent").alias("was_silent"),
+                F.max_by("last_heard", "message_offset").alias("last_heard"),
+            )
+            .where(F.col("was_silent") != is_silent)
+            .withColumns({"is_silent": is_silent, "noticed_at": F.lit(now).cast("bigint")})
+        )
+
+    @staticmethod
+    def _latest(heard: DataFrame) -> DataFrame:
+        return heard.groupBy(*PLUG_KEY).agg(
+            F.max_by("last_heard", "message_offset").alias("last_heard"),
+            F.max("message_offset").alias("message_offset"),
+        )

@@ -1,135 +1,114 @@
-"""Live views fed by a stream of readings, which may arrive in any order."""
+"""Live views fed by a stream of readings, which may arrive in any order.
+
+Without a watermark, Spark's stateful operators would hold every key for ever, beside the result
+table. These views keep no such state: a batch's partial results are merged in the table itself.
+"""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from wattline.functions.clock import DAY, HOUR, MINUTE
+from wattline.functions.clock import HOUR, MINUTE
 from wattline.functions.numbers import floor_to, quotient
 from wattline.operators.energy import filter_by_property, of_property
 from wattline.operators.presence import merge_periods, period_pieces
-from wattline.operators.series import MAX_SILENCE, complete_readings
+from wattline.operators.series import MAX_SILENCE, SERIES_CODES, complete_readings
+from wattline.plans.lookups import Lookup
 from wattline.plans.pruning import near_values_of, without_nulls
 from wattline.schema import LOAD, PLUG_KEY, WORK
-from wattline.session import temporary_settings
-from wattline.sources.batch_tables import AppendTable, KeyedTable
+from wattline.session import cached
+from wattline.sources.batch_tables import AppendTable, LayeredTable
 from wattline.streaming.views import PLUG_COLUMNS, LiveView
 
 _LOAD_AND_WORK = (
     f"{PLUG_COLUMNS}, "
     "load_timestamp bigint, load_value float, work_timestamp bigint, work_value float"
 )
-_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class AggregateView(LiveView):
-    """A streaming aggregation, whose changed rows are upserted into a table by ``keys``."""
-
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        columns: str,
-        keys: Sequence[str],
-        bucket: Column | None = None,
-    ) -> None:
-        super().__init__(spark, folder)
-        self._keys = keys
-        self._table = KeyedTable(spark, f"{folder}/result", columns, bucket)
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """State is never evicted, so it is kept in RocksDB unless the session chooses otherwise."""
-        provider = self.spark.conf.get(_STATE_PROVIDER_SETTING, _ROCKSDB)
-        with temporary_settings(self.spark, {_STATE_PROVIDER_SETTING: provider}):
-            return super().start(stream, every)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if self._table.has_batch(label):
-            # Spark advances its own state only by computing the batch.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            self._table.upsert(batch, label, self._keys)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-
-class SlidingHouseLoadView(AggregateView):
+class SlidingHouseLoadView(LiveView):
     """Count, mean and peak of each house's load readings in overlapping windows of time.
 
     A window starts every ``slide`` seconds and spans ``slides`` of them. A late reading corrects
-    its windows, and only the days it touches are rewritten.
+    just its own windows.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, slide: int = 15 * MINUTE, slides: int = 4
     ) -> None:
+        super().__init__(spark, folder)
+        self._slide, self._slides = slide, slides
         columns = (
             "house_id bigint, window_start bigint, "
-            "readings bigint, mean_load double, peak_load float"
+            "readings bigint, load_sum double, mean_load double, peak_load float"
         )
-        day = quotient("window_start", DAY)
-        super().__init__(spark, folder, columns, ["house_id", "window_start"], day)
-        self._slide, self._slides = slide, slides
+        self._windows = LayeredTable(spark, f"{folder}/result", columns, self._add_up)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        loads = without_nulls(filter_by_property(batch, LOAD), "house_id", "timestamp", "value")
+        steps = loads.groupBy("house_id", floor_to("timestamp", self._slide).alias("step")).agg(
+            F.count("*").alias("readings"),
+            F.sum("value").alias("load_sum"),
+            F.max("value").alias("peak_load"),
+        )
+        starts = F.array(*(F.col("step") - back * self._slide for back in range(self._slides)))
+        self._windows.add(steps.withColumn("window_start", F.explode(starts)), label)
+
+    def read(self) -> DataFrame:
+        return self._windows.read().drop("load_sum")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        latest = floor_to("timestamp", self._slide)
-        starts = F.array(*(latest - back * self._slide for back in range(self._slides)))
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
         return (
-            without_nulls(filter_by_property(stream, LOAD), "house_id", "timestamp", "value")
-            .withColumn("window_start", F.explode(starts))
-            .groupBy("house_id", "window_start")
+            parts.groupBy("house_id", "window_start")
             .agg(
-                F.count("*").alias("readings"),
-                F.avg("value").alias("mean_load"),
-                F.max("value").alias("peak_load"),
+                F.sum("readings").alias("readings"),
+                F.sum("load_sum").alias("load_sum"),
+                F.max("peak_load").alias("peak_load"),
             )
+            .withColumn("mean_load", F.col("load_sum") / F.col("readings"))
         )
 
 
-class PlugStateView(AggregateView):
+class PlugStateView(LiveView):
     """Every plug's newest load and work reading by its own timestamp, not by arrival."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, _LOAD_AND_WORK, PLUG_KEY)
+        super().__init__(spark, folder)
+        self._plugs = LayeredTable(spark, f"{folder}/result", _LOAD_AND_WORK, self._newest)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            complete_readings(stream, LOAD, WORK)
-            .groupBy(*PLUG_KEY)
-            .agg(
-                F.max(of_property(LOAD, F.struct(*_named("load")))).alias("load"),
-                F.max(of_property(WORK, F.struct(*_named("work")))).alias("work"),
-            )
-            .select(*PLUG_KEY, "load.*", "work.*")
+    def apply(self, batch: DataFrame, label: str) -> None:
+        fields = (
+            of_property(code, F.col(name)).alias(f"{series}_{name}")
+            for series, code in SERIES_CODES.items()
+            for name in ("timestamp", "value")
         )
+        self._plugs.add(complete_readings(batch, LOAD, WORK).select(*PLUG_KEY, *fields), label)
+
+    def read(self) -> DataFrame:
+        return self._plugs.read()
 
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        newest = (F.max(F.struct(f"{s}_timestamp", f"{s}_value")).alias(s) for s in SERIES_CODES)
+        return states.groupBy(*PLUG_KEY).agg(*newest).select(*PLUG_KEY, "load.*", "work.*")
 
-class OnlinePeriodView(LiveView):
-    """The periods in which each house kept sending. Late rows extend periods or unite them.
 
-    Spark's session windows cannot emit updates, so the periods are merged in the table itself.
-    """
+class OnlinePeriodView(LiveView):
+    """The periods in which each house kept sending. Late rows extend periods or unite them."""
 
     def __init__(self, spark: SparkSession, folder: str, max_silence: int = MAX_SILENCE) -> None:
         super().__init__(spark, folder)
         self._max_silence = max_silence
         columns = "house_id bigint, period_start bigint, period_end bigint, readings bigint"
-        self._periods = KeyedTable(spark, f"{folder}/result", columns)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_nulls(stream.select("house_id", "timestamp"), "house_id", "timestamp")
+        merge = partial(merge_periods, by=["house_id"], max_gap=max_silence)
+        self._periods = LayeredTable(spark, f"{folder}/result", columns, merge)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        gap = self._max_silence
-        pieces = period_pieces(batch, ["house_id"], F.col("timestamp"), gap)
-        self._periods.merge(pieces, label, partial(merge_periods, by=["house_id"], max_gap=gap))
+        heard = without_nulls(batch, "house_id", "timestamp")
+        pieces = period_pieces(heard, ["house_id"], F.col("timestamp"), self._max_silence)
+        self._periods.add(pieces, label)
 
     def read(self) -> DataFrame:
         return self._periods.read()
@@ -138,46 +117,54 @@ class OnlinePeriodView(LiveView):
 class LoadWorkPairView(LiveView):
     """Each load reading paired with its plug's work readings of up to ``max_lead`` seconds before.
 
-    A pair is appended as soon as both halves have arrived. A stream-stream join without a
-    watermark would keep all readings in its state for ever; here they rest in a Parquet table,
-    of which a batch reads only the times near its own.
+    A pair is appended as soon as both halves have arrived. Earlier readings rest in a table sorted
+    by time. A batch picks from it, once, those in or beside its own plugs' slots of time.
     """
 
+    _READING = (*PLUG_KEY, "slot", "property", "timestamp", "value")
+    _SLOT = (*PLUG_KEY, "slot")
+
     def __init__(self, spark: SparkSession, folder: str, max_lead: int = MINUTE) -> None:
         super().__init__(spark, folder)
-        self._max_lead = max_lead
-        reading = f"{PLUG_COLUMNS}, property int, timestamp bigint, value float"
-        self._seen = AppendTable(spark, f"{folder}/seen_readings", reading)
+        self._max_lead, self._slot_seconds = max_lead, max(max_lead, 1)
+        reading = f"{PLUG_COLUMNS}, slot bigint, property int, timestamp bigint, value float"
+        self._seen = LayeredTable(
+            spark, f"{folder}/seen_readings", reading, lambda rows: rows.orderBy("slot")
+        )
         self._pairs = AppendTable(spark, f"{folder}/result", _LOAD_AND_WORK)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        complete = complete_readings(stream, LOAD, WORK)
-        return complete.select(*PLUG_KEY, "property", "timestamp", "value")
-
     def apply(self, batch: DataFrame, label: str) -> None:
-        is_near = near_values_of(batch, "timestamp", 6 * HOUR, self._max_lead)
-        old = self._seen.read(except_batch=label).where(is_near)
-        unseen = batch.distinct().join(old, batch.columns, "left_anti")
-        new = self._seen.append(unseen.sortWithinPartitions("timestamp"), label)
-        pairs = self._pair(new, new.unionByName(old)).unionByName(self._pair(old, new))
-        self._pairs.append(pairs, label)
+        slot = quotient("timestamp", self._slot_seconds)
+        arrived = complete_readings(batch, LOAD, WORK).withColumn("slot", slot)
+        readings = arrived.select(*self._READING, F.lit(True).alias("is_new"))
+        if self._seen.batch_count():
+            earlier = self._earlier_beside(arrived).withColumn("is_new", F.lit(False))
+            readings = readings.unionByName(earlier)
+        with cached(readings.groupBy(*self._READING).agg(F.min("is_new").alias("is_new"))) as once:
+            self._pairs.append(self._new_pairs(once), label)
+            self._seen.add(once.where("is_new"), label)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _pair(self, loads: DataFrame, works: DataFrame) -> DataFrame:
+    def _earlier_beside(self, arrived: DataFrame) -> DataFrame:
+        around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+        slots = Lookup(arrived.select(*PLUG_KEY, around).distinct(), self._SLOT)
+        is_near = near_values_of(slots.table, "slot", HOUR // self._slot_seconds + 1)
+        return slots.matching(self._seen.layers().where(is_near))
+
+    def _new_pairs(self, readings: DataFrame) -> DataFrame:
         """A range join, as an equi-join on plug and a slot of time that spreads a busy plug."""
-        slot = quotient("timestamp", max(self._max_lead, 1))
-        loads = filter_by_property(loads, LOAD).withColumn("slot", slot)
-        reachable_slots = F.explode(F.array(slot, slot + 1))
-        works = filter_by_property(works, WORK).withColumn("slot", reachable_slots)
-        key = [*PLUG_KEY, "slot"]
+        reachable_slots = F.explode(F.array("slot", F.col("slot") + 1))
+        loads = filter_by_property(readings, LOAD)
+        works = filter_by_property(readings, WORK).withColumn("slot", reachable_slots)
         return (
-            loads.select(*key, *_named("load"))
-            .join(works.select(*key, *_named("work")), key)
+            loads.select(*self._SLOT, *_named("load"))
+            .join(works.select(*self._SLOT, *_named("work")), list(self._SLOT))
             .where((F.col("load_timestamp") - F.col("work_timestamp")).between(0, self._max_lead))
+            .where(F.col("load_is_new") | F.col("work_is_new"))
         )
 
 
 def _named(series: str) -> list[Column]:
-    return [F.col(name).alias(f"{series}_{name}") for name in ("timestamp", "value")]
+    return [F.col(name).alias(f"{series}_{name}") for name in ("timestamp", "value", "is_new")]

@@ -1,76 +1,43 @@
-"""Feeding stored tables to streaming jobs, to backfill, refill or load-test them."""
+"""Sending messages at a bounded pace, to spare, refill or load-test their consumers."""
 
-import math
 import time
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from wattline.operators.messages import encode_messages
-from wattline.schema import READING_SCHEMA
-from wattline.sources.feeds import DEFAULT_FILE_ROWS, FileFeed
-from wattline.sources.store import ShardStore
 from wattline.sources.topics import FolderTopic, Topic
 from wattline.streaming.batches import for_each_batch
 
-_MIN_FILE_ROWS = 5_000
+DEFAULT_PAUSE_SECONDS = 0.2
 
-# Fixed rather than taken from the cluster, so that a replay can resume on one of another size.
-_REPLAY_TASKS = 8
 
+class Pace(NamedTuple):
+    """At most ``batch_size`` messages at a time, with pauses. It resumes from ``folder``."""
 
-def stream_messages(archive: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Archived messages as a stream of about ``batches`` batches, in the order of their offsets."""
-    file_rows = _file_rows(archive, math.ceil(archive.count() / batches))
-    topic = FolderTopic(archive.sparkSession, folder, file_rows)
-    topic.feed.append(archive.orderBy("message_offset"), "archive")
-    return topic.subscribe(math.ceil(len(topic.feed.files()) / batches))
+    folder: str
+    batch_size: int
+    pause_seconds: float = DEFAULT_PAUSE_SECONDS
 
 
-def stream_readings(store: ShardStore, folder: str, batches: int = 3) -> DataFrame:
-    """A store's readings as a stream of about ``batches`` batches, in no particular order.
+def send_paced(payloads: DataFrame, label: str, topic: Topic, pace: Pace) -> int:
+    """Send ``payloads`` to ``topic`` in their present order, and return their number.
 
-    The store's own files are streamed. Only if they are too few are they recut into ``folder``.
+    They wait in the pace's folder under ``label``. A restart with that folder and label goes on
+    where it stopped, at any pace.
     """
-    readings = store.read()
-    files = len(readings.inputFiles())
-    if files >= batches and store.location.is_folder():
-        feed = FileFeed(store.spark, store.location.path, READING_SCHEMA)
-    else:
-        file_rows = _file_rows(readings, math.ceil(readings.count() / batches))
-        feed = FileFeed(store.spark, folder, READING_SCHEMA, file_rows)
-        feed.append(readings, "archive")
-        files = len(feed.files())
-    return feed.stream(math.ceil(files / batches))
-
-
-def paced_replay(
-    readings: DataFrame, topic: Topic, folder: str, batch_size: int, pause_seconds: float = 0.2
-) -> StreamingQuery:
-    """Start sending ``readings`` to ``topic``, at most ``batch_size`` at a time.
-
-    The readings are first copied to ``folder``. A restart with the same folder goes on with that
-    copy, whatever has happened to the store since, and must use the same batch size.
-    """
-    if batch_size < 1:
-        raise ValueError(f"The batch size must be at least 1, not {batch_size}.")
-    parallel_files = min(batch_size // _MIN_FILE_ROWS, _REPLAY_TASKS)
-    files_per_batch = max(parallel_files, math.ceil(batch_size / DEFAULT_FILE_ROWS))
-    file_rows = batch_size // files_per_batch
-    backlog = FileFeed(readings.sparkSession, f"{folder}/backlog", READING_SCHEMA, file_rows)
-    label = f"batches-of-{batch_size}"
-    if backlog.segments().keys() - {label}:
-        raise ValueError(f"The replay in {folder} was started with another batch size.")
-    backlog.append(readings, label)
+    backlog = FolderTopic(payloads.sparkSession, f"{pace.folder}/backlog")
+    waiting = backlog.subscribe(pace.batch_size)
+    total = backlog.publish(payloads, label)
 
     def send(batch: DataFrame, batch_label: str) -> None:
-        topic.publish(encode_messages(batch), batch_label)
-        time.sleep(pause_seconds)
+        topic.publish(batch.orderBy("message_offset").select("payload"), batch_label)
+        time.sleep(pace.pause_seconds)
 
-    return for_each_batch(backlog.stream(files_per_batch), f"{folder}/progress", send)
+    for_each_batch(waiting, f"{pace.folder}/progress", send).awaitTermination()
+    return total
 
 
-def _file_rows(rows: DataFrame, batch_rows: int) -> int:
-    """A file size that gives every core a share of each batch, without making files tiny."""
-    share = math.ceil(batch_rows / rows.sparkSession.sparkContext.defaultParallelism)
-    return max(min(max(share, _MIN_FILE_ROWS), batch_rows, DEFAULT_FILE_ROWS), 1)
+def paced_replay(readings: DataFrame, topic: Topic, pace: Pace) -> int:
+    """Send each of the readings that are there at the first start as one message."""
+    return send_paced(encode_messages(readings), "snapshot", topic, pace)

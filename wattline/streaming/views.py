@@ -5,39 +5,33 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattline.sources.feeds import Feed
 from wattline.streaming.batches import for_each_batch
 
 PLUG_COLUMNS = "house_id bigint, household_id bigint, plug_id bigint"
 
 
 class LiveView(ABC):
-    """A written table that a stream brings up to date with every batch.
+    """A written table that a stream brings up to date with every batch, by writing what changed.
 
     The table, the stream's progress and any helper tables all live in ``folder``. Starting again
     with the same folder resumes, and other processes can read the table at any time. There is no
     watermark: senders replay old stretches of time, so any cutoff would lose valid readings.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` at the interval ``every``, or else until it has caught up."""
-        progress = f"{self.folder}/progress"
-        return for_each_batch(self.prepare(stream), progress, self.apply, every, self.output_mode)
+    def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
+        """Follow ``feed`` at the interval ``every``, or else until it has caught up."""
+        return for_each_batch(feed, f"{self.folder}/progress", self.apply, every)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that ``stream`` holds now and return the table."""
-        self.start(stream).awaitTermination()
+    def catch_up(self, feed: Feed) -> DataFrame:
+        """Process all that ``feed`` holds now and return the table."""
+        self.start(feed).awaitTermination()
         return self.read()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs as streaming operators."""
-        return stream
-
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Write one batch. Doing so again with the same label must change nothing."""
