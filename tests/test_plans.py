@@ -15,7 +15,7 @@ from wattline.plans.lookups import BROADCAST_LIMIT_SETTING, Lookup, salt
 from wattline.plans.neighbours import nearest_neighbours
 from wattline.plans.ordering import first_per_group, number_rows, split_contiguous
 from wattline.plans.pruning import near_values_of
-from wattline.plans.quantiles import exact_percentiles
+from wattline.plans.quantiles import exact_percentiles, rank_values
 from wattline.plans.sequences import find_runs, with_previous, with_running
 from wattline.session import temporary_settings
 
@@ -103,6 +103,14 @@ def test_percentiles_are_exact_for_ties_signs_and_extreme_magnitudes(spark):
     assert rows_of(found) == expected
 
 
+def test_tightly_packed_times_are_spread_over_many_tasks(spark):
+    times = spark.range(20_000).select((60 + F.col("id") / 1e6).alias("time"))
+    with temporary_settings(spark, NO_COALESCING):
+        ranks = rank_values(times, [], "time")
+    sizes = [size for _, size in ranks.groupBy("bin").count().collect()]
+    assert len(sizes) == 8 and sum(sizes) == 20_000 and max(sizes) < 4_000
+
+
 @pytest.mark.parametrize("limit, fits", [("2000", True), ("500", False)])
 def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, limit, fits):
     table = frame(spark, [(None, "n"), (1, "x" * 1_000)], "key int, text string")
@@ -165,6 +173,15 @@ def test_tiled_correlation_equals_all_pairs(spark, member_series, tile_members):
     assert rows_of(component_roots(spanning, ["g"])) == rows_of(component_roots(links, ["g"]))
 
 
+def test_groups_that_share_a_pack_stay_apart(spark):
+    rows = [(g, member, [1, 2, 3], [1.0, 2.0, 4.0]) for g in range(300) for member in range(g % 4)]
+    series = frame(spark, rows, "g int, member bigint, times array<bigint>, values array<double>")
+    links = rows_of(find_links(series, ["g"], LinkRule(0.9, 3)), "g", "smaller", "larger")
+    assert links == [
+        (g, *pair) for g in range(300) for pair in itertools.combinations(range(g % 4), 2)
+    ]
+
+
 def as_points(spark, vectors):
     return frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
 
@@ -186,14 +203,13 @@ def test_neighbours_are_exact_when_every_cell_is_probed(spark):
     ]
 
 
-def test_neighbours_are_close_when_most_cells_are_skipped(spark):
-    vectors = np.random.default_rng(6).normal(size=(12_000, 24))
-    found = nearest_neighbours(as_points(spark, vectors), 3).collect()
-    close = [
-        row.distance <= 1.1 * np.sort(distances_from(vectors, row.id))[row.place - 1]
-        for row in random.Random(6).sample(found, 500)
-    ]
-    assert len(found) == 3 * len(vectors) and np.mean(close) >= 0.95
+@pytest.mark.parametrize("count, width, cell_size", [(12_000, 24, 256), (3_000, 6, 20)])
+def test_every_neighbour_keeps_the_bound_after_a_poor_first_look(spark, count, width, cell_size):
+    vectors = np.random.default_rng(6).normal(size=(count, width))
+    found = nearest_neighbours(as_points(spark, vectors), 3, probes=1, cell_size=cell_size)
+    distances = np.array(rows_of(found, "id", "place", "distance"))[:, 2].reshape(count, 3)
+    best = [np.sort(np.partition(distances_from(vectors, n), 2)[:3]) for n in range(3_000)]
+    assert (distances[:3_000] <= 1.1 * np.array(best)).all()
 
 
 @pytest.mark.parametrize("count", [0, 1, 2])

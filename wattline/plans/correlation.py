@@ -1,12 +1,13 @@
 """Exact Pearson correlation between the members of each group, without a row per pair.
 
-A group's members are hashed into tiles. Each pair of tiles is one task, which compares its
-members by matrix products and returns only the strong links. A huge group becomes many tasks of
-the same size, and no partner is ever skipped.
+A group's members are hashed into tiles. Each pair of tiles is compared by matrix products, and only
+the strong links are returned. A huge group becomes many tile pairs, and no partner is ever skipped.
+Tile pairs are dealt into packs of even size, so that one Python call serves many small groups.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,10 +20,14 @@ from wattline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 TILE_MEMBERS = 256
+_VALUES_PER_PACK = 200_000
 
 # If a variance is this small beside its sum of squares, too many digits have cancelled.
 _CANCELLATION = 1e-5
 
+# Columns of equal length, by name.
+Columns = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -61,31 +66,45 @@ def _per_tile_pair(
     group: Sequence[str],
     rule: LinkRule,
     tile_members: int,
-    finish: Callable[[pd.DataFrame], pd.DataFrame],
+    finish: Callable[[Columns], Columns],
     columns: str,
 ) -> DataFrame:
-    def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        return finish(_links_between_tiles(members, rule)).assign(**dict(zip(group, key)))
+    tile_pair = [*group, "low_tile", "high_tile"]
+
+    def compare(pack: pd.DataFrame) -> pd.DataFrame:
+        pack = pack.sort_values(tile_pair, ignore_index=True)
+        starts = np.flatnonzero(~pack.duplicated(tile_pair))
+        members = {name: column.to_numpy() for name, column in pack.items()}
+        found = [
+            finish(_links_between_tiles({name: x[start:end] for name, x in members.items()}, rule))
+            for start, end in pairwise([*starts, len(pack)])
+        ]
+        keys = pack.loc[np.repeat(starts, [len(links["smaller"]) for links in found]), list(group)]
+        return keys.assign(**{n: np.concatenate([links[n] for links in found]) for n in found[0]})
 
     eligible = series.where(
         (F.size("times") >= rule.min_common) & (F.array_min("values") < F.array_max("values"))
     )
-    sizes = eligible.groupBy(*group).count().where(F.col("count") > 1)
-    tilings = sizes.select(*group, F.ceil(F.col("count") / tile_members).alias("tiles"))
+    sizes = eligible.groupBy(*group).agg(
+        F.count("*").alias("members"), F.sum(F.size("times")).alias("cells")
+    )
+    tiles = F.ceil(F.col("members") / tile_members)
+    tilings = Lookup(sizes.where(F.col("members") > 1).withColumn("tiles", tiles), group)
+    copied_values = tilings.table.agg(F.sum(F.col("cells") * F.col("tiles"))).first()[0] or 0
     return (
-        Lookup(tilings, group)
-        .attach(eligible, salt("member"))
+        tilings.attach(eligible, salt("member"))
         .withColumn("tile", F.pmod(F.xxhash64("member"), "tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("low_tile", F.least("tile", "other_tile"))
         .withColumn("high_tile", F.greatest("tile", "other_tile"))
-        .groupBy(*group, "low_tile", "high_tile")
+        .withColumn("pack", salt(*tile_pair, buckets=copied_values // _VALUES_PER_PACK + 1))
+        .groupBy("pack")
         .applyInPandas(compare, f"{series.select(*group).schema.toNullable().toDDL()}, {columns}")
     )
 
 
-def _links_between_tiles(members: pd.DataFrame, rule: LinkRule) -> pd.DataFrame:
-    values, ids = _as_matrix(members), members["member"].to_numpy()
+def _links_between_tiles(members: Columns, rule: LinkRule) -> Columns:
+    values, ids = _as_matrix(members), members["member"]
     left = np.flatnonzero(members["tile"] == members["low_tile"])
     right = np.flatnonzero(members["tile"] == members["high_tile"])
     common, correlation = _correlations(values[left], values[right], rule.min_common)
@@ -94,22 +113,20 @@ def _links_between_tiles(members: pd.DataFrame, rule: LinkRule) -> pd.DataFrame:
         linked = np.triu(linked, 1)
     row, column = np.nonzero(linked)
     one, other = ids[left[row]], ids[right[column]]
-    return pd.DataFrame(
-        {
-            "smaller": np.minimum(one, other),
-            "larger": np.maximum(one, other),
-            "common": common[row, column].astype("int64"),
-            "correlation": np.minimum(correlation[row, column], 1.0),
-        }
-    )
+    return {
+        "smaller": np.minimum(one, other),
+        "larger": np.maximum(one, other),
+        "common": common[row, column].astype("int64"),
+        "correlation": np.minimum(correlation[row, column], 1.0),
+    }
 
 
-def _as_matrix(members: pd.DataFrame) -> np.ndarray:
+def _as_matrix(members: Columns) -> np.ndarray:
     """One row per member and one column per time, NaN where a member has no value."""
-    times, columns = np.unique(np.concatenate(members["times"].tolist()), return_inverse=True)
-    rows = np.repeat(np.arange(len(members)), [len(own) for own in members["times"]])
-    matrix = np.full((len(members), len(times)), np.nan)
-    matrix[rows, columns] = np.concatenate(members["values"].tolist())
+    lengths = [len(own) for own in members["times"]]
+    times, columns = np.unique(np.concatenate(members["times"]), return_inverse=True)
+    matrix = np.full((len(lengths), len(times)), np.nan)
+    matrix[np.repeat(np.arange(len(lengths)), lengths), columns] = np.concatenate(members["values"])
     return matrix
 
 
@@ -146,14 +163,14 @@ def _centred(matrix: np.ndarray) -> np.ndarray:
     return np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True))
 
 
-def _to_stars(links: pd.DataFrame) -> pd.DataFrame:
+def _to_stars(links: Columns) -> Columns:
     """Replace the links by one edge from each member to the smallest member it can reach."""
-    ids, ends = np.unique(links[["smaller", "larger"]].to_numpy(), return_inverse=True)
-    smaller, larger = ends.reshape(-1, 2).T
+    ids, ends = np.unique(np.append(links["smaller"], links["larger"]), return_inverse=True)
+    smaller, larger = np.split(ends, 2)
     root = np.arange(len(ids))
     while (root[smaller] != root[larger]).any():
         np.minimum.at(root, smaller, root[larger])
         np.minimum.at(root, larger, root[smaller])
         root = root[root]
     is_leaf = ids[root] != ids
-    return pd.DataFrame({"smaller": ids[root][is_leaf], "larger": ids[is_leaf]})
+    return {"smaller": ids[root][is_leaf], "larger": ids[is_leaf]}

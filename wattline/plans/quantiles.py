@@ -1,8 +1,8 @@
 """Exact ranks and percentiles of groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted before the shuffle and sorted in narrow bins of the number line. Only the bins'
-counts meet in one task per group.
+values are counted before the shuffle and sorted in bins of a bounded size. Only the bins' counts
+meet in one task per group.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,26 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from wattline.functions.samples import interpolate
+from wattline.session import checkpoint
 
 # Bins per doubling of the value. A bin holds fewer than 400,000 different 32-bit floats.
-# Doubles lie denser and get finer bins.
 _FLOAT_BINS = 32
-_DOUBLE_BINS = 1024
-_LOWEST_EXPONENT = -1075
+_LOWEST_EXPONENT = -150
 
 
-def rank_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def rank_values(rows: DataFrame, by: Sequence[str], value: str, *tallies: Column) -> DataFrame:
     """One row per group and distinct non-null value, which must be finite.
 
     Columns: ``by``, ``value``, its ``bin``, the number of rows that are ``equal`` to it and
-    ``below`` it, and the ``group_size`` and ``group_mean``.
+    ``below`` it, the ``group_size`` and ``group_mean``, and any ``tallies`` over the equal rows.
     """
-    is_float = isinstance(rows.schema[value].dataType, FloatType)
-    counts = (
+    counts = _with_bins(
         rows.where(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.count("*").alias("equal"))
-        .withColumn("bin", _bin_of(F.col("value"), _FLOAT_BINS if is_float else _DOUBLE_BINS))
+        .agg(F.count("*").alias("equal"), *tallies),
+        by,
     )
 
     group = Window.partitionBy(*by).orderBy("bin")
@@ -89,7 +87,16 @@ def exact_percentiles(
     return rank_values(rows, by, value).groupBy(*by).agg(*columns)
 
 
-def _bin_of(value: Column, bins_per_doubling: int) -> Column:
-    """A bin number that never falls as ``value`` rises, found without looking at the data."""
-    magnitude = F.floor((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * bins_per_doubling)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+def _with_bins(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add a ``bin`` number that never falls as ``value`` rises within a group.
+
+    Floats are so few that fixed slices of the number line will do. Wider numbers can crowd into
+    any slice, so they are cut into bins of even counts, which are sampled and hence checkpointed.
+    """
+    value = F.col("value")
+    if not isinstance(counts.schema["value"].dataType, FloatType):
+        ranges = counts.repartitionByRange(*by, value)
+        return checkpoint(ranges.withColumn("bin", F.spark_partition_id()))
+    magnitude = F.floor((F.log2(F.abs(value)) - _LOWEST_EXPONENT) * _FLOAT_BINS)
+    signed = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return counts.withColumn("bin", signed)
