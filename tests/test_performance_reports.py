@@ -3,11 +3,14 @@
 import csv
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.building import data_files, load, rows_of, stored, work
+from tests.building import data_files, frame, load, rows_of, stored, work
 from wattline.jobs import performance, sweep
 from wattline.operators.result_documents import parse_documents
+from wattline.operators.runs import speed_significance
+from wattline.queries.performance import partition_sweep
 from wattline.sources.tables import run_records
 from wattline.sources.text_files import read_result_files
 
@@ -88,3 +91,53 @@ def test_reports_read_all_three_shapes_from_a_folder(spark, tmp_path):
     assert list(csv_rows(tmp_path / "s" / "summary")[0]) == ["Experiment", *STATISTICS]
     points = [row for row in csv_rows(tmp_path / "s" / "distribution") if row["experiment"] == "a"]
     assert sorted(float(point["cdf"]) for point in points) == [k / 10 for k in range(1, 11)]
+
+
+def test_the_last_of_equal_keys_counts_whatever_it_holds(spark):
+    # Made-up documents, most of them deliberately odd.
+    cases = {
+        '"execution_times": [1, 2], "execution_times": "x"': None,
+        '"execution_times": [1, 2], "execution_times": "[1,2]"': None,
+        '"execution_times": [1, 2], "execution_times": null': None,
+        '"execution_times": "x", "execution_times": [1, 2]': (None, [1.0, 2.0]),
+        '"execution_times": [1, 1e999]': None,
+        '"execution_times": [1, "2"]': None,
+        '"execution_times": [1, [2]]': None,
+        '"execution_times": {}': None,
+        '"execution_times": [], "parameters": {"M": 1}, "parameters": 7': (None, []),
+        '"execution_times": [], "parameters": 7, "parameters": {"M": 1}': (1, []),
+        '"execution_times": [], "parameters": [{"M": 1}]': (None, []),
+        '"execution_times": [], "parameters": {"M": 1, "M": "1"}, "config": {"M": 2}': (2, []),
+    }
+    files = ((f"{body}_results.json", f"{{{body}}}") for body in cases)
+    parsed = parse_documents(frame(spark, files, "file_name string, file_text string")).collect()
+    found = {row.experiment: (row.m, row.execution_times) for row in parsed}
+    assert {body: found.get(body) for body in cases} == cases
+
+
+def test_result_files_that_look_hidden_are_read(spark, tmp_path):
+    names = [".c_results.json", "_b b_results.json", "_results.json", "a_results.json"]
+    for name in [*names, "_SUCCESS"]:
+        (tmp_path / name).write_text(name)
+    assert rows_of(read_result_files(spark, str(tmp_path))) == [(name, name) for name in names]
+
+
+def test_the_ready_made_sweep_runs_three_settings_ten_times(spark, small_tables):
+    runs = rows_of(partition_sweep(spark, small_tables), "m", "r", "iteration", "success")
+    settings = (10, 2), (50, 5), (100, 10)
+    assert runs == [(*setting, n, True) for setting in settings for n in range(1, 11)]
+
+
+def test_settings_are_compared_within_sweeps_only(spark):
+    series = {(1, "a"): [1, 2], (1, "b"): [2, 3], (2, "a"): [9], (2, "c"): [9, 9], (3, "b"): [0]}
+    rows = (
+        (*key, n, float(time), True, None)
+        for key, times in series.items()
+        for n, time in enumerate(times)
+    )
+    columns = "sweep_id int, experiment string, iteration int, execution_time double"
+    records = frame(spark, rows, f"{columns}, success boolean, error string")
+    assert rows_of(speed_significance(records.union(records))) == [
+        ("a", "b", 1, 4, 0.875, pytest.approx(1.5**0.5)),
+        ("a", "c", 1, 2, 0.5, None),
+    ]

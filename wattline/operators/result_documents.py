@@ -1,25 +1,24 @@
 """Reading the result documents of timing experiments, given as ``file_name`` and ``file_text``.
 
 A document lists its ``execution_times`` and names its settings under ``parameters`` or
-``config``. Files that are cut off, combine several documents or list anything but numbers and
-nulls are passed over.
+``config``. Files that are cut off, combine several documents or list anything but finite numbers
+and nulls are passed over. Of two equal keys the last counts, whatever it holds.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.json_text import parse_object
+from wattline.functions.json_text import mark_strings, parse_object
 from wattline.functions.samples import array_box, array_summary
 from wattline.plans.projection import with_columns_once
 from wattline.schema import RESULT_FILE_SUFFIX
 
-_DOCUMENT_FIELDS = (
-    "execution_times array<double>, "
-    "parameters struct<M: int, R: int>, "
-    "config struct<M: int, R: int>"
-)
+# The fields are first picked as JSON text, under the keys that `mark_strings` leaves.
+_DOCUMENT_FIELDS = "_execution_times string, _parameters string, _config string"
+_SETTING_FIELDS = "_M string, _R string"
 
 
 def named_files(files: DataFrame) -> DataFrame:
@@ -34,17 +33,20 @@ def named_files(files: DataFrame) -> DataFrame:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per usable file, with its ``experiment``, ``m``, ``r`` and ``execution_times``."""
-    document = parse_object(F.col("file_text"), _DOCUMENT_FIELDS)
+
+    def setting(key: str) -> Column:
+        places = ("document._parameters", "document._config")
+        found = (F.from_json(place, _SETTING_FIELDS)[key].try_cast("int") for place in places)
+        return F.coalesce(*found)
+
+    document = parse_object(F.col("file_text"), _DOCUMENT_FIELDS, mark_strings)
+    picked = with_columns_once(named_files(files), {"document": document})
+    times = F.from_json("document._execution_times", "array<double>")
     return (
-        with_columns_once(named_files(files), {"document": document})
-        .where(F.col("document.execution_times").isNotNull())
-        .select(
-            "file_name",
-            "experiment",
-            F.coalesce("document.parameters.M", "document.config.M").alias("m"),
-            F.coalesce("document.parameters.R", "document.config.R").alias("r"),
-            "document.execution_times",
-        )
+        with_columns_once(picked, {"execution_times": times})
+        .where(F.forall("execution_times", lambda time: time.isNull() | (F.abs(time) < math.inf)))
+        .withColumns({"m": setting("_M"), "r": setting("_R")})
+        .select("file_name", "experiment", "m", "r", "execution_times")
     )
 
 

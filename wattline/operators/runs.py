@@ -12,6 +12,7 @@ from wattline.operators.distributions import summarize
 from wattline.plans.lookups import Lookup, salt
 from wattline.plans.ordering import number_rows
 from wattline.plans.quantiles import percentile_of_ranks, rank_values
+from wattline.session import checkpoint
 
 SERIES_KEY = ("sweep_id", "experiment")
 RUN_DETAILS = ("iteration", "execution_time", "load_count", "work_count", "success", "error")
@@ -109,6 +110,42 @@ def rank_configs_per_sweep(records: DataFrame) -> DataFrame:
     )
 
 
+def speed_significance(records: DataFrame) -> DataFrame:
+    """For every two experiments that share a sweep, a rank test of whether the first is faster.
+
+    It is the Mann-Whitney test with a correction for ties, added up over the sweeps, so only runs
+    of one sweep are compared. ``win_share`` is the share of the ``comparisons`` that
+    ``experiment_a`` wins, ties counting half, and ``z_score`` is null if all of them tie. Wins
+    follow from ranks, so runs are never paired with each other.
+    """
+    runs = checkpoint(successful_runs(records).select(*SERIES_KEY, "execution_time"))
+    own, rival, pair = F.col("experiment"), F.col("rival"), ("experiment_a", "experiment_b")
+    rivals = Lookup(runs.select("sweep_id", own.alias("rival")).distinct(), ["sweep_id"])
+    contests = (
+        rivals.attach(runs, salt("experiment", "execution_time"))
+        .where(own != rival)
+        .withColumns(dict(zip(pair, (F.least(own, rival), F.greatest(own, rival)))))
+    )
+    ranks = rank_values(
+        contests, ["sweep_id", *pair], "execution_time", F.count_if(own > rival).alias("of_b")
+    )
+    sweeps = ranks.groupBy("sweep_id", *pair).agg(
+        F.sum("equal").alias("n"),
+        F.sum("of_b").alias("b"),
+        F.sum(F.col("of_b") * (F.col("below") + F.col("equal") / 2)).alias("beaten_by"),
+        F.sum(F.pow("equal", 3)).alias("tie_cubes"),
+    )
+    n, b = F.col("n"), F.col("b")
+    comparisons, wins = F.sum((n - b) * b), F.sum(F.col("beaten_by") - b / 2 * b)
+    variance = F.sum((n - b) * b * (F.pow(n, 3) - F.col("tie_cubes")) / n / (n - 1) / 12)
+    return sweeps.groupBy(*pair).agg(
+        F.count("*").alias("sweeps"),
+        comparisons.alias("comparisons"),
+        (wins / comparisons).alias("win_share"),
+        F.try_divide(wins - comparisons / 2, F.sqrt(variance)).alias("z_score"),
+    )
+
+
 def config_run_coverage(configs: DataFrame, records: DataFrame) -> DataFrame:
     """Plan against log: per experiment, how often it was planned, run, cut short and failed."""
     plans = Lookup(

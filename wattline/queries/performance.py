@@ -108,6 +108,29 @@ RANK_CONFIGS_PER_SWEEP_SQL = f"""
     WINDOW w AS (PARTITION BY sweep_id ORDER BY median_time, experiment)"""
 
 
+def config_speed_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two partition settings, whether one is faster beyond timing noise."""
+    return runs.speed_significance(run_records(spark, folder))
+
+
+CONFIG_SPEED_SIGNIFICANCE_SQL = f"""
+    WITH {_RUNS}, contests AS (
+        SELECT sweep_id, a.experiment AS experiment_a, b.experiment AS experiment_b,
+               count(*) AS pairs, sum(sign(b.execution_time - a.execution_time) + 1) / 2 AS wins
+        FROM timed a JOIN timed b USING (sweep_id) WHERE a.experiment < b.experiment GROUP BY ALL),
+    ties AS (
+        SELECT contests.*, execution_time, count(*) AS t FROM contests JOIN timed USING (sweep_id)
+        WHERE experiment IN (experiment_a, experiment_b) GROUP BY ALL),
+    spreads AS (
+        SELECT sweep_id, experiment_a, experiment_b, pairs, wins,
+               sum(t) + 1 - sum(t * t * t - t) / (sum(t) * (sum(t) - 1)) AS factor
+        FROM ties GROUP BY ALL)
+    SELECT experiment_a, experiment_b, count(*) AS sweeps, sum(pairs)::BIGINT AS comparisons,
+           sum(wins) / comparisons AS win_share,
+           (sum(wins) - comparisons / 2) / nullif(sqrt(sum(pairs * factor) / 12), 0) AS z_score
+    FROM spreads GROUP BY experiment_a, experiment_b"""
+
+
 def config_run_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which planned settings never ran, ran short or fail often, and which were never planned."""
     return runs.config_run_coverage(experiment_configs(spark, folder), run_records(spark, folder))
