@@ -1,6 +1,7 @@
 """Limits and borders of the operators along time, on rows small enough to check by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import MONDAY, load, rows_of, stored, work
 from wattline.functions.clock import DAY, HOUR
@@ -56,11 +57,14 @@ def test_a_tie_for_the_peak_goes_to_the_earlier_hour(spark):
     assert rows_of(load_curves.daily_peak_per_house(rows), "peak_hour_start") == [(HOUR,)]
 
 
-def test_a_wrong_clock_stands_out_only_among_ids_that_agree(spark):
-    def misdated(seconds_between):
-        rows = [load(MONDAY + n * seconds_between, 1.0) for n in range(20)]
-        found = sensor_faults.misdated_readings(stored(spark, [*rows, load(5, 1.0)]))
-        return rows_of(found, "id", "timestamp")
+def test_sparse_and_badly_dated_blocks_are_judged_by_their_neighbours(spark):
+    ids = [*range(20), 2_000, 2_001, *range(5_000, 5_020), *range(9_000, 9_020), 20_000, 20_001]
+    lagging = [3, 2_001, *range(5_000, 5_008), 20_001]
+    rows = stored(spark, [load(MONDAY + n - 365 * DAY * (n in lagging), 1.0) for n in ids])
+    found = sensor_faults.misdated_readings(rows.withColumn("id", F.lit(ids)[F.col("id")]))
+    assert rows_of(found, "id", F.round(F.col("clock_error") / DAY)) == [(n, -365) for n in lagging]
 
-    assert misdated(seconds_between=60) == [(20, 5)]
-    assert misdated(seconds_between=DAY) == []
+
+def test_readings_that_nothing_can_judge_are_marked(spark):
+    found = sensor_faults.misdated_readings(stored(spark, [load(MONDAY, 1.0), load(5, 1.0)]))
+    assert rows_of(found, "id", "clock_error") == [(0, None), (1, None)]

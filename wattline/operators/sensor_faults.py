@@ -18,8 +18,9 @@ from wattline.operators.series import (
     work_series,
 )
 from wattline.plans.pruning import without_nulls
-from wattline.plans.sequences import find_runs
+from wattline.plans.sequences import BIGINT_SPANS, find_runs, with_running
 from wattline.schema import LOAD, PLUG_KEY, WORK
+from wattline.session import checkpoint
 
 WATT_SECONDS_PER_KWH = 3_600_000
 
@@ -83,21 +84,33 @@ def misdated_readings(
 ) -> DataFrame:
     """Readings whose clock is more than ``max_error`` seconds off, judged by their ids.
 
-    Ids rise with time, so a reading was taken at about the median time of its block of ids. That
-    is its ``expected_timestamp``. A block is only trusted if the middle half of its own times
-    agree to within ``max_error``. It has at most ``ids_per_block`` rows in each shard.
+    Ids rise with time, so a reading was taken at about the median time of its block of ids. A block
+    is trusted if it has enough rows and the middle half of their times agree to within
+    ``max_error``. A reading of any other block was taken between the nearest trusted blocks. The
+    possible time closest to its own is its ``expected_timestamp``.
+
+    A reading that no trusted block confirms or contradicts is returned too, with nulls.
     """
-    block = Window.partitionBy(quotient("id", ids_per_block))
-    quartiles = F.percentile("timestamp", list(QUARTILES.values())).over(block)
-    q1, median, q3 = (F.col("quartiles")[index] for index in range(3))
-    expected = median.try_cast("bigint")
+    time, block = F.col("timestamp"), quotient("id", ids_per_block).alias("block")
+    timed = without_nulls(stored, "timestamp").select("id", "shard", *PLUG_KEY, time, block)
+    q1, median, q3 = (F.percentile(time, list(QUARTILES.values()))[index] for index in range(3))
+    is_trusted = (F.count("*") >= min_block_rows) & (q3 - q1 <= max_error)
+    landmark = F.when(is_trusted, F.struct("block", median.try_cast("bigint").alias("time")))
+    blocks = timed.groupBy("block").agg(landmark.alias("landmark"), (-F.col("block")).alias("back"))
+    for name, nearest, order in (("before", F.max, "block"), ("after", F.min, "back")):
+        blocks = checkpoint(blocks)
+        blocks = with_running(blocks, name, nearest, F.col("landmark"), [], order, BIGINT_SPANS)
+
+    earliest, latest = F.col("before.time"), F.col("after.time")
+    expected = F.least(F.greatest(time, earliest), latest)
+    is_misdated = F.abs(time - expected) > max_error
+    is_bounded = earliest.isNotNull() & latest.isNotNull()
+    is_close = (F.abs(time - F.coalesce(earliest, latest)) <= max_error).eqNullSafe(True)
     return (
-        without_nulls(stored, "timestamp")
-        .withColumns({"quartiles": quartiles, "block_rows": F.count("*").over(block)})
-        .where((F.col("block_rows") >= min_block_rows) & (q3 - q1 <= max_error))
-        .select("id", "shard", *PLUG_KEY, "timestamp", expected.alias("expected_timestamp"))
-        .withColumn("clock_error", F.col("timestamp") - F.col("expected_timestamp"))
-        .where(F.abs("clock_error") > max_error)
+        timed.join(blocks, "block")
+        .where(is_misdated | ~(is_bounded | is_close))
+        .select(*timed.columns[:-1], F.when(is_misdated, expected).alias("expected_timestamp"))
+        .withColumn("clock_error", time - F.col("expected_timestamp"))
     )
 
 

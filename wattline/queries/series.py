@@ -223,13 +223,23 @@ def misdated_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MISDATED_READINGS_SQL = f"""
+    WITH blocks AS (
+        SELECT id // 1024 AS block,
+               CASE WHEN count(*) >= 10
+                     AND quantile_cont(timestamp, 0.75) - quantile_cont(timestamp, 0.25) <= 86400
+                    THEN floor(median(timestamp))::BIGINT END AS time
+        FROM shard_readings WHERE timestamp IS NOT NULL GROUP BY block),
+    bounds AS (
+        SELECT block, last_value(time IGNORE NULLS) OVER (ORDER BY block) AS earliest,
+               last_value(time IGNORE NULLS) OVER (ORDER BY block DESC) AS latest
+        FROM blocks)
     SELECT id, shard, {PLUG}, timestamp,
-           floor(median(timestamp) OVER block)::BIGINT AS expected_timestamp,
+           CASE WHEN abs(timestamp - closest) > 86400 THEN closest END AS expected_timestamp,
            timestamp - expected_timestamp AS clock_error
-    FROM shard_readings WHERE timestamp IS NOT NULL WINDOW block AS (PARTITION BY id // 1024)
-    QUALIFY count(*) OVER block >= 10 AND abs(clock_error) > 86400
-        AND quantile_cont(timestamp, 0.75) OVER block
-            - quantile_cont(timestamp, 0.25) OVER block <= 86400"""
+    FROM (SELECT *, least(greatest(timestamp, earliest), latest) AS closest
+          FROM shard_readings JOIN bounds ON block = id // 1024 WHERE timestamp IS NOT NULL)
+    WHERE expected_timestamp IS NOT NULL OR (earliest IS NULL OR latest IS NULL)
+      AND (abs(timestamp - coalesce(earliest, latest)) <= 86400) IS NOT TRUE"""
 
 
 def rolling_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
