@@ -25,8 +25,8 @@ def reconcile_delivery(lines: DataFrame, messages: DataFrame, stored: DataFrame)
         .groupBy("id")
         .agg(F.max("is_stored").alias("is_stored"))
     )
-    # Bad rows share a null id. Counting first leaves one row per file for any hot id.
-    exported = (
+    # Counting first leaves one row per file for any hot id. Bad rows have none and skip the join.
+    exported = checkpoint(
         coerce_readings(data_rows(lines))
         .groupBy("file_name", F.when(F.col("reason").isNull(), F.col("id")).alias("id"))
         .agg(F.count("*").alias("copies"))
@@ -42,7 +42,9 @@ def reconcile_delivery(lines: DataFrame, messages: DataFrame, stored: DataFrame)
         for name, applies in outcomes.items()
     )
     return (
-        exported.join(reached, "id", "left")
+        exported.where(F.col("id").isNotNull())
+        .join(reached, "id", "left")
+        .unionByName(exported.where(F.col("id").isNull()), allowMissingColumns=True)
         .unionByName(lines.select("file_name"), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(*counts)
