@@ -185,25 +185,40 @@ def test_only_houses_with_a_whole_positive_day_have_peers(spark):
     assert rows_of(similar_houses(stored(spark, rows * 2))) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]
 
 
+# Made-up loads in W by the hour of the day.
+APPLIANCE_LOADS = {
+    "fridge": lambda hour: 120 if hour % 1.5 < 0.5 else 1,
+    "lamp": lambda hour: 30 if 19 <= hour < 22.5 else 0,
+    "television": lambda hour: 140 if 18 <= hour < 22 else 4,
+    "computer": lambda hour: 220 if 9 <= hour < 17 else 2,
+    "heater": lambda hour: 1_500 if hour < 6 else 0,
+    "washing machine": lambda hour: 550 if 10 <= hour < 11.5 else 1,
+    "kettle or cooker": lambda hour: 2_100 if 7 <= hour % 12 < 7.25 else 0,
+    "always-on device": lambda hour: 11,
+    "unused": lambda hour: 0,
+}
+
+
 def test_appliances_are_recognized_from_made_up_load_patterns(spark):
-    loads_by_hour = {
-        "fridge": lambda hour: 120 if hour % 1.5 < 0.5 else 1,
-        "lamp": lambda hour: 30 if 19 <= hour < 22.5 else 0,
-        "television": lambda hour: 140 if 18 <= hour < 22 else 4,
-        "computer": lambda hour: 220 if 9 <= hour < 17 else 2,
-        "heater": lambda hour: 1_500 if hour < 6 else 0,
-        "washing machine": lambda hour: 550 if 10 <= hour < 11.5 else 1,
-        "kettle or cooker": lambda hour: 2_100 if 7 <= hour % 12 < 7.25 else 0,
-        "always-on device": lambda hour: 11,
-        "unused": lambda hour: 0,
-    }
     chance = random.Random(8)
     rows = [
         load(MONDAY + second, watts(second % DAY / HOUR) * chance.uniform(0.9, 1.1), (1, 1, plug))
-        for plug, watts in enumerate(loads_by_hour.values())
+        for plug, watts in enumerate(APPLIANCE_LOADS.values())
         for second in range(0, 3 * DAY, 5 * MINUTE)
     ]
-    rows += [load(MONDAY + 1, 4_000.0, (1, 1, plug)) for plug in range(len(loads_by_hour))]
+    rows += [load(MONDAY + 1, 4_000.0, (1, 1, plug)) for plug in range(len(APPLIANCE_LOADS))]
     rows += [load(MONDAY, 50.0, (1, 1, 99)), load(None, None, (1, 1, 99))]
     found = rows_of(discover_appliances(stored(spark, rows)), "plug_id", "appliance")
-    assert found == [*enumerate(loads_by_hour), (99, "unknown")]
+    assert found == [*enumerate(APPLIANCE_LOADS), (99, "unknown")]
+
+
+def test_appliances_of_varied_wattage_are_recognized_from_sparse_uneven_readings(spark):
+    chance, rows = random.Random(9), []
+    for house in range(20):
+        for plug, watts in enumerate(APPLIANCE_LOADS.values()):
+            size, second = chance.uniform(0.75, 1.4), 0
+            while (second := second + chance.randint(10 * MINUTE, 45 * MINUTE)) < 7 * DAY:
+                value = watts(second % DAY / HOUR) * size * chance.uniform(0.9, 1.1)
+                rows.append(load(MONDAY + second, value, (house, 1, plug)))
+    found = rows_of(discover_appliances(stored(spark, rows)), "plug_id", "appliance")
+    assert min(found.count(truth) for truth in enumerate(APPLIANCE_LOADS)) >= 17

@@ -64,6 +64,7 @@ def plug_signatures(readings: DataFrame, utc_offset_hours: int = 0) -> DataFrame
         .groupBy(*PLUG_KEY)
         .agg(
             F.zeroifnull(F.sum(held)).alias("observed_seconds"),
+            (F.avg(held) / MINUTE).alias("minutes_per_reading"),
             # A geometric mean, which a spike hardly moves.
             F.exp(F.try_divide(F.sum(F.log(load) * on), on_seconds)).alias("active_load"),
             F.try_divide(F.sum(load * off), F.sum(off)).alias("idle_load"),
@@ -103,15 +104,18 @@ def discover_appliances(
 def _mismatch(typical: Signature) -> Column:
     """A distance in which 1 is the usual variation of a trait between appliances of one kind."""
 
-    def apart(measured: Column, expected: float, usual_factor: float) -> Column:
+    def apart(measured: Column, expected: Column | float, usual_factor: float) -> Column:
         return F.log(measured / expected) / math.log(usual_factor)
 
     idle_load = F.greatest("idle_load", F.lit(0.0))
+    # Between sparse readings a short use looks as long as the gap, and close ones run together.
+    shortest_visible = F.col("minutes_per_reading") / (1 - typical.duty_cycle)
+    visible_minutes = F.greatest(F.lit(typical.minutes_per_use), shortest_visible)
     differences = (
         apart(F.col("active_load"), typical.active_load, 1.7),
         apart(idle_load + 1, typical.idle_load + 1, 2),
         apart(F.col("duty_cycle"), typical.duty_cycle, 2),
-        apart(F.col("minutes_per_use"), typical.minutes_per_use, 2.5),
+        apart(F.col("minutes_per_use"), visible_minutes, 2.5),
         (F.col("daytime_share") - typical.daytime_share) / 0.25,
     )
     return F.sqrt(sum(difference * difference for difference in differences))

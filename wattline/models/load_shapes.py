@@ -5,8 +5,6 @@ k-means can make the fit worse, so the result is at least as good as that groupi
 no random seed. Spark ML's k-means cannot be given such a start.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from wattline.schema import PLUG_KEY
 from wattline.session import checkpoint
 from wattline.sources.reports import save_json, save_table
 
-log = logging.getLogger(__name__)
-
 # The mean shape of each cluster, or None while it is empty.
 Centres = list[list[float] | None]
 
@@ -39,26 +35,23 @@ def cluster_load_shapes(readings: DataFrame, folder: str, clusters: int = 6) ->
     return assigned.drop("shape")
 
 
-def assign_clusters(
-    shapes: DataFrame, clusters: int, tolerance: float = 0.005, max_steps: int = 200
-) -> DataFrame:
+def assign_clusters(shapes: DataFrame, clusters: int, tolerance: float = 0.005) -> DataFrame:
     """Add ``cluster_id`` and the ``distance`` from each ``shape`` to the mean of its cluster.
 
-    The search stops once at most the share ``tolerance`` of the shapes lie nearer another mean.
-    Each step is one aggregation, from which only the means are collected.
+    The search runs until at most the share ``tolerance`` of the shapes lie nearer another mean. It
+    gets there, since every step improves the fit. Each is one aggregation, from which only the
+    means are collected.
     """
     peak_hour = F.array_position("shape", F.array_max("shape")) - 1
     assignment = quotient(peak_hour * clusters, HOURS_PER_DAY).cast("int")
     centres, _ = _regroup(shapes, clusters, assignment, assignment)
-    for _ in range(max_steps):
+    while True:
         seeded = _seed_empty_clusters(shapes, centres)
         proposal = _nearest(seeded)
         proposed_centres, moved = _regroup(shapes, clusters, proposal, assignment)
         if moved == 0 or (moved <= tolerance and seeded == centres):
             break
         assignment, centres = proposal, proposed_centres
-    else:
-        log.warning("The clusters were still moving after %d steps.", max_steps)
     own_centre = array_literal(centres, "array<double>")[F.col("cluster_id")]
     return shapes.withColumn("cluster_id", assignment).withColumn("distance", _distance(own_centre))
 
