@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 Row = tuple[int | None, str | None, str | None]
 
+SYLLABLES = "ka lo mi ren tus vé por an il sha do ne"
+
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "key document line site size offset draw count score kept bundle place position times cell "
@@ -22,24 +24,26 @@ CLASHING = (
 def corpus(spark: SparkSession, rows: Sequence[Row], clashing: bool = False) -> DataFrame:
     """A table of documents from (doc_id, text, source), optionally with extra columns."""
     ids, texts, sources = zip(*rows) if rows else ((), (), ())
+    sizes = [None if text is None else len(text) for text in texts]
     table = pa.table(
         {
             "doc_id": pa.array(ids, pa.int64()),
             "text": pa.array(texts, pa.string()),
             "lang": pa.nulls(len(rows), pa.string()),
             "source": pa.array(sources, pa.string()),
-            "n_chars": pa.array([None if text is None else len(text) for text in texts], pa.int64()),
+            "n_chars": pa.array(sizes, pa.int64()),
         }
     )
     extras = [F.lit("extra").alias(name) for name in CLASHING if clashing]
     return spark.createDataFrame(table).repartition(3).select("*", *extras)
 
 
-def prose(seed: int, length: int, syllables: str = "ka lo mi ren tus vé por an il sha do ne") -> str:
+def prose(seed: int, length: int, syllables: str = SYLLABLES) -> str:
     """``length`` words in sentences and lines."""
     chance, parts = random.Random(seed), syllables.split()
     made = ("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(length))
-    return "".join(word + chance.choices([" ", ". ", ".\n"], [30, 3, 1])[0] for word in made).strip()
+    closed = (word + chance.choices([" ", ". ", ".\n"], [30, 3, 1])[0] for word in made)
+    return "".join(closed).strip()
 
 
 def odd_rows() -> list[Row]:

@@ -69,8 +69,8 @@ def test_gradients_match_finite_differences():
         texts = [3, 8, 2, 5, END], [1, END], [7, 7, END]
         return -sum(step_by_step(network.with_vector(vector), text) for text in texts) / 10
 
-    nudges = np.eye(len(network.vector)) * 1e-6
-    slopes = [(loss(network.vector + nudge) - loss(network.vector - nudge)) / 2e-6 for nudge in nudges]
+    vector, nudges = network.vector, np.eye(len(network.vector)) * 1e-6
+    slopes = [(loss(vector + nudge) - loss(vector - nudge)) / 2e-6 for nudge in nudges]
     assert next(network.gradients(lanes.T, window=5)) == pytest.approx(slopes, abs=1e-7)
 
 

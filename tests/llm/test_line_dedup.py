@@ -1,4 +1,5 @@
 from collections import defaultdict
+from string import whitespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ def brute_force(rows, min_sites):
     sites = defaultdict(set)
     for _, text, source in rows:
         for line in filter(words, (text or "").split("\n")):
-            sites[line.strip(" \t\v\f\r")].add(source)
+            sites[line.strip(whitespace)].add(source)
     for doc_id, text, _ in rows:
         lines = text.split("\n") if text else []
-        gone = [n for n, line in enumerate(lines) if len(sites[line.strip(" \t\v\f\r")]) >= min_sites]
+        spreads = (len(sites[line.strip(whitespace)]) for line in lines)
+        gone = [n for n, spread in enumerate(spreads) if spread >= min_sites]
         kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         yield doc_id, kept if gone else text, len(lines), gone
 

@@ -30,7 +30,8 @@ def assert_standard(usage, rows):
     assert bag(row[:2] for row in usage) == bag((n, len(words(text))) for n, text, _ in rows)
     taken = Counter()
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row["size"]
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())

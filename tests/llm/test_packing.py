@@ -27,7 +27,10 @@ def assert_full_batches(sequences, batch_tokens):
         assert len(places) == batch_tokens // end or (batch + 1, end) not in batches
 
 
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 99), min_size=1, max_size=9), st.integers(1, 4))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 99), min_size=1, max_size=9),
+    st.integers(1, 4),
+)
 def test_no_other_buckets_pad_less(histogram, buckets):
     *others, longest = sorted(histogram)
     choices = ((*ends, longest) for n in range(buckets) for ends in combinations(others, n))
@@ -54,7 +57,9 @@ def test_odd_rows_lose_no_word_and_pack_alike_in_any_order(spark, without_broadc
     assert all(row.n_tokens == len(words(row.content)) for row in sequences)
     split = [(doc_id, words(text)) for doc_id, text, _ in odd_rows()]
     assert bag((row.doc_id, row.part, words(row.content)) for row in sequences) == bag(
-        (doc_id, n // 50, each[n : n + 50]) for doc_id, each in split for n in range(0, len(each), 50)
+        (doc_id, n // 50, each[n : n + 50])
+        for doc_id, each in split
+        for n in range(0, len(each), 50)
     )
     assert bag(pack(odd_rows()[::-1])) == bag(sequences)
 
@@ -62,7 +67,8 @@ def test_odd_rows_lose_no_word_and_pack_alike_in_any_order(spark, without_broadc
 def test_subword_ids_decode_to_the_texts(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [(n, prose(n, 9 * n) + " <|endoftext|> 😀", None) for n in range(12)]
-    packed = pack_batches(corpus(spark, [*rows, (12, None, None)]), 64, 4, 256, subword_sequences(file))
+    documents = corpus(spark, [*rows, (12, None, None)])
+    packed = pack_batches(documents, 64, 4, 256, subword_sequences(file))
     sequences, ids = packed.collect(), defaultdict(list)
     assert_full_batches(sequences, 256)
     for row in sorted(sequences, key=lambda row: row.part):

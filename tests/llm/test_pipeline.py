@@ -3,7 +3,8 @@ from collections import Counter, defaultdict
 import pytest
 
 import corpus_pipeline
-from tests.llm.building import bag, corpus, odd_rows, prose, words
+from tests.building import frame
+from tests.llm.building import bag, corpus, odd_rows, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -12,13 +13,13 @@ STAGES = dict(corpus_pipeline.STAGES)
 def planted(spark, tmp_path_factory):
     """120 clean documents under a shared footer, then made-up junk, then copies of clean ones."""
     folder = tmp_path_factory.mktemp("planted")
-    clean = [(n, f"Title {n} {prose(n, 80).replace(chr(10), ' ')}", f"s{n % 12}") for n in range(120)]
+    clean = [(n, prose(n, 80).replace("\n", " "), f"s{n % 12}") for n in range(120)]
     rows = [(n, f"{text}\nAll rights reserved.", source) for n, text, source in clean]
     rows += [(200 + n, prose(n + 500, 80).replace(" ", "$$$ "), "s0") for n in range(30)]
     rows += [(300 + n, text.replace(" ", "  "), source) for n, text, source in clean[:20]]
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _, _ in rows[:150:2]]
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder), clean
 
 

@@ -24,7 +24,8 @@ def base_figures(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(tokens[n : n + 8]) for n in range(len(tokens) - 7)]
     counts = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(8)})
+    starts = (n for n, window in enumerate(windows) if counts[window] > 1)
+    repeated = len({start + step for start in starts for step in range(8)})
     symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     figures = len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), repeated
     return doc_id, *figures, len(tokens) < 20 or 100 * repeated > 30 * len(tokens)
@@ -70,7 +71,8 @@ def test_held_out_labels_change_no_score(spark, small_tables, tmp_path):
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = tables.labels(spark, small_tables).withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    tables.documents(spark, small_tables).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = tables.documents(spark, small_tables).repartition(3)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     scores = [queries.quality_classifier(spark, folder) for folder in (small_tables, str(tmp_path))]
     assert bag(scores[0]) == bag(scores[1])
 

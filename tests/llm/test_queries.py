@@ -23,8 +23,9 @@ def odd_tables(spark, tmp_path_factory):
 )
 def test_the_query_matches_its_sql(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
+    documents = spark.read.parquet(f"{folder}/documents.parquet").toArrow()
     with duckdb.connect() as connection:
-        connection.register("documents", spark.read.parquet(f"{folder}/documents.parquet").toArrow())
+        connection.register("documents", documents)
         assert bag(query(spark, folder)) == bag(connection.sql(sql).fetchall())
 
 

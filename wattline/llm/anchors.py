@@ -1,9 +1,9 @@
 """Sampling a text so that equal windows of bytes always hold the same sample.
 
-Each window picks one shorter stretch of itself as its anchor, by its content alone, and neighbouring
-windows mostly pick the same one. The rule is the mod-minimizer of Groot Koerkamp and Pibiri (2024):
-find the window's short word with the least hash, and take its offset modulo the number of places
-where an anchor fits. Windows of 50 bytes share one anchor of 32 bytes in every 13.
+Each window picks one shorter stretch of itself as its anchor, by its content alone, and neighbours
+mostly pick the same one. The rule is the mod-minimizer of Groot Koerkamp and Pibiri (2024): find
+the window's short word with the least hash, and take its offset modulo the number of places where
+an anchor fits. About 13 windows of 50 bytes share one anchor of 32.
 """
 
 from typing import NamedTuple

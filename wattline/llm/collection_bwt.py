@@ -172,8 +172,8 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     for row in range(1, len(table)):
         half = 1 << row - 1
         np.minimum(table[row - 1, :-half], table[row - 1, half:], out=table[row, :-half])
-    row_starts = level * len(values)
-    return np.minimum(table.take(row_starts + first), table.take(row_starts + last + 1 - (1 << level)))
+    row_starts, second = level * len(values), last + 1 - (1 << level)
+    return np.minimum(table.take(row_starts + first), table.take(row_starts + second))
 
 
 def _walk_strings(

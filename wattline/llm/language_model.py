@@ -82,7 +82,9 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         texts.select("text"), training.own_symbols, training.spelling_groups, training.common_tokens
     )
     symbols = vocabulary.symbols
-    network = Network.from_frequencies(symbols.mass, training.classes, training.units, training.seed)
+    network = Network.from_frequencies(
+        symbols.mass, training.classes, training.units, training.seed
+    )
     adders = math.isqrt(documents.sparkSession.sparkContext.defaultParallelism)
     for start, end in pairwise((0, *training.stage_percents)):
         sums = (
@@ -107,9 +109,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     vocabulary = model.vocabulary
     texts = documents.select(document_key().alias("key"), document_text().alias("text"))
-    scorer = partial(
-        _score_batches, model.network, vocabulary.symbols, vocabulary.common, vocabulary.common_counts
-    )
+    common = vocabulary.common, vocabulary.common_counts
+    scorer = partial(_score_batches, model.network, vocabulary.symbols, *common)
     schema = StructType([texts.schema["key"], *StructType.fromDDL(_SCORE_SCHEMA)])
     scored = checkpoint(texts.mapInArrow(scorer, schema))
 

@@ -59,8 +59,8 @@ def hashed_lines(documents: DataFrame, site: Column | str) -> DataFrame:
     texts = documents.select(
         document_key().alias("key"), F.xxhash64(site).alias("site"), document_text().alias("text")
     )
-    lines = texts.select("key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = F.btrim("line", F.lit(_PADDING))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines, trimmed = texts.select("key", "site", numbered), F.btrim("line", F.lit(_PADDING))
     return lines.where(trimmed != "").withColumn("line", F.xxhash64(trimmed))
 
 

@@ -77,7 +77,7 @@ def mix_sources(
     on the rows and ``seed`` alone, not on how they are partitioned.
     """
     if budget_ratio < 0 or max_epochs < 1 or block_words < 1:
-        raise ValueError("A mix needs a budget of 0 or more, and at least one epoch and block word.")
+        raise ValueError("The budget cannot be negative, nor epochs and block words below 1.")
     sizes = documents.select(
         document_key("source").alias("key"), "source", word_count(document_text()).alias("size")
     )
@@ -96,8 +96,9 @@ def mix_sources(
     place = ["position", "offset", "size"]
     taken = runs.groupBy(*place).agg(F.sum("n_words").alias("taken"))
     usage = placed.join(taken, place, "left").fillna({"taken": 0})
+    run = ("key.doc_id", "epoch", "first_word", "n_words")
     return Mix(
-        runs.select("slot", "slot_offset", "source", "key.doc_id", "epoch", "first_word", "n_words"),
+        runs.select("slot", "slot_offset", "source", *run),
         usage.select("key.doc_id", "size", "source_size", "target", "taken", "source", "key"),
     )
 
@@ -118,7 +119,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
         .groupBy("key")
         .agg(F.round(F.sum("taken") / F.sum("size")).alias("times"))
     )
-    return repeat_rows(keyed(documents, "source").join(repeats, "key"), "times").select("document.*")
+    chosen = keyed(documents, "source").join(repeats, "key")
+    return repeat_rows(chosen, "times").select("document.*")
 
 
 def golden_step(slots: int) -> int:
@@ -201,5 +203,6 @@ def _slots(sources: DataFrame) -> DataFrame:
         .where(F.col("point").between(start, start + blocks - 1))
         .select("slot", position)
     )
-    ranked = with_offset(assigned, position, quotient(F.col("slot"), cell_width), ["slot"], F.lit(1))
+    piece = quotient(F.col("slot"), cell_width)
+    ranked = with_offset(assigned, position, piece, ["slot"], F.lit(1))
     return ranked.withColumnRenamed("offset", "block")

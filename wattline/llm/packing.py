@@ -83,9 +83,9 @@ def pack_batches(
     if buckets < 1 or not 1 <= max_length <= batch_tokens:
         raise ValueError("Packing needs a bucket, and a batch with room for the longest sequence.")
     texts = documents.select(document_key().alias("key"), document_text().alias("text"))
-    sequences = texts.select(
-        "key", F.posexplode(cut(F.col("text"), max_length)).alias("part", "sequence")
-    ).select("key.doc_id", "part", "sequence.*", F.xxhash64("key", "part", F.lit(seed)).alias("draw"))
+    parts = F.posexplode(cut(F.col("text"), max_length)).alias("part", "sequence")
+    draw = F.xxhash64("key", "part", F.lit(seed)).alias("draw")
+    sequences = texts.select("key", parts).select("key.doc_id", "part", "sequence.*", draw)
     outline = checkpoint(sequences.select("n_tokens", "draw"))
 
     histogram = dict(outline.groupBy("n_tokens").count().collect())

@@ -234,7 +234,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def in_blocks(whole: Column) -> Column:
         side = F.sqrt(F.size(whole)).cast("int") + 1
-        return F.transform(F.sequence(F.lit(0), side - 1), lambda n: F.slice(whole, n * side + 1, side))
+        firsts = F.sequence(F.lit(1), side * side, side)
+        return F.transform(firsts, lambda first: F.slice(whole, first, side))
 
     def stitched(blocks: Column) -> Column:
         def total(block: Column) -> Column:

@@ -38,12 +38,13 @@ lines AS (
                  unnest(coalesce(lines, [NULL])) AS line,
                  generate_subscripts(coalesce(lines, [NULL]), 1) AS line_no FROM split)),
 judged AS (
-    SELECT *, coalesce(bare <> '' AND count(DISTINCT [source]) OVER (PARTITION BY bare) >= 10, false)
-              AS goes
+    SELECT *, coalesce(bare, '') <> ''
+              AND count(DISTINCT [source]) OVER (PARTITION BY bare) >= 10 AS goes
     FROM lines)
 SELECT doc_id,
        CASE WHEN count(line) > 0
-            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') END AS text,
+            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '')
+       END AS text,
        (count(*) FILTER (NOT is_empty))::INT AS n_lines,
        (count(*) FILTER (goes))::INT AS n_removed_lines
 FROM judged GROUP BY row, doc_id

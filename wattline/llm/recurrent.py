@@ -214,7 +214,8 @@ class Network:
         scores = scores[unsort].reshape(targets.shape)
         if not slopes:
             return scores, None
-        return scores, row_slopes.take(unsort, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1)
+        by_step = row_slopes.take(unsort, axis=0).reshape(*targets.shape, -1)
+        return scores, by_step.transpose(0, 2, 1)
 
 
 class Adam:

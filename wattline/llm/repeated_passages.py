@@ -72,8 +72,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each byte inside ``min_bytes`` consecutive ones that a smaller ``doc_id`` has too.
 
-    Returns ``doc_id``, ``n_bytes`` of the text in UTF-8, the maximal ``removed`` runs (``start`` and
-    exclusive ``end``) and the ``kept_bytes``, in which a cut may have split a character.
+    Returns ``doc_id``, ``n_bytes`` of the text in UTF-8, the maximal ``removed`` runs (``start``
+    and exclusive ``end``) and the ``kept_bytes``, in which a cut may have split a character.
 
     Matches are judged on the input and never cross the end of a text. Repeats within a text, or
     between rows with the same id, remove nothing. A null id counts as the largest bigint, and a
@@ -192,7 +192,8 @@ def _cut_fragments(search: _Search, documents: pa.Table, answers: pa.Table) -> p
         content = Strings(bundle.texts.data[ranges(start, lengths)], offsets_of(lengths))
         same = dense_ids(content.to_arrow())
         is_copy = doc_ids > _least_per_group(doc_ids, same)[same]
-        columns = [np.full(len(start), bundle.number), start, end, route, doc_ids, content.to_arrow()]
+        number = np.full(len(start), bundle.number)
+        columns = [number, start, end, route, doc_ids, content.to_arrow()]
         tables.append(pa.table(columns, schema=_FRAGMENTS).filter(~is_copy))
 
         start, end = _union(start[is_copy], end[is_copy])

@@ -143,7 +143,8 @@ def _fingerprint_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Itera
         for done in range(0, len(text_of), _SHINGLES_AT_ONCE):
             part = slice(done, done + _SHINGLES_AT_ONCE)
             owner, first = text_of[part], first_words[part]
-            bits = _hash_bits(joined, words.offsets[first], words.offsets[first + widths[owner]] - 1)
+            ends = words.offsets[first + widths[owner]] - 1
+            bits = _hash_bits(joined, words.offsets[first], ends)
             runs = run_starts(owner)
             votes[owner[runs]] += np.add.reduceat(bits, runs, dtype=np.uint16)
         majority = np.packbits(2 * votes > shingles[:, None], axis=1)

@@ -57,12 +57,13 @@ class Vocabulary(NamedTuple):
 
 
 def count_vocabulary(texts: DataFrame, own: int, groups: int, common: int) -> Vocabulary:
-    """Count all tokens of ``texts``. At most ``common`` tokens and ``groups`` sums are collected."""
+    """Count all tokens of ``texts``. Only ``common`` tokens and ``groups`` sums are collected."""
     partial_counts = texts.mapInArrow(
         partial(_count_batches, groups), "token binary, spelling int, count bigint"
     )
     count = F.col("count")
-    counts = checkpoint(partial_counts.groupBy("token", "spelling").agg(F.sum(count).alias("count")))
+    per_token = partial_counts.groupBy("token", "spelling")
+    counts = checkpoint(per_token.agg(F.sum(count).alias("count")))
     sums = np.zeros((groups, 2), np.int64)
     for group, *figures in counts.groupBy("spelling").agg(F.sum(count), F.count("*")).collect():
         sums[group] = figures
