@@ -23,7 +23,7 @@ from wattline.session import build_session, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows fare alike."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     return accepted_documents(docs, apply_quality_rules(docs, tables.labels(spark, sf_dir)))
 
 
