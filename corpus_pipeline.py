@@ -17,14 +17,15 @@ from wattline.llm.columns import has_word
 from wattline.llm.line_dedup import remove_boilerplate
 from wattline.llm.mixing import mixed_documents, standard_mix
 from wattline.llm.packing import pack_batches
-from wattline.llm.quality_rules import accepted_documents, apply_quality_rules
+from wattline.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from wattline.llm.simhash import near_duplicates, representative_documents
 from wattline.session import build_session, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
-    return accepted_documents(docs, apply_quality_rules(docs, tables.labels(spark, sf_dir)))
+    model = learn_quality_rules(docs, tables.labels(spark, sf_dir))
+    return apply_quality_rules(docs, model).where("kept").select("document.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

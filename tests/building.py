@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -80,3 +81,15 @@ def crash_after_second_call(target: object, method: str):
 
     setattr(target, method, crashing)
     return pytest.raises(StreamingQueryException, match="made-up crash")
+
+
+def flaky(rows):
+    """The same rows, but the first attempt of every task dies after passing some of them on."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+    return rows.repartition(3).mapInArrow(pass_on, rows.schema)

@@ -84,3 +84,9 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
         return tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
 
     return Counter(map(frozen, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it ran."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -38,5 +38,11 @@ def test_chunks_rebuild_the_text_and_survive_an_insertion(spark):
     assert len(chunks[0]) > 10 and len(set(chunks[0]) - set(chunks[1])) <= 1
 
 
+def test_a_row_that_is_repeated_very_often_comes_back_as_often(spark):
+    copies = spark.range(250_001).select(F.lit(7).alias("doc_id"), F.lit("Same.").alias("text"))
+    found = exact_duplicates(copies).groupBy("doc_id", "group_size").count()
+    assert found.collect() == [(7, 250_001, 250_001)]
+
+
 def test_no_rows(spark):
     assert exact_duplicates(corpus(spark, [])).collect() == []

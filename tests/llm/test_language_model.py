@@ -22,8 +22,8 @@ def random_network():
 def step_by_step(network, text):
     """The log probability of one text, straight from the equations of the cell."""
 
-    def softmax(matrix, bias):
-        odds = np.exp(matrix @ state + bias[:, 0])
+    def softmax(matrix):
+        odds = np.exp(matrix @ [*state, 1])
         return odds / odds.sum()
 
     weights, state, total = network.views(network.vector), np.zeros(network.units), 0
@@ -34,8 +34,8 @@ def step_by_step(network, text):
         state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
         chosen = np.searchsorted(network.class_starts, wanted, "right") - 1
         first, last = network.class_starts[chosen : chosen + 2]
-        within = softmax(weights.symbol_output[first:last], weights.symbol_bias[first:last])
-        total += math.log(softmax(weights.class_output, weights.class_bias)[chosen])
+        within = softmax(weights.symbol_output[first:last])
+        total += math.log(softmax(weights.class_output)[chosen])
         total += math.log(within[wanted - first])
     return total
 
@@ -62,6 +62,14 @@ def test_the_state_is_carried_through_a_text_and_cleared_between_texts():
     assert found == pytest.approx([step_by_step(network, text) for text in texts])
 
 
+def test_huge_weights_do_not_overflow():
+    network, text = random_network(), [3, 8, 2, END]
+    network.views(network.vector).class_output[:] *= 150
+    narrow = network.with_vector(network.vector.astype(np.float32))
+    (found,) = narrow.log_likelihoods(np.array(text), offsets_of([len(text)]))
+    assert found == pytest.approx(step_by_step(network, text), rel=1e-4)
+
+
 def test_gradients_match_finite_differences():
     network, lanes = random_network(), np.array([[END, 3, 8, 2, 5, END], [END, 1, END, 7, 7, END]])
 

@@ -4,7 +4,8 @@ import pytest
 
 import corpus_pipeline
 from tests.building import frame
-from tests.llm.building import bag, corpus, odd_rows, prose
+from tests.llm.building import bag, corpus, final_plan, odd_rows, prose
+from wattline.llm import tables
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -54,3 +55,9 @@ def test_documents_of_nothing_but_boilerplate_go(spark):
     rows += [(10, "Menu\n ", "s0"), (11, None, None), (11, None, None)]
     kept = STAGES["line_dedup"](spark, corpus(spark, rows), "").select("doc_id", "text", "n_chars")
     assert bag(kept) == bag([*((n, f"story {n}", 7) for n in range(10)), *rows[-2:]])
+
+
+@pytest.mark.parametrize("name", ["quality_rules", "source_mixing"])
+def test_a_stage_that_judges_rows_alone_shuffles_no_text(spark, small_tables, name):
+    plan = final_plan(STAGES[name](spark, tables.documents(spark, small_tables), small_tables))
+    assert "ShuffleQueryStage" not in plan and plan.count("assessment(") <= 1

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from collections import Counter
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.llm.building import bag, corpus, odd_rows, prose, words
 from wattline.llm import queries, tables
 from wattline.llm.boosting import Boosting, fit_forest
-from wattline.llm.quality_classifier import classify_quality
-from wattline.llm.quality_rules import accepted_documents, apply_quality_rules
+from wattline.llm.quality_classifier import classify_quality, train_classifier
+from wattline.llm.quality_rules import apply_quality_rules, learn_quality_rules
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 ODD_LABELS = [(1, 1), (1, 0), (1, 1), (2, None), (None, 0), (3, 0), (7, 1), (8, 5), (99, 1)]
@@ -91,24 +92,27 @@ def test_a_bounded_sample_teaches_the_rules_to_judge_unlabelled_documents(spark)
     # Every third text is made into junk.
     rows = [(n, prose(n, 60).replace(" ", " " if n % 3 else "### "), None) for n in range(400)]
     labels = label_table(spark, [(n, int(n % 3 > 0)) for n in range(300)])
-    verdicts = apply_quality_rules(corpus(spark, rows), labels, max_training_rows=60)
+    model = learn_quality_rules(corpus(spark, rows), labels, max_training_rows=60)
+    verdicts = apply_quality_rules(corpus(spark, rows), pickle.loads(pickle.dumps(model)))
     assert bag(verdicts.select("doc_id", "kept")) == bag((n, n % 3 > 0) for n in range(400))
 
 
 def test_without_labels_the_base_rules_decide_on_odd_rows(spark, without_broadcasts):
     rows = [*odd_rows(), (20, "x " * 9, None), (21, "x " * 8, None), (22, "a\n \na\n \na\r", None)]
     documents = corpus(spark, rows, clashing=True)
-    verdicts = apply_quality_rules(documents, label_table(spark, []))
+    model = learn_quality_rules(documents, label_table(spark, []))
+    verdicts = apply_quality_rules(documents, model)
     expected = [base_figures(doc_id, text) for doc_id, text, _ in rows]
     assert bag(verdicts.select(*BASE, ~F.col("kept"))) == bag(expected)
     passing = (row for row in documents.collect() if not base_figures(0, row.text)[-1])
-    assert bag(accepted_documents(documents, verdicts)) == bag(passing)
+    assert bag(verdicts.where("kept").select("document.*")) == bag(passing)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None, None)], []])
 def test_every_row_is_scored_whatever_the_labels(spark, rows):
     documents, labels = corpus(spark, rows, clashing=True), label_table(spark, ODD_LABELS)
-    for operator in (classify_quality, apply_quality_rules):
-        scored = operator(documents, labels).collect()
+    operators = {train_classifier: classify_quality, learn_quality_rules: apply_quality_rules}
+    for learn, apply in operators.items():
+        scored = apply(documents, learn(documents, labels)).collect()
         assert bag(row[:1] for row in scored) == bag(row[:1] for row in rows)
         assert all(0 <= row.score <= 1 for row in scored)

@@ -3,7 +3,7 @@ import re
 import duckdb
 import pytest
 
-from tests.llm.building import bag, corpus, odd_rows
+from tests.llm.building import bag, corpus, final_plan, odd_rows
 from wattline.llm import queries
 
 
@@ -29,11 +29,6 @@ def test_the_query_matches_its_sql(spark, request, tables, query, sql):
         assert bag(query(spark, folder)) == bag(connection.sql(sql).fetchall())
 
 
-def final_plan(frame):
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_personal_data_is_found_without_python_or_a_shuffle(spark, small_tables):
     plan = final_plan(queries.personal_data(spark, small_tables))
     assert not re.search("Exchange|Python|Arrow", plan)

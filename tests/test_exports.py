@@ -98,6 +98,12 @@ def test_paced_publishing_sends_the_same_messages_in_batches_with_pauses(spark,
     assert all((later - sooner).total_seconds() >= 1 for sooner, later in pairwise(times[::5]))
 
 
+def test_nothing_to_publish(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    for exports, pace in (({}, None), ({"a.csv": [HEADER]}, Pace(f"{tmp_path}/progress", 5))):
+        assert publish_exports(lines(spark, exports), topic, f"{tmp_path}/bad", pace) == 0
+
+
 def test_an_interrupted_load_is_finished_and_a_repeated_one_adds_nothing(spark, tmp_path):
     store, exports = ShardStore(spark, f"{tmp_path}/store"), lines(spark, EXPORTS)
     with crash_after_second_call(store, "insert"):

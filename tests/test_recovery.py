@@ -3,9 +3,8 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 
-from tests.building import load, messages, payload, rows_of, stored
+from tests.building import flaky, load, messages, payload, rows_of, stored
 from tests.comparing import assert_matches_sql
 from wattline.jobs.derived_tables import export_sorted_series
 from wattline.jobs.exports import load_exports
@@ -17,18 +16,6 @@ from wattline.sources.store import ShardStore
 from wattline.sources.tables import export_lines, stored_readings
 
 
-def flaky(rows):
-    """The same rows, but the first attempt of every task dies after passing some of them on."""
-
-    def pass_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("made-up loss of an executor")
-
-    return rows.repartition(3).mapInArrow(pass_on, rows.schema)
-
-
 def test_a_load_survives_lost_tasks(spark, small_tables, tmp_path):
     target = ShardStore(spark, f"{tmp_path}/store")
     load_exports(flaky(export_lines(spark, small_tables)), target, str(tmp_path))

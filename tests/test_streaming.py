@@ -238,11 +238,11 @@ def test_replay_keeps_its_pace_and_delivers_every_row(spark, request, tables):
     assert max(Counter(row[-1] for row in delivered).values()) <= math.ceil(len(original) / 4)
 
 
-def test_replay_resumes_after_a_crash_at_another_pace(spark, tmp_path):
+def test_replay_resumes_at_another_pace_and_with_more_readings(spark, tmp_path):
     readings = stored(spark, [load(MONDAY, 1.0)] * 6)
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     with crash_after_second_call(topic, "publish"):
-        replay.paced_replay(readings, topic, replay.Pace(str(tmp_path), 2, 0))
+        replay.paced_replay(readings.where("id < 5"), topic, replay.Pace(str(tmp_path), 2, 0))
     assert replay.paced_replay(readings, topic, replay.Pace(str(tmp_path), 1, 0)) == 6
     sent = rows_of(topic.read(), "message_offset", "segment_no", "payload")
     assert [segment for _, segment, _ in sent] == [0, 0, 1, 1, 2, 3]

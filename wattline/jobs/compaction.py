@@ -35,8 +35,11 @@ def compact_store(store: ShardStore, file_rows: int = DEFAULT_FILE_ROWS) -> None
         if (store.location / shard).exists():
             (store.location / shard).move_to(swap / "old" / shard)
         (swap / "new" / shard).move_to(store.location / shard)
-    (store.location / "_replaced").make_folder()
-    swap.move_to((store.location / "_replaced").new_child("compaction-"))
+    replaced = store.location / "_replaced"
+    replaced.make_folder()
+    finished = replaced.new_child("compaction-")
+    store.edition.write_text(finished.name)
+    swap.move_to(finished)
 
 
 def with_file_numbers(store: ShardStore) -> DataFrame:

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -195,7 +196,7 @@ def _walk_strings(
 
 @contextmanager
 def _work_files(folder: str) -> Iterator[FileSystem]:
-    system, parent = FileSystem.from_uri(folder)
+    system, parent = FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://"))
     own = f"{parent}/{uuid.uuid4().hex}"
     system.create_dir(own)
     try:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
+_COPIES_AT_ONCE = 100_000
 
 
 def document_id() -> Column:
@@ -49,12 +50,11 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Whole-number division, exact over the range of bigint."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column."""
-    copies = F.explode(F.array_repeat(F.lit(True), F.col(times).cast("int")))
-    return rows.withColumn(times, copies).drop(times)
+    left, step = F.col(times).cast("bigint"), F.lit(_COPIES_AT_ONCE).cast("bigint")
+    countdown = F.when(left > 0, F.sequence(left, F.lit(1).cast("bigint"), -step))
+    copies = F.array_repeat(F.lit(True), F.least(left, step).cast("int"))
+    for each in (countdown, copies):
+        rows = rows.withColumn(times, F.explode(each))
+    return rows.drop(times)

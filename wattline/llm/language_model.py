@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.llm.arrays import offsets_of, slices_of
-from wattline.llm.columns import document_key, document_text, quotient
+from wattline.llm.columns import document_key, document_text
 from wattline.llm.recurrent import END, Adam, Network
 from wattline.llm.vocabulary import (
     SLICE_BYTES,
@@ -115,22 +115,21 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     scored = checkpoint(texts.mapInArrow(scorer, schema))
 
     # Frequent tokens never reach this join. Should an unseen one be hot, Spark splits its rows.
-    rare_sums = (
+    rare_means = (
         scored.select("key", F.explode("rare").alias("token"))
         .join(vocabulary.counts, "token", "left")
         .groupBy("key")
         .agg(
-            F.count("*").alias("joined"),
-            F.count("count").alias("found"),
+            (F.count("count") / F.count("*")).alias("known_share"),
             F.avg(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("mean_log_count"),
         )
     )
-    # Repeated rows share a key, so its sums are scaled back to the tokens of a single row.
+    # Repeated rows share a key, so means are taken and multiplied by the tokens of a single row.
     rare = F.size("rare")
-    rare_known = F.coalesce(quotient(F.col("found") * rare, F.col("joined")), F.lit(0))
-    log_counts = F.col("log_counts") + F.coalesce(F.col("mean_log_count") * rare, F.lit(0.0))
+    rare_known = F.zeroifnull(F.round(F.col("known_share") * rare)).cast("bigint")
+    log_counts = F.col("log_counts") + F.zeroifnull(F.col("mean_log_count") * rare)
     log_total = math.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
-    return scored.join(rare_sums, "key", "left").select(
+    return scored.join(rare_means, "key", "left").select(
         "key.doc_id",
         "n_tokens",
         (F.col("n_known") + rare_known).alias("n_known"),

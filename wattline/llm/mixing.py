@@ -14,11 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.numbers import quotient
 from wattline.llm.columns import (
+    document_id,
     document_key,
     document_text,
-    keyed,
-    quotient,
+    has_word,
     repeat_rows,
     word_count,
 )
@@ -39,11 +40,14 @@ class Mix(NamedTuple):
     ``source``, ``doc_id``, ``epoch``, ``first_word`` and ``n_words``, all counted from 0.
 
     ``usage`` has one row per input row: ``doc_id``, ``size`` in words, ``source_size``, the
-    source's ``target``, the words ``taken`` with repeats counted, ``source`` and the row's ``key``.
+    source's ``target``, the words ``taken`` with repeats counted, ``source`` and ``draw``.
+
+    ``draw`` is the expression over a document by which each source is shuffled.
     """
 
     schedule: DataFrame
     usage: DataFrame
+    draw: Column
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0) -> Column:
@@ -78,17 +82,16 @@ def mix_sources(
     """
     if budget_ratio < 0 or max_epochs < 1 or block_words < 1:
         raise ValueError("The budget cannot be negative, nor epochs and block words below 1.")
-    sizes = documents.select(
-        document_key("source").alias("key"), "source", word_count(document_text()).alias("size")
-    )
-    sizes = checkpoint(sizes.withColumn("draw", F.xxhash64("key", F.lit(seed))))
+    draw = F.xxhash64(document_key(), F.lit(seed)).alias("draw")
+    size = word_count(document_text()).alias("size")
+    sizes = checkpoint(documents.select(document_id(), "source", size, draw))
     targets = _targets(sizes, weight, budget_ratio, max_epochs)
     blocks = quotient(F.col("quota") + (block_words - 1), block_words)
     sources = Lookup(targets.withColumn("blocks", blocks), ["source"])
 
     piece = hash_piece(documents.sparkSession, F.col("draw"))
-    shuffled = with_offset(sizes, F.col("source"), piece, ["draw", "key"], F.col("size"))
-    placed = checkpoint(sources.attach(shuffled, salt("key")))
+    shuffled = with_offset(sizes, F.col("source"), piece, ["draw", "doc_id"], F.col("size"))
+    placed = checkpoint(sources.attach(shuffled, salt("draw")))
     runs = _block_runs(placed, max_epochs, block_words)
     runs = runs.join(_slots(sources.table), ["position", "block"])
 
@@ -96,10 +99,11 @@ def mix_sources(
     place = ["position", "offset", "size"]
     taken = runs.groupBy(*place).agg(F.sum("n_words").alias("taken"))
     usage = placed.join(taken, place, "left").fillna({"taken": 0})
-    run = ("key.doc_id", "epoch", "first_word", "n_words")
+    run = ("doc_id", "epoch", "first_word", "n_words")
     return Mix(
         runs.select("slot", "slot_offset", "source", *run),
-        usage.select("key.doc_id", "size", "source_size", "target", "taken", "source", "key"),
+        usage.select("doc_id", "size", "source_size", "target", "taken", "source", "draw"),
+        draw,
     )
 
 
@@ -113,13 +117,22 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     Documents stay whole: the one in which a source's last block ends counts if at least half of it
     is taken. Repeats keep their ``doc_id``, and equal input rows come equally often.
+
+    Within a source, all documents up to some draw come once more than the rest. That cutoff is all
+    that has to reach the texts, so they are not shuffled.
     """
-    repeats = (
+    last = F.max(F.struct("times", "draw"))
+    cutoffs = (
         mix.usage.where(F.col("size") > 0)
-        .groupBy("key")
-        .agg(F.round(F.sum("taken") / F.sum("size")).alias("times"))
+        .groupBy("source", "draw")
+        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+        .groupBy("source")
+        .agg(F.max("times").alias("times"), last["draw"].alias("cutoff"))
     )
-    chosen = keyed(documents, "source").join(repeats, "key")
+    rows = documents.where(has_word(document_text()))
+    rows = rows.select("source", mix.draw, F.struct("*").alias("document"))
+    times = F.col("times") - (F.col("draw") > F.col("cutoff")).cast("int")
+    chosen = Lookup(cutoffs, ["source"]).attach(rows, salt("draw")).withColumn("times", times)
     return repeat_rows(chosen, "times").select("document.*")
 
 

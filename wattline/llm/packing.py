@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattline.functions.binding import array_literal
-from wattline.llm.columns import NON_SPACE, SPACE, document_key, document_text, quotient, word_count
+from wattline.llm.columns import NON_SPACE, SPACE, document_key, document_text, word_count
 from wattline.llm.offsets import hash_piece, with_offset
 from wattline.session import checkpoint
 
@@ -94,16 +94,17 @@ def pack_batches(
     sizes = [0] * len(ends)
     for length, count in histogram.items():
         sizes[bucket_of[length]] += count
-    batch_counts = (-(-size // (batch_tokens // end)) for size, end in zip(sizes, ends))
+    capacities = [batch_tokens // end for end in ends]
+    batch_counts = (-(-size // capacity) for size, capacity in zip(sizes, capacities))
 
     bucket = array_literal(bucket_of, "int")[F.col("n_tokens")]
     padded_length = array_literal(ends, "int")[bucket]
     first_batch = array_literal(list(accumulate(batch_counts, initial=0)), "bigint")[bucket]
-    capacity = quotient(F.lit(batch_tokens), padded_length)
+    capacity = array_literal(capacities, "int")[bucket]
     piece = hash_piece(documents.sparkSession, F.col("draw"))
     order = ["draw", "doc_id", "part"]
     return with_offset(sequences, bucket, piece, order, F.lit(1), outline).select(
-        (first_batch + quotient(F.col("offset"), capacity)).alias("batch_id"),
+        (first_batch + F.call_function("div", F.col("offset"), capacity)).alias("batch_id"),
         (F.col("offset") % capacity).cast("int").alias("batch_row"),
         padded_length.alias("padded_length"),
         "doc_id",

@@ -4,29 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.boosting import Boosting
-from wattline.llm.quality_model import MAX_TRAINING_ROWS, fit_quality_model
-from wattline.llm.statistics import FEATURES, document_statistics
-from wattline.session import checkpoint
+from wattline.llm.columns import document_id, document_text
+from wattline.llm.quality_model import MAX_TRAINING_ROWS, QualityModel, fit_quality_model
+from wattline.llm.statistics import FEATURES
 
 
-def classify_quality(
+def train_classifier(
     documents: DataFrame,
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
     boosting: Boosting = Boosting(),
-) -> DataFrame:
-    """Learn from ``labels`` (``doc_id``, ``quality``) and score every document.
+) -> QualityModel:
+    """Learn ``labels`` (``doc_id``, ``quality``) from at most ``max_training_rows`` documents.
 
-    Returns ``doc_id``, ``score`` (0 to 1, higher for better) and ``predicted`` (1 from 0.5 on).
-    The score depends on statistics of the text alone, so equal texts score alike. Texts are read
-    once and never shuffled, and the trees are fitted on at most ``max_training_rows`` documents.
-
-    Null and empty texts are scored as having no words. Rows with a null id are scored but not
-    learnt from. Null labels are ignored and conflicting ones averaged; without any usable label
-    every score is 0.5.
+    Rows with a null id are not learnt from. Null labels are ignored and conflicting ones averaged;
+    without any usable label every score is 0.5.
     """
-    statistics = checkpoint(document_statistics(documents))
     unconstrained = dict.fromkeys(FEATURES, 0)
-    model = fit_quality_model(statistics, labels, unconstrained, max_training_rows, boosting)
-    scored = statistics.select("key.doc_id", model.score().alias("score"))
+    return fit_quality_model(documents, labels, unconstrained, max_training_rows, boosting)
+
+
+def classify_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """Each ``doc_id`` with its ``score`` (0 to 1) and ``predicted`` label (1 from 0.5 on).
+
+    The score depends on statistics of the text alone, so equal texts score alike and ids may be
+    null or repeated. Null and empty texts are scored as having no words. Nothing is shuffled.
+    """
+    scored = documents.select(document_id(), model.assess(document_text())["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -1,4 +1,4 @@
-"""Boosted trees over document statistics: fitted on a bounded sample, applied to every row."""
+"""Boosted trees over document statistics: fitted on a bounded sample, applied as a projection."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.lots import draw_lot, is_shortlisted
 from wattline.llm.boosting import Boosting, Forest, fit_forest
-from wattline.llm.columns import document_id
-from wattline.llm.statistics import feature_vector
-from wattline.session import checkpoint
+from wattline.llm.columns import document_id, document_text
+from wattline.llm.statistics import COUNTS, feature_matrix, text_counts
 
 MAX_TRAINING_ROWS = 50_000
-_DRAW_BITS = 53
+
+_ASSESSMENT = ", ".join(["score double", *(f"{name} bigint" for name in COUNTS)])
 
 
 class QualityModel(NamedTuple):
@@ -22,47 +23,54 @@ class QualityModel(NamedTuple):
     features: tuple[str, ...]
     forest: Forest
 
-    def score(self) -> Column:
-        """Over a row of document statistics: how likely the document is good, from 0 to 1."""
-        forest, width = self.forest, len(self.features)
+    def assess(self, text: Column) -> Column:
+        """A struct of the text's statistics and its ``score``: how likely it is good, 0 to 1."""
+        features, forest = self
 
-        @F.arrow_udf("double")
-        def probability(vectors: pa.Array) -> pa.Array:
-            return pa.array(forest.probability(vectors.flatten().to_numpy().reshape(-1, width)))
+        @F.arrow_udf(_ASSESSMENT)
+        def assessment(texts: pa.Array) -> pa.Array:
+            counts = text_counts(texts)
+            scores = forest.probability(feature_matrix(counts, features))
+            return pa.StructArray.from_arrays([scores, *counts.values()], ["score", *counts])
 
-        return probability(feature_vector(self.features))
+        return assessment(text)
 
 
 def fit_quality_model(
-    statistics: DataFrame,
+    documents: DataFrame,
     labels: DataFrame,
     directions: Mapping[str, int],
-    max_rows: int = MAX_TRAINING_ROWS,
-    boosting: Boosting = Boosting(),
+    max_rows: int,
+    boosting: Boosting,
 ) -> QualityModel:
     """Learn ``labels.quality`` (1 for good, 0 for bad) from the features named in ``directions``.
 
-    The model is fitted on an even, repeatable sample of at most ``max_rows`` labelled documents;
-    nothing else is collected. Labels with a null id or any other value are ignored, and several
-    labels of one id are averaged.
+    An even, repeatable sample of at most ``max_rows`` labelled ids is drawn, and only the features
+    of these are collected. Labels with a null id or any other value are ignored. Several labels of
+    one id are averaged, and of several texts under one id a single one counts.
     """
     names = tuple(directions)
+
+    @F.arrow_udf("array<double>")
+    def features_of(texts: pa.Array) -> pa.Array:
+        return pa.array(list(feature_matrix(text_counts(texts), names)))
+
     verdicts = (
-        labels.where(F.col("quality").isin(0, 1))
+        labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy(document_id())
         .agg(F.avg("quality").alias("label"))
     )
-    examples = checkpoint(
-        statistics.join(verdicts, F.col("key.doc_id") == F.col("doc_id")).select(
-            F.shiftrightunsigned(F.xxhash64("key"), 64 - _DRAW_BITS).alias("draw"),
-            feature_vector(names).alias("features"),
-            "label",
-        )
+    lot = draw_lot("doc_id")
+    shortlist = verdicts.where(is_shortlisted(lot, max_rows, verdicts.count()))
+    sample = (
+        documents.select(document_id(), document_text().alias("text"))
+        .join(F.broadcast(shortlist.orderBy(lot).limit(max_rows)), "doc_id")
+        .withColumn("features", features_of("text"))
+        .groupBy("doc_id", "label")
+        .agg(F.min("features").alias("features"))
+        .toArrow()
+        .sort_by("doc_id")
     )
-    # Thinning comes first, since a limit alone would gather that many rows from every partition.
-    share = 1.2 * max_rows / max(examples.count(), 1)
-    thinned = examples.where(F.col("draw") < share * 2**_DRAW_BITS)
-    sample = thinned.orderBy("draw").limit(max_rows).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(names))
     forest = fit_forest(features, sample["label"].to_numpy(), [*directions.values()], boosting)
     return QualityModel(names, forest)

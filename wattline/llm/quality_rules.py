@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.boosting import Boosting
-from wattline.llm.columns import keyed
-from wattline.llm.quality_model import MAX_TRAINING_ROWS, fit_quality_model
-from wattline.llm.statistics import document_statistics
-from wattline.session import checkpoint
+from wattline.llm.columns import document_id, document_text
+from wattline.llm.quality_model import MAX_TRAINING_ROWS, QualityModel, fit_quality_model
 
 # 1: more can only help a document. -1: more can only harm it. 0: either may be.
 RULE_DIRECTIONS = {
@@ -33,38 +31,44 @@ RULE_DIRECTIONS = {
 }
 
 
-def apply_quality_rules(
+def learn_quality_rules(
     documents: DataFrame,
     labels: DataFrame,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-    min_score: float = 0.5,
     directions: Mapping[str, int] = RULE_DIRECTIONS,
     max_training_rows: int = MAX_TRAINING_ROWS,
     boosting: Boosting = Boosting(),
+) -> QualityModel:
+    """Learn ``labels`` (``doc_id``, ``quality``) from at most ``max_training_rows`` documents.
+
+    Null labels are ignored and conflicting ones averaged. Without any usable label every score is
+    0.5, which by default leaves the decision to the base rules.
+    """
+    return fit_quality_model(documents, labels, directions, max_training_rows, boosting)
+
+
+def apply_quality_rules(
+    documents: DataFrame,
+    model: QualityModel,
+    min_words: int = 20,
+    max_repeat_percent: int = 30,
+    min_score: float = 0.5,
 ) -> DataFrame:
-    """Judge every document, with trees fitted on at most ``max_training_rows`` labelled ones.
+    """Judge every document, without a shuffle.
 
-    Returns ``doc_id``, ``base_failed``, the trees' ``score``, ``kept`` and the document statistics.
-    A document fails the base rules with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` of them in repeated 8-word windows. It is kept if it passes them and
-    scores at least ``min_score``.
+    Returns ``doc_id``, the trees' ``score``, the text's statistics, ``base_failed``, ``kept`` and
+    the input row as the struct ``document``. A document fails the base rules with fewer than
+    ``min_words`` words, or with more than ``max_repeat_percent`` of them in repeated 8-word
+    windows. It is kept if it passes them and scores at least ``min_score``.
 
     Null and empty texts fail for want of words. The verdict depends on the text alone, so ids may
-    be null or repeated. Null ``labels`` are ignored and conflicting ones averaged; without any
-    usable label every score is 0.5, which by default leaves the decision to the base rules.
+    be null, and repeated rows fare alike.
     """
-    statistics = checkpoint(document_statistics(documents))
-    model = fit_quality_model(statistics, labels, directions, max_training_rows, boosting)
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    assessed = documents.select(
+        document_id(), model.assess(document_text()).alias("found"), F.struct("*").alias("document")
+    )
+    words, repeated = F.col("found.n_words"), F.col("found.n_repeat_words")
     base_failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
-    judged = statistics.select(
-        "key.doc_id", base_failed.alias("base_failed"), model.score().alias("score"), "*"
+    kept = ~base_failed & (F.col("found.score") >= min_score)
+    return assessed.select(
+        "doc_id", "found.*", base_failed.alias("base_failed"), kept.alias("kept"), "document"
     )
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-
-
-def accepted_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The input rows that `apply_quality_rules` kept, unchanged, repeated rows included."""
-    rejected = checkpoint(verdicts.where(~F.col("kept")).select("key").distinct())
-    return keyed(documents).join(rejected, "key", "left_anti").select("document.*")

@@ -11,8 +11,8 @@ from wattline.llm.line_dedup import remove_boilerplate
 from wattline.llm.mixing import standard_mix
 from wattline.llm.packing import pack_batches
 from wattline.llm.personal_data import RECOGNIZERS, find_personal_data
-from wattline.llm.quality_classifier import classify_quality
-from wattline.llm.quality_rules import apply_quality_rules
+from wattline.llm.quality_classifier import classify_quality, train_classifier
+from wattline.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from wattline.llm.repeated_passages import remove_repeated_passages
 from wattline.llm.simhash import near_duplicates
 
@@ -53,9 +53,9 @@ FROM judged GROUP BY row, doc_id
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, learnt without the labels of a held-out third."""
-    held_out = is_held_out(CLASSIFIER_FOLDS)
-    training_labels = tables.labels(spark, folder).where(~held_out)
-    scored = classify_quality(tables.documents(spark, folder), training_labels)
+    documents, held_out = tables.documents(spark, folder), is_held_out(CLASSIFIER_FOLDS)
+    model = train_classifier(documents, tables.labels(spark, folder).where(~held_out))
+    scored = classify_quality(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -135,7 +135,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document passes the fixed and the learnt quality rules, and by what figures."""
-    verdicts = apply_quality_rules(tables.documents(spark, folder), tables.labels(spark, folder))
+    documents = tables.documents(spark, folder)
+    model = learn_quality_rules(documents, tables.labels(spark, folder))
+    verdicts = apply_quality_rules(documents, model)
     figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *figures, "base_failed", "kept", "score")
 

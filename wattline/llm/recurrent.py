@@ -26,16 +26,17 @@ _MAX_SCORING_LANES = 512
 
 
 class Weights(NamedTuple):
-    """Views into one flat vector. The three gates are stacked as update, reset and candidate."""
+    """Views into one flat vector.
+
+    The three gates are stacked as update, reset and candidate. An output's last column is its bias.
+    """
 
     embedding: np.ndarray
     input: np.ndarray
     recurrent: np.ndarray
     gate_bias: np.ndarray
     class_output: np.ndarray
-    class_bias: np.ndarray
     symbol_output: np.ndarray
-    symbol_bias: np.ndarray
 
 
 class _Trace(NamedTuple):
@@ -58,7 +59,7 @@ class Network:
         symbols, classes = int(class_starts[-1]), len(class_starts) - 1
         self._class_of = np.repeat(np.arange(classes, dtype=np.uint16), np.diff(class_starts))
         self._shapes = [(symbols, units), *[(3 * units, units)] * 2, (3 * units, 1)]
-        self._shapes += [(classes, units), (classes, 1), (symbols, units), (symbols, 1)]
+        self._shapes += [(classes, units + 1), (symbols, units + 1)]
         self._ends = np.cumsum([math.prod(shape) for shape in self._shapes])
         self.vector = np.zeros(self._ends[-1], np.float32) if vector is None else vector
 
@@ -78,8 +79,8 @@ class Network:
             matrix[:] = random.normal(0, units**-0.5, matrix.shape)
         # Units start with memories from about one step to some fifty.
         weights.gate_bias[:units, 0] = np.linspace(-1, 4, units)
-        weights.class_bias[:, 0] = np.log(np.add.reduceat(counts, starts) / counts.sum())
-        weights.symbol_bias[:, 0] = np.log(counts / counts.sum())
+        weights.class_output[:, -1] = np.log(np.add.reduceat(counts, starts) / counts.sum())
+        weights.symbol_output[:, -1] = np.log(counts / counts.sum())
         return network
 
     def with_vector(self, vector: np.ndarray) -> "Network":
@@ -168,10 +169,9 @@ class Network:
         slopes.recurrent[:] = (trace.recalled @ trace.previous.transpose(0, 2, 1)).sum(axis=0)
         slopes.input[:] = (trace.gates @ trace.embedded).sum(axis=0)
         slopes.gate_bias[:, 0] = trace.gates.sum(axis=0).sum(axis=1)
-        embedded_slopes, symbols = weights.input.T @ trace.gates, len(weights.embedding)
-        for unit in range(units):
-            values = embedded_slopes[:, unit].ravel()
-            slopes.embedding[:, unit] = np.bincount(trace.inputs.ravel(), values, symbols)
+        cells = trace.inputs[:, :, None] * units + np.arange(units)
+        embedded_slopes = trace.gates.transpose(0, 2, 1) @ weights.input
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), embedded_slopes.ravel())
 
     def _predict(
         self,
@@ -186,30 +186,25 @@ class Network:
         unsort = np.empty_like(order)
         unsort[order] = np.arange(len(order))
         classes, symbols = classes[order], targets.ravel()[order]
-        rows = states.transpose(0, 2, 1).reshape(-1, self.units).take(order, axis=0)
-        scores, row_slopes = np.zeros(len(rows), rows.dtype), np.zeros_like(rows)
-
-        def softmax(layer: str, outputs: slice, part: slice, chosen: np.ndarray) -> None:
-            matrix = getattr(weights, f"{layer}_output")[outputs]
-            logits = matrix @ rows[part].T
-            logits += getattr(weights, f"{layer}_bias")[outputs]
-            logits -= logits.max(axis=0)
-            hits = chosen * len(chosen) + np.arange(len(chosen))
-            scores[part] += logits.ravel()[hits]
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            scores[part] -= np.log(totals)
-            if slopes:
-                errors = np.multiply(logits, 1 / totals, out=logits)
-                errors.ravel()[hits] -= 1
-                getattr(slopes, f"{layer}_output")[outputs] = errors @ rows[part]
-                getattr(slopes, f"{layer}_bias")[outputs, 0] = errors.sum(axis=1)
-                row_slopes[part] += errors.T @ matrix
-
-        softmax("class", slice(None), slice(None), classes.astype(np.intp))
+        rows = np.ones((*targets.shape, self.units + 1), states.dtype)
+        rows[:, :, :-1] = states.transpose(0, 2, 1)
+        rows = rows.reshape(len(order), -1).take(order, axis=0)
+
+        scores, row_slopes = _softmax(
+            weights.class_output, rows, classes.astype(np.intp), slopes and slopes.class_output
+        )
         parts = pairwise(np.searchsorted(classes, np.arange(len(self.class_starts))).tolist())
         for (first, last), (start, end) in zip(pairwise(self.class_starts.tolist()), parts):
             if last - first > 1 and start < end:
-                softmax("symbol", slice(first, last), slice(start, end), symbols[start:end] - first)
+                within, within_slopes = _softmax(
+                    weights.symbol_output[first:last],
+                    rows[start:end],
+                    symbols[start:end] - first,
+                    slopes and slopes.symbol_output[first:last],
+                )
+                scores[start:end] += within
+                if slopes:
+                    row_slopes[start:end] += within_slopes
 
         scores = scores[unsort].reshape(targets.shape)
         if not slopes:
@@ -243,6 +238,24 @@ def _deal_to_lanes(lengths: list[int], lane_count: int) -> tuple[list[tuple[slic
     return places, max(lanes)[0]
 
 
+def _softmax(
+    matrix: np.ndarray, rows: np.ndarray, chosen: np.ndarray, matrix_slopes: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log probability of each row's ``chosen`` output and, if asked for, the loss's slopes."""
+    logits = matrix @ rows.T
+    logits -= logits.max(axis=0)
+    hits = chosen * len(rows) + np.arange(len(rows))
+    scores = logits.take(hits)
+    totals = np.exp(logits, out=logits).sum(axis=0)
+    scores -= np.log(totals)
+    if matrix_slopes is None:
+        return scores, None
+    errors = np.multiply(logits, 1 / totals, out=logits)
+    errors.ravel()[hits] -= 1
+    np.matmul(errors, rows, out=matrix_slopes)
+    return scores, errors.T @ matrix[:, :-1]
+
+
 def _sigmoid_in_place(values: np.ndarray) -> None:
     values *= 0.5
     np.tanh(values, out=values)

@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,7 +39,7 @@ from wattline.llm.arrays import (
 from wattline.llm.collection_bwt import MAX_PREFIX, sort_suffixes
 from wattline.llm.columns import document_id, document_text, repeat_rows
 from wattline.plans.lookups import salt
-from wattline.session import checkpoint_folder, ship_with_tasks
+from wattline.session import checkpoint_folder, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -51,12 +51,12 @@ _FRAGMENTS_AT_ONCE = 2**15
 _UNSHARED, _CROWDED, _FIRST_ROUTE = 0, 1, 2
 _LAST_ID = 2**63 - 1
 
-_LONG, _BYTES = pa.int64(), pa.binary()
+_PART, _LONG, _BYTES = pa.int32(), pa.int64(), pa.binary()
 _REPORTS = pa.schema(
-    {"bundle": _LONG, "bucket": _LONG, "hashes": _BYTES, "places": _BYTES, "documents": _BYTES}
+    {"bundle": _PART, "bucket": _PART, "hashes": _BYTES, "places": _BYTES, "documents": _BYTES}
 )
-_ROUTES = pa.schema({"bundle": _LONG, "bucket": _LONG, "routes": _BYTES})
-_MARKS = pa.schema({"bundle": _LONG, "start": _LONG, "end": _LONG})
+_ROUTES = pa.schema({"bundle": _PART, "bucket": _PART, "routes": _BYTES})
+_MARKS = pa.schema({"bundle": _PART, "start": _LONG, "end": _LONG})
 _FRAGMENTS = pa.schema([*_MARKS, ("route", _LONG), ("doc_id", _LONG), ("content", _BYTES)])
 _SPANS = pa.list_(pa.struct({"start": _LONG, "end": _LONG}))
 _CLEANED = pa.schema(
@@ -87,11 +87,16 @@ def remove_repeated_passages(
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     parts = total // bundle_bytes + 1
     search = _Search(min_bytes, parts, crowd, checkpoint_folder(documents.sparkSession))
+    tasks = min(parts, shuffle_partitions(documents.sparkSession))
+
+    def dealt(rows: DataFrame, part: str) -> GroupedData:
+        """Parts go to the tasks in turn. By hash, some tasks would get several times as many."""
+        return rows.repartitionById(tasks, part).groupBy(part)
 
     # The texts are shuffled once; Spark reuses that exchange for all three passes over them.
     bundles = (
-        texts.withColumn("bundle", salt("doc_id", "text", buckets=parts))
-        .repartition("bundle")
+        texts.withColumn("bundle", salt("doc_id", "text", buckets=parts).cast("int"))
+        .repartitionById(tasks, "bundle")
         .groupBy("bundle", "doc_id", "text")
         .agg(F.count("*").alias("copies"))
         .groupBy("bundle")
@@ -99,18 +104,17 @@ def remove_repeated_passages(
     reports = bundles.applyInArrow(
         lambda rows: _report_anchors(search, rows), from_arrow_schema(_REPORTS)
     )
-    routes = reports.groupBy("bucket").applyInArrow(
+    routes = dealt(reports, "bucket").applyInArrow(
         lambda rows: _assign_routes(search, rows), from_arrow_schema(_ROUTES)
     )
-    fragments = bundles.cogroup(routes.groupBy("bundle")).applyInArrow(
+    fragments = bundles.cogroup(dealt(routes, "bundle")).applyInArrow(
         lambda rows, answers: _cut_fragments(search, rows, answers), from_arrow_schema(_FRAGMENTS)
     )
-    marks = (
-        fragments.withColumn("collection", salt("route", buckets=parts))
-        .groupBy("collection")
-        .applyInArrow(lambda rows: _mark(search, rows), from_arrow_schema(_MARKS))
+    collected = fragments.withColumn("collection", salt("route", buckets=parts).cast("int"))
+    marks = dealt(collected, "collection").applyInArrow(
+        lambda rows: _mark(search, rows), from_arrow_schema(_MARKS)
     )
-    cleaned = bundles.cogroup(marks.groupBy("bundle")).applyInArrow(
+    cleaned = bundles.cogroup(dealt(marks, "bundle")).applyInArrow(
         _cut_out, from_arrow_schema(_CLEANED)
     )
     return repeat_rows(cleaned, "copies")
@@ -169,7 +173,7 @@ def _assign_routes(search: _Search, reports: pa.Table) -> pa.Table:
     anchor = dense_ids(hashes)
     holders = np.bincount(anchor, _unpacked(reports["documents"], np.uint32)[0])
     is_first = first_occurrences(anchor)
-    home = reports["bundle"].to_numpy()[owners(offsets)[is_first]] << 16
+    home = reports["bundle"].cast(_LONG).to_numpy()[owners(offsets)[is_first]] << 16
     home |= _unpacked(reports["places"], np.uint16)[0][is_first]
     routes = np.select(
         [holders == 1, holders > search.crowd], [_UNSHARED, _CROWDED], _FIRST_ROUTE + home

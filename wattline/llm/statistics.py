@@ -1,13 +1,10 @@
 """Counts and ratios that describe the form of a text, as inputs for quality models."""
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from wattline.llm.arrays import (
     Strings,
@@ -18,7 +15,6 @@ from wattline.llm.arrays import (
     split_words,
     terminated,
 )
-from wattline.llm.columns import document_key, document_text
 from wattline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -73,38 +69,35 @@ FEATURES = {
 }
 
 
-def document_statistics(documents: DataFrame) -> DataFrame:
-    """Each row's ``key`` and the exact `COUNTS` of its text; all are 0 for a null or empty one.
+def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The exact `COUNTS` of each of some texts that are not null. All are 0 for an empty one.
 
     ``word_chars`` counts the code points in words, and ``longest_word`` is in bytes. ``n_lines``
     counts lines with a word, and ``n_dup_lines`` those of them that equal an earlier line.
     ``n_repeat_words`` counts the words inside any 8-word window that occurs more than once, and its
     two siblings do the same for windows of 2 and 4 words.
     """
-    texts = documents.select(document_key().alias("key"), document_text().alias("text"))
-    counts = [StructField(name, LongType()) for name in COUNTS]
-    return texts.mapInArrow(_count_batches, StructType([texts.schema["key"], *counts]))
+    slices = slices_of([pa.record_batch({"text": texts})], _SLICE_BYTES)
+    parts = [_counts(terminated(part["text"])) for part in slices]
+    return {name: np.concatenate([part[name] for part in parts]) for name in COUNTS}
 
 
-def feature_vector(names: Sequence[str]) -> Column:
-    """The named `FEATURES` of a row of statistics, as an array. A ratio of nothing is 0."""
+def feature_matrix(counts: Mapping[str, np.ndarray], names: Sequence[str]) -> np.ndarray:
+    """One row per text with the named `FEATURES`. A ratio of nothing is 0."""
 
-    def feature(count: str, per: str | None) -> Column:
-        return F.col(count) / (F.greatest(F.col(per), F.lit(1)) if per else 1)
+    def feature(count: str, per: str | None) -> np.ndarray:
+        return counts[count] / (np.maximum(counts[per], 1) if per else 1)
 
-    return F.array(*(feature(*FEATURES[name]) for name in names))
+    return np.column_stack([feature(*FEATURES[name]) for name in names])
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices_of(batches, _SLICE_BYTES):
-        texts = terminated(batch["text"])
-        words, starts = split_words(texts)
-        counts = {
-            **_character_counts(texts),
-            **_word_counts(words, np.searchsorted(starts, texts.offsets)),
-            **_line_counts(texts, starts),
-        }
-        yield pa.record_batch({"key": batch["key"], **{name: counts[name] for name in COUNTS}})
+def _counts(texts: Strings) -> dict[str, np.ndarray]:
+    words, starts = split_words(texts)
+    return {
+        **_character_counts(texts),
+        **_word_counts(words, np.searchsorted(starts, texts.offsets)),
+        **_line_counts(texts, starts),
+    }
 
 
 def _character_counts(texts: Strings) -> dict[str, np.ndarray]:

@@ -20,7 +20,6 @@ INITIAL_BATCH = "initial"
 # Files are sorted so that a filter on the property, and then on the plug, skips row groups.
 READ_ORDER = ("property", *PLUG_KEY, "timestamp", "id")
 
-_COMPACTED = "compacted"
 _LABELLED_SCHEMA = StructType([*STORE_SCHEMA.fields, StructField("batch", StringType())])
 _FAIL_ON_BAD_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
@@ -35,6 +34,7 @@ class ShardStore:
         self.shards = shards
         self.location = Location(spark, path)
         self.pending_swap = self.location / "_compacting"
+        self.edition = self.location / "_edition"
         self._ids = KnownIds(spark, (self.location / "_known_ids").path)
         self._ids_are_complete = False
 
@@ -68,11 +68,11 @@ class ShardStore:
         A compaction would deliver them all again, so a job that began before one stops.
         """
 
-        def compactions() -> str:
+        def edition() -> str:
             self._check_settled()
-            return " ".join(self.location.matching(f"shard=*/batch={_COMPACTED}-*"))
+            return self.edition.read_text() if self.edition.exists() else ""
 
-        return file_feed(self.spark, self.location.path, READING_SCHEMA, batch_files, compactions)
+        return file_feed(self.spark, self.location.path, READING_SCHEMA, batch_files, edition)
 
     def unknown(self, readings: DataFrame) -> DataFrame:
         """Those of ``readings`` whose id no shard holds.
@@ -107,7 +107,7 @@ class ShardStore:
 
     def write_compacted(self, readings: DataFrame, file_rows: int) -> None:
         """Write the rows of another store, as they are partitioned, to take that store's place."""
-        self._write(readings, f"{_COMPACTED}-{uuid.uuid4().hex}", maxRecordsPerFile=file_rows)
+        self._write(readings, f"compacted-{uuid.uuid4().hex}", maxRecordsPerFile=file_rows)
 
     def batches(self) -> list[str]:
         """The labels of all batches."""

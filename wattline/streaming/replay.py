@@ -3,7 +3,7 @@
 import time
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators.messages import encode_messages
 from wattline.sources.topics import FolderTopic, Topic
@@ -26,7 +26,7 @@ def send_paced(payloads: DataFrame, label: str, topic: Topic, pace: Pace) -> int
     They wait in the pace's folder under ``label``. A restart with that folder and label goes on
     where it stopped, at any pace.
     """
-    backlog = FolderTopic(payloads.sparkSession, f"{pace.folder}/backlog")
+    backlog = _backlog(payloads.sparkSession, pace)
     waiting = backlog.subscribe(pace.batch_size)
     total = backlog.publish(payloads, label)
 
@@ -39,5 +39,18 @@ def send_paced(payloads: DataFrame, label: str, topic: Topic, pace: Pace) -> int
 
 
 def paced_replay(readings: DataFrame, topic: Topic, pace: Pace) -> int:
-    """Send each of the readings that are there at the first start as one message."""
-    return send_paced(encode_messages(readings), "snapshot", topic, pace)
+    """Send each reading as one message, and return their number.
+
+    A restart goes on where it stopped, and also sends the readings that were added meanwhile.
+    """
+    payloads, backlog = encode_messages(readings), _backlog(readings.sparkSession, pace)
+    if backlog.location.exists():
+        payloads = payloads.exceptAll(backlog.read().select("payload"))
+    # A store only grows, so under an unchanged count that difference is never computed.
+    total = readings.count()
+    send_paced(payloads, f"readings-{total}", topic, pace)
+    return total
+
+
+def _backlog(spark: SparkSession, pace: Pace) -> FolderTopic:
+    return FolderTopic(spark, f"{pace.folder}/backlog")
