@@ -208,6 +208,18 @@ def test_a_clock_far_ahead_alarms_no_plug(spark, tmp_path):
     assert view.read().isEmpty() and view.notices().isEmpty()
 
 
+def test_a_return_is_noticed_even_if_the_plug_is_overdue_again(spark, tmp_path):
+    def sent(plug, first, count=1):
+        return messages(spark, (payload(first + n, plug_id=plug) for n in range(count)), first)
+
+    view = message_views.SilentPlugView(spark, str(tmp_path), max_silence=100)
+    view.apply(sent(1, 0), "heard")
+    view.apply(sent(2, 200, count=3), "silent")
+    view.apply(sent(1, 210).union(sent(2, 400, count=9)), "back and gone")
+    notices = rows_of(view.notices().where("plug_id = 1"), "noticed_at", "is_silent")
+    assert notices == [(MONDAY + 202, True), (MONDAY + 408, False), (MONDAY + 408, True)]
+
+
 def test_a_topic_that_stops_raises_warnings_while_the_stream_runs(spark, tmp_path):
     topic = FolderTopic(spark, f"{tmp_path}/topic")
     view = message_views.SilentPlugView(spark, f"{tmp_path}/view", max_silence=4)

@@ -224,22 +224,28 @@ class SilentPlugView(LiveView):
         return silences(periods, PLUG_KEY, self._max_silence, now)
 
     def notices(self) -> DataFrame:
-        """A row for each time that a batch found a plug to have fallen silent or returned."""
+        """A row for each time that a batch found a plug to have fallen silent or returned.
+
+        A plug that returned, but is overdue again by the time its batch runs, gets both.
+        """
         return self._notices.read()
 
     def _changes(self, heard: DataFrame, before: int, now: int) -> DataFrame:
-        was_silent = F.col("last_heard") + self._max_silence < before
+        known = self._plugs.read().withColumn("due", F.col("last_heard") + self._max_silence)
+        was_silent = F.coalesce(F.col("due") < before, F.lit(False))
         is_silent = F.col("last_heard") + self._max_silence < now
-        known = self._plugs.read().withColumn("was_silent", was_silent)
+        is_same_silence = was_silent & is_silent & (F.col("last_heard") <= F.col("due"))
+        news = F.array_compact(F.array(F.when(was_silent, False), F.when(is_silent, True)))
         return (
-            known.unionByName(heard.withColumn("was_silent", F.lit(False)))
+            known.unionByName(heard, allowMissingColumns=True)
             .groupBy(*PLUG_KEY)
             .agg(
-                F.max("was_silent").alias("was_silent"),
+                F.max("due").alias("due"),
                 F.max_by("last_heard", "message_offset").alias("last_heard"),
             )
-            .where(F.col("was_silent") != is_silent)
-            .withColumns({"is_silent": is_silent, "noticed_at": F.lit(now).cast("bigint")})
+            .where(~is_same_silence)
+            .withColumn("is_silent", F.explode(news))
+            .withColumn("noticed_at", F.lit(now).cast("bigint"))
         )
 
     @staticmethod
