@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.binding import bind
-from wattline.llm.columns import document_key, document_text, keyed
+from wattline.llm.columns import document_key, document_text, has_word, keyed, word_count
 from wattline.plans.lookups import Lookup, salt
 from wattline.session import checkpoint
 
@@ -54,6 +54,30 @@ def remove_boilerplate(
     )
 
 
+def cleaned_documents(cleaned: DataFrame, min_article_words: int = 50) -> DataFrame:
+    """The input rows of `remove_boilerplate` with their remaining texts, and ``n_chars`` to match.
+
+    A document that loses nothing stays as it is, even with a null or empty text, and so do repeated
+    rows. One that loses all its words is dropped. If it had ``min_article_words`` or more, though,
+    it is an article that many sites carry whole, and the corpus would lose it altogether. Of each
+    such text, the row with the smallest id, null last, stays unchanged.
+    """
+    text, document, is_whole = F.col("text"), F.col("document"), F.size("removed_lines") == 0
+    edited, fields = document.withField("text", text), cleaned.schema["document"].dataType
+    if "n_chars" in fields.names:
+        edited = edited.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+    remaining = F.when(is_whole, F.array(document)).when(has_word(text), F.array(edited))
+
+    lost_words = F.when(is_whole | has_word(text), None).otherwise(word_count(document["text"]))
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(F.to_json(document)))
+    articles = (
+        cleaned.where(lost_words >= min_article_words)
+        .groupBy(F.xxhash64(document["text"]))
+        .agg(F.min_by(document, rank).alias("document"))
+    )
+    return cleaned.select(F.inline(remaining)).union(articles.select("document.*"))
+
+
 def hashed_lines(documents: DataFrame, site: Column | str) -> DataFrame:
     """Each line that is not blank: its document's ``key``, ``line_no``, ``site`` and ``line``."""
     texts = documents.select(
