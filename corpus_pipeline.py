@@ -10,11 +10,9 @@ the columns that they were given, extra ones included, and no rows give no rows.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.llm import tables
-from wattline.llm.columns import has_word
-from wattline.llm.line_dedup import remove_boilerplate
+from wattline.llm.line_dedup import cleaned_documents, remove_boilerplate
 from wattline.llm.mixing import mixed_documents, standard_mix
 from wattline.llm.packing import pack_batches
 from wattline.llm.quality_rules import apply_quality_rules, learn_quality_rules
@@ -31,15 +29,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and count ``n_chars`` anew where any went.
 
-    A document that loses all its words is dropped. One that loses nothing stays as it is, even with
-    a null or empty text, and so do repeated rows.
+    A document that loses all its words is dropped, but for one copy of each widely copied article.
+    One that loses nothing stays as it is, even with a null or empty text, and so do repeated rows.
     """
-    text, document, is_whole = F.col("text"), F.col("document"), F.size("removed_lines") == 0
-    edited = document.withField("text", text)
-    if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    rows = F.when(is_whole, F.array(document)).when(has_word(text), F.array(edited))
-    return remove_boilerplate(docs).select(F.inline(rows))
+    return cleaned_documents(remove_boilerplate(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
