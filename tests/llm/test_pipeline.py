@@ -57,6 +57,23 @@ def test_documents_of_nothing_but_boilerplate_go(spark):
     assert bag(kept) == bag([*((n, f"story {n}", 7) for n in range(10)), *rows[-2:]])
 
 
+def test_one_copy_stays_of_an_article_that_all_sources_carry(spark, without_broadcasts):
+    article, other = prose(7, 200), prose(8, 50)
+    rows = [(n, article, f"s{n % 12}") for n in (*range(5, 40), 5)] + [(None, article, None)]
+    rows += [(None, other, f"s{n}") for n in range(10)]
+    rows += [(1, f"{article}\nA remark of our own.", "s0")]
+    kept = STAGES["line_dedup"](spark, corpus(spark, rows, clashing=True), "")
+    expected = [(5, article), (None, other), (1, "A remark of our own.")]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
+
+
+def test_sparing_articles_shuffles_the_texts_no_second_time(
+    spark, small_tables, without_broadcasts
+):
+    plan = final_plan(STAGES["line_dedup"](spark, tables.documents(spark, small_tables), ""))
+    assert plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["quality_rules", "source_mixing"])
 def test_a_stage_that_judges_rows_alone_shuffles_no_text(spark, small_tables, name):
     plan = final_plan(STAGES[name](spark, tables.documents(spark, small_tables), small_tables))
