@@ -19,10 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattline.llm.arrays import offsets_of, slices_of
-from wattline.llm.columns import document_key, document_text
+from wattline.llm.columns import document_id, document_key, document_text
 from wattline.llm.recurrent import END, Adam, Network
 from wattline.llm.vocabulary import (
     SLICE_BYTES,
@@ -42,7 +41,8 @@ ship_with_tasks(__name__)
 _WEIGHT_STEP = 2.0**-12
 _SUM_SCHEMA = "tokens bigint, change array<bigint>"
 _SCORE_SCHEMA = (
-    "n_tokens bigint, n_known bigint, log_counts double, log_symbols double, rare array<binary>"
+    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_symbols double, "
+    "rare array<binary>"
 )
 _MIN_UPDATES_PER_SLICE = 48
 
@@ -108,31 +108,30 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     its end token. Ids play no part, so they may be null or repeated.
     """
     vocabulary = model.vocabulary
-    texts = documents.select(document_key().alias("key"), document_text().alias("text"))
+    texts = documents.select(document_id(), document_text().alias("text"))
     common = vocabulary.common, vocabulary.common_counts
     scorer = partial(_score_batches, model.network, vocabulary.symbols, *common)
-    schema = StructType([texts.schema["key"], *StructType.fromDDL(_SCORE_SCHEMA)])
-    scored = checkpoint(texts.mapInArrow(scorer, schema))
+    # The checkpoint fixes the row numbers, so a task that is run again finds the same ones.
+    scored = checkpoint(
+        texts.mapInArrow(scorer, _SCORE_SCHEMA).withColumn("row", F.monotonically_increasing_id())
+    )
 
     # Frequent tokens never reach this join. Should an unseen one be hot, Spark splits its rows.
-    rare_means = (
-        scored.select("key", F.explode("rare").alias("token"))
+    rare_sums = (
+        scored.select("row", F.explode("rare").alias("token"))
         .join(vocabulary.counts, "token", "left")
-        .groupBy("key")
+        .groupBy("row")
         .agg(
-            (F.count("count") / F.count("*")).alias("known_share"),
-            F.avg(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("mean_log_count"),
+            F.count("count").alias("rare_known"),
+            F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_log_counts"),
         )
     )
-    # Repeated rows share a key, so means are taken and multiplied by the tokens of a single row.
-    rare = F.size("rare")
-    rare_known = F.zeroifnull(F.round(F.col("known_share") * rare)).cast("bigint")
-    log_counts = F.col("log_counts") + F.zeroifnull(F.col("mean_log_count") * rare)
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     log_total = math.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
-    return scored.join(rare_means, "key", "left").select(
-        "key.doc_id",
+    return scored.join(rare_sums, "row", "left").select(
+        "doc_id",
         "n_tokens",
-        (F.col("n_known") + rare_known).alias("n_known"),
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
         (log_counts + F.col("log_symbols")).alias("score"),
     )
@@ -191,7 +190,7 @@ def _score_batches(
         stream, rare = symbols.of_ranked(tokens, ranks), np.flatnonzero(ranks == len(common))
         rare_tokens = tokens.to_arrow().take(rare).cast(pa.binary())
         sums = {
-            "key": part["key"],
+            "doc_id": part["doc_id"],
             "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat(is_known[ranks], bounds[:-1]),
             "log_counts": np.add.reduceat(log_counts[ranks], bounds[:-1]),
