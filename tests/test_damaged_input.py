@@ -11,7 +11,7 @@ import re
 from decimal import Decimal
 
 from tests.building import HEADER, lines, messages, payload, rows_of
-from wattline.operators.exports import coerce_readings, data_rows
+from wattline.operators.exports import coerce_readings, data_rows, good_rows
 from wattline.operators.messages import check_messages
 from wattline.schema import READING_FIELDS
 
@@ -77,6 +77,12 @@ def row_verdict(text):
     return None, None
 
 
+def row_reading(text):
+    cells = dict(zip(READING_FIELDS, next(csv.reader([text]))))
+    value = float(cells["value"]) if cells["value"].strip(" ") else None
+    return value, *(whole(cells[name]) for name in INTEGERS)
+
+
 def test_damaged_messages(spark):
     whole = [payload(41), payload("7", value=None, property=True, note={"id": ["a", 1.5]})]
     texts = list(damaged(whole, 20_000))
@@ -92,3 +98,12 @@ def test_damaged_csv_rows(spark):
     checked = rows_of(typed, "line_text", "reason", "field")
     assert [row for row in checked if row[1:] != row_verdict(row[0])] == []
     assert len(checked) == len(texts) and len({reason for _, reason, _ in checked}) == 3
+
+
+def test_plain_and_oddly_spelled_rows_are_typed_exactly(spark):
+    longest, greatest = 10**18 - 1, 2**63 - 1
+    rows = [f"{longest},-{longest},-0.25,01,2,3,4", f"{greatest},9,{greatest}.5,1,2,3,4"]
+    texts = [*rows, *damaged([*rows, '"41", 9 ,"",1,2.9,3e1,"4"'], 5_000)]
+    typed = good_rows(coerce_readings(data_rows(lines(spark, {"a.csv": [HEADER, *texts]}))))
+    expected = {(text, *row_reading(text)) for text in texts if row_verdict(text) == (None, None)}
+    assert set(rows_of(typed, "line_text", "value", *INTEGERS)) == expected

@@ -2,12 +2,17 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from wattline.operators import energy, messages, sensor_faults
+from wattline.operators import energy, exports, messages, sensor_faults
 from wattline.queries.catalog import all_queries
-from wattline.sources.tables import sensor_messages, stored_readings
+from wattline.session import temporary_settings
+from wattline.sources.tables import export_lines, sensor_messages, stored_readings
+
+# HotSpot leaves a method with more bytes of code than this to its interpreter.
+COMPILABLE_BYTES = 8000
 
 
 def plan_of(result, mode="formatted"):
@@ -37,6 +42,15 @@ def test_filtering_on_the_verdict_does_not_parse_a_payload_again(spark, small_ta
     assert plan_of(messages.first_arrivals(checked)).count("regexp_extract_all") == 1
 
 
+def test_the_parsers_generate_methods_that_the_jvm_compiles(spark, small_tables):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        typed = exports.coerce_readings(exports.data_rows(export_lines(spark, small_tables)))
+        checked = messages.check_messages(sensor_messages(spark, small_tables))
+        for parsed in (typed, checked):
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
+            assert max(map(int, sizes)) <= COMPILABLE_BYTES
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,6 +7,7 @@ bad row from stopping its file and lets it be reported by its exact place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.binding import bind
 from wattline.functions.csv_text import is_blank, split_fields, unquote
 from wattline.functions.numbers import floor_to, parse_bigint, parse_double
 from wattline.operators.messages import first_field_where
@@ -25,6 +26,10 @@ BAD_NUMBER = "number"
 
 _LINES_PER_PIECE = 100_000
 
+# Numbers that a bare cast reads exactly. Eighteen digits always fit a bigint.
+_PLAIN_INTEGER = "-?[0-9]{1,18}+"
+_PLAIN_DECIMAL = _PLAIN_INTEGER + r"(?:\.[0-9]++)?+"
+
 
 def data_rows(lines: DataFrame) -> DataFrame:
     """All lines but headers and blank ones, each with the ``header`` of its file.
@@ -57,17 +62,11 @@ def coerce_readings(rows: DataFrame) -> DataFrame:
     Whether the store can hold them is decided later, by the ingest.
     """
     split = with_columns_once(rows, {"fields": split_fields(F.col("line_text"))})
-    texts = with_columns_once(
-        split,
-        {f"{name}_text": unquote(F.get("fields", _position(name) - 1)) for name in READING_FIELDS},
-    )
-    parsers = {name: parse_double if name == "value" else parse_bigint for name in READING_FIELDS}
-    typed = with_columns_once(
-        texts, {name: parse(F.col(f"{name}_text")) for name, parse in parsers.items()}
-    )
+    reading = F.coalesce(_plain_reading(), _any_reading())
+    typed = with_columns_once(split, {"reading": reading}).select(*split.columns, "reading.*")
 
     def is_unusable(name: str) -> Column:
-        may_be_null = is_blank(F.col("value_text")) if name == "value" else F.lit(False)
+        may_be_null = is_blank(unquote(_field(name))) if name == "value" else F.lit(False)
         return F.col(name).isNull() & ~may_be_null
 
     lacking = first_field_where(lambda name: F.zeroifnull(_position(name)) == 0)
@@ -94,5 +93,36 @@ def bad_rows(coerced: DataFrame) -> DataFrame:
     return faulty.select(*LINE_ORDER, "reason", "field", "line_text")
 
 
+def _plain_reading() -> Column:
+    """The seven fields if all are plain numbers, else null: one match settles a typical row."""
+    texts = {name: _field(name) for name in READING_FIELDS}
+    shape = ",".join(_PLAIN_DECIMAL if name == "value" else _PLAIN_INTEGER for name in texts)
+    numbers = (
+        text.cast("double" if name == "value" else "bigint").alias(name)
+        for name, text in texts.items()
+    )
+    return F.when(F.concat_ws(",", *texts.values()).rlike(rf"\A{shape}\z"), F.struct(*numbers))
+
+
+def _any_reading() -> Column:
+    """The seven fields however they are spelled, each null if it is no number.
+
+    The integers share one parser in a loop. With a copy for each, the generated method would be
+    too long for the JVM to compile, and every row would run in its interpreter.
+    """
+
+    def reading(integers: Column) -> Column:
+        numbers = {name: integers[index] for index, name in enumerate(READING_FIELDS)}
+        numbers["value"] = parse_double(unquote(_field("value")))
+        return F.struct(*(number.alias(name) for name, number in numbers.items()))
+
+    texts = F.transform("positions", lambda position: unquote(F.get("fields", position - 1)))
+    return bind(F.transform(texts, parse_bigint), reading)
+
+
+def _field(name: str) -> Column:
+    return F.get("fields", _position(name) - 1)
+
+
 def _position(name: str) -> Column:
     return F.col("positions")[READING_FIELDS.index(name)]
