@@ -19,6 +19,7 @@ from wattline.functions.json_text import (
     to_json_with_nulls,
 )
 from wattline.functions.numbers import parse_bigint, parse_double
+from wattline.plans.bitmaps import id_bits, united, without_ids
 from wattline.plans.projection import with_columns_once
 from wattline.schema import READING_FIELDS, READING_SCHEMA
 from wattline.session import checkpoint
@@ -118,7 +119,7 @@ def first_arrivals(checked: DataFrame, known: DataFrame | None = None) -> DataFr
     """Per id, the valid message with the lowest offset, unless ``known`` holds the id already.
 
     This is an aggregate rather than a window, so a sender stuck on one id is thinned out before
-    the shuffle.
+    the shuffle. The known ids are shuffled as bitmaps, up to 64 to a row.
     """
     others = ["sent_at", *READING_FIELDS[1:]]
     first = (
@@ -129,7 +130,7 @@ def first_arrivals(checked: DataFrame, known: DataFrame | None = None) -> DataFr
             *(F.min_by(name, "message_offset").alias(name) for name in others),
         )
     )
-    return first if known is None else first.join(known.select("id"), "id", "left_anti")
+    return first if known is None else without_ids(first, united(id_bits(known)))
 
 
 def rejected_messages(checked: DataFrame, accepted: DataFrame) -> DataFrame:

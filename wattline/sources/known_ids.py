@@ -4,9 +4,9 @@ One 64-bit word stands for 64 consecutive ids. Storable ids fit 32 bits, so all
 never exceed 512 MB, however many readings there are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from wattline.plans.bitmaps import id_bits, united, without_ids
 from wattline.plans.lookups import Lookup
 from wattline.plans.pruning import near_values_of
 from wattline.sources.batch_tables import LayeredTable
@@ -19,11 +19,11 @@ class KnownIds:
     """A set of ids that grows batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._bitmaps = LayeredTable(spark, path, "word bigint, bits bigint", _united)
+        self._bitmaps = LayeredTable(spark, path, "word bigint, bits bigint", _in_word_order)
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Add the ``id`` of each row, unless the batch ``label`` was added before."""
-        self._bitmaps.add(rows.select(_word().alias("word"), _bit().alias("bits")), label)
+        self._bitmaps.add(id_bits(rows), label)
 
     def has_batch(self, label: str) -> bool:
         return self._bitmaps.has_batch(label)
@@ -32,19 +32,10 @@ class KnownIds:
         """The rows whose ``id`` is not in the set. Only the words that they touch are shuffled."""
         if not self._bitmaps.batch_count():
             return rows
-        touched = Lookup(rows.select(_word().alias("word")).distinct(), ["word"])
+        touched = Lookup(id_bits(rows).select("word").distinct(), ["word"])
         nearby = self._bitmaps.layers().where(near_values_of(touched.table, "word", _WORD_SPAN))
-        is_set = (_word() == F.col("word")) & (_bit().bitwiseAND(F.col("bits")) != 0)
-        return rows.join(touched.matching(nearby), is_set, "left_anti")
+        return without_ids(rows, touched.matching(nearby))
 
 
-def _word() -> Column:
-    return F.shiftright("id", 6)
-
-
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(id & 63))")
-
-
-def _united(bitmaps: DataFrame) -> DataFrame:
-    return bitmaps.groupBy("word").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("word")
+def _in_word_order(bitmaps: DataFrame) -> DataFrame:
+    return united(bitmaps).sortWithinPartitions("word")
