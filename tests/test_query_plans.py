@@ -9,7 +9,7 @@ import pytest
 from wattline.operators import energy, exports, messages, sensor_faults
 from wattline.queries.catalog import all_queries
 from wattline.session import temporary_settings
-from wattline.sources.tables import export_lines, sensor_messages, stored_readings
+from wattline.sources.tables import export_lines, sensor_messages, spread_if_small, stored_readings
 
 # HotSpot leaves a method with more bytes of code than this to its interpreter.
 COMPILABLE_BYTES = 8000
@@ -42,6 +42,18 @@ def test_filtering_on_the_verdict_does_not_parse_a_payload_again(spark, small_ta
     assert plan_of(messages.first_arrivals(checked)).count("regexp_extract_all") == 1
 
 
+def test_only_a_table_too_small_for_all_cores_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+
+    def is_shuffled(files, **limit):
+        path = f"{tmp_path}/table of {files}"
+        spark.range(1000, numPartitions=files).write.parquet(path, mode="ignore")
+        return "Exchange" in plan_of(spread_if_small(spark.read.parquet(path), "id", **limit))
+
+    assert is_shuffled(files=1) == (cores > 1)
+    assert not is_shuffled(files=1, core_bytes=1) and not is_shuffled(files=cores)
+
+
 def test_the_parsers_generate_methods_that_the_jvm_compiles(spark, small_tables):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         typed = exports.coerce_readings(exports.data_rows(export_lines(spark, small_tables)))

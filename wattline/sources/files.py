@@ -56,6 +56,10 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def size_and_time(self) -> str:
         """A text that changes when this file is replaced."""
         status = self._system.getFileStatus(self._path)

@@ -1,12 +1,18 @@
 """The tables of a data folder, each kept as ``<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wattline.schema import MESSAGE_SCHEMA, RUN_SCHEMA
+from wattline.sources.files import Location
 from wattline.sources.store import ShardStore
 from wattline.sources.topics import FolderTopic
 
+# Parquet's usual row group, which is the least that one task reads.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def reading_store(spark: SparkSession, folder: str) -> ShardStore:
     """The sharded store."""
@@ -26,8 +32,9 @@ def message_topic(spark: SparkSession, folder: str) -> FolderTopic:
 
 
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """An archive of the message topic."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/sensor_messages.parquet")
+    """An archive of the message topic, dealt so that all cores help to parse it."""
+    archive = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder}/sensor_messages.parquet")
+    return spread_if_small(archive, "message_offset")
 
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +62,15 @@ def experiment_configs(spark: SparkSession, folder: str) -> DataFrame:
         "iterations int, description string"
     )
     return spark.read.schema(schema).parquet(f"{folder}/experiment_configs.parquet")
+
+
+def spread_if_small(table: DataFrame, key: str, core_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
+    """Deal ``table`` to all cores by the unique ``key`` if its scan would leave some of them idle.
+
+    A table with a file or ``core_bytes`` for every core is never shuffled.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Location(spark, unquote(file)).size() for file in files)
+    is_small = len(files) < cores and sum(sizes) < cores * core_bytes
+    return table.repartition(cores, key) if is_small else table
