@@ -6,14 +6,17 @@ The jobs take the exports as lines, from `wattline.sources.text_files.read_lines
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators.exports import (
     DEFAULT_PARTS,
     LINE_ORDER,
     bad_rows,
     coerce_readings,
+    data_lines,
     data_rows,
     good_rows,
+    headers,
     split_exports,
 )
 from wattline.operators.messages import encode_messages
@@ -45,8 +48,8 @@ def split_export_files(lines: DataFrame, output: str, parts: int = DEFAULT_PARTS
 
     Returns the part and the place in it that each row went to.
     """
-    rows = split_exports(lines, parts)
-    write_csv_parts(rows, output, parts)
+    rows = split_exports(data_lines(lines), parts)
+    write_csv_parts(rows, headers(lines), output, parts)
     return rows.select(*LINE_ORDER, "part_no", "row_no", "line_text")
 
 
@@ -63,7 +66,7 @@ def publish_exports(
     They go all at once, or batch by batch at ``pace``. The bad rows overwrite ``quarantine``.
     """
     content = Observation()
-    with cached(coerce_readings(data_rows(lines).orderBy(*LINE_ORDER))) as rows:
+    with cached(_typed(data_rows(lines).orderBy(*LINE_ORDER))) as rows:
         save_table(bad_rows(rows.observe(content, content_label(_CONTENT))), quarantine)
         payloads, label = encode_messages(good_rows(rows)), content.get["label"]
         sent = send_paced(payloads, label, topic, pace) if pace else topic.publish(payloads, label)
@@ -87,7 +90,7 @@ def load_exports(
     folder topic is not even sent the same parts again.
     """
     topic = topic or FolderTopic(store.spark, f"{folder}/topic")
-    with cached(coerce_readings(split_exports(lines, parts))) as rows:
+    with cached(_typed(split_exports(data_rows(lines), parts))) as rows:
         label = rows.agg(content_label(_CONTENT)).first().label
         quarantine = AppendTable(store.spark, f"{folder}/bad_rows", _BAD_ROW_COLUMNS)
         quarantine.append(bad_rows(rows), label)
@@ -99,3 +102,9 @@ def load_exports(
     counts = dict(sorted(verify_counts(store.read(), store.shards).collect()))
     log.info("The store now holds %s.", counts)
     return counts
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    """What publishing needs of `coerce_readings`. Only a bad row keeps its text."""
+    text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return coerce_readings(rows).withColumn("line_text", text).drop("row_no")

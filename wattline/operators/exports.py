@@ -31,28 +31,38 @@ _PLAIN_INTEGER = "-?[0-9]{1,18}+"
 _PLAIN_DECIMAL = _PLAIN_INTEGER + r"(?:\.[0-9]++)?+"
 
 
+def headers(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with its ``header``."""
+    first_lines = lines.where(F.col("line_no") == 1)
+    return first_lines.select("file_name", F.col("line_text").alias("header"))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All lines but headers and blank ones."""
+    return lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
+
+
 def data_rows(lines: DataFrame) -> DataFrame:
-    """All lines but headers and blank ones, each with the ``header`` of its file.
+    """The `data_lines`, each with the layout that the header of its file gives.
 
     ``field_count`` is the header's number of fields, and ``positions`` holds the place of each
-    reading field in it, from 1, or 0 if it is absent. All three are null without a header.
+    reading field in it, from 1, or 0 if it is absent. Both are null without a header.
     """
-    names = F.transform(split_fields(F.col("line_text")), unquote)
+    names = F.transform(split_fields(F.col("header")), unquote)
     positions = [F.array_position("names", name).cast("int") for name in READING_FIELDS]
     layouts = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", F.col("line_text").alias("header"), names.alias("names"))
+        headers(lines)
+        .select("file_name", names.alias("names"))
         .withColumns({"field_count": F.array_size("names"), "positions": F.array(*positions)})
         .drop("names")
     )
-    rows = lines.where((F.col("line_no") != 1) & ~is_blank(F.col("line_text")))
     piece = floor_to("line_no", _LINES_PER_PIECE)
-    return Lookup(layouts, ["file_name"]).attach(rows, piece, "left")
+    return Lookup(layouts, ["file_name"]).attach(data_lines(lines), piece, "left")
 
 
-def split_exports(lines: DataFrame, parts: int = DEFAULT_PARTS) -> DataFrame:
-    """The `data_rows` of all files as one sequence, cut into consecutive parts."""
-    return split_contiguous(data_rows(lines), LINE_ORDER, parts)
+def split_exports(rows: DataFrame, parts: int = DEFAULT_PARTS) -> DataFrame:
+    """The `data_lines` or `data_rows` of all files as one sequence, cut into consecutive parts."""
+    return split_contiguous(rows, LINE_ORDER, parts)
 
 
 def coerce_readings(rows: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ def coerce_readings(rows: DataFrame) -> DataFrame:
         .when(unusable.isNotNull(), BAD_NUMBER),
         "field": F.coalesce(lacking, F.when(~misshapen, unusable)),
     }
-    kept = rows.drop("header", "field_count", "positions").columns
+    kept = rows.drop("field_count", "positions").columns
     return with_columns_once(typed, verdict).select(*kept, *READING_FIELDS, *verdict)
 
 

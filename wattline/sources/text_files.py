@@ -52,16 +52,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv_parts(rows: DataFrame, output: str, parts: int) -> None:
+def write_csv_parts(rows: DataFrame, headers: DataFrame, output: str, parts: int) -> None:
     """Write the rows of `wattline.operators.exports.split_exports` as headered CSV files.
 
     They go to ``part=<n>/first_row=<n>/``, so that path order is row order. Each file holds rows
-    of one export, unchanged and under that export's header. An empty part gets just a header.
+    of one export, unchanged and under its line in ``headers``. An empty part gets just a header.
     """
     # The sort has left consecutive rows in each partition, so they are written where they are.
     placed = rows.withColumn("stretch", F.spark_partition_id())
     one_file = ["part_no", "file_name", "stretch"]
-    files = Lookup(placed.groupBy(*one_file).agg(F.min("row_no").alias("first_row")), one_file)
+    starts = placed.groupBy(*one_file).agg(F.min("row_no").alias("first_row"))
+    files = Lookup(starts.join(headers, "file_name", "left"), one_file)
     headed = F.array(F.coalesce("header", F.lit("")), "line_text")
     texts = F.when(F.col("row_no") == F.col("first_row"), headed).otherwise(F.array("line_text"))
     digits = len(str(parts))
