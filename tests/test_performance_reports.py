@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,24 @@ def test_a_sweep_counts_alike_under_every_setting_and_feeds_the_reports(spark, t
     assert rows_of(documents, "experiment", "m", "r") == [("M3_R2", 3, 2), ("M5_R1", 5, 1)]
 
 
+def test_a_sweep_spreads_the_readings_once_per_setting(spark, tmp_path, monkeypatch):
+    readings = stored(spark, [load(second, 1.0) for second in range(120)])
+    analyse, inputs = sweep.sorted_average_load, []
+
+    def watched(rows, partitions=None):
+        sizes = rows.groupBy(F.spark_partition_id()).count().collect()
+        inputs.append((frozenset(rows.inputFiles()), [size for _, size in sizes], partitions))
+        return analyse(rows, partitions)
+
+    monkeypatch.setattr(sweep, "sorted_average_load", watched)
+    settings = [sweep.Setting(2, 2), sweep.Setting(12, 1)]
+    sweep.partition_sweep(readings, str(tmp_path), settings, iterations=2)
+    copies, sizes, reshuffles = zip(*inputs)
+    assert list(sizes) == [[60] * 2] * 2 + [[10] * 12] * 2
+    assert len(set(copies)) == 2 and set(reshuffles) == {None}
+    assert not any(Path(file.removeprefix("file:")).exists() for copy in copies for file in copy)
+
+
 def test_a_failed_iteration_is_recorded_and_the_sweep_goes_on(spark, tmp_path):
     settings = [sweep.Setting(0, 1), sweep.Setting(2, 1)]
     runs = sweep.partition_sweep(stored(spark, []), str(tmp_path), settings, iterations=1)
