@@ -17,6 +17,7 @@ from wattline.plans.lookups import salt
 from wattline.plans.ordering import first_per_group, with_sequence
 from wattline.plans.quantiles import percentile_of_ranks, rank_values
 from wattline.plans.sequences import BIGINT_SPANS, find_runs, with_running
+from wattline.plans.sizing import task_count
 from wattline.schema import HOUSEHOLD_KEY, PLUG_KEY
 
 # From this load, in W, an appliance counts as switched on.
@@ -142,7 +143,8 @@ def standby_load_per_household(readings: DataFrame, percentile: float = 0.1) ->
 def usage_sessions(readings: DataFrame, on_load: float = ON_LOAD) -> DataFrame:
     """The periods in which an appliance was on. A low reading or a long silence ends one."""
     is_on = F.col("value") >= on_load
-    runs = find_runs(load_series(readings), PLUG_KEY, "timestamp", "value", is_on, DAY, MAX_SILENCE)
+    series, tasks = load_series(readings), task_count(readings)
+    runs = find_runs(series, PLUG_KEY, "timestamp", "value", is_on, DAY, MAX_SILENCE, tasks)
     return runs.where("state").select(
         *PLUG_KEY,
         F.col("run_start").alias("session_start"),

@@ -19,6 +19,7 @@ from wattline.operators.series import (
 )
 from wattline.plans.pruning import without_nulls
 from wattline.plans.sequences import BIGINT_SPANS, find_runs, with_running
+from wattline.plans.sizing import task_count
 from wattline.schema import LOAD, PLUG_KEY, WORK
 from wattline.session import checkpoint
 
@@ -51,7 +52,8 @@ def frozen_load_periods(
     readings: DataFrame, min_readings: int = 6, min_seconds: int = 6 * HOUR
 ) -> DataFrame:
     """Long stretches in which a plug repeats exactly one load other than zero."""
-    runs = find_runs(load_series(readings), PLUG_KEY, "timestamp", "value", F.col("value"), DAY)
+    series, tasks = load_series(readings), task_count(readings)
+    runs = find_runs(series, PLUG_KEY, "timestamp", "value", F.col("value"), DAY, tasks=tasks)
     return runs.where(
         (F.col("state") != 0)
         & (F.col("row_count") >= min_readings)

@@ -91,11 +91,13 @@ def find_runs(
     state: Column,
     span: int,
     max_gap: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Maximal stretches of consecutive rows with the same non-null ``state``.
 
     A step in ``order`` of more than ``max_gap`` also ends a run. Returns ``by``, ``state``,
     ``run_start``, ``run_end``, ``row_count``, and the ``total`` and ``peak`` of ``value``.
+    The blocks are sorted in ``tasks`` partitions, or else in as many as Spark chooses.
     """
     single_rows = rows.select(
         *by,
@@ -108,17 +110,21 @@ def find_runs(
         F.col(value).alias("peak"),
         F.lit(True).alias("_opens"),
     )
-    within_blocks = _merge_runs(single_rows, by, max_gap)
+    within_blocks = _merge_runs(single_rows, by, max_gap, tasks)
 
     # Only the first and last run of a block can continue next door. These meet in one partition
     # per group, while finished runs stay spread out under their own block.
     finished = ~F.col("_opens") & ~F.col("_closes")
     regrouped = within_blocks.withColumn(_BLOCK, F.when(finished, F.col(_BLOCK)))
-    return _merge_runs(regrouped, by, max_gap).drop(_BLOCK, "_opens", "_closes")
+    return _merge_runs(regrouped, by, max_gap, tasks).drop(_BLOCK, "_opens", "_closes")
 
 
-def _merge_runs(runs: DataFrame, by: Sequence[str], max_gap: int | None) -> DataFrame:
+def _merge_runs(
+    runs: DataFrame, by: Sequence[str], max_gap: int | None, tasks: int | None
+) -> DataFrame:
     """Join each run marked ``_opens`` to the one before it in its block, if it continues it."""
+    if tasks is not None:
+        runs = runs.repartition(tasks, *by, _BLOCK)
     window = Window.partitionBy(*by, _BLOCK).orderBy("run_start")
     previous_end = F.lag("run_end").over(window)
     continues = F.col("_opens") & (F.col("state") == F.lag("state").over(window))
