@@ -5,9 +5,11 @@ import uuid
 
 import pytest
 
-from tests.building import rows_of
+from tests.building import MONDAY, data_files, load, rows_of, stored
+from wattline.jobs.compaction import compact_store
 from wattline.queries.catalog import all_queries
 from wattline.session import temporary_settings
+from wattline.sources.store import ShardStore
 from wattline.sources.tables import stored_readings
 
 TASKS = 23
@@ -51,3 +53,14 @@ def test_large_steps_get_tasks_by_their_rows(spark, small_tables, name, tables,
     rows, stages = with_small_tasks(spark, [read(spark, small_tables) for read in tables], run)
     assert stages == large_steps
     assert rows and rows == [tuple(map(up_to_rounding, row)) for row in run()]
+
+
+def test_a_compaction_task_sorts_only_one_large_file(spark, tmp_path):
+    readings = stored(spark, [load(MONDAY + second, 1.0) for second in range(2_000)])
+    store = ShardStore(spark, f"{tmp_path}/store")
+    store.fill(readings)
+    with_small_tasks(spark, [readings], lambda: compact_store(store, file_rows=100))
+    for shard in range(5):
+        tasks = [file.name.split("-")[1] for file in data_files(tmp_path / f"store/shard={shard}")]
+        assert len(tasks) == len(set(tasks)) == 5
+    assert rows_of(store.read()) == rows_of(readings)

@@ -6,11 +6,13 @@ files are kept under ``_replaced`` for their owner to let expire.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.plans.lookups import Lookup, salt
+from wattline.plans.sizing import task_rows
 from wattline.schema import STORE_SCHEMA
 from wattline.sources.store import READ_ORDER, ShardStore
 
@@ -19,6 +21,9 @@ DEFAULT_FILE_ROWS = 10_000_000
 # Each task's last file may be short. With several files to a task, most files are full.
 _FILES_PER_TASK = 4
 
+# A large file has a task to itself. The cuts are sampled, so they leave room in it for their error.
+_LARGE_FILE_FILL = 0.8
+
 
 def compact_store(store: ShardStore, file_rows: int = DEFAULT_FILE_ROWS) -> None:
     """Rewrite every shard, in one shuffle, as files of at most ``file_rows`` consecutive rows.
@@ -58,11 +63,25 @@ def with_file_numbers(store: ShardStore) -> DataFrame:
 
 def _write_compacted(store: ShardStore, file_rows: int) -> None:
     batches, readings = store.batches(), store.read()
-    tasks = max(math.ceil(readings.count() / (file_rows * _FILES_PER_TASK)), 1)
     draft = store.location.new_child("_draft-")
     compacted = ShardStore(store.spark, (draft / "new").path, store.shards)
-    compacted.write_compacted(readings.repartitionByRange(tasks, "shard", *READ_ORDER), file_rows)
+    compacted.write_compacted(_in_ranges(readings, file_rows), file_rows)
     if store.batches() != batches:
         draft.discard()
         raise ValueError(f"Stop whatever writes to {store.location.path} before compacting it.")
     draft.move_to(store.pending_swap)
+
+
+def _in_ranges(readings: DataFrame, file_rows: int) -> DataFrame:
+    """Cut each shard into consecutive partitions, of a few small files or of one large file."""
+    few_files = min(file_rows * _FILES_PER_TASK, task_rows(readings.sparkSession))
+    range_rows = max(few_files, file_rows * _LARGE_FILE_FILL)
+
+    def cut(shard: int, rows: int) -> DataFrame:
+        tasks = math.ceil(rows / range_rows) if rows > file_rows else 1
+        return readings.where(F.col("shard").eqNullSafe(shard)).repartitionByRange(
+            tasks, *READ_ORDER
+        )
+
+    shards = [cut(*size) for size in readings.groupBy("shard").count().collect()]
+    return reduce(DataFrame.union, shards) if shards else readings
