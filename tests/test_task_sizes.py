@@ -10,7 +10,7 @@ from wattline.jobs.compaction import compact_store
 from wattline.queries.catalog import all_queries
 from wattline.session import temporary_settings
 from wattline.sources.store import ShardStore
-from wattline.sources.tables import stored_readings
+from wattline.sources.tables import export_lines, sensor_messages, stored_readings
 
 TASKS = 23
 
@@ -44,6 +44,7 @@ def up_to_rounding(cell):
     [
         ("frozen_load_periods", [stored_readings], 3),
         ("usage_sessions", [stored_readings], 3),
+        ("delivery_reconciliation", [export_lines, sensor_messages, stored_readings], 1),
     ],
 )
 def test_large_steps_get_tasks_by_their_rows(spark, small_tables, name, tables, large_steps):

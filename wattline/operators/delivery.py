@@ -9,6 +9,7 @@ from wattline.operators.exports import coerce_readings, data_rows
 from wattline.operators.messages import check_messages, claimed_ids, valid_messages
 from wattline.plans.quantiles import rank_values
 from wattline.plans.sequences import BIGINT_SPANS, with_previous, with_running
+from wattline.plans.sizing import task_count
 from wattline.session import checkpoint
 
 
@@ -18,10 +19,13 @@ def reconcile_delivery(lines: DataFrame, messages: DataFrame, stored: DataFrame)
     Only ids are compared. A message counts as sent if its id can be read, whatever else is
     wrong with it.
     """
-    sent = claimed_ids(messages).withColumn("is_stored", F.lit(False))
+    tasks = task_count(lines, messages, stored)
+    # A shard holds an id once, but the topic may repeat one without limit.
+    sent = claimed_ids(messages).distinct().withColumn("is_stored", F.lit(False))
     reached = (
         stored.select("id", F.lit(True).alias("is_stored"))
         .unionByName(sent)
+        .repartition(tasks, "id")
         .groupBy("id")
         .agg(F.max("is_stored").alias("is_stored"))
     )
@@ -43,6 +47,7 @@ def reconcile_delivery(lines: DataFrame, messages: DataFrame, stored: DataFrame)
     )
     return (
         exported.where(F.col("id").isNotNull())
+        .repartition(tasks, "id")
         .join(reached, "id", "left")
         .unionByName(exported.where(F.col("id").isNull()), allowMissingColumns=True)
         .unionByName(lines.select("file_name"), allowMissingColumns=True)
