@@ -12,12 +12,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.clock import HOUR, day_start, hour_start
+from wattline.functions.clock import HOUR, day_start
 from wattline.models.evaluation import save_evaluation
 from wattline.models.habits import habit_at, learn_habits
-from wattline.operators.series import load_series
+from wattline.operators.series import load_by_hour
 from wattline.plans.lookups import Lookup
-from wattline.schema import PLUG_KEY
 from wattline.session import checkpoint
 from wattline.sources.reports import save_table
 
@@ -75,8 +74,7 @@ class HouseForecaster:
 def house_hours(readings: DataFrame) -> DataFrame:
     """Per house and hour: its ``load``, and the ``closing_load`` from each plug's last reading."""
     return (
-        load_series(readings)
-        .groupBy(*PLUG_KEY, hour_start("timestamp").alias("hour_start"))
+        load_by_hour(readings)
         .agg(F.avg("value").alias("mean"), F.max_by("value", "timestamp").alias("last"))
         .groupBy(*_HOUSE_HOUR)
         .agg(F.sum("mean").alias("load"), F.sum("last").alias("closing_load"))
