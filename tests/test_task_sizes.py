@@ -52,6 +52,7 @@ def up_to_rounding(cell):
         ("fleet_peak_contribution", [stored_readings], 1),
         ("hour_of_day_profile", [stored_readings], 1),
         ("hourly_house_load", [stored_readings], 1),
+        ("median_load_forecast", [stored_readings], 1),
     ],
 )
 def test_large_steps_get_tasks_by_their_rows(spark, small_tables, name, tables, large_steps):
