@@ -53,6 +53,7 @@ def up_to_rounding(cell):
         ("hour_of_day_profile", [stored_readings], 1),
         ("hourly_house_load", [stored_readings], 1),
         ("median_load_forecast", [stored_readings], 1),
+        ("similar_houses", [stored_readings], 1),
     ],
 )
 def test_large_steps_get_tasks_by_their_rows(spark, small_tables, name, tables, large_steps):
