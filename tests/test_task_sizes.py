@@ -5,12 +5,13 @@ import uuid
 
 import pytest
 
-from tests.building import MONDAY, data_files, load, rows_of, stored
+from tests.building import MONDAY, data_files, load, rows_of, stored, work
 from wattline.jobs.compaction import compact_store
 from wattline.queries.catalog import all_queries
 from wattline.session import temporary_settings
 from wattline.sources.store import ShardStore
 from wattline.sources.tables import export_lines, sensor_messages, stored_readings
+from wattline.streaming.reading_views import LoadWorkPairView
 
 TASKS = 23
 
@@ -74,3 +75,15 @@ def test_a_compaction_task_sorts_only_one_large_file(spark, tmp_path):
         tasks = [file.name.split("-")[1] for file in data_files(tmp_path / f"store/shard={shard}")]
         assert len(tasks) == len(set(tasks)) == 5
     assert rows_of(store.read()) == rows_of(readings)
+
+
+def test_a_batch_of_pairs_gets_tasks_by_its_rows(spark, tmp_path):
+    seconds = range(MONDAY, MONDAY + 30_000, 30)
+    batch = stored(spark, [kind(second, 1.0) for second in seconds for kind in (load, work)])
+    spread, plain = (LoadWorkPairView(spark, f"{tmp_path}/{name}") for name in ("spread", "plain"))
+    _, stages = with_small_tasks(spark, [batch], lambda: spread.apply(batch, "first"))
+    plain.apply(batch, "first")
+    assert stages >= 3
+    for table in ("result", "seen_readings"):
+        assert len(data_files(tmp_path / "spread" / table)) == TASKS
+    assert rows_of(spread.read()) == rows_of(plain.read()) and plain.read().count() == 2_997

@@ -16,6 +16,7 @@ from wattline.operators.presence import merge_periods, period_pieces
 from wattline.operators.series import MAX_SILENCE, SERIES_CODES, complete_readings
 from wattline.plans.lookups import Lookup
 from wattline.plans.pruning import near_values_of, without_nulls
+from wattline.plans.sizing import task_count
 from wattline.schema import LOAD, PLUG_KEY, WORK
 from wattline.session import cached
 from wattline.sources.batch_tables import AppendTable, LayeredTable
@@ -128,9 +129,7 @@ class LoadWorkPairView(LiveView):
         super().__init__(spark, folder)
         self._max_lead, self._slot_seconds = max_lead, max(max_lead, 1)
         reading = f"{PLUG_COLUMNS}, slot bigint, property int, timestamp bigint, value float"
-        self._seen = LayeredTable(
-            spark, f"{folder}/seen_readings", reading, lambda rows: rows.orderBy("slot")
-        )
+        self._seen = LayeredTable(spark, f"{folder}/seen_readings", reading, self._by_time)
         self._pairs = AppendTable(spark, f"{folder}/result", _LOAD_AND_WORK)
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -140,24 +139,32 @@ class LoadWorkPairView(LiveView):
         if self._seen.batch_count():
             earlier = self._earlier_beside(arrived).withColumn("is_new", F.lit(False))
             readings = readings.unionByName(earlier)
-        with cached(readings.groupBy(*self._READING).agg(F.min("is_new").alias("is_new"))) as once:
-            self._pairs.append(self._new_pairs(once), label)
+        tasks = task_count(readings)
+        copies = readings.repartition(tasks, *self._READING).groupBy(*self._READING)
+        with cached(copies.agg(F.min("is_new").alias("is_new"))) as once:
+            self._pairs.append(self._new_pairs(once, tasks), label)
             self._seen.add(once.where("is_new"), label)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
+    @staticmethod
+    def _by_time(readings: DataFrame) -> DataFrame:
+        ranges = readings.repartitionByRange(task_count(readings), "slot", *PLUG_KEY)
+        return ranges.sortWithinPartitions("slot")
+
     def _earlier_beside(self, arrived: DataFrame) -> DataFrame:
         around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
         slots = Lookup(arrived.select(*PLUG_KEY, around).distinct(), self._SLOT)
         is_near = near_values_of(slots.table, "slot", HOUR // self._slot_seconds + 1)
         return slots.matching(self._seen.layers().where(is_near))
 
-    def _new_pairs(self, readings: DataFrame) -> DataFrame:
+    def _new_pairs(self, readings: DataFrame, tasks: int) -> DataFrame:
         """A range join, as an equi-join on plug and a slot of time that spreads a busy plug."""
         reachable_slots = F.explode(F.array("slot", F.col("slot") + 1))
         loads = filter_by_property(readings, LOAD)
         works = filter_by_property(readings, WORK).withColumn("slot", reachable_slots)
+        loads, works = (side.repartition(tasks, *self._SLOT) for side in (loads, works))
         return (
             loads.select(*self._SLOT, *_named("load"))
             .join(works.select(*self._SLOT, *_named("work")), list(self._SLOT))
