@@ -55,6 +55,7 @@ def up_to_rounding(cell):
         ("hourly_house_load", [stored_readings], 1),
         ("median_load_forecast", [stored_readings], 1),
         ("similar_houses", [stored_readings], 1),
+        ("dedup_store_by_id", [stored_readings], 1),
     ],
 )
 def test_large_steps_get_tasks_by_their_rows(spark, small_tables, name, tables, large_steps):

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.energy import filter_by_property
+from wattline.plans.sizing import task_count
 from wattline.schema import LOAD, PLUG_KEY, READING_FIELDS
 
 
 def dedup_by_id(readings: DataFrame, order_by: str = "shard") -> DataFrame:
     """Per id, the whole row with the lowest ``order_by``, which must differ between copies."""
     others = [name for name in readings.columns if name != "id"]
-    kept = readings.groupBy("id").agg(*(F.min_by(name, order_by).alias(name) for name in others))
-    return kept.select(*readings.columns)
+    return (
+        readings.repartition(task_count(readings), "id")
+        .groupBy("id")
+        .agg(F.min_by(F.struct(*others), order_by).alias("kept"))
+        .select("id", "kept.*")
+        .select(*readings.columns)
+    )
 
 
 def cross_shard_duplicates(stored: DataFrame) -> DataFrame:
