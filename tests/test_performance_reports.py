@@ -12,6 +12,7 @@ from wattline.jobs import performance, sweep
 from wattline.operators.result_documents import parse_documents
 from wattline.operators.runs import speed_significance
 from wattline.queries.performance import partition_sweep
+from wattline.session import temporary_settings
 from wattline.sources.tables import run_records
 from wattline.sources.text_files import read_result_files
 
@@ -23,6 +24,14 @@ def csv_rows(folder):
     return [row for lines in files for row in csv.DictReader(lines)]
 
 
+def scanned(result):
+    """The numbers of files and of rows that the one scan below ``result`` reads."""
+    with temporary_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    metrics = result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return tuple(metrics.apply(name).value() for name in ("numFiles", "numOutputRows"))
+
+
 def test_a_sweep_counts_alike_under_every_setting_and_feeds_the_reports(spark, tmp_path):
     readings = stored(spark, [load(1, None), load(1, 2.0, (None, 1, 1)), work(1, 3.0)])
     before = spark.conf.getAll
@@ -61,6 +70,34 @@ def test_a_sweep_spreads_the_readings_once_per_setting(spark, tmp_path, monkeypa
     assert not any(Path(file.removeprefix("file:")).exists() for copy in copies for file in copy)
 
 
+def test_each_analysis_of_a_sweep_reads_only_its_own_series(spark, monkeypatch):
+    kinds = (load, load, work)
+    readings = stored(spark, [kind(second, 1.0) for second in range(40) for kind in kinds])
+    compute, scans = sweep._compute, []
+
+    def watched(result):
+        scans.append(scanned(result))
+        return compute(result)
+
+    monkeypatch.setattr(sweep, "_compute", watched)
+    sweep.time_setting(readings, sweep.Setting(4, 2), iterations=2)
+    assert scans == [(4, 80), (4, 40)] * 2
+
+
+@pytest.mark.parametrize(
+    "series, counts",
+    [
+        ([load(None, None, (None, None, None)), load(1, 2.0), work(1, None, (None, 1, 1))], (2, 1)),
+        ([work(None, 3.0), work(1, 3.0, (2, None, 1))], (0, 2)),
+        ([], (0, 0)),
+    ],
+)
+def test_a_sweep_counts_null_keys_but_no_repeats_or_other_properties(spark, series, counts):
+    readings = stored(spark, [*series, *((1, 1.0, code, 9, 9, 9) for code in (None, -1, 7))])
+    (run,) = sweep.time_setting(readings.union(readings), sweep.Setting(3, 2), iterations=1)
+    assert (run["load_count"], run["work_count"]) == counts
+
+
 def test_a_failed_iteration_is_recorded_and_the_sweep_goes_on(spark, tmp_path):
     settings = [sweep.Setting(0, 1), sweep.Setting(2, 1)]
     runs = sweep.partition_sweep(stored(spark, []), str(tmp_path), settings, iterations=1)

Let each analysis of partition_sweep read only its series

Symptom: partition_sweep read the store 66 times over: 531,962,176 rows for 8,060,031 readings.
Evidence: The scratch files mixed load and work, so each of the 60 analysis scans decoded all 8,060,031 rows to keep 5,747,554 or 2,299,586.
Fix: Write the scratch copy with a folder per series, without a sort, so the property filter prunes the other files. Every iteration still computes both analyses anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1138 -> 1150 s, shuffle 4.32 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 29.26 -> 15.51 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4776 -> 4001 s, shuffle 25.90 -> 25.85 GB, spill 0.00 -> 0.00 GB, read 194.17 -> 101.38 GB, longest task 33 -> 43 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 1 GB of input CPU 1080 -> 1160 s, shuffle 4.25 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 29.00 -> 15.23 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from wattline.jobs.analyses import sorted_average_load, sorted_total_work
 from wattline.jobs.performance import save_headed_table, save_spread_figures
-from wattline.operators.energy import repartition_readings
+from wattline.operators.energy import filter_by_property, repartition_readings
 from wattline.operators.result_documents import document_summaries
 from wattline.operators.runs import format_summary, run_documents
-from wattline.schema import PLUG_KEY, RESULT_FILE_SUFFIX, RUN_SCHEMA
+from wattline.schema import LOAD, PLUG_KEY, RESULT_FILE_SUFFIX, RUN_SCHEMA, WORK
 from wattline.session import checkpoint_folder, temporary_settings
 from wattline.sources.files import Location
-from wattline.sources.reports import save_table
+from wattline.sources.reports import overwriting, save_table
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,11 @@ _ONE_PARTITION_PER_FILE = {
     "spark.sql.files.openCostInBytes": "16t",
 }
 
+# A task fills its load file and its work file side by side. It would sort its rows on reaching this
+# many open files. With row groups of half the usual size, the two buffer no more than one would.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -80,16 +85,17 @@ def partition_sweep(
 def time_setting(readings: DataFrame, setting: Setting, iterations: int) -> list[dict]:
     """The run records of one setting.
 
-    All readings are spread over ``m`` scratch files once, off the clock, and every iteration scans
-    these as its input partitions. If spreading fails, so does the iteration, and the next retries.
+    The load and work readings are spread over ``m`` partitions once, off the clock, and saved as
+    scratch files. In every iteration each analysis scans the files of its own series as its input
+    partitions. If spreading fails, so does the iteration, and the next retries.
     """
     spark = readings.sparkSession
     files = Location(spark, checkpoint_folder(spark)).new_child("sweep-input-")
 
     @cache
     def spread() -> DataFrame:
-        rows = repartition_readings(readings.select(*_ANALYSED_COLUMNS), setting.m)
-        return save_table(rows, files.path)
+        rows = filter_by_property(readings, LOAD, WORK).select(*_ANALYSED_COLUMNS)
+        return _save_by_series(repartition_readings(rows, setting.m), files.path)
 
     try:
         return [_time_iteration(spread, setting, number) for number in range(1, iterations + 1)]
@@ -97,6 +103,14 @@ def time_setting(readings: DataFrame, setting: Setting, iterations: int) -> list
         files.discard()
 
 
+def _save_by_series(rows: DataFrame, path: str) -> DataFrame:
+    """Write each partition as one file for each series in it, and return the rows read back."""
+    with temporary_settings(rows.sparkSession, _UNSORTED_WRITE):
+        writer = overwriting(rows, path).option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(path, partitionBy="property")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _time_iteration(spread: Callable[[], DataFrame], setting: Setting, iteration: int) -> dict:
     """Compute both analyses anew and return the run record. A failure is recorded, not raised."""
     record = {"experiment": setting.name, "iteration": iteration}
