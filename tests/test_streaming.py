@@ -14,6 +14,7 @@ from tests.building import (
     MONDAY,
     crash_after_second_call,
     data_files,
+    frame,
     load,
     messages,
     payload,
@@ -23,8 +24,10 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql
 from wattline.functions.clock import HOUR
+from wattline.operators.messages import encode_messages
 from wattline.queries import ingest, live
-from wattline.schema import READING_FIELDS
+from wattline.schema import MESSAGE_SCHEMA, READING_FIELDS
+from wattline.sources import feeds
 from wattline.sources.database import ShardDatabase, embedded_database
 from wattline.sources.store import ShardStore
 from wattline.sources.tables import message_topic, sensor_messages, stored_readings
@@ -109,6 +112,37 @@ def test_batches_follow_the_offsets_and_the_limit_whatever_the_file_times(spark,
     assert list(dict(seen).values()) == [[0, 1], [8, 27], [64, 125, 216, 343], [512, 729]]
 
 
+@pytest.mark.parametrize(
+    "files, batches, sorted_rows",
+    [
+        ([[0, 1], [5, 7, 8], [9], [20, 21], [30]], [[0, 1, 5, 7], [8, 9, 20, 21], [30]], 5),
+        ([[-3], [0, 9], [1, 2], [4, 5], [], [11], [12]], [[-3, 0, 1, 2], [4, 5, 9, 11], [12]], 7),
+        ([[0, None, None], [1, 2, 3], [3, None, 4], [6]], [[0, 1, 2, 3, 3], [4, 6]], 5),
+    ],
+)
+def test_only_the_files_in_which_a_batch_ends_are_sorted(
+    spark, tmp_path, monkeypatch, files, batches, sorted_rows
+):
+    (tmp_path / "topic").mkdir()
+    for number, offsets in enumerate(files):
+        sent = frame(spark, [(offset, None, "x") for offset in offsets], MESSAGE_SCHEMA)
+        pq.write_table(sent.toArrow(), tmp_path / f"topic/{number}.parquet")
+    number_rows, sizes, seen = feeds.number_rows, [], []
+
+    def watched(rows, order):
+        sizes.append(rows.count())
+        return number_rows(rows, order)
+
+    def note(batch, label):
+        seen.append(sorted(row.message_offset for row in batch.collect()))
+
+    monkeypatch.setattr(feeds, "number_rows", watched)
+    feed = FolderTopic(spark, f"{tmp_path}/topic").subscribe(4)
+    for_each_batch(feed, f"{tmp_path}/progress", note).awaitTermination()
+    assert seen == batches
+    assert sizes == [sorted_rows]
+
+
 def test_a_single_file_that_was_replaced_stops_the_job(spark, tmp_path):
     def consume(count):
         pq.write_table(messages(spark, ["x"] * count).toArrow(), tmp_path / "topic.parquet")
@@ -259,3 +293,36 @@ def test_replay_resumes_at_another_pace_and_with_more_readings(spark, tmp_path):
     sent = rows_of(topic.read(), "message_offset", "segment_no", "payload")
     assert [segment for _, segment, _ in sent] == [0, 0, 1, 1, 2, 3]
     assert len({text for *_, text in sent}) == 6
+
+
+def test_replay_keeps_order_nulls_and_repeats_without_shuffling(spark, tmp_path, monkeypatch):
+    rows = stored(spark, [load(None, None, (None, None, None))] * 9 + [work(MONDAY, 1.5)] * 14)
+    readings, topic = rows.union(rows), FolderTopic(spark, f"{tmp_path}/topic")
+    topic.publish(messages(spark, ["earlier"])[["payload"]], "earlier")
+    publish, plans = topic.publish, []
+
+    def watched(batch, *arguments):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return publish(batch, *arguments)
+
+    monkeypatch.setattr(topic, "publish", watched)
+    assert replay.paced_replay(readings, topic, replay.Pace(str(tmp_path), 20, 0)) == 46
+    offsets, _, texts, segments = zip(*rows_of(topic.read()))
+    assert texts == ("earlier", *(row.payload for row in encode_messages(readings).collect()))
+    assert len(set(offsets)) == 47 and list(segments) == [0] + [1] * 20 + [2] * 20 + [3] * 6
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_replay_reads_the_store_once_for_each_start(spark, tmp_path, count):
+    rows, read = stored(spark, [load(MONDAY, 1.0)] * count), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    readings, topic = rows.mapInArrow(counted, rows.schema), FolderTopic(spark, f"{tmp_path}/topic")
+    for starts in (1, 2):
+        assert replay.paced_replay(readings, topic, replay.Pace(str(tmp_path), 5, 0)) == count
+        assert topic.read().count() == count and read.value == starts * count

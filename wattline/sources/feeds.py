Stop paced_replay from re-deriving its backlog's order

Symptom: paced_replay read 64,540,248 rows and shuffled 680 MB in 30 stages to send 8,060,031 readings.
Evidence: The backlog already knows its order and size, yet every payload was shuffled twice (639 MB), all offsets were sorted to find three batch ends, and the store was counted again for a label.
Fix: Use the backlog's offsets and counts: a folder topic takes its order from the offsets, only files in which a batch ends are sorted, and the store is recounted only on a restart. Batches hold the same messages in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 954 -> 883 s, shuffle 3.41 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 5.57 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 436 -> 50 MB; at 6 GB of input CPU 5436 -> 5210 s, shuffle 20.57 -> 0.02 GB, spill 2.24 -> 0.00 GB, read 51.83 -> 33.31 GB, longest task 26 -> 44 s, peak JVM execution memory of a task 805 -> 50 MB; with hot keys, at 1 GB of input CPU 1178 -> 1008 s, shuffle 3.43 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 5.58 GB, longest task 29 -> 47 s, peak JVM execution memory of a task 436 -> 50 MB.

@@ -1,9 +1,9 @@
 """What streaming jobs consume: a source's own growing files, in batches of a bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,48 +49,87 @@ class OrderedFeed(Feed):
     Spark's own limit counts files and takes them by their times, which need not follow the rows.
     The stream therefore delivers just the positions in all new files. These are cut into ranges,
     and each range is read from the files that hold it.
+
+    A ``relay`` only passes the rows on, which is not worth a shuffle. Its batches stay as they are
+    scanned, and their positions count from the start of the range.
     """
 
-    def __init__(self, files: Location, schema: StructType, position: str, batch_rows: int) -> None:
+    def __init__(
+        self,
+        files: Location,
+        schema: StructType,
+        position: str,
+        batch_rows: int,
+        relay: bool = False,
+    ) -> None:
         if batch_rows < 1:
             raise ValueError(f"The batch size must be at least 1, not {batch_rows}.")
         stream = _file_stream(files, schema).select(position, "_metadata.file_path")
         super().__init__(stream, lambda: _file_edition(files))
         self._spark, self._schema = files.spark, schema
         self._position, self._batch_rows = F.col(position), batch_rows
+        self._position_name, self._relay = position, relay
 
     def batches(
         self, arrived: DataFrame, label: str, progress: Location
     ) -> Iterator[tuple[DataFrame, str]]:
         """A range is noted before it is handled, so a restart repeats that one and goes on."""
-        extent = F.min(self._position), F.max(self._position), F.count("*")
-        files = arrived.groupBy("file_path").agg(*extent).collect()
+        files = self._extents(arrived)
         if not files:
             yield self._spark.createDataFrame([], self._schema).limit(0), label
             return
 
         def between(first: int, last: int) -> DataFrame:
-            paths = [unquote(path) for path, low, high, _ in files if low <= last and first <= high]
-            rows = self._spark.read.schema(self._schema).parquet(*paths)
-            return rows.where(self._position.between(first, last))
+            rows = self._read(file for file in files if file.low <= last and first <= file.high)
+            rows = rows.where(self._position.between(first, last))
+            if self._relay:
+                return rows.withColumn(self._position_name, self._position - first)
+            return self._spread(rows)
 
-        _, lows, highs, counts = zip(*files)
+        _, lows, highs, _ = zip(*files)
         first, end, begun = min(lows), max(highs), Journal(progress / "ranges")
         if (note := begun.last()).get("micro_batch") == label:
-            yield self._spread(between(*note["range"])), note["label"]
+            yield between(*note["range"]), note["label"]
             first = note["range"][1] + 1
+            files = self._extents(arrived.where(self._position >= first))
         if first > end:
             return
-        cuts = self._cuts(between(first, end)) if sum(counts) > self._batch_rows else []
+        waiting = sum(file.rows for file in files)
+        cuts = self._cuts(files, first) if waiting > self._batch_rows else []
         for last in sorted({*cuts, end}):
             begun.commit(f"{label}-{first}", {"micro_batch": label, "range": [first, last]})
-            yield self._spread(between(first, last)), f"{label}-{first}"
+            yield between(first, last), f"{label}-{first}"
             first = last + 1
 
-    def _cuts(self, rows: DataFrame) -> list[int]:
-        """The last position of every full batch."""
-        numbered = number_rows(rows.select(self._position.alias("cut")), ["cut"]).rows
-        is_last = (F.col("position") + 1) % self._batch_rows == 0
+    def _extents(self, arrived: DataFrame) -> list[Row]:
+        """Each ``file_path`` with its ``low`` and ``high`` position and its number of ``rows``."""
+        extent = F.min(self._position), F.max(self._position), F.count(self._position)
+        files = arrived.groupBy("file_path").agg(*extent)
+        return files.toDF("file_path", "low", "high", "rows").collect()
+
+    def _read(self, files: Iterable[Row]) -> DataFrame:
+        paths = (unquote(file.file_path) for file in files)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _cuts(self, files: list[Row], first: int) -> list[int]:
+        """The last position of every full batch, given the extents of ``files`` from ``first`` on.
+
+        Only the files in which a batch ends are sorted. Of the others, the count is enough.
+        """
+        to_sort, start_after_skipping, seen, skipped = [], {}, 0, 0
+        for group in _overlapping(files):
+            rows = sum(file.rows for file in group)
+            if seen % self._batch_rows + rows >= self._batch_rows:
+                to_sort += group
+                start_after_skipping.setdefault(skipped, group[0].low)
+            else:
+                skipped += rows
+            seen += rows
+        waiting = self._read(to_sort).where(self._position >= first)
+        numbered = number_rows(waiting.select(self._position.alias("cut")), ["cut"]).rows
+        skips = reversed(start_after_skipping.items())
+        skipped_before = F.coalesce(*(F.when(F.col("cut") >= start, n) for n, start in skips))
+        is_last = (F.col("position") + skipped_before + 1) % self._batch_rows == 0
         return [row.cut for row in numbered.where(is_last).collect()]
 
     def _spread(self, batch: DataFrame) -> DataFrame:
@@ -113,6 +152,19 @@ def file_feed(
     return Feed(stream, lambda: _file_edition(files) + edition())
 
 
+def _overlapping(files: list[Row]) -> list[list[Row]]:
+    """The files in the order of their positions. Those whose positions interleave form a group."""
+    groups, high = [], None
+    for file in sorted(files, key=lambda file: file.low):
+        if groups and file.low <= high:
+            groups[-1].append(file)
+            high = max(high, file.high)
+        else:
+            groups.append([file])
+            high = file.high
+    return groups
+
+
 def _file_stream(files: Location, schema: StructType, **options: int) -> DataFrame:
     if not files.exists():
         files.make_folder()

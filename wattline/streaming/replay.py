@@ -11,6 +11,8 @@ from wattline.streaming.batches import for_each_batch
 
 DEFAULT_PAUSE_SECONDS = 0.2
 
+_FIRST_LABEL = "readings"
+
 
 class Pace(NamedTuple):
     """At most ``batch_size`` messages at a time, with pauses. It resumes from ``folder``."""
@@ -27,11 +29,11 @@ def send_paced(payloads: DataFrame, label: str, topic: Topic, pace: Pace) -> int
     where it stopped, at any pace.
     """
     backlog = _backlog(payloads.sparkSession, pace)
-    waiting = backlog.subscribe(pace.batch_size)
+    waiting = backlog.subscribe(pace.batch_size, relay=True)
     total = backlog.publish(payloads, label)
 
     def send(batch: DataFrame, batch_label: str) -> None:
-        topic.publish(batch.orderBy("message_offset").select("payload"), batch_label)
+        topic.publish(batch.select("payload", "message_offset"), batch_label, "message_offset")
         time.sleep(pace.pause_seconds)
 
     for_each_batch(waiting, f"{pace.folder}/progress", send).awaitTermination()
@@ -44,11 +46,13 @@ def paced_replay(readings: DataFrame, topic: Topic, pace: Pace) -> int:
     A restart goes on where it stopped, and also sends the readings that were added meanwhile.
     """
     payloads, backlog = encode_messages(readings), _backlog(readings.sparkSession, pace)
-    if backlog.location.exists():
-        payloads = payloads.exceptAll(backlog.read().select("payload"))
-    # A store only grows, so under an unchanged count that difference is never computed.
-    total = readings.count()
-    send_paced(payloads, f"readings-{total}", topic, pace)
+    if not backlog.location.exists():
+        return send_paced(payloads, _FIRST_LABEL, topic, pace)
+    queued, total = backlog.read().select("payload"), readings.count()
+    # A store only grows. Under an unchanged count the label is a known one, and the difference is
+    # never computed.
+    label = _FIRST_LABEL if queued.count() == total else f"readings-{total}"
+    send_paced(payloads.exceptAll(queued), label, topic, pace)
     return total
 
 
