@@ -1,12 +1,13 @@
 """Compaction changes the files of a store, and nothing else."""
 
 import math
+import shutil
 from collections import Counter
 
 import pytest
 
-from tests.building import MONDAY, load, messages, payload, rows_of, stored
-from wattline.jobs.compaction import compact_store
+from tests.building import MONDAY, data_files, load, messages, payload, rows_of, stored
+from wattline.jobs.compaction import compact_store, with_file_numbers
 from wattline.jobs.store import merge_messages
 from wattline.queries import store as store_queries
 from wattline.sources.files import Location
@@ -36,6 +37,52 @@ def test_files_are_few_bounded_and_in_order(spark, request, tables):
         assert max(numbers) == len(numbers) <= 2 * math.ceil(rows / limit)
 
 
+def test_shards_are_sized_from_the_footers(spark, store, monkeypatch):
+    frames, before, plans = type(store.read()), spark.conf.getAll, []
+    collect = frames.collect
+
+    def watched(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(frames, "collect", watched)
+    compact_store(store)
+    assert plans and all("PushedAggregation: [COUNT(*)]" in plan for plan in plans)
+    assert spark.conf.getAll == before
+
+
+def test_a_shard_is_counted_over_all_its_batches(spark, store):
+    store.insert(stored(spark, [load(None, None, (None, None, None))] * 7))
+    assert store.row_counts() == {0: 10, 1: 10, 2: 9, 3: 9, 4: 9}
+
+
+def test_files_are_numbered_without_being_opened(store, tmp_path):
+    compact_store(store, file_rows=5)
+    contents = {file: file.read_bytes() for file in data_files(tmp_path / "store")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))  # Made-up damage, on which any scan would fail.
+    numbered = with_file_numbers(store)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows_of(numbered, "id", "file_no") == [(n, 1 + n // 25) for n in range(40)]
+
+
+def test_files_of_the_same_name_multiply_no_rows(store, tmp_path):
+    compact_store(store)
+    (batch,) = (tmp_path / "store/shard=0").glob("batch=*")
+    shutil.copytree(batch, batch.with_name("batch=copy"))
+    assert rows_of(with_file_numbers(store).drop("file_no")) == rows_of(store.read())
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_nulls_repeats_and_empty_shards_are_kept_and_numbered(spark, tmp_path, count):
+    rows = stored(spark, [(None,) * 6] * count)
+    store = ShardStore(spark, f"{tmp_path}/shard=9/my store")
+    store.fill(rows.union(rows))
+    compact_store(store, file_rows=1)
+    assert rows_of(with_file_numbers(store)) == [(*row, n) for row in rows_of(rows) for n in (1, 2)]
+
+
 @pytest.mark.parametrize("renames", [0, 2, 5, 13])
 def test_a_rerun_loses_and_doubles_nothing(spark, store, tmp_path, monkeypatch, renames):
     before, move, done = rows_of(store.read()), Location.move_to, []

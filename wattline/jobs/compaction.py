@@ -56,7 +56,7 @@ def with_file_numbers(store: ShardStore) -> DataFrame:
         for pattern in (r"^part-(\d+)-", r"[.-]c(\d+)\.")
     )
     file_no = F.row_number().over(Window.partitionBy("shard").orderBy(*numbers))
-    files = rows.select("shard", "file_name").distinct().withColumn("file_no", file_no)
+    files = store.files().distinct().withColumn("file_no", file_no)
     numbered = Lookup(files, ["shard", "file_name"]).attach(rows, salt("id"))
     return numbered.select(*STORE_SCHEMA.fieldNames(), "file_no")
 
@@ -65,14 +65,14 @@ def _write_compacted(store: ShardStore, file_rows: int) -> None:
     batches, readings = store.batches(), store.read()
     draft = store.location.new_child("_draft-")
     compacted = ShardStore(store.spark, (draft / "new").path, store.shards)
-    compacted.write_compacted(_in_ranges(readings, file_rows), file_rows)
+    compacted.write_compacted(_in_ranges(readings, store.row_counts(), file_rows), file_rows)
     if store.batches() != batches:
         draft.discard()
         raise ValueError(f"Stop whatever writes to {store.location.path} before compacting it.")
     draft.move_to(store.pending_swap)
 
 
-def _in_ranges(readings: DataFrame, file_rows: int) -> DataFrame:
+def _in_ranges(readings: DataFrame, sizes: dict[int, int], file_rows: int) -> DataFrame:
     """Cut each shard into consecutive partitions, of a few small files or of one large file."""
     few_files = min(file_rows * _FILES_PER_TASK, task_rows(readings.sparkSession))
     range_rows = max(few_files, file_rows * _LARGE_FILE_FILL)
@@ -83,5 +83,5 @@ def _in_ranges(readings: DataFrame, file_rows: int) -> DataFrame:
             tasks, *READ_ORDER
         )
 
-    shards = [cut(*size) for size in readings.groupBy("shard").count().collect()]
+    shards = [cut(*size) for size in sizes.items()]
     return reduce(DataFrame.union, shards) if shards else readings
